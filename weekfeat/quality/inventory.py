@@ -43,7 +43,7 @@ def nested_field_counts(lines: Mapping[str, DataFrame]) -> DataFrame:
         "position_absent": is_object & position.isNull(),
         "position_invalid": ~json_text.is_valid(position, "int"),
         "value_prop_absent": is_object & value_prop.isNull(),
-        "extra_fields": F.expr("array_size(array_except(nested_names, array('position', 'value_prop'))) > 0"),
+        "extra_fields": F.expr("array_size(array_except(nested_names, array('position', 'value_prop', NULL))) > 0"),
         "collisions": F.expr("arrays_overlap(nested_names, names)"),
     }
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]

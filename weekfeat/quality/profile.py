@@ -89,7 +89,7 @@ def coverage_by_week(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFr
     in_history = in_own_history(weeks_by_dataset(weekly, "week_start", length), length, "week_start")
     return (
         calendar.join(weekly, ["dataset", "week_start"], "left")
-        .withColumn("in_history", in_history)
+        .withColumn("in_history", in_history & F.isnotnull("row_count"))
         .selectExpr(
             "dataset",
             "week_start",
