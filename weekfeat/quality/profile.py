@@ -74,7 +74,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def coverage_by_week(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
     """Each source's rows in every calendar week, gaps included, and whether the histories line up there."""
-    days = complete(activity, "day").groupBy("dataset", "day").count()
+    days = activity.groupBy("dataset", "day").count()
     weekly = materialize(
         days.groupBy("dataset", week_start("day").alias("week_start")).agg(
             F.expr("sum(count) AS row_count"), F.expr("count(*) AS day_count")
