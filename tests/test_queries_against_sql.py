@@ -58,7 +58,6 @@ STATED_QUERIES = [
     (features.feature_store_upsert, features_sql.UPSERTED_FEATURES),
     (features.incremental_weekly_merge, features_sql.MERGED_WEEKLY_TOTALS),
     (features.late_row_restatement, features_sql.RESTATED_FEATURES),
-    (features.features_from_event_log, features_sql.EVENT_LOG_FEATURES),
     (features.order_trailing_features, features_sql.ORDER_HISTORY),
     (streaming.stream_daily_totals, streaming_sql.DAILY_TOTALS),
     (streaming.stream_feature_refresh, streaming_sql.REFRESHED_FEATURES),

@@ -1,35 +1,33 @@
-"""Read one mixed event log as the three sources."""
+"""The feature table from one mixed event log in place of the three sources."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions import json_text, tokens
-from weekfeat.functions.cells import cell
+from weekfeat.features.table import feature_table
 from weekfeat.operators.activity import as_activity
 
 # The event type that stands for each source.
 EVENT_TYPES = {"prints": "view", "taps": "click", "pays": "purchase"}
 
-CATEGORIES = 5
-SLOTS = 4
-
 
-def event_log_activity(events: DataFrame) -> DataFrame:
-    """The activity in a log of ``event_id``, ``ts``, ``user_id``, ``event_type``, ``value`` and ``props``.
+def event_log_activity(
+    events: DataFrame, event_types: Mapping[str, str] = EVENT_TYPES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The activity in a log of ``event_type``, ``ts``, ``position``, ``value_prop``, ``user_id`` and ``value``.
 
-    The category is derived from the integer ``k`` in the JSON object ``props``, and the slot from the id.
+    Events of other types are left out. ``value`` is a payment's total, and means nothing for other events.
     """
-    category_code = tokens.convert(cell("k"), "int") % CATEGORIES
-    flat = events.select("*", json_text.split(F.col("props"))).withColumns(
-        {
-            "day": F.to_date("ts"),
-            "pay_date": F.to_date("ts"),
-            "position": F.col("event_id") % SLOTS,
-            "value_prop": F.concat(F.lit("vp_"), category_code.cast("string")),
-            "total": F.col("value"),
-        }
-    )
-    sources = {name: flat.where(F.col("event_type") == event_type) for name, event_type in EVENT_TYPES.items()}
-    return as_activity(sources, carry=["event_id"])
+    flat = events.withColumns({"day": F.to_date("ts"), "pay_date": F.to_date("ts"), "total": F.col("value")})
+    sources = {name: flat.where(F.col("event_type") == event_type) for name, event_type in event_types.items()}
+    return as_activity(sources, carry)
+
+
+def event_log_features(
+    events: DataFrame, event_types: Mapping[str, str] = EVENT_TYPES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The feature table of a log, with the ``carry`` columns of each print in front."""
+    return feature_table(event_log_activity(events, event_types, carry), carry=carry)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekfeat.features.backfill import backfill, restatements
-from weekfeat.features.event_log import event_log_activity
 from weekfeat.features.feature_sets import FeatureSet, user_vectors, with_earlier_weeks
 from weekfeat.features.per_print import print_history
 from weekfeat.features.point_in_time import known_before_payment
@@ -116,11 +115,6 @@ def incremental_weekly_merge(
     return totals.read()
 
 
-def features_from_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table from the mixed log ``events``."""
-    return feature_table(event_log_activity(read_table(spark, data_dir, "events")), carry=["event_id"])
-
-
 def order_trailing_features(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
     """Every row of ``orders``, with its customer's orders of the ``weeks`` before its own week."""
     orders = read_table(spark, data_dir, "orders")

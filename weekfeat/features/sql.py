@@ -74,18 +74,6 @@ SELECT user_id, value_prop, {_PUBLISHED} FROM history f GROUP BY ALL
 
 FEATURES_AT_CUTOFF = feature_table_of("FROM facts WHERE day <= DATE '2024-12-11'")
 
-EVENT_LOG_FEATURES = feature_table_of(
-    """
-    SELECT CASE event_type WHEN 'view' THEN 'prints' WHEN 'click' THEN 'taps' ELSE 'pays' END AS dataset,
-           event_id, ts::DATE AS day, date_trunc('week', ts)::DATE AS week_start, event_id % 4 AS position,
-           CASE WHEN NOT json_valid(props) THEN NULL
-                WHEN json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
-                THEN 'vp_' || (TRY_CAST(props ->> '$.k' AS BIGINT) % 5) END AS value_prop,
-           user_id, if(event_type = 'purchase', TRY_CAST(value AS DECIMAL(18, 2)), NULL) AS amount
-    FROM events WHERE event_type IN ('view', 'click', 'purchase')""",
-    f"p.event_id, {_PRINT}",
-)
-
 ALIGNED_FEATURES = f"""
 WITH {FLAT_SOURCES},
 latest AS (
