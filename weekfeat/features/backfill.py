@@ -11,9 +11,9 @@ from weekfeat.features.table import published_measures
 from weekfeat.functions import money
 from weekfeat.functions.dates import week_start
 from weekfeat.operators.activity import MEASURES, PAIR
-from weekfeat.operators.joins import complete
+from weekfeat.operators.joins import complete, lookup
 from weekfeat.operators.trailing import totals_by
-from weekfeat.operators.weeks import HISTORY_WEEKS, in_week, up_to
+from weekfeat.operators.weeks import HISTORY_WEEKS, in_own_weeks, in_week, up_to, weeks_by_dataset
 from weekfeat.session import materialize
 from weekfeat.sources.exports import write_weeks
 
@@ -28,7 +28,9 @@ def weekly_features(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFra
     dated = complete(activity, "week_start")
     spans = materialize(_history_spans(dated, length), "history-spans")
     totals = totals_by(complete(dated, *PAIR), ["dataset", "week_start", *PAIR], MEASURES)
-    entries = totals.join(spans, ["dataset", "week_start"]).selectExpr(
+    # The rows are shuffled for the window before they are tripled.
+    by_pair = lookup(totals, spans, ["dataset", "week_start"], "inner").repartition(*PAIR)
+    entries = by_pair.selectExpr(
         *PAIR,
         *MEASURES,
         "stack(3, week_start, views, 0, enters, 0L, 1, leaves, 0L, -1) AS (week_start, print_count, sign)",
@@ -47,7 +49,8 @@ def backfill(activity: DataFrame, path: str, monday: date | None = None) -> Data
     if monday is None:
         return write_weeks(weekly_features(activity), path)
     until_sunday = up_to(activity, monday + timedelta(days=6))
-    return write_weeks(weekly_features(until_sunday).where(in_week(monday, "week_start")), path)
+    needed = until_sunday.where(in_own_weeks(weeks_by_dataset(until_sunday)))
+    return write_weeks(weekly_features(needed).where(in_week(monday, "week_start")), path)
 
 
 def restatements(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:

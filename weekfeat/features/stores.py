@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.features.table import published_measures
 from weekfeat.functions import money
-from weekfeat.operators.activity import COUNTS, PAIR, activity_totals, trailing_activity
+from weekfeat.operators.activity import COUNTS, PAIR, trailing_activity
 from weekfeat.operators.joins import complete
 from weekfeat.operators.upsert import newest, upsert
 from weekfeat.operators.weeks import in_week, in_weeks_before
@@ -59,10 +59,8 @@ class WeeklyTotals:
     def merge(self, batch: str | int, activity: DataFrame) -> None:
         """Add newly landed rows to the weeks they are dated in. A batch seen before is skipped."""
         number = self._table.notes().get("merges", 0) + 1
-        totals = activity_totals(complete(activity, *self.KEYS), self.KEYS).withColumns(
-            {"first_merge": F.lit(number), "last_merge": F.lit(number)}
-        )
-        self._table.merge(batch, totals, self._combine, notes={"merges": number})
+        rows = complete(activity, *self.KEYS).withColumns({"first_merge": F.lit(number), "last_merge": F.lit(number)})
+        self._table.merge(batch, rows, self._combine, notes={"merges": number})
 
     def read(self, mondays: Collection[date] | None = None) -> DataFrame:
         """The totals of all or some weeks; ``change`` tells what the last merge did to each row."""

@@ -1,22 +1,37 @@
 """A split line is two parallel arrays, ``names`` and ``cells``, whatever the format of its file.
 
-A cell is the still untyped text of one value. A null name marks a cell that belongs to no column.
+A cell is the still untyped text of one value. Of repeated names the first counts, and a null name marks a
+cell that belongs to no column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Searching a line for each of its names beats building a set of them only up to about this many names.
+_FEW_NAMES = 16
 
-def cell(name: str, names: str = "names", cells: str = "cells") -> Column:
-    """The cell with exactly this name, or null if the line has none."""
-    return F.get(cells, (F.array_position(names, name) - 1).cast("int"))
 
+def cell(name: str, prefix: str = "") -> Column:
+    """The one of ``<prefix>cells`` that has exactly this name, or null if the line has none."""
+    return F.get(f"{prefix}cells", (F.array_position(f"{prefix}names", name) - 1).cast("int"))
 
-def first_of_repeats(names: Column) -> Column:
-    """Replace each name that occurred earlier in the array by null."""
-    without_repeats = F.transform(
-        names, lambda name, index: F.when(F.array_position(names, name) > index, name)
+
+def one_row_per_cell(split: DataFrame, *keep: str) -> DataFrame:
+    """Split lines as ``column_name`` and ``cell``, next to the SQL expressions in ``keep``.
+
+    ``column_name`` is null for a cell that doesn't count. Every line gives at least one row, and
+    ``opens_line`` is true for exactly one of its rows.
+    """
+    no_repeats = f"size(names) > {_FEW_NAMES} AND size(array_distinct(names)) = size(names)"
+    return (
+        split.selectExpr(*keep, "names", "cells", f"{no_repeats} AS no_repeats")
+        .selectExpr("*", "posexplode_outer(names) AS (place, name)")
+        .selectExpr(
+            "* EXCEPT (names, cells, no_repeats, place, name)",
+            "zeroifnull(place) = 0 AS opens_line",
+            "IF(no_repeats OR array_position(names, name) > place, name, NULL) AS column_name",
+            "get(cells, place) AS cell",
+        )
     )
-    return F.when(F.array_distinct(names) == names, names).otherwise(without_repeats)

@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def once(value: Column) -> Column:
+    """A costly value as a one-row generator. Spark would copy a plain column into each filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def for_each(settings: Sequence[Mapping[str, object]], fields: str) -> Column:
     """A generator that repeats a row once per setting and adds the setting's ``fields`` as columns."""
     return F.inline(F.from_json(F.lit(json.dumps(list(settings))), f"array<struct<{fields}>>"))

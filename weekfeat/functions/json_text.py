@@ -3,31 +3,30 @@
 ``from_json`` into a map of strings keeps every key, repeated ones too, and never writes a float like an
 integer. It has two gaps, which are closed here:
 
-* It drops the quotes of strings, so ``"true"`` and ``true`` look alike. A space is put after every
-  delimiting quote beforehand. After a closing quote it means nothing; after an opening one it marks the
-  string. So a cell is a JSON string exactly if it starts with a space.
-* It ignores whatever follows the first value. The line is therefore read as the first element of an
-  array that must end with an unmarked key, which no line can supply itself.
+* It drops the quotes of strings, so ``"true"`` and ``true`` look alike. A space is therefore put after every
+  quote that follows a colon. After a closing quote it means nothing; after an opening one it marks the
+  value. So a cell is a JSON string exactly if it starts with a space.
+* It ignores whatever follows the first value. The line is therefore read as the first element of an array
+  whose second element must hold an unmarked string, which no line can supply itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions import tokens
-from weekfeat.functions.cells import first_of_repeats
+from weekfeat.functions.columns import once
 from weekfeat.specs import Field
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Applied in order: escaped backslashes and quotes are respelled, so that all remaining quotes delimit.
-_MARK_STRINGS = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
+_MEMBERS = "map<string,string>"
+_QUOTE_AFTER_COLON = f':[{tokens.WHITE_SPACE}]*+"'
 
 # The JSON reader refuses numbers of over 1000 characters. Digits past the 330th of a run change neither
 # whether a number is an integer nor that it exceeds every numeric type.
 _LONGEST_NUMBER = 1000
-_STRING_OR_LONG_DIGITS = r'("[^"]*+")|([0-9]{330})[0-9]++'
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{330})[0-9]++'
 
 # Cells other than strings that are valid for a type without having its shape, and their equivalents.
 _BOOLEANS_AS_NUMBERS = {"true": "1", "false": "0"}
@@ -38,32 +37,28 @@ _EQUIVALENTS = {
 }
 
 
-def split(line: Column) -> Column:
-    """A one-row generator of a line's ``names`` and ``cells``, both null unless it is one JSON object.
-
-    Of repeated keys the last counts. Being a generator keeps later filters from being pushed below the
-    parsing, where they would repeat it.
-    """
-    for old, new in _MARK_STRINGS:
-        line = F.replace(line, F.lit(old), F.lit(new))
-    parsed = F.transform(F.array(line), _parse_with_end_mark)
-    whole = F.filter(parsed, lambda values: F.map_contains_key(F.get(values, 1), "end"))
-    return _names_and_cells(F.transform(whole, lambda values: F.get(values, 0)))
+def split(rows: DataFrame, column: str = "line") -> DataFrame:
+    """Add the ``names`` and ``cells`` of a text column, both null unless it ``is_object``: one JSON object."""
+    text = F.col(column)
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    readable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
+    wrapped = F.concat(F.lit("["), F.regexp_replace(readable, _QUOTE_AFTER_COLON, "$0 "), F.lit(',{"":"end"}]'))
+    parsed = rows.withColumn("_parsed", once(F.from_json(wrapped, f"array<{_MEMBERS}>", _STANDARD_JSON)))
+    members = "IF(get(_parsed, 1)[''] = 'end', _parsed[0], NULL)"
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"{members} IS NOT NULL AS is_object", *_last_first(members))
 
 
-def split_nested(cell: Column) -> Column:
-    """Like ``split``, for a cell that may hold an object."""
-    return _names_and_cells(F.array(F.when(is_object(cell), F.from_json(cell, "map<string,string>"))))
+def split_nested(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_names`` and ``<column>_cells`` for a column of cells, null unless it holds an object."""
+    cell = F.col(column)
+    parsed = rows.withColumn("_parsed", once(F.when(is_object(cell), F.from_json(cell, _MEMBERS))))
+    return parsed.selectExpr("* EXCEPT (_parsed)", *_last_first("_parsed", f"{column}_"))
 
 
 def is_object(cell: Column) -> Column:
     return cell.startswith("{")
 
 
-def is_string(cell: Column) -> Column:
-    return cell.startswith(" ")
-
-
 def is_filled(cell: Column) -> Column:
     """Only JSON's null holds no value; an empty string is one."""
     return cell.isNotNull()
@@ -78,29 +73,12 @@ def convert(cell: Column, field: Field) -> Column:
     """A cell as the field's type; null if it is invalid, or if text is wanted and it is no string."""
     if field.type in tokens.CHECKED_TYPES:
         return tokens.convert(_token(cell, field.type), field.type, relaxed=True)
-    return F.when(is_string(cell), _unmark(cell))
-
-
-def _parse_with_end_mark(marked: Column) -> Column:
-    readable = F.when(
-        F.octet_length(marked) > _LONGEST_NUMBER, F.regexp_replace(marked, _STRING_OR_LONG_DIGITS, "$1$2")
-    ).otherwise(marked)
-    wrapped = F.concat(F.lit("["), readable, F.lit(',{"end":null}]'))
-    return F.from_json(wrapped, "array<map<string,string>>", _STANDARD_JSON)
-
-
-def _names_and_cells(objects: Column) -> Column:
-    def last_key_first(members: Column) -> Column:
-        names = first_of_repeats(F.reverse(F.map_keys(members)))
-        return F.struct(
-            F.transform(names, _unmark).alias("names"), F.reverse(F.map_values(members)).alias("cells")
-        )
-
-    return F.inline_outer(F.transform(objects, last_key_first))
+    return F.when(cell.startswith(" "), F.substr(cell, F.lit(2)))
 
 
-def _unmark(string: Column) -> Column:
-    return F.substr(string, F.lit(2))
+def _last_first(members: str, prefix: str = "") -> list[str]:
+    """Of repeated keys the last counts, and of repeated names the first."""
+    return [f"reverse(map_keys({members})) AS {prefix}names", f"reverse(map_values({members})) AS {prefix}cells"]
 
 
 def _token(cell: Column, type_name: str) -> Column:

@@ -25,7 +25,7 @@ class ReportHistory:
     """An append-only table of reports with a partition per month. Stored files are never rewritten."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, partition="trunc(run_date, 'MONTH')")
+        self._table = BatchTable(spark, path, partition="trunc(run_ts, 'MONTH')")
 
     def import_reports(self, batch: str | int, reports: DataFrame) -> None:
         """Take over reports from before deliveries were recorded, as they are."""
@@ -37,7 +37,7 @@ class ReportHistory:
             "*", "CAST(NULL AS BIGINT) AS report_id", "landed_at AS run_ts", "source_columns AS present_columns"
         )
         if self._table.exists():
-            recorded = self._table.read().where("delivery_id IS NOT NULL")
+            recorded = self._table.read(self._table.partitions_for(reports)).where("delivery_id IS NOT NULL")
             reports = reports.join(recorded, ["delivery_id", "dataset", "stage"], "left_anti")
         self._append(batch, reports)
 
@@ -49,8 +49,8 @@ class ReportHistory:
         return month.where(F.col("run_date") == date_literal(run_date))
 
     def _append(self, batch: str | int, reports: DataFrame) -> None:
-        rows = reports.selectExpr("report_id", "delivery_id", "run_ts", "to_date(run_ts) AS run_date", *CHECK, *_FINDINGS)
-        self._table.append(batch, rows)
+        origin = ("report_id", "delivery_id", "run_ts", "to_date(run_ts) AS run_date")
+        self._table.append(batch, reports.selectExpr(*origin, *CHECK, *_FINDINGS))
 
 
 class LatestReports:

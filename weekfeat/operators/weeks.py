@@ -26,8 +26,10 @@ class Weeks:
     entries: tuple[date | None, ...] = ()
 
     @classmethod
-    def of(cls, entries: Iterable[date | None]) -> Weeks:
-        return cls(tuple(sorted(set(entries), key=lambda monday: (monday is not None, monday))))
+    def of(cls, entries: Iterable[date | None], length: int = HISTORY_WEEKS) -> Weeks:
+        """As many of the latest entries as a history of ``length`` weeks depends on."""
+        ascending = sorted(set(entries), key=lambda monday: (monday is not None, monday))
+        return cls(tuple(ascending[-length - 1 :]))
 
     @property
     def last(self) -> date | None:
@@ -56,7 +58,7 @@ def weeks_by_dataset(
         .collect()
     )
     datasets = sorted({row.dataset for row in latest})
-    return {name: Weeks.of(row.monday for row in latest if row.dataset == name) for name in datasets}
+    return {name: Weeks.of([row.monday for row in latest if row.dataset == name], length) for name in datasets}
 
 
 def last_monday(rows: DataFrame, date_column: str = "day") -> date | None:
@@ -79,10 +81,12 @@ def in_weeks_before(monday: date | None, length: int = HISTORY_WEEKS, date_colum
 
 def in_own_history(weeks: Mapping[str, Weeks], length: int = HISTORY_WEEKS, date_column: str = "day") -> Column:
     """Condition for the rows that lie in the history weeks of their own ``dataset``."""
-    condition = F.lit(False)
-    for name, own in weeks.items():
-        condition |= (F.col("dataset") == name) & _in_span(own.history(length), date_column)
-    return condition
+    return _in_own_span({name: own.history(length) for name, own in weeks.items()}, date_column)
+
+
+def in_own_weeks(weeks: Mapping[str, Weeks], date_column: str = "day") -> Column:
+    """Like ``in_own_history``, with the last week as well."""
+    return _in_own_span({name: list(filter(None, own.entries)) for name, own in weeks.items()}, date_column)
 
 
 def last_week(rows: DataFrame, date_column: str = "day") -> DataFrame:
@@ -103,6 +107,13 @@ def up_to(rows: DataFrame, cutoff: date, date_column: str = "day") -> DataFrame:
     return rows.where(F.col(date_column) < date_literal(cutoff, 1))
 
 
+def _in_own_span(mondays: Mapping[str, list[date]], date_column: str) -> Column:
+    condition = F.lit(False)
+    for name, own in mondays.items():
+        condition |= (F.col("dataset") == name) & _in_span(own, date_column)
+    return condition
+
+
 def _in_span(mondays: list[date], date_column: str) -> Column:
     if not mondays:
         return F.lit(False)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions import json_text
-from weekfeat.functions.cells import cell
+from weekfeat.functions.cells import cell, one_row_per_cell
 from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.flatten import NESTED_COLUMN
 from weekfeat.operators.joins import stack
 from weekfeat.operators.trailing import totals_by
-from weekfeat.sources.lines import FILE, IS_RECORD, by_layout, one_row_per_cell, pool, split_lines, text_format
+from weekfeat.sources.lines import FILE, IS_RECORD, by_layout, pool, split_lines, text_format
 from weekfeat.specs import EVENT_SPECS, SPECS, DatasetSpec
 
 
@@ -35,7 +35,7 @@ def key_inventory(lines: Mapping[str, DataFrame]) -> DataFrame:
 def nested_field_counts(lines: Mapping[str, DataFrame]) -> DataFrame:
     """Per event file, how many objects have each kind of fault inside ``event_data``."""
     data = F.col("nested")
-    position, value_prop = (cell(name, "nested_names", "nested_cells") for name in ("position", "value_prop"))
+    position, value_prop = (cell(name, "nested_") for name in ("position", "value_prop"))
     is_object = json_text.is_object(data)
     faults = {
         "data_absent": data.isNull(),
@@ -43,7 +43,7 @@ def nested_field_counts(lines: Mapping[str, DataFrame]) -> DataFrame:
         "position_absent": is_object & position.isNull(),
         "position_invalid": ~json_text.is_valid(position, "int"),
         "value_prop_absent": is_object & value_prop.isNull(),
-        "extra_fields": F.expr("array_size(array_except(nested_names, array('position', 'value_prop', NULL))) > 0"),
+        "extra_fields": F.expr("array_size(array_except(nested_names, array('position', 'value_prop'))) > 0"),
         "collisions": F.expr("arrays_overlap(nested_names, names)"),
     }
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
@@ -74,4 +74,4 @@ def undeclared_column_types(lines: Mapping[str, DataFrame], specs: Sequence[Data
 def _event_objects(lines: Mapping[str, DataFrame]) -> DataFrame:
     split = split_lines(pool(lines, (spec.name for spec in EVENT_SPECS)), EVENT_SPECS[0])
     objects = split.where(IS_RECORD).withColumn("nested", cell(NESTED_COLUMN))
-    return objects.select("*", json_text.split_nested(F.col("nested")).alias("nested_names", "nested_cells"))
+    return json_text.split_nested(objects, "nested")

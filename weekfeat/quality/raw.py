@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekfeat.functions.cells import one_row_per_cell
 from weekfeat.functions.columns import for_each
 from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.joins import stack
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.lines import FILE, IS_DATA_LINE, IS_RECORD, one_row_per_cell, pool, split_lines, text_format
+from weekfeat.sources.lines import FILE, IS_DATA_LINE, IS_RECORD, pool, split_lines, text_format
 from weekfeat.specs import SPECS, DatasetSpec
 
 READ_ERROR = "raw_read_error"

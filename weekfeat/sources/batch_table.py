@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,14 +13,13 @@ from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.folders import Folder
 
 _PART = "part"
-NO_PARTITION = "none"
 
 
 class BatchTable:
     """Plain Parquet folders, of which the newest commit lists the current ones.
 
     ``partition`` is a SQL expression over the columns that names a row's partition, such as a week. Its
-    values must be plain enough for a folder name. Only the partitions that a batch touches are written.
+    values must be plain enough for a folder name. Without it, each batch is a partition under its own name.
     A batch may also leave ``notes``: a few values that must change together with the rows.
     """
 
@@ -36,45 +35,47 @@ class BatchTable:
         return self._log.find(batch) is not None
 
     def notes(self) -> dict[str, Any]:
-        return self._current().get("notes", {})
+        return self._current()["notes"]
 
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self._current().get("folders", [])}
+        return set(self._current()["folders"].values())
+
+    def partitions_for(self, rows: DataFrame) -> set[str]:
+        """The partitions in which rows like these may lie."""
+        if self._partition is None:
+            return self.partitions()
+        return {row[0] for row in rows.select(self._label()).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later batches don't affect the result."""
-        current = self._current()
-        if not current:
+        current = self._log.latest()
+        if current is None:
             raise FileNotFoundError(f"no complete batch in {self._log.path}")
         paths = [
             f"{self._log.path}/{folder}"
-            for folder in current["folders"]
-            if partitions is None or _partition_of(folder) in partitions
+            for folder, partition in current["folders"].items()
+            if partitions is None or partition in partitions
         ]
         return self._spark.read.schema(StructType.fromJson(current["schema"])).parquet(*paths)
 
     def append(
-        self,
-        batch: str | int,
-        rows: DataFrame,
-        notes: dict[str, Any] | None = None,
-        forget: Collection[str] = (),
+        self, batch: str | int, rows: DataFrame, notes: dict[str, Any] | None = None, forget: Collection[str] = ()
     ) -> None:
         """Add rows, after letting go of the partitions in ``forget``."""
         if self.has(batch):
             return
         current = self._current()
-        kept = [folder for folder in current.get("folders", []) if _partition_of(folder) not in forget]
+        kept = {folder: partition for folder, partition in current["folders"].items() if partition not in forget}
         details = {
-            "folders": kept + self._write(batch, rows),
+            "folders": kept | self._write(batch, rows),
             "schema": rows.schema.jsonValue(),
-            "notes": current.get("notes", {}) | (notes or {}),
+            "notes": current["notes"] | (notes or {}),
         }
         self._log.commit(batch, details)
 
-    def replace(self, batch: str | int, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+    def replace(self, batch: str | int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from its current rows."""
-        self.append(batch, rows, notes, forget=self.partitions())
+        self.append(batch, rows, forget=self.partitions())
 
     def merge(
         self,
@@ -83,37 +84,29 @@ class BatchTable:
         combine: Callable[[DataFrame], DataFrame],
         notes: dict[str, Any] | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine`` of their stored and new rows together.
-
-        ``rows`` must be in combined form already.
-        """
-        if self.has(batch) or not self.exists():
-            self.append(batch, rows, notes)
-        elif self._partition is None:
-            self.replace(batch, combine(self.read().unionByName(rows)), notes)
-        else:
-            rows.persist()
-            try:
-                touched = {row[0] for row in self._labelled(rows).select(_PART).distinct().collect()}
-                self.append(batch, combine(self.read(touched).unionByName(rows)), notes, forget=touched)
-            finally:
-                rows.unpersist()
+        """Replace only the partitions that ``rows`` touch, by ``combine`` of their stored and new rows together."""
+        if self.has(batch):
+            return
+        touched: set[str] = set()
+        if self.exists():
+            touched = self.partitions_for(rows)
+            stored = self.read(touched)
+            rows = stored.unionByName(rows.select(*stored.columns))
+        self.append(batch, combine(rows), notes, forget=touched)
 
     def _current(self) -> dict[str, Any]:
-        return self._log.latest() or {}
+        return self._log.latest() or {"folders": {}, "notes": {}}
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PART, F.expr(f"coalesce(CAST({self._partition} AS STRING), '{NO_PARTITION}')"))
+    def _label(self) -> Column:
+        return F.expr(f"coalesce(CAST({self._partition} AS STRING), 'none')")
 
-    def _write(self, batch: str | int, rows: DataFrame) -> list[str]:
+    def _write(self, batch: str | int, rows: DataFrame) -> dict[str, str]:
+        """Write new folders, and tell the partition of each."""
         folder = self._log.new_folder(batch)
         path = f"{self._log.path}/{folder}"
         if self._partition is None:
             rows.write.parquet(path)
-            return [folder]
-        self._labelled(rows).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self._spark, path).names(f"{_PART}=*")]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PART}=")[2] or NO_PARTITION
+            return {folder: str(batch)}
+        rows.withColumn(_PART, self._label()).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        names = Folder(self._spark, path).names(f"{_PART}=*")
+        return {f"{folder}/{name}": name.removeprefix(f"{_PART}=") for name in names}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions import csv_text, json_text, tokens
-from weekfeat.functions.cells import first_of_repeats
+from weekfeat.functions.columns import once
 from weekfeat.operators.joins import lookup, stack
 from weekfeat.specs import EVENTS, DatasetSpec
 
@@ -52,23 +52,9 @@ def split_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return _split_json(lines) if spec.kind == EVENTS else _split_csv(lines)
 
 
-def one_row_per_cell(split: DataFrame, *keep: str) -> DataFrame:
-    """Split lines as ``column_name`` and ``cell``, next to the SQL expressions in ``keep``.
-
-    Every line gives at least one row, and ``opens_line`` is true for exactly one of its rows.
-    """
-    members = split.selectExpr(*keep, "posexplode_outer(arrays_zip(names, cells)) AS (place, member)")
-    return members.selectExpr(
-        "* EXCEPT (place, member)",
-        "zeroifnull(place) = 0 AS opens_line",
-        "member.names AS column_name",
-        "member.cells AS cell",
-    )
-
-
 def _split_json(lines: DataFrame) -> DataFrame:
-    role = F.when(F.isnotnull("names"), "record").when(tokens.is_blank("line"), "blank").otherwise("malformed")
-    return lines.select("*", json_text.split(F.col("line"))).withColumn("role", role)
+    role = F.when(F.col("is_object"), "record").when(tokens.is_blank("line"), "blank").otherwise("malformed")
+    return json_text.split(lines).withColumn("role", role).drop("is_object")
 
 
 def _split_csv(lines: DataFrame) -> DataFrame:
@@ -77,14 +63,8 @@ def _split_csv(lines: DataFrame) -> DataFrame:
         lines.where(~blank)
         .groupBy(*FILE)
         .agg(F.expr("min(line_no) AS header_no"), csv_text.split(F.min_by("line", "line_no")).alias("names"))
-        .withColumn("names", first_of_repeats(F.expr("transform(names, name -> IF(name = '', NULL, name))")))
+        .withColumn("names", F.expr("transform(names, name -> IF(name = '', NULL, name))"))
     )
     role = F.when(blank, "blank").when(F.expr("line_no = header_no"), "header").otherwise("record")
     cells = F.when(F.expr(IS_RECORD), csv_text.split(F.col("line"))).otherwise(F.array())
-    # As a generator, the split is done once, however many later filters use the cells.
-    return (
-        lookup(lines, headers, FILE)
-        .withColumn("role", role)
-        .withColumn("cells", F.explode(F.array(cells)))
-        .drop("header_no")
-    )
+    return lookup(lines, headers, FILE).withColumn("role", role).withColumn("cells", once(cells)).drop("header_no")

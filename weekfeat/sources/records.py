@@ -49,16 +49,13 @@ def pick_declared(
     """Give the cell of each declared column, and of each ``nested`` field, a working column."""
 
     def pick(rows: DataFrame, fields: Sequence[Field], prefix: str) -> tuple[DataFrame, tuple[DeclaredCell, ...]]:
-        columns = {f"{prefix}_cell{index}": field for index, field in enumerate(fields)}
-        rows = rows.withColumns(
-            {column: cell(field.name, f"{prefix}names", f"{prefix}cells") for column, field in columns.items()}
-        )
+        columns = {f"{prefix}cell{index}": field for index, field in enumerate(fields)}
+        rows = rows.withColumns({column: cell(field.name, prefix) for column, field in columns.items()})
         declared = []
         for column, field in columns.items():
             children: tuple[DeclaredCell, ...] = ()
             if nested and field.fields and spec.kind == EVENTS:
-                members = json_text.split_nested(F.col(column)).alias(f"{column}names", f"{column}cells")
-                rows, children = pick(rows.select("*", members), field.fields, column)
+                rows, children = pick(json_text.split_nested(rows, column), field.fields, f"{column}_")
             declared.append(DeclaredCell(field, column, children))
         return rows, tuple(declared)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from weekfeat.operators.activity import as_activity
 from weekfeat.plans.load import admit
 from weekfeat.session import concurrently, materialize, unique_name
 from weekfeat.sources.files import Deliveries
+from weekfeat.sources.tables import LINE_TABLES, SCHEMAS
 from weekfeat.specs import SPECS
 from weekfeat.streaming.job import StreamJob
 
@@ -22,32 +23,29 @@ class DeliveryIngest(StreamJob):
     """Follows the inbox table ``deliveries``, in which a row announces that a delivery's lines are complete.
 
     Accepted records go to ``records``, one table per dataset, reports to ``history``, and each rejected
-    delivery to ``rejections``. ``read_lines`` gives the tables of lines as they stand.
+    delivery to ``rejections``. The tables of lines lie in the inbox too, unless ``archived_lines`` are given.
     """
 
+    follows = ("deliveries",)
+
     def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        location: str,
-        read_lines: Callable[[], Mapping[str, DataFrame]],
-        files_per_batch: int = 10_000,
+        self, spark: SparkSession, inbox: str, location: str, archived_lines: Mapping[str, DataFrame] | None = None
     ) -> None:
-        super().__init__(spark, inbox, location, files_per_batch)
-        self._read_lines = read_lines
+        super().__init__(spark, inbox, location)
+        self._archived_lines = archived_lines
         self.records = {spec.name: self.table(spec.name) for spec in SPECS}
         self.rejections = self.table("rejections")
         self.history = ReportHistory(spark, f"{self.location}/report-history")
 
-    def stream(self) -> DataFrame:
-        return self.landing("deliveries")
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        return landing["deliveries"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ids = materialize(batch, "landed-deliveries")
         # The range of ids reaches the scan, which can then skip the files of older deliveries.
         lowest, highest = ids.selectExpr("min(delivery_id)", "max(delivery_id)").collect()[0]
         nearby = F.col("delivery_id").between(F.lit(lowest), F.lit(highest))
-        lines = {name: table.where(nearby) for name, table in self._read_lines().items()}
+        lines = {name: table.where(nearby) for name, table in self._lines().items()}
         report_dir = f"{self.location}/reports/{unique_name(batch_id)}"
         admitted = admit(Deliveries(ids, lines).restricted_to(ids), report_dir)
         writes = [
@@ -66,3 +64,9 @@ class DeliveryIngest(StreamJob):
             F.expr("count(DISTINCT user_id) AS users"),
             money.as_sum(F.sum("spend")).alias("spend"),
         )
+
+    def _lines(self) -> Mapping[str, DataFrame]:
+        return self._archived_lines or {
+            dataset: self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.inbox}/{table}")
+            for dataset, table in LINE_TABLES.items()
+        }

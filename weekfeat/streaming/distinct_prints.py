@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.operators.activity import EVENT_COLUMNS
 from weekfeat.sources.batch_table import BatchTable
-from weekfeat.specs import PRINTS
+from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
 TIMELY_DAYS = 7
@@ -22,14 +23,15 @@ class DistinctPrints(StreamJob):
     rows, so a watermark removes them from the state.
     """
 
+    follows = ("prints",)
     output_mode = "update"
 
     @cached_property
     def _sorted(self) -> BatchTable:
         return self.table("prints", partition="IF(timely, 'distinct', 'aside')")
 
-    def stream(self) -> DataFrame:
-        prints = self.landing_activity([PRINTS]).selectExpr(
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        prints = sources_as_activity(landing).selectExpr(
             *EVENT_COLUMNS, "landed_at", f"(datediff(landed_at, day) BETWEEN 0 AND {TIMELY_DAYS}) IS TRUE AS timely"
         )
         # An aggregation merges copies before the shuffle, which dropDuplicates on a stream does not. A print

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame
 from weekfeat.features.table import latest_prints, with_history
 from weekfeat.operators.activity import EVENT_COLUMNS, PAIR, activity_totals, only
 from weekfeat.operators.joins import complete
-from weekfeat.operators.weeks import HISTORY_WEEKS, Weeks, in_own_history, weeks_by_dataset
+from weekfeat.operators.weeks import Weeks, in_own_history, in_own_weeks, weeks_by_dataset
 from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
 _KEYS = ("dataset", "week_start", *PAIR)
-_LIVE_WEEKS = HISTORY_WEEKS + 1
 
 
 class FeatureRefresh(StreamJob):
@@ -25,6 +26,8 @@ class FeatureRefresh(StreamJob):
     for those four. The prints of the last week are the rows of the published table itself.
     """
 
+    follows = ("pays", "taps", "prints")
+
     @cached_property
     def features(self) -> BatchTable:
         return self.table("features")
@@ -33,12 +36,12 @@ class FeatureRefresh(StreamJob):
     def _totals(self) -> BatchTable:
         return self.table("weekly-totals", partition="week_start")
 
-    def stream(self) -> DataFrame:
-        return self.landing_activity().drop("total", "landed_at")
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        return sources_as_activity(landing).drop("total", "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         weeks = self._weeks_with(batch)
-        live = complete(batch, *PAIR).where(in_own_history(weeks, _LIVE_WEEKS))
+        live = complete(batch, *PAIR).where(in_own_weeks(weeks))
         noted = {name: [monday and monday.isoformat() for monday in own.entries] for name, own in weeks.items()}
         self._totals.merge(batch_id, self._per_week(live), self._per_week, notes=noted)
 
@@ -56,7 +59,7 @@ class FeatureRefresh(StreamJob):
         }
         for name, own in weeks_by_dataset(batch).items():
             entries.setdefault(name, []).extend(own.entries)
-        return {name: Weeks(Weeks.of(own).entries[-_LIVE_WEEKS:]) for name, own in entries.items()}
+        return {name: Weeks.of(own) for name, own in entries.items()}
 
     @staticmethod
     def _per_week(activity: DataFrame) -> DataFrame:

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekfeat.session import default_settings
 from weekfeat.sources.batch_table import BatchTable
-from weekfeat.sources.tables import SCHEMAS, sources_as_activity
-from weekfeat.specs import SPECS, DatasetSpec
+from weekfeat.sources.tables import SCHEMAS
+
+# State grows with the traffic, so it is kept on the executors' disks and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -19,38 +28,36 @@ class StreamJob(ABC):
     only once, so no row is lost or doubled, wherever the stop came.
     """
 
-    output_mode = "append"
+    follows: ClassVar[Sequence[str]]
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, inbox: str, location: str, files_per_batch: int = 10_000) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, location: str) -> None:
         self.spark = spark
         self.inbox = inbox.rstrip("/")
         self.location = location.rstrip("/")
-        self._files_per_batch = files_per_batch
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """The streaming rows that ``process`` gets in batches."""
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        """From a stream of each table that the job ``follows``, the rows that ``process`` gets in batches."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the job's tables."""
 
-    def refresh(self) -> None:
-        """Process everything that has landed since the last refresh."""
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        query = writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(availableNow=True).start()
+    def refresh(self, files_per_batch: int | None = None) -> None:
+        """Process everything that has landed since the last refresh: at once, or in batches of the oldest files."""
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        landing = {
+            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{self.inbox}/{name}")
+            for name in self.follows
+        }
+        writer = self.prepare(landing).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.location}/checkpoint")
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def landing(self, table: str) -> DataFrame:
-        """One table of the inbox as a file stream with its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(f"{self.inbox}/{table}")
-
-    def landing_activity(self, specs: Sequence[DatasetSpec] = SPECS) -> DataFrame:
-        return sources_as_activity({spec.name: self.landing(spec.name) for spec in specs})
-
     def table(self, name: str, partition: str | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.location}/{name}", partition)

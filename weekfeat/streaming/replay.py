@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions.dates import time_slot
 from weekfeat.operators.joins import stack
 from weekfeat.session import concurrently
 from weekfeat.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, archive: Mapping[str, DataFrame], portions: int = 3, order: Column | None = None) -> None:
+def replay(
+    job: StreamJob,
+    archive: Mapping[str, DataFrame],
+    order: str = "landed_at",
+    least_portions: int = 3,
+    rows_per_portion: int = 10_000_000_000,
+) -> None:
     """Put all rows of the archived tables into the job's inbox portion by portion, refreshing after each.
 
-    Portions are equal spans of the integer ``order``, by default the time of landing, so the job's state
-    stays as small as it was when the rows first came.
+    Portions are equal spans of the column ``order``, a timestamp or integer that is never null. A larger
+    archive gets more of them, so a batch and the job's state stay of a size that the cluster can hold.
     """
-    if order is None:
-        order = time_slot("landed_at", timedelta(seconds=1))
-    places = stack(rows.select(order.alias("place")) for rows in archive.values())
-    first, last = places.selectExpr("zeroifnull(min(place))", "zeroifnull(max(place))").collect()[0]
-    width = (last - first) // portions + 1
-    for start in range(first, last + 1, width):
-        _land(job, archive, order.between(F.lit(start), F.lit(min(start + width - 1, last))))
-        job.refresh()
-
-
-def _land(job: StreamJob, archive: Mapping[str, DataFrame], due: Column) -> None:
-    concurrently(job.spark, lambda name: archive[name].where(due).write.mode("append").parquet(f"{job.inbox}/{name}"), archive)
+    places = stack(rows.select(order) for rows in archive.values())
+    row_count, first, last = places.agg(F.count("*"), F.min(order), F.max(order)).collect()[0]
+    portions = max(least_portions, math.ceil(row_count / rows_per_portion)) if row_count else 1
+    ends = dict.fromkeys(first + (last - first) * number // portions for number in range(1, portions))
+    pending = F.lit(True)
+    for end in ends:
+        # Plain comparisons reach the scan, which skips the parts of the archive that belong to other portions.
+        due = F.col(order) <= F.lit(str(end)).cast(places.schema[order].dataType)
+        _land_and_refresh(job, archive, pending & due)
+        pending = ~due
+    _land_and_refresh(job, archive, pending)
+
+
+def _land_and_refresh(job: StreamJob, archive: Mapping[str, DataFrame], portion: Column) -> None:
+    def land(name: str) -> None:
+        archive[name].where(portion).write.mode("append").parquet(f"{job.inbox}/{name}")
+
+    concurrently(job.spark, land, archive)
+    job.refresh()

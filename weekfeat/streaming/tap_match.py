@@ -6,6 +6,7 @@ a table, and a print is compared with one summary of the taps around it once no
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from weekfeat.functions.dates import time_slot, timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, only
 from weekfeat.operators.joins import complete, lookup
 from weekfeat.sources.batch_table import BatchTable
-from weekfeat.specs import EVENT_SPECS
+from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
 WAITING_TIME = timedelta(hours=48)
@@ -50,6 +51,8 @@ def label_prints(prints: DataFrame, taps: DataFrame, wait: timedelta = WAITING_T
 class PrintTapMatch(StreamJob):
     """Appends each print to ``labelled`` when its waiting time has passed, or when the job is closed."""
 
+    follows = ("taps", "prints")
+
     @cached_property
     def labelled(self) -> BatchTable:
         return self.table("labelled-prints")
@@ -57,17 +60,17 @@ class PrintTapMatch(StreamJob):
     @cached_property
     def waiting(self) -> BatchTable:
         """The events that may still be needed, with a partition per batch."""
-        return self.table("waiting-events", partition="batch_id")
+        return self.table("waiting-events")
 
-    def stream(self) -> DataFrame:
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
         if self.labelled.has(_END_OF_INPUT):
             raise RuntimeError(f"the job in {self.location} is closed")
-        return self.landing_activity(EVENT_SPECS).select("dataset", *EVENT_COLUMNS, "landed_at")
+        return sources_as_activity(landing).select("dataset", *EVENT_COLUMNS, "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._hold(batch, batch_id)
         reached = _times(self.waiting.notes()["reached"])
-        if len(reached) == len(EVENT_SPECS):
+        if len(reached) == len(self.follows):
             self._label(batch_id, until=min(reached["prints"], reached["taps"] - WAITING_TIME))
 
     def close(self) -> None:
@@ -78,7 +81,7 @@ class PrintTapMatch(StreamJob):
     def _hold(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch with how far each stream has come, and forget the batches that nothing needs any more."""
         notes = self.waiting.notes()
-        arrived = {row.dataset: row.last for row in batch.groupBy("dataset").agg(F.max("landed_at").alias("last")).collect()}
+        arrived = dict(batch.groupBy("dataset").agg(F.max("landed_at")).collect())
         reached = _times(notes.get("reached", {}))
         reached |= {name: max(last, reached.get(name, last)) for name, last in arrived.items()}
         batch_ends = _times(notes.get("batch_ends", {}))
@@ -87,12 +90,8 @@ class PrintTapMatch(StreamJob):
         batch_ends = {name: end for name, end in batch_ends.items() if name not in expired}
         if arrived:
             batch_ends[str(batch_id)] = max(arrived.values())
-        self.waiting.append(
-            batch_id,
-            batch.withColumn("batch_id", F.lit(batch_id)),
-            notes={"reached": _texts(reached), "batch_ends": _texts(batch_ends)},
-            forget=expired,
-        )
+        progress = {"reached": _texts(reached), "batch_ends": _texts(batch_ends)}
+        self.waiting.append(batch_id, batch, progress, forget=expired)
 
     def _label(self, batch: str | int, until: datetime | None) -> None:
         events = self.waiting.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from weekfeat.functions import json_text
 from weekfeat.functions.cells import cell
 from weekfeat.functions.tokens import CHECKED_TYPES
-from weekfeat.operators.activity import PAIR, activity_totals
+from weekfeat.operators.activity import MEASURES, PAIR, activity_totals
 from weekfeat.operators.trailing import totals_by
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.lines import FILE, pool, split_lines
-from weekfeat.sources.tables import LINE_TABLES
+from weekfeat.sources.tables import LINE_TABLES, sources_as_activity
 from weekfeat.specs import EVENT_SPECS, PRINTS
 from weekfeat.streaming.job import StreamJob
 
@@ -22,12 +23,14 @@ from weekfeat.streaming.job import StreamJob
 class DailyTotals(StreamJob):
     """The four measures per day, user and category. A batch rewrites only the weeks it has rows for."""
 
+    follows = ("pays", "taps", "prints")
+
     @cached_property
     def totals(self) -> BatchTable:
         return self.table("daily-totals", partition="trunc(day, 'WEEK')")
 
-    def stream(self) -> DataFrame:
-        return self.landing_activity().drop("dataset", "position", "total", "landed_at", "week_start")
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        return sources_as_activity(landing).select("day", *PAIR, *MEASURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(batch_id, self._per_day(batch), self._per_day)
@@ -40,12 +43,14 @@ class DailyTotals(StreamJob):
 class LineQuality(StreamJob):
     """Per event file, its blank, object and malformed lines and its invalid values so far."""
 
+    follows = ("tap_lines", "print_lines")
+
     @cached_property
     def counts(self) -> BatchTable:
         return self.table("line-counts")
 
-    def stream(self) -> DataFrame:
-        lines = {spec.name: self.landing(LINE_TABLES[spec.name]) for spec in EVENT_SPECS}
+    def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
+        lines = {spec.name: landing[LINE_TABLES[spec.name]] for spec in EVENT_SPECS}
         flags = {
             "blank_lines": F.expr("role = 'blank'"),
             "object_lines": F.expr("role = 'record'"),
