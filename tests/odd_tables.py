@@ -209,9 +209,14 @@ def _json_file(rng, dirt: float) -> list[str]:
         if rng.random() < max(dirt / 2, 0.01):
             return rng.choice(NOT_OBJECTS)
         category = json.dumps(rng.choice(CATEGORIES), ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.4:
+            tail = rng.choice(["", "", ',"flag":true', ',"ratio":"x","at":[1]', ',"position":2', ',"flag":null'])
+            data = f'{{"position":0,"value_prop":{category}}}'
+            return f'{{"day":"{_day_text(rng)}","event_data":{data},"user_id":7{tail}}}'
         nested = members({"position": "1", "value_prop": category}, ["user_id", "Position", "flag"], 0.2)
         sound = {rng.choice(["day", "d\\u0061y"]): f'"{_day_text(rng)}"', "event_data": nested, "user_id": "7"}
-        return members(sound, ["flag", "at", "ratio", "", "a.b", " day", "Day", "end", 'q\\"'], dirt) + rng.choice(" \r")
+        extra = ["flag", "at", "ratio", "", "a.b", " day", "Day", "end", 'q\\"']
+        return members(sound, extra, dirt) + rng.choice(["", " ", "\r"])
 
     return [line() for _ in range(rng.choice([1, 20, 40, 40]))]
 
@@ -219,7 +224,7 @@ def _json_file(rng, dirt: float) -> list[str]:
 def _reports(rng) -> list[tuple]:
     column_lists = [["a", "b"]] * 8 + [["b", "a", "a", None], ["a"], ["a", "b", "\U0001f381", "～"], [], None]
     wrong_types = [[], [], None, [("a", "int", 3), ("b", "date", None), None], [("a", "int", 40)]]
-    checks = [("pays", "raw"), ("taps", "raw"), ("taps", "flat"), ("prints", "raw"), ("prints", "flat"), ("pays", "Raw")]
+    checks = [name.split("/") for name in "pays/raw taps/raw taps/flat prints/raw prints/flat pays/Raw".split()]
     rows = []
     for _ in range(200):
         feed = rng.choice([1, 1, 1, 2, 3])

@@ -20,6 +20,7 @@ from weekfeat.streaming import sql as streaming_sql
 
 STATED_QUERIES = [
     (plans.build_and_export_features, plans_sql.FEATURE_TABLE),
+    (plans.features_from_staged_weeks, plans_sql.FEATURE_TABLE),
     (plans.scheduled_run_with_restart, plans_sql.FEATURES_OF_TWO_RUNS),
     (sources.flatten_events, sources_sql.FLAT_EVENTS),
     (sources.export_read_back, sources_sql.PAYS_IN_BOTH_FORMATS),
@@ -48,6 +49,7 @@ STATED_QUERIES = [
     (features.trailing_pair_totals, features_sql.HISTORY_TOTALS),
     (features.features_at_cutoff, features_sql.FEATURES_AT_CUTOFF),
     (features.features_shared_weeks, features_sql.ALIGNED_FEATURES),
+    (features.feature_definition_gap, features_sql.DEFINITION_GAP),
     (features.print_click_flag, features_sql.CLICKED_PRINTS),
     (features.print_trailing_features, features_sql.PRINT_HISTORY_BY_WEEK),
     (features.print_rolling_21_days, features_sql.PRINT_HISTORY_BY_DAY),

@@ -261,7 +261,8 @@ def test_appended_history(spark, data_dir):
             if file := read_files(data_dir).get((dataset, delivery["delivery_id"])):
                 invalid = sum(file.invalid_counts(DECLARED[dataset]).values())
                 found = len(file.data), *file.findings()[:2], invalid, file.ok
-            expected.append((delivery["feed_id"], delivery["landed_at"], delivery["delivery_id"], dataset, "raw", *found))
+            origin = [delivery[name] for name in ("feed_id", "landed_at", "delivery_id")]
+            expected.append((*origin, dataset, "raw", *found))
     result = report_history_append(spark, data_dir)
     assert_columns(
         result,
@@ -279,7 +280,8 @@ def test_loaded_records(spark, data_dir):
         "user_id bigint, total double",
     )
     files = accepted_files(data_dir)
-    assert_same_rows(result, [(f.dataset, f.delivery_id, line.number, *line.flat()) for f in files for line in f.records])
+    expected = [(f.dataset, f.delivery_id, line.number, *line.flat()) for f in files for line in f.records]
+    assert_same_rows(result, expected)
 
 
 def test_features_of_accepted_files(spark, data_dir, tmp_path):
@@ -306,7 +308,8 @@ def test_ingested_deliveries(spark, data_dir):
         expected.append((*key, len(records), len(set(deliveries)), len(set(users) - {None}), sum(amounts)))
     result = streaming.stream_delivery_ingest(spark, data_dir)
     assert_columns(
-        result, "dataset string, day date, record_count bigint, delivery_count bigint, users bigint, spend decimal(28,2)"
+        result,
+        "dataset string, day date, record_count bigint, delivery_count bigint, users bigint, spend decimal(28,2)",
     )
     assert_same_rows(result, expected)
 

@@ -77,15 +77,17 @@ def attribute_payments(activity: DataFrame, days: int = 7 * HISTORY_WEEKS) -> Da
     # Events with a null in their key are dropped, so payments with one find no touch.
     usable = activity.where("payments > 0 OR (day IS NOT NULL AND user_id IS NOT NULL AND value_prop IS NOT NULL)")
     recent = day_span(PAIR, "day", -days, 0)
+    latest = {
+        "last_tap": F.expr("max(IF(taps > 0, day, NULL))").over(recent),
+        "last_view": F.expr("max(IF(views > 0, day, NULL))").over(recent),
+    }
+    touch = F.when(F.isnotnull("last_tap"), "tap").when(F.isnotnull("last_view"), "view").otherwise("none")
+    days_since = F.datediff("day", F.coalesce("last_tap", "last_view"))
     return (
         totals_by(usable, [*PAIR, "day"], MEASURES)
-        .withColumns({f"last_{name}": F.expr(f"max(IF({name}s > 0, day, NULL))").over(recent) for name in ("tap", "view")})
+        .withColumns(latest)
         .where("payments > 0")
-        .groupBy(
-            "value_prop",
-            F.expr("CASE WHEN last_tap IS NOT NULL THEN 'tap' WHEN last_view IS NOT NULL THEN 'view' ELSE 'none' END AS touch"),
-            F.expr("datediff(day, coalesce(last_tap, last_view)) AS days_since"),
-        )
+        .groupBy("value_prop", touch.alias("touch"), days_since.alias("days_since"))
         .agg(F.expr("sum(payments) AS payments"), money.as_sum(F.sum("spend")).alias("spend"))
     )
 

@@ -80,9 +80,10 @@ def heavy_users(activity: DataFrame, least_share: float = 0.0045) -> DataFrame:
         .groupBy("dataset", "shard")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"approx_top_k_accumulate(user_id, {_TRACKED_USERS}) AS sketch"))
     )
-    return (
-        shards.groupBy("dataset")
-        .agg(F.expr("sum(row_count) AS dataset_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_USERS}) AS sketch"))
-        .selectExpr("dataset", f"inline(approx_top_k_estimate(sketch, {most_users})) AS (user_id, estimated_rows)", "dataset_rows")
-        .where(F.col("estimated_rows") >= F.col("dataset_rows") * least_share)
+    merged = shards.groupBy("dataset").agg(
+        F.expr("sum(row_count) AS dataset_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_USERS}) AS sketch")
+    )
+    frequent = merged.selectExpr(
+        "dataset", f"inline(approx_top_k_estimate(sketch, {most_users})) AS (user_id, estimated_rows)", "dataset_rows"
     )
+    return frequent.where(F.col("estimated_rows") >= F.col("dataset_rows") * least_share)

@@ -44,13 +44,13 @@ def weekly_features(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFra
     )
 
 
-def backfill(activity: DataFrame, path: str, monday: date | None = None) -> DataFrame:
+def backfill(activity: DataFrame, location: str, monday: date | None = None) -> DataFrame:
     """Store ``weekly_features`` by week, or redo only the week of ``monday``; return the stored table."""
     if monday is None:
-        return write_weeks(weekly_features(activity), path)
+        return write_weeks(weekly_features(activity), location)
     until_sunday = up_to(activity, monday + timedelta(days=6))
     needed = until_sunday.where(in_own_weeks(weeks_by_dataset(until_sunday)))
-    return write_weeks(weekly_features(needed).where(in_week(monday, "week_start")), path)
+    return write_weeks(weekly_features(needed).where(in_week(monday, "week_start")), location)
 
 
 def restatements(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:

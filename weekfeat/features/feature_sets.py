@@ -15,6 +15,7 @@ from weekfeat.operators.activity import COUNTS, MEASURES, PAIR, last_print_week,
 from weekfeat.operators.joins import complete, lookup
 from weekfeat.operators.trailing import totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_week, in_weeks_before
+from weekfeat.sources.exports import write_table
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ STANDARD_MEASURES = (
 class FeatureSet:
     """Which measures to compute, for which groups of keys (*grains*) and over how many weeks."""
 
+    name: str = "engagement"
     grains: Mapping[str, Sequence[str]] = field(
         default_factory=lambda: {"pair": PAIR, "user": ("user_id",), "category": ("value_prop",)}
     )
@@ -85,11 +87,9 @@ class FeatureSet:
             .withColumns(published)
         )
 
-    def store(self, activity: DataFrame, anchor: date | None, path: str) -> DataFrame:
-        """Compute the set, overwrite ``path`` with it and return the stored table."""
-        features = self.compute(activity, anchor)
-        features.write.mode("overwrite").parquet(path)
-        return activity.sparkSession.read.schema(features.schema).parquet(path)
+    def store(self, activity: DataFrame, anchor: date | None, location: str) -> DataFrame:
+        """Compute the set, store it under its ``name`` in ``location`` and return the stored table."""
+        return write_table(self.compute(activity, anchor), location, self.name)
 
 
 def user_vectors(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekfeat.features.backfill import backfill, restatements
+from weekfeat.features.definitions import compare_definitions
 from weekfeat.features.feature_sets import FeatureSet, user_vectors, with_earlier_weeks
 from weekfeat.features.per_print import print_history
 from weekfeat.features.point_in_time import known_before_payment
@@ -17,7 +18,7 @@ from weekfeat.functions.dates import timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, MEASURES, PAIR, last_print_week
 from weekfeat.operators.flatten import flatten
 from weekfeat.operators.trailing import totals_by
-from weekfeat.operators.weeks import in_week, last_week, trailing_weeks
+from weekfeat.operators.weeks import before_week, last_week, trailing_weeks
 from weekfeat.session import work_folder
 from weekfeat.sources.exports import export_table
 from weekfeat.sources.tables import read_activity, read_table
@@ -51,6 +52,11 @@ def features_shared_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_table(features, work_folder(spark, "aligned-features")).read_parquet(spark)
 
 
+def feature_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many of last week's prints each feature differs between the published and the aligned table."""
+    return compare_definitions(read_activity(spark, data_dir))
+
+
 def print_click_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every print, with whether that very print was clicked."""
     prints, taps = (flatten(read_table(spark, data_dir, spec.name), spec) for spec in (PRINTS, TAPS))
@@ -98,7 +104,7 @@ def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = read_activity(spark, data_dir)
     monday = last_print_week(activity)
     store = FeatureStore(spark, work_folder(spark, "feature-store"))
-    store.upsert("past-weeks", weekly_snapshots(activity.where(~in_week(monday))))
+    store.upsert("past-weeks", weekly_snapshots(activity.where(before_week(monday))))
     store.upsert("latest-week", snapshot_of(activity, monday))
     return store.read()
 

@@ -84,6 +84,29 @@ FROM latest p LEFT JOIN facts f ON {_SAME_PAIR} AND f.day BETWEEN p.week_start -
 GROUP BY p.id, {_PRINT}, p.clicked
 """
 
+# Prints with the same four values have the same features, so each published row has one aligned match.
+_FEATURE_GAPS = " UNION ALL ".join(
+    f"""
+SELECT '{published}' AS feature, count(*) AS prints, count(*) FILTER (p.{published} <> a.{aligned}) AS differing,
+       avg(p.{published}::DOUBLE) AS published_mean, avg(a.{aligned}::DOUBLE) AS aligned_mean
+FROM published p JOIN aligned a
+  ON p.day = a.day AND p.position IS NOT DISTINCT FROM a.position
+ AND p.user_id IS NOT DISTINCT FROM a.user_id AND p.value_prop IS NOT DISTINCT FROM a.value_prop"""
+    for published, aligned in [
+        ("cantidad_vistas", "cantidad_vistas"),
+        ("cantidad_taps", "cantidad_taps"),
+        ("hizo_click", "clicked"),
+        ("cantidad_pagos", "cantidad_pagos"),
+        ("total_pagos", "total_pagos"),
+    ]
+)
+
+DEFINITION_GAP = f"""
+WITH published AS ({feature_table_of("FROM facts")}),
+aligned AS (SELECT DISTINCT * FROM ({ALIGNED_FEATURES}))
+{_FEATURE_GAPS}
+"""
+
 CLICKED_PRINTS = f"WITH {FLAT_SOURCES} SELECT {_PRINT}, {_CLICKED} AS clicked FROM flat_prints p"
 
 PRINT_HISTORY_BY_WEEK = _print_history("week_start")

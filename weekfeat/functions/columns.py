@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,9 +14,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def once(value: Column) -> Column:
-    """A costly value as a one-row generator. Spark would copy a plain column into each filter that uses it."""
-    return F.explode(F.array(value))
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a plain column's expression into every filter that uses it, but moves no filter past a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def for_each(settings: Sequence[Mapping[str, object]], fields: str) -> Column:

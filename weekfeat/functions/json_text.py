@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions import tokens
-from weekfeat.functions.columns import once
+from weekfeat.functions.columns import with_costly_column
 from weekfeat.specs import Field
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,13 +37,12 @@ _EQUIVALENTS = {
 }
 
 
-def split(rows: DataFrame, column: str = "line") -> DataFrame:
-    """Add the ``names`` and ``cells`` of a text column, both null unless it ``is_object``: one JSON object."""
-    text = F.col(column)
+def split(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``names`` and ``cells`` of a text, both null unless it ``is_object``: one JSON object."""
     shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
     readable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
     wrapped = F.concat(F.lit("["), F.regexp_replace(readable, _QUOTE_AFTER_COLON, "$0 "), F.lit(',{"":"end"}]'))
-    parsed = rows.withColumn("_parsed", once(F.from_json(wrapped, f"array<{_MEMBERS}>", _STANDARD_JSON)))
+    parsed = with_costly_column(rows, "_parsed", F.from_json(wrapped, f"array<{_MEMBERS}>", _STANDARD_JSON))
     members = "IF(get(_parsed, 1)[''] = 'end', _parsed[0], NULL)"
     return parsed.selectExpr("* EXCEPT (_parsed)", f"{members} IS NOT NULL AS is_object", *_last_first(members))
 
@@ -51,7 +50,7 @@ def split(rows: DataFrame, column: str = "line") -> DataFrame:
 def split_nested(rows: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_names`` and ``<column>_cells`` for a column of cells, null unless it holds an object."""
     cell = F.col(column)
-    parsed = rows.withColumn("_parsed", once(F.when(is_object(cell), F.from_json(cell, _MEMBERS))))
+    parsed = with_costly_column(rows, "_parsed", F.when(is_object(cell), F.from_json(cell, _MEMBERS)))
     return parsed.selectExpr("* EXCEPT (_parsed)", *_last_first("_parsed", f"{column}_"))
 
 

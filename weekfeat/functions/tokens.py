@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekfeat.specs import SPARK_TYPES
+
 WHITE_SPACE = " \t\r\n"
 
 # The spellings of a boolean, in any case.
@@ -32,7 +34,6 @@ PATTERNS = {
 CHECKED_TYPES = tuple(PATTERNS)
 
 _TEMPORAL_TYPES = ("date", "datetime")
-_CASTS = {"int": "bigint", "float": "double", "date": "date"}
 
 
 def is_blank(text: Column | str) -> Column:
@@ -59,9 +60,9 @@ def convert(text: Column, type_name: str, relaxed: bool = False) -> Column:
     if type_name == "bool":
         value = _matches(text, f"(?i:{'|'.join(TRUE_WORDS)})", relaxed)
     elif type_name == "datetime":
-        value = F.regexp_extract(text, f"{_DAY}(?:{_TIME})?", 0).try_cast("timestamp_ntz")
+        value = F.regexp_extract(text, f"{_DAY}(?:{_TIME})?", 0).try_cast(SPARK_TYPES[type_name])
     else:
-        value = text.try_cast(_CASTS[type_name])
+        value = text.try_cast(SPARK_TYPES[type_name])
     return F.when(_has_shape(text, type_name, relaxed), value)
 
 

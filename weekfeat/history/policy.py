@@ -38,14 +38,10 @@ def run_decisions(history: DataFrame, required: Sequence[tuple[str, str]] = REQU
     return runs_of("feed_id").running(runs, "max", {"last_good_ts": F.expr("IF(proceed, run_ts, NULL)")})
 
 
-def run_guarded(
-    history: DataFrame,
-    feed_id: int,
-    run_ts: datetime,
-    job: Callable[[], Result],
-    required: Sequence[tuple[str, str]] = REQUIRED_CHECKS,
-) -> Result:
-    """Start ``job`` if the feed's run passed all required checks; else raise, naming a run to fall back on."""
+def require_passed_run(
+    history: DataFrame, feed_id: int, run_ts: datetime, required: Sequence[tuple[str, str]] = REQUIRED_CHECKS
+) -> None:
+    """Raise unless the feed's run passed all required checks, naming a run to fall back on."""
     moment = timestamp_literal(run_ts)
     so_far = history.where((F.col("feed_id") == feed_id) & (F.col("run_ts") <= moment))
     decision = run_decisions(so_far, required).where(F.col("run_ts") == moment).first()
@@ -56,4 +52,9 @@ def run_guarded(
             f"feed {feed_id}, run of {run_ts}: failed {decision.failed}, absent {decision.absent}; "
             f"last good run: {decision.last_good_ts}"
         )
+
+
+def run_guarded(history: DataFrame, feed_id: int, run_ts: datetime, job: Callable[[], Result]) -> Result:
+    """Start a downstream ``job`` only if the feed's run may proceed."""
+    require_passed_run(history, feed_id, run_ts)
     return job()

@@ -73,7 +73,8 @@ def invalid_rates(history: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
             F.sum(invalid_values()).alias("invalid_values"),
         )
     )
-    return with_earlier_totals(weekly, ["dataset"], "week_start", ["row_count", "invalid_values"], 7 * length).selectExpr(
+    compared = with_earlier_totals(weekly, ["dataset"], "week_start", ["row_count", "invalid_values"], 7 * length)
+    return compared.selectExpr(
         *weekly.columns,
         "IF(row_count > 0, invalid_values / row_count, NULL) AS invalid_rate",
         "IF(earlier_row_count > 0, earlier_invalid_values / earlier_row_count, NULL) AS earlier_rate",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions.dates import week_start
 from weekfeat.models.regression import HISTORY_INPUTS, LinearModel, with_weekly_history
-from weekfeat.operators.activity import PAIR, last_print_week, showings
-from weekfeat.operators.weeks import in_week
+from weekfeat.operators.activity import MEASURES, PAIR, last_print_week
+from weekfeat.operators.joins import complete
+from weekfeat.operators.trailing import sums
+from weekfeat.operators.weeks import before_week, in_week, in_weeks_before
 from weekfeat.session import materialize
 
 _SHOWING = ("day", *PAIR)
@@ -18,29 +21,38 @@ _SHOWING = ("day", *PAIR)
 
 def click_examples(activity: DataFrame) -> DataFrame:
     """Every showing with whether it was ``clicked``, and the inputs that were known when its week began."""
-    return with_weekly_history(showings(activity, _SHOWING).withColumn("week_start", week_start("day")), activity)
+    daily = (
+        complete(activity, *_SHOWING)
+        .groupBy(*_SHOWING, "week_start")
+        .agg(*sums(MEASURES), F.expr("min(IF(views > 0, position, NULL)) AS lowest_position"))
+    )
+    return with_weekly_history(daily).where("views > 0").withColumn("clicked", F.expr("taps > 0"))
 
 
-def score_showings(model: LinearModel, examples: DataFrame) -> DataFrame:
-    """The click probability of each showing, as ``score``."""
+def score_showings(model: LinearModel, activity: DataFrame, monday: date | None) -> DataFrame:
+    """The click probability, as ``score``, of each showing in the week of ``monday``."""
+    examples = click_examples(activity.where(in_week(monday) | in_weeks_before(monday))).where(in_week(monday))
     return model.predict(examples, "score").select(*_SHOWING, "clicked", "score")
 
 
 def train_click_model(activity: DataFrame, location: str) -> DataFrame:
     """Learn from the weeks before the latest print week, score that week, and save the model and its quality."""
     monday = last_print_week(activity)
-    examples = materialize(click_examples(activity), "click-examples")
-    training = examples.where(~in_week(monday))
-    estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
-    model = LinearModel.fit(estimator, training, "clicked", HISTORY_INPUTS, ["value_prop", "lowest_position"], 0.5)
-    scored = materialize(score_showings(model, examples.where(in_week(monday))), "click-scores")
-    model.save(activity.sparkSession, location, {"held_out_week": monday, **_quality(scored, training)})
+    model = LinearModel.fit(
+        LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4),
+        click_examples(activity.where(before_week(monday))),
+        label="clicked",
+        numbers=HISTORY_INPUTS,
+        categories=["value_prop", "lowest_position"],
+        default=0.5,
+    )
+    scored = materialize(score_showings(model, activity, monday), "click-scores")
+    model.save(activity.sparkSession, location, {"held_out_week": monday, **_quality(scored, model.label_mean)})
     return scored
 
 
-def _quality(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
-    click_rate = training.selectExpr("avg(double(clicked))").collect()[0][0]
-    labelled = scored.withColumns({"label": F.expr("double(clicked)"), "baseline": F.lit(click_rate).cast("double")})
+def _quality(scored: DataFrame, click_rate: float) -> dict[str, float | None]:
+    labelled = scored.withColumns({"label": F.expr("double(clicked)"), "baseline": F.lit(click_rate)})
     quality = labelled.selectExpr(
         "count(*) AS showings",
         "count_if(clicked) AS clicks",

@@ -41,5 +41,5 @@ def forecast_failures(history: DataFrame, test_weeks: int = 8) -> DataFrame:
     monday = last_monday(examples, "run_ts")
     tested = in_week(monday, "run_ts") | in_weeks_before(monday, test_weeks - 1, "run_ts")
     estimator = LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-4)
-    model = LinearModel.fit(estimator, examples.where(~tested), "failed", _INPUTS, ["dataset"], 0.5)
+    model = LinearModel.fit(estimator, examples.where(~tested), "failed", _INPUTS, ["dataset"], default=0.5)
     return model.predict(examples.where(tested), "risk").select(*SOURCE, "run_ts", "failed", "risk")

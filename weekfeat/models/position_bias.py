@@ -24,7 +24,9 @@ def fit_click_weights(activity: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    counts = showings(activity).groupBy(*FACTORS).agg(F.expr("count(*) AS showings"), F.expr("count_if(clicked) AS clicked"))
+    counts = (
+        showings(activity).groupBy(*FACTORS).agg(F.expr("count(*) AS showings"), F.expr("count_if(clicked) AS clicked"))
+    )
     cells = materialize(counts, "showing-counts").repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
         weighted = cells.withColumns({f"{factor}_weight": F.lit(1.0) for factor in FACTORS})

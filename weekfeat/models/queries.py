@@ -40,7 +40,7 @@ def weekly_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_prop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four categories for each user's carousel in the latest print week."""
     activity = read_activity(spark, data_dir)
-    return recommend(activity, before=last_print_week(activity))
+    return recommend(activity, last_print_week(activity))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

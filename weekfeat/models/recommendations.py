@@ -9,33 +9,28 @@ from pyspark.sql import functions as F
 
 from weekfeat.analytics.engagement import CAROUSEL_SLOTS
 from weekfeat.functions.columns import for_each
-from weekfeat.functions.dates import date_literal
 from weekfeat.operators.activity import PAIR, only
 from weekfeat.operators.joins import complete, lookup
+from weekfeat.operators.weeks import before_week
 from weekfeat.session import materialize
 
 
 def recommend(
-    activity: DataFrame, before: date | None, places: int = CAROUSEL_SLOTS, prior_days: float = 2.0
+    activity: DataFrame, monday: date | None, places: int = CAROUSEL_SLOTS, prior_days: float = 2.0
 ) -> DataFrame:
-    """The best ``places`` categories of each user with a tap or payment dated ``before`` the given day.
+    """The best ``places`` categories of each user with a tap or payment dated before ``monday``.
 
     The score is the number of days on which the user tapped or paid for the category, plus a prior that is
     ``prior_days`` for the category with the most users and proportionally less for the others. Among the
     categories new to a user only the most popular can win, so users are never paired with all categories.
     """
-    interactions = complete(only(activity, "taps", "pays"), "day", *PAIR).where(
-        F.col("day") < date_literal(before) if before else F.lit(False)
-    )
+    interactions = complete(only(activity, "taps", "pays"), *PAIR).where(before_week(monday))
     tastes = materialize(interactions.groupBy(*PAIR).agg(F.expr("count(DISTINCT day) AS days")), "tastes")
     popularity = materialize(tastes.groupBy("value_prop").agg(F.expr("count(*) AS users")), "popularity")
     favourites = popularity.orderBy(F.desc("users"), "value_prop").take(places)
     days_per_user = prior_days / favourites[0].users if favourites else 0.0
-    offered = (
-        tastes.select("user_id")
-        .distinct()
-        .select("*", for_each([{**row.asDict(), "days": 0} for row in favourites], "value_prop string, users bigint, days bigint"))
-    )
+    untried = for_each([{**row.asDict(), "days": 0} for row in favourites], "value_prop string, users long, days long")
+    offered = tastes.select("user_id").distinct().select("*", untried)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "value_prop")
     return (
         lookup(tastes, popularity, ["value_prop"])

@@ -14,37 +14,50 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekfeat.operators.activity import MEASURES, PAIR, trailing_activity
-from weekfeat.operators.joins import lookup
+from weekfeat.operators.activity import COUNTS, MEASURES, PAIR
+from weekfeat.operators.trailing import day_span
+from weekfeat.operators.weeks import HISTORY_WEEKS
+from weekfeat.session import materialize
 from weekfeat.sources.folders import Folder
 
 # Categories are hashed, so the model has a fixed size and can score those it has never seen.
 _HASH_BUCKETS = 1024
 
-# The pair's and the user's earlier activity on a log scale, as SQL over the columns of ``with_weekly_history``.
-HISTORY_INPUTS = tuple(
-    f"ln(1 + greatest(CAST({scope}_{name} AS DOUBLE), 0))" for scope in ("pair", "user") for name in MEASURES
+_SCOPES = {"pair": PAIR, "user": ("user_id",)}
+
+# The pair's and the user's earlier activity as orders of magnitude, in SQL over the columns that
+# ``with_weekly_history`` adds. Rounding leaves few distinct inputs, however many examples there are.
+HISTORY_INPUTS = (
+    *(f"rint(log2(1 + {scope}_{name}))" for scope in _SCOPES for name in COUNTS),
+    *(f"rint(ln(1 + greatest({scope}_spend, 0)))" for scope in _SCOPES),
 )
 
 
-def with_weekly_history(cases: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add ``pair_*`` and ``user_*``, the measures of the three weeks before each case's ``week_start``.
+def with_weekly_history(totals: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
+    """Add ``pair_*`` and ``user_*``: the measures of the ``length`` weeks before each row's ``week_start``.
 
-    Each case must stem from a row of ``activity``.
+    ``totals`` must be aggregated by user, category and week or day. The busiest user then has one row per
+    category and period, and one shuffle by user serves both windows.
     """
-    for scope, keys in (("pair", PAIR), ("user", ("user_id",))):
-        history = trailing_activity(activity, keys).selectExpr(
-            *keys, "week_start", *[f"earlier_{name} AS {scope}_{name}" for name in MEASURES]
+    history = {
+        f"{scope}_{name}": F.zeroifnull(
+            F.expr(f"sum(double({name}))").over(day_span(keys, "week_start", -7 * length, -1))
         )
-        cases = lookup(cases, history, [*keys, "week_start"])
-    return cases
+        for scope, keys in _SCOPES.items()
+        for name in MEASURES
+    }
+    return totals.repartition("user_id").withColumns(history)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted Spark ML pipeline that includes the preparation of its inputs."""
+    """A fitted Spark ML pipeline that includes the preparation of its inputs.
+
+    ``label_mean`` is the mean label of the training examples, which is the prediction to beat.
+    """
 
     pipeline: PipelineModel
+    label_mean: float
 
     @classmethod
     def fit(
@@ -56,22 +69,37 @@ class LinearModel:
         categories: Sequence[str],
         default: float,
     ) -> LinearModel:
-        """Learn ``label`` from SQL expressions. Without examples, the model always predicts ``default``."""
-        if examples.isEmpty():
-            return cls(PipelineModel([_adding({"prediction": f"double({default})"})]))
+        """Learn ``label`` from SQL expressions. Without examples, the model always predicts ``default``.
+
+        The examples are read once, and those with equal inputs become one weighted row. That has the same
+        optimum, and the optimiser's passes no longer grow with the number of examples.
+        """
         numeric = {f"number_{index}": f"CAST({text} AS DOUBLE)" for index, text in enumerate(numbers)}
         nominal = {f"category_{index}": f"CAST({text} AS STRING)" for index, text in enumerate(categories)}
-        stages = [
-            _adding(numeric | nominal),
+        inputs = _adding(numeric | nominal)
+        # A classifier needs a row for each outcome; for a regression the mean outcome is enough.
+        outcomes = [label] if isinstance(estimator, LogisticRegression) else []
+        weighted = materialize(
+            inputs.transform(examples)
+            .groupBy(*numeric, *nominal, *outcomes)
+            .agg(F.expr(f"avg(double({label})) AS label"), F.expr("count(*) AS weight")),
+            "training-rows",
+        )
+        label_mean = weighted.selectExpr("sum(label * weight) / sum(weight)").collect()[0][0]
+        if label_mean is None:
+            return cls(PipelineModel([_adding({"prediction": f"double({default})"})]), default)
+        encoders = [
             FeatureHasher(inputCols=list(nominal), outputCol="hashed", numFeatures=_HASH_BUCKETS),
             VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
         ]
-        prepared = PipelineModel(stages).transform(examples).withColumn("label", F.col(label).cast("double"))
-        return cls(PipelineModel([*stages, estimator.fit(prepared)]))
+        fitted = estimator.fit(PipelineModel(encoders).transform(weighted), {estimator.weightCol: "weight"})
+        return cls(PipelineModel([inputs, *encoders, fitted]), label_mean)
 
     @classmethod
-    def load(cls, location: str) -> LinearModel:
-        return cls(PipelineModel.load(f"{location}/model"))
+    def load(cls, spark: SparkSession, location: str) -> LinearModel:
+        """A model that ``save`` stored."""
+        quality = json.loads(Folder(spark, location).read_text("quality.json"))
+        return cls(PipelineModel.load(f"{location}/model"), quality["label_mean"])
 
     def predict(self, cases: DataFrame, name: str) -> DataFrame:
         """Append the prediction: a probability for a classifier, else the estimated value."""
@@ -82,7 +110,8 @@ class LinearModel:
     def save(self, spark: SparkSession, location: str, quality: Mapping[str, object]) -> None:
         """Store the model, and ``quality.json`` next to it, in a location that holds no model yet."""
         self.pipeline.save(f"{location}/model")
-        Folder(spark, location).create_text("quality.json", json.dumps(quality, indent=2, default=str))
+        report = {**quality, "label_mean": self.label_mean}
+        Folder(spark, location).create_text("quality.json", json.dumps(report, indent=2, default=str))
 
 
 def _adding(columns: Mapping[str, str]) -> SQLTransformer:

@@ -58,7 +58,8 @@ def _clip(remaining: DataFrame, sigmas: float) -> DataFrame:
         F.expr("max(total) AS greatest_total"),
     )
     spread = F.expr("sqrt(greatest(square - shift * shift, 0))") * sigmas
-    return moments.withColumns({"mean": F.expr("origin + shift"), "spread": spread, "reach": spread + _SLACK}).selectExpr(
+    fitted = moments.withColumns({"mean": F.expr("origin + shift"), "spread": spread, "reach": spread + _SLACK})
+    return fitted.selectExpr(
         "value_prop",
         "payments",
         "commonest AS pivot",

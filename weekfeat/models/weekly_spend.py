@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.models.regression import HISTORY_INPUTS, LinearModel, with_weekly_history
-from weekfeat.operators.activity import PAIR, last_print_week, only
+from weekfeat.operators.activity import MEASURES, PAIR, last_print_week
 from weekfeat.operators.joins import complete
-from weekfeat.operators.weeks import in_week
+from weekfeat.operators.trailing import sums
+from weekfeat.operators.weeks import before_week, in_week, in_weeks_before
 from weekfeat.session import materialize
 
 _CASE = ("week_start", *PAIR)
@@ -17,34 +20,31 @@ _CASE = ("week_start", *PAIR)
 
 def spend_examples(activity: DataFrame) -> DataFrame:
     """Every printed pair and week with its ``log_spend``, refunds aside, and the inputs known beforehand."""
-    cases = (
-        complete(only(activity, "prints", "pays"), *_CASE)
-        .groupBy(*_CASE)
-        .agg(
-            F.expr("max(views) > 0 AS shown"),
-            F.expr("log1p(sum(IF(total > 0 AND total < double('inf'), total, 0))) AS log_spend"),
-        )
-        .where("shown")
-    )
-    return with_weekly_history(cases.drop("shown"), activity)
+    log_spend = F.expr("log1p(sum(IF(total > 0 AND total < double('inf'), total, 0))) AS log_spend")
+    weekly = complete(activity, *_CASE).groupBy(*_CASE).agg(*sums(MEASURES), log_spend)
+    return with_weekly_history(weekly).where("views > 0")
 
 
-def predict_spend(model: LinearModel, examples: DataFrame) -> DataFrame:
-    """The ``predicted`` logarithm of each case's spend, never below 0."""
-    return model.predict(examples, "estimate").selectExpr(*PAIR, "log_spend", "greatest(estimate, 0D) AS predicted")
+def predict_spend(model: LinearModel, activity: DataFrame, monday: date | None) -> DataFrame:
+    """The ``predicted`` logarithm of the spend, never below 0, of each pair printed in the week of ``monday``."""
+    examples = spend_examples(activity.where(in_week(monday) | in_weeks_before(monday)))
+    estimated = model.predict(examples.where(in_week(monday, "week_start")), "estimate")
+    return estimated.selectExpr(*PAIR, "log_spend", "greatest(estimate, 0D) AS predicted")
 
 
 def train_spend_model(activity: DataFrame, location: str) -> DataFrame:
     """Learn from the weeks before the latest print week, predict that week, and save the model and its quality."""
     monday = last_print_week(activity)
-    held_out = in_week(monday, "week_start")
-    examples = materialize(spend_examples(activity), "spend-examples")
-    training = examples.where(~held_out).where("log_spend < double('inf')")
-    estimator = LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-4)
-    model = LinearModel.fit(estimator, training, "log_spend", HISTORY_INPUTS, ["value_prop"], 0.0)
-    predicted = materialize(predict_spend(model, examples.where(held_out)), "spend-predictions")
-    mean = training.selectExpr("avg(log_spend)").collect()[0][0]
-    quality = predicted.withColumn("baseline", F.lit(mean).cast("double")).selectExpr(
+    model = LinearModel.fit(
+        LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-4),
+        spend_examples(activity.where(before_week(monday))).where("log_spend < double('inf')"),
+        label="log_spend",
+        numbers=HISTORY_INPUTS,
+        categories=["value_prop"],
+        default=0.0,
+    )
+    predicted = materialize(predict_spend(model, activity, monday), "spend-predictions")
+    quality = predicted.withColumn("baseline", F.lit(model.label_mean)).selectExpr(
         "count(*) AS cases",
         "avg(pow(log_spend - predicted, 2)) AS mean_squared_error",
         "avg(pow(log_spend - baseline, 2)) AS baseline_mean_squared_error",

@@ -71,16 +71,7 @@ def trailing_activity(
     return with_earlier_totals(totals, keys, period, MEASURES, days)
 
 
-def showings(activity: DataFrame, keys: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """The distinct, complete ``keys`` of prints, each with ``lowest_position`` and whether a tap shares it."""
-    return (
-        complete(only(activity, "prints", "taps"), *keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(views) > 0 AS shown"),
-            F.expr("max(taps) > 0 AS clicked"),
-            F.expr("min(IF(views > 0, position, NULL)) AS lowest_position"),
-        )
-        .where("shown")
-        .drop("shown")
-    )
+def showings(activity: DataFrame) -> DataFrame:
+    """The distinct prints that have all four values, each with whether a tap has the same: ``clicked``."""
+    events = totals_by(complete(only(activity, "prints", "taps"), *EVENT_COLUMNS), EVENT_COLUMNS, ["views", "taps"])
+    return events.where("views > 0").selectExpr(*EVENT_COLUMNS, "taps > 0 AS clicked")

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def sums(measures: Sequence[str]) -> list[Column]:
+    """The sum of each measure, under its own name."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in measures]
+
+
 def totals_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per key, with each measure summed under its own name."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"sum(`{name}`) AS `{name}`") for name in measures])
+    """One row per key, with the ``sums`` of the measures."""
+    return rows.groupBy(*keys).agg(*sums(measures))
 
 
 def day_span(keys: Sequence[str], period: str, first: int, last: int) -> WindowSpec:

@@ -79,6 +79,11 @@ def in_weeks_before(monday: date | None, length: int = HISTORY_WEEKS, date_colum
     return _in_range(date_column, date_literal(monday, -7 * length), date_literal(monday))
 
 
+def before_week(monday: date | None, date_column: str = "day") -> Column:
+    """Condition for all days before ``monday``; false without one."""
+    return F.col(date_column) < date_literal(monday) if monday else F.lit(False)
+
+
 def in_own_history(weeks: Mapping[str, Weeks], length: int = HISTORY_WEEKS, date_column: str = "day") -> Column:
     """Condition for the rows that lie in the history weeks of their own ``dataset``."""
     return _in_own_span({name: own.history(length) for name, own in weeks.items()}, date_column)

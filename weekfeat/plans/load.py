@@ -11,7 +11,7 @@ from weekfeat.quality.flat import check_flat, enforce_flat, flat_reports
 from weekfeat.quality.gate import Gate
 from weekfeat.quality.reports import write_reports
 from weekfeat.session import concurrently, materialize
-from weekfeat.sources.exports import write_split
+from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
 from weekfeat.sources.lines import FILE, LINE
 from weekfeat.sources.records import read_flat_records
@@ -36,14 +36,14 @@ def admit(
     which names the failing dataset and its report for each rejected delivery. Unless ``strict``, failed
     checks are reported but only unreadable files stop a delivery.
     """
-    gate = Gate.check(deliveries, f"{report_dir}/raw", specs, strict)
+    gate = Gate.check(deliveries, report_dir, specs, strict)
     accepted = materialize(gate.accepted(), "accepted")
     lines = deliveries.restricted_to(accepted).lines
     flattened = {spec: read_flat_records(lines[spec.name], spec) for spec in specs}
     checks = check_flat(flattened, carry=LINE)
     read_files = gate.reports.where("passed").selectExpr(*FILE, "records AS row_count")
     reports = {"flat": flat_reports(read_files, checks), "rejections": gate.rejections()}
-    concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], f"{report_dir}/{name}"), reports)
+    concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], report_dir, name), reports)
     enforce_flat(checks, f"{report_dir}/flat", strict)
     return Admitted(gate, accepted, {spec.name: rows.drop("dataset") for spec, rows in flattened.items()})
 
@@ -64,10 +64,3 @@ def load_deliveries(
     if all_or_nothing:
         admitted.gate.require_all_accepted()
     return Admitted(admitted.gate, admitted.accepted, write_tables(admitted.records, table_dir))
-
-
-def write_tables(tables: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:
-    """Overwrite ``<location>/<name>`` with each table, and return the stored tables."""
-    spark = next(iter(tables.values())).sparkSession
-    stored = concurrently(spark, lambda name: write_split(tables[name], f"{location}/{name}"), tables)
-    return dict(zip(tables, stored, strict=True))

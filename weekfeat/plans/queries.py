@@ -15,14 +15,14 @@ from weekfeat.plans.load import load_deliveries
 from weekfeat.plans.recurring import RecurringJob
 from weekfeat.plans.runs import NothingAcceptedError, build_and_export, run_checked, run_unchecked
 from weekfeat.session import work_folder
-from weekfeat.sources.files import Deliveries
-from weekfeat.sources.tables import read_lines, read_sources
+from weekfeat.sources.staging import read_recent_weeks, stage_sources
+from weekfeat.sources.tables import read_delivered_files, read_lines, read_sources
 
 
 def full_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw files, load those that pass, and export their feature table; empty if none passes."""
     folder = work_folder(spark, "full-run")
-    deliveries = Deliveries.of_lines(read_lines(spark, data_dir))
+    deliveries = read_delivered_files(spark, data_dir)
     try:
         return run_checked(deliveries, f"{folder}/output", f"{folder}/reports").read_parquet(spark)
     except NothingAcceptedError:
@@ -32,7 +32,7 @@ def full_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_prepare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw files and store the flat records of the deliveries that pass."""
     folder = work_folder(spark, "load")
-    deliveries = Deliveries.of_lines(read_lines(spark, data_dir))
+    deliveries = read_delivered_files(spark, data_dir)
     loaded = load_deliveries(deliveries, f"{folder}/tables", f"{folder}/reports")
     origin = ("delivery_id", "line_no")
     return as_activity(loaded.records, origin).select("dataset", *origin, *EVENT_COLUMNS, "total")
@@ -43,6 +43,13 @@ def build_and_export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_and_export(read_sources(spark, data_dir), work_folder(spark, "features")).read_parquet(spark)
 
 
+def features_from_staged_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the typed sources by week, then export the feature table from only the weeks that it needs."""
+    folder = work_folder(spark, "staged-features")
+    stage_sources(read_sources(spark, data_dir), f"{folder}/weeks")
+    return build_and_export(read_recent_weeks(spark, f"{folder}/weeks"), f"{folder}/output").read_parquet(spark)
+
+
 def scheduled_run_with_restart(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 1, 8)
 ) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql.types import StructType
 from weekfeat.features.table import feature_table
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
-from weekfeat.plans.load import write_tables
 from weekfeat.quality.flat import check_flat, enforce_flat, flat_reports, row_counts
 from weekfeat.quality.reports import write_reports
 from weekfeat.sources.commits import CommitLog
-from weekfeat.sources.exports import Export, publish_export, published_export
+from weekfeat.sources.exports import Export, publish_export, published_export, write_tables
 from weekfeat.specs import EVENT_SPECS, SPECS
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ class RecurringJob:
         tables = write_tables({spec.name: rows for spec, rows in flattened.items()}, folder)
         checks = check_flat(flattened)
         counted = row_counts({spec.name: tables[spec.name] for spec in EVENT_SPECS})
-        write_reports(flat_reports(counted, checks), f"{folder}/flat-reports")
+        write_reports(flat_reports(counted, checks), folder, "flat-reports")
         enforce_flat(checks, f"{folder}/flat-reports")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._loads.commit(run_id, {"folder": folder, "schemas": schemas})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -11,15 +12,17 @@ from weekfeat.features.table import feature_table
 from weekfeat.functions.dates import date_literal
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
-from weekfeat.plans.load import load_deliveries, write_tables
+from weekfeat.plans.load import admit
 from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import work_folder
-from weekfeat.sources.exports import Export, export_dated, export_table
+from weekfeat.sources.exports import Export, export_dated, export_table, write_tables
 from weekfeat.sources.files import Deliveries, read_deliveries
 from weekfeat.sources.lines import LINE
 from weekfeat.sources.records import read_flat_records
 from weekfeat.specs import SPECS
 
+log = logging.getLogger(__name__)
+
 
 class NothingAcceptedError(DataQualityError):
     """No delivery passed its checks."""
@@ -31,15 +34,21 @@ def build_and_export(sources: Mapping[str, DataFrame], output_dir: str, cutoff:
     return export_table(feature_table(activity, cutoff), output_dir)
 
 
+def accepted_sources(deliveries: Deliveries, report_dir: str, strict: bool = True) -> dict[str, DataFrame]:
+    """Check deliveries, and pool the flat records of those that pass. Raises if none does."""
+    admitted = admit(deliveries, report_dir, strict=strict)
+    accepted = admitted.accepted.count()
+    if not accepted:
+        raise NothingAcceptedError(f"no delivery passed its checks; see {report_dir}/rejections")
+    log.info("accepted %d deliveries; any others are listed in %s/rejections", accepted, report_dir)
+    return {name: records.drop(*LINE) for name, records in admitted.records.items()}
+
+
 def run_checked(
     deliveries: Deliveries, output_dir: str, report_dir: str, cutoff: date | None = None, strict: bool = True
 ) -> Export:
     """Load the deliveries that pass and export their features. If none passes, the old export stays."""
-    table_dir = work_folder(deliveries.ids.sparkSession, "loaded")
-    loaded = load_deliveries(deliveries, table_dir, report_dir, strict=strict)
-    if loaded.accepted.isEmpty():
-        raise NothingAcceptedError(f"no delivery passed its checks; see {report_dir}/rejections")
-    return build_and_export(loaded.records, output_dir, cutoff)
+    return build_and_export(_loaded(accepted_sources(deliveries, report_dir, strict)), output_dir, cutoff)
 
 
 def run_from_files(
@@ -57,7 +66,10 @@ def run_from_files(
 def run_unchecked(lines: Mapping[str, DataFrame], output_dir: str, run_date: date) -> Export:
     """For exploring: build the features from all files, faulty ones too, and export them under ``run_date``."""
     records = {spec.name: read_flat_records(lines[spec.name], spec).drop(*LINE) for spec in SPECS}
-    # The features read each source more than once, so the text is parsed into tables first.
-    tables = write_tables(records, work_folder(records["prints"].sparkSession, "unchecked"))
-    features = feature_table(as_activity(tables)).withColumn("run_date", date_literal(run_date))
+    features = feature_table(as_activity(_loaded(records))).withColumn("run_date", date_literal(run_date))
     return export_dated(features, output_dir, run_date)
+
+
+def _loaded(records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The features read each source more than once, so the text is parsed into tables first."""
+    return write_tables(records, work_folder(records["prints"].sparkSession, "loaded"))

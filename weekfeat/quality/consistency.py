@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from weekfeat.operators.activity import COUNTS, EVENT_COLUMNS, PAIR, only
 from weekfeat.operators.joins import complete, lookup
 from weekfeat.operators.trailing import day_span, totals_by
+from weekfeat.session import materialize
 
 
 def repeated_prints(activity: DataFrame) -> DataFrame:
     """Each day, user and category with more than one print, and how those prints differ."""
     keys = ("day", *PAIR)
-    prints = complete(only(activity, "prints"), *keys)
-    # Distinct counts multiply the rows that are shuffled, so they are taken only for the few repeated keys.
-    repeated = prints.groupBy(*keys).count().where("count > 1")
+    prints = complete(only(activity, "prints"), *keys).withColumn("fingerprint", F.xxhash64(*keys))
+    # Few keys repeat. They are found by shuffling one number per print, and only their prints are compared.
+    suspects = materialize(prints.groupBy("fingerprint").count().where("count > 1"), "repeated-keys")
     return (
-        lookup(prints, repeated, keys, "left_semi")
+        prints.join(suspects, "fingerprint", "left_semi")
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS copies"),
@@ -26,6 +27,7 @@ def repeated_prints(activity: DataFrame) -> DataFrame:
             F.expr("min(landed_at) AS first_landed"),
             F.expr("max(landed_at) AS last_landed"),
         )
+        .where("copies > 1")
     )
 
 

@@ -23,9 +23,9 @@ class Gate:
 
     @classmethod
     def check(
-        cls, deliveries: Deliveries, report_path: str, specs: Sequence[DatasetSpec] = SPECS, strict: bool = True
+        cls, deliveries: Deliveries, report_dir: str, specs: Sequence[DatasetSpec] = SPECS, strict: bool = True
     ) -> Gate:
-        """Judge the files of every delivery in the order of ``specs`` and write the reports."""
+        """Judge the files of every delivery in the order of ``specs``, and write the reports to ``raw``."""
         first_failure = F.expr("min(IF(passed, NULL, step))").over(Window.partitionBy("delivery_id"))
         reached = (
             raw_reports(deliveries, specs)
@@ -34,7 +34,7 @@ class Gate:
             .where("first_failure IS NULL OR step <= first_failure")
             .drop("first_failure")
         )
-        return cls(write_reports(reached, report_path), specs)
+        return cls(write_reports(reached, report_dir, "raw"), specs)
 
     def accepted(self) -> DataFrame:
         """The ``delivery_id`` of each delivery whose files all passed."""

@@ -16,18 +16,25 @@ from weekfeat.operators.trailing import totals_by
 from weekfeat.sources.lines import FILE, IS_RECORD, by_layout, pool, split_lines, text_format
 from weekfeat.specs import EVENT_SPECS, SPECS, DatasetSpec
 
+_NESTED_FIELDS = ["position", "value_prop"]
+
 
 def key_inventory(lines: Mapping[str, DataFrame]) -> DataFrame:
     """Every key of the event files, at the top or in ``event_data``, with the lines and files that have it."""
-    scopes = _event_objects(lines).selectExpr(
+    scopes = _event_objects(lines, undeclared_cells=True).selectExpr(
         *FILE,
+        "is_plain",
         f"stack(2, 'top', names, cells, '{NESTED_COLUMN}', nested_names, nested_cells) AS (scope, names, cells)",
     )
     per_file = (
-        one_row_per_cell(scopes, *FILE, "scope")
+        one_row_per_cell(scopes, *FILE, "is_plain", "scope")
         .where("column_name IS NOT NULL")
         .groupBy(*FILE, "scope", F.expr("column_name AS key_name"))
-        .agg(F.expr("count(*) AS line_count"), F.expr("count(cell) AS filled_count"), F.expr("1L AS file_count"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count_if(is_plain OR cell IS NOT NULL) AS filled_count"),
+            F.expr("1L AS file_count"),
+        )
     )
     return totals_by(per_file, ["dataset", "scope", "key_name"], ["line_count", "filled_count", "file_count"])
 
@@ -35,16 +42,16 @@ def key_inventory(lines: Mapping[str, DataFrame]) -> DataFrame:
 def nested_field_counts(lines: Mapping[str, DataFrame]) -> DataFrame:
     """Per event file, how many objects have each kind of fault inside ``event_data``."""
     data = F.col("nested")
-    position, value_prop = (cell(name, "nested_") for name in ("position", "value_prop"))
+    position, value_prop = (cell(name, "nested_") for name in _NESTED_FIELDS)
     is_object = json_text.is_object(data)
     faults = {
-        "data_absent": data.isNull(),
+        "data_absent": data.isNull() & ~F.col("is_plain"),
         "data_not_object": ~is_object,
         "position_absent": is_object & position.isNull(),
         "position_invalid": ~json_text.is_valid(position, "int"),
         "value_prop_absent": is_object & value_prop.isNull(),
-        "extra_fields": F.expr("array_size(array_except(nested_names, array('position', 'value_prop'))) > 0"),
-        "collisions": F.expr("arrays_overlap(nested_names, names)"),
+        "extra_fields": is_object & (F.array_size(F.array_except("nested_names", F.lit(_NESTED_FIELDS))) > 0),
+        "collisions": is_object & F.arrays_overlap("nested_names", "names"),
     }
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
     return _event_objects(lines).groupBy(*FILE).agg(F.expr("count(*) AS objects"), *counts)
@@ -56,7 +63,7 @@ def undeclared_column_types(lines: Mapping[str, DataFrame], specs: Sequence[Data
     def per_file(pooled: DataFrame, spec: DatasetSpec) -> DataFrame:
         text, value = text_format(spec), F.col("cell")
         return (
-            one_row_per_cell(split_lines(pooled, spec), *FILE)
+            one_row_per_cell(split_lines(pooled, spec, undeclared_cells=True), *FILE)
             .where(F.isnotnull("column_name") & ~F.col("column_name").isin(spec.column_names))
             .groupBy(*FILE, "column_name")
             .agg(
@@ -71,7 +78,9 @@ def undeclared_column_types(lines: Mapping[str, DataFrame], specs: Sequence[Data
     return totals_by(files, ["dataset", "column_name"], counts)
 
 
-def _event_objects(lines: Mapping[str, DataFrame]) -> DataFrame:
-    split = split_lines(pool(lines, (spec.name for spec in EVENT_SPECS)), EVENT_SPECS[0])
-    objects = split.where(IS_RECORD).withColumn("nested", cell(NESTED_COLUMN))
-    return json_text.split_nested(objects, "nested")
+def _event_objects(lines: Mapping[str, DataFrame], undeclared_cells: bool = False) -> DataFrame:
+    """The split JSON objects of all event files, with the ``nested`` cell and its own names and cells."""
+    split = split_lines(pool(lines, (spec.name for spec in EVENT_SPECS)), EVENT_SPECS[0], undeclared_cells)
+    objects = json_text.split_nested(split.where(IS_RECORD).withColumn("nested", cell(NESTED_COLUMN)), "nested")
+    nested_names = F.when(F.col("is_plain"), F.lit(_NESTED_FIELDS)).otherwise(F.col("nested_names"))
+    return objects.withColumn("nested_names", nested_names)

@@ -14,7 +14,7 @@ from weekfeat.functions.columns import labels_where, quoted
 from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.flatten import flatten
 from weekfeat.operators.joins import stack
-from weekfeat.sources.exports import write_split
+from weekfeat.sources.exports import write_table
 from weekfeat.sources.files import Deliveries
 from weekfeat.sources.lines import FILE, IS_DATA_LINE, LINE, by_layout, split_lines, text_format
 from weekfeat.sources.records import DeclaredCell, pick_declared, typed_values
@@ -32,9 +32,9 @@ class SortedLines:
 
 
 def sort_lines(
-    lines: Mapping[str, DataFrame], path: str, specs: Sequence[DatasetSpec] = SPECS, faithful: bool = True
+    lines: Mapping[str, DataFrame], location: str, specs: Sequence[DatasetSpec] = SPECS, faithful: bool = True
 ) -> SortedLines:
-    """Write each data line to ``outcome=loaded`` or ``outcome=quarantined`` below ``path``, in one pass.
+    """Write each data line to ``lines/outcome=loaded`` or ``lines/outcome=quarantined``, in one pass.
 
     A line that is no JSON object, or that the raw check finds an invalid value in, is always bad. With
     ``faithful``, so is any line that would lose something when read: one with too few or too many fields,
@@ -42,7 +42,8 @@ def sort_lines(
     """
     judged = [(_judge_lines(pooled, spec, faithful), spec) for pooled, spec in by_layout(lines, specs)]
     outcome = F.expr("IF(reason IS NULL, 'loaded', 'quarantined')")
-    stored = write_split(stack(rows for rows, _ in judged).withColumn("outcome", outcome), path, "outcome", "dataset")
+    every_line = stack(rows for rows, _ in judged).withColumn("outcome", outcome)
+    stored = write_table(every_line, location, "lines", split_by=["outcome", "dataset"])
     loaded = stored.where("outcome = 'loaded'")
     records = {
         spec.name: loaded.where(F.col("dataset") == spec.name).select(*map(quoted, rows.columns)).drop(*_FINDING)
@@ -85,9 +86,9 @@ def load_within_budget(
     deliveries: Deliveries, location: str, budget: float = 0.02, specs: Sequence[DatasetSpec] = SPECS
 ) -> tuple[DataFrame, SortedLines]:
     """Store the decisions, then load the good and quarantine the bad lines of the deliveries that pass."""
-    decisions = write_split(budget_decisions(deliveries, budget, specs), f"{location}/decisions")
+    decisions = write_table(budget_decisions(deliveries, budget, specs), location, "decisions")
     passing = deliveries.restricted_to(decisions.where("decision IN ('clean', 'tolerated')"))
-    return decisions, sort_lines(passing.lines, f"{location}/lines", specs, faithful=False)
+    return decisions, sort_lines(passing.lines, location, specs, faithful=False)
 
 
 def _judge_lines(lines: DataFrame, spec: DatasetSpec, faithful: bool) -> DataFrame:
@@ -95,18 +96,15 @@ def _judge_lines(lines: DataFrame, spec: DatasetSpec, faithful: bool) -> DataFra
     faults = _lost_values(declared, spec) if faithful else _invalid_values(declared, spec)
     misshapen = F.expr(
         "CASE WHEN role = 'malformed' THEN 'not_object' "
-        f"WHEN {faithful} AND size(cells) != size(names) THEN 'field_count' END"
+        f"WHEN {faithful} AND array_size(cells) != array_size(names) THEN 'field_count' END"
     )
-    found = picked.select(
-        *LINE,
-        "line",
-        misshapen.alias("reason"),
-        F.when(misshapen.isNull(), labels_where(dict(sorted(faults.items())))).otherwise(F.array()).alias("bad_columns"),
-        *typed_values(declared, spec),
+    bad_columns = F.when(misshapen.isNull(), labels_where(dict(sorted(faults.items())))).otherwise(F.array())
+    judged = (
+        picked.withColumns({"reason": misshapen, "bad_columns": bad_columns})
+        .select(*LINE, *_FINDING, *typed_values(declared, spec))
+        .withColumn("reason", F.expr("IF(size(bad_columns) > 0, 'invalid_value', reason)"))
+        .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
     )
-    judged = found.withColumn(
-        "reason", F.expr("IF(size(bad_columns) > 0, 'invalid_value', reason)")
-    ).withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
     return flatten(judged, spec, carry=(*LINE, *_FINDING))
 
 

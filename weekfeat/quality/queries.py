@@ -21,7 +21,15 @@ from weekfeat.quality.rules import count_broken, sort_rows, usable_rules
 from weekfeat.quality.settings import registered_specs
 from weekfeat.session import work_folder
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.tables import read_activity, read_lines, read_listed_deliveries, read_sources, read_table
+from weekfeat.sources.tables import (
+    read_activity,
+    read_delivered_files,
+    read_line_tables,
+    read_lines,
+    read_listed_deliveries,
+    read_sources,
+    read_table,
+)
 from weekfeat.specs import EVENT_SPECS, PAYS, PRINTS, SPECS, DatasetSpec
 
 _REPORT_SUMMARY = (
@@ -37,14 +45,14 @@ _REPORT_SUMMARY = (
 def raw_report_pays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a raw report on each delivery's payment file: its missing, new and wrongly typed columns."""
     reports = raw_reports(read_listed_deliveries(spark, data_dir, [PAYS]), [PAYS])
-    stored = write_reports(reports, work_folder(spark, "raw-reports"))
+    stored = write_reports(reports, work_folder(spark, "reports"), "raw")
     return stored.selectExpr("delivery_id", "row_count", *_REPORT_SUMMARY)
 
 
 def raw_report_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a raw report on each delivery's print file and tap file."""
     reports = raw_reports(read_listed_deliveries(spark, data_dir, EVENT_SPECS), EVENT_SPECS)
-    stored = write_reports(reports, work_folder(spark, "raw-reports"))
+    stored = write_reports(reports, work_folder(spark, "reports"), "raw")
     return stored.selectExpr("delivery_id", "dataset", "row_count", "malformed", *_REPORT_SUMMARY)
 
 
@@ -64,7 +72,7 @@ def raw_verdicts_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = raw_reports(read_listed_deliveries(spark, data_dir), specs).withColumns(
         {"passes_strict": passes(strict=True), "passes_lenient": passes(strict=False)}
     )
-    return write_reports(reports, work_folder(spark, "raw-reports")).selectExpr(
+    return write_reports(reports, work_folder(spark, "reports"), "raw").selectExpr(
         "spec_id",
         "delivery_id",
         "CAST(size(missing_columns) AS BIGINT) AS missing_count",
@@ -81,7 +89,7 @@ def flat_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_sources(spark, data_dir, EVENT_SPECS)
     specs = registered_specs(read_table(spark, data_dir, "dataset_specs"), EVENT_SPECS)
     checks = check_flat({spec: flatten(sources[spec.name], spec) for spec in specs})
-    stored = write_reports(flat_reports(row_counts(sources), checks), work_folder(spark, "flat-reports"))
+    stored = write_reports(flat_reports(row_counts(sources), checks), work_folder(spark, "reports"), "flat")
     return stored.select(
         "spec_id", "dataset", "row_count", "present_columns", "missing_columns", "new_columns", "verdict", "ok"
     )
@@ -89,7 +97,7 @@ def flat_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fail_fast_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery may be loaded, and if not, which dataset fails first."""
-    gate = Gate.check(read_listed_deliveries(spark, data_dir), work_folder(spark, "raw-reports"))
+    gate = Gate.check(read_listed_deliveries(spark, data_dir), work_folder(spark, "reports"))
     return gate.decisions().withColumnsRenamed(
         {"pays_records": "pay_records", "taps_records": "tap_records", "prints_records": "print_records"}
     )
@@ -129,13 +137,13 @@ def csv_date_format_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file of their feed."""
-    return find_resent_files(read_listed_deliveries(spark, data_dir))
+    return find_resent_files(Deliveries(read_table(spark, data_dir, "deliveries"), read_line_tables(spark, data_dir)))
 
 
 def value_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report on how many rows break each declared value rule."""
     counts = count_broken(_flat_sources(spark, data_dir), usable_rules(read_table(spark, data_dir, "value_rules")))
-    stored = write_reports(counts.withColumn("stage", F.lit("values")), work_folder(spark, "value-reports"))
+    stored = write_reports(counts.withColumn("stage", F.lit("values")), work_folder(spark, "reports"), "values")
     return stored.select(*counts.columns)
 
 
@@ -190,7 +198,7 @@ def user_lookup(spark: SparkSession, data_dir: str, user_id: int | None = None)
 
 def _invalid_counts_by_spec(spark: SparkSession, data_dir: str, datasets: Sequence[DatasetSpec]) -> DataFrame:
     specs = registered_specs(read_table(spark, data_dir, "dataset_specs"), datasets)
-    return invalid_counts(raw_reports(Deliveries.of_lines(read_lines(spark, data_dir, datasets)), specs))
+    return invalid_counts(raw_reports(read_delivered_files(spark, data_dir, datasets), specs))
 
 
 def _flat_sources(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ One pass over the lines counts per file and column. Any number of specs are then
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,8 +90,7 @@ def _profile_files(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec])
 def _count_columns(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
     """Counts per file and column, for specs of one kind. Each line is counted with its first column."""
     text = text_format(specs[0])
-    split = split_lines(pool(lines, (spec.name for spec in specs)), specs[0])
-    cells = one_row_per_cell(split, *FILE, "role", "is_valid_utf8(line) AS decodable")
+    cells = one_row_per_cell(_split_for(lines, specs), *FILE, "role", "is_valid_utf8(line) AS decodable")
     column_name, cell = F.col("column_name"), F.col("cell")
     invalid_by_type = []
     for type_name in CHECKED_TYPES:
@@ -106,6 +106,19 @@ def _count_columns(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec])
     )
 
 
+def _split_for(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
+    """Split lines by the first spec, keeping the cells of every column that another one checks differently."""
+    first = specs[0]
+    disputed = {
+        field.name
+        for spec in specs
+        for field in spec.columns
+        if field.type in CHECKED_TYPES and field not in first.columns
+    }
+    agreed = replace(first, columns=tuple(field for field in first.columns if field.name not in disputed))
+    return split_lines(pool(lines, (spec.name for spec in specs)), agreed, undeclared_cells=bool(disputed))
+
+
 def _with_read_errors(files: DataFrame, read_errors: DataFrame | None) -> DataFrame:
     """Say why a file can't be read, and disregard whatever was found in it."""
     error = F.expr(

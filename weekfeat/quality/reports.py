@@ -11,12 +11,13 @@ class DataQualityError(Exception):
     """The input failed a check, so the job that needed it did not run."""
 
 
-def write_reports(reports: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with one UTF-8 JSON document per report and line.
+def write_reports(reports: DataFrame, report_dir: str, name: str) -> DataFrame:
+    """Overwrite the folder ``name`` in ``report_dir`` with one UTF-8 JSON document per report and line.
 
     Returns the stored reports, each with the ``report_file`` that holds it, so that later steps don't
     repeat the check.
     """
+    path = f"{report_dir.rstrip('/')}/{name}"
     reports.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
     stored = reports.sparkSession.read.schema(reports.schema).options(**_JSON_OPTIONS, mode="FAILFAST").json(path)
     return stored.selectExpr("*", "_metadata.file_path AS report_file")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from weekfeat.functions.columns import for_each, labels_where, quoted
 from weekfeat.operators.joins import stack
 from weekfeat.quality.settings import collect_settings
-from weekfeat.session import concurrently
-from weekfeat.sources.exports import write_split
+from weekfeat.sources.exports import write_tables
 from weekfeat.specs import SPECS, DatasetSpec
 
 # The column types that each type of rule applies to.
@@ -64,12 +63,7 @@ class SortedRows:
 
 def usable_rules(table: DataFrame, specs: Sequence[DatasetSpec] = SPECS) -> list[Rule]:
     """The rules of a settings table that name a declared flat column of a type they apply to."""
-    column_types = {
-        (spec.name, field.name): field.type
-        for spec in specs
-        for column in spec.columns
-        for field in column.fields or (column,)
-    }
+    column_types = {(spec.name, field.name): field.type for spec in specs for field in spec.unnested_fields}
     rules = []
     for row in collect_settings(table, specs):
         column_type = column_types.get((row.dataset, row.column_name))
@@ -106,14 +100,12 @@ def count_broken(sources: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Dat
 def sort_rows(sources: Mapping[str, DataFrame], rules: Sequence[Rule], location: str) -> SortedRows:
     """Write each row of each flat source to ``<dataset>/outcome=clean`` or ``outcome=quarantined``."""
 
-    def write(name: str) -> DataFrame:
+    def judge(name: str) -> DataFrame:
         broken = labels_where({rule.rule_id: rule.is_broken() for rule in _rules_of(rules, name)}, "bigint")
         outcome = F.expr("IF(size(rule_ids) = 0, 'clean', 'quarantined')")
-        judged = sources[name].withColumn("rule_ids", broken).withColumn("outcome", outcome)
-        return write_split(judged, f"{location}/{name}", "outcome")
+        return sources[name].withColumn("rule_ids", broken).withColumn("outcome", outcome)
 
-    spark = next(iter(sources.values())).sparkSession
-    stored = dict(zip(sources, concurrently(spark, write, sources), strict=True))
+    stored = write_tables({name: judge(name) for name in sources}, location, split_by=["outcome"])
     return SortedRows(
         clean={name: rows.where("outcome = 'clean'").drop("outcome", "rule_ids") for name, rows in stored.items()},
         quarantine={name: rows.where("outcome = 'quarantined'").drop("outcome") for name, rows in stored.items()},

@@ -24,18 +24,21 @@ def collect_settings(table: DataFrame, specs: Sequence[DatasetSpec]) -> list[Row
 def registered_specs(registry: DataFrame, specs: Sequence[DatasetSpec] = SPECS) -> list[DatasetSpec]:
     """The variants of ``specs`` in a registry table. Unnamed entries are ignored; of repeats the first counts."""
     by_name = {spec.name: spec for spec in specs}
-    variants = []
-    for row in collect_settings(registry, specs):
-        columns: dict[str, Field] = {}
-        for entry in row.raw_schema:
-            if entry is not None and entry.column_name is not None:
-                columns.setdefault(entry.column_name, Field(entry.column_name, entry.expected))
-        variant = replace(
-            by_name[row.dataset],
-            spec_id=row.spec_id,
-            columns=tuple(columns.values()),
-            flat_columns=tuple(dict.fromkeys(name for name in row.flat_columns if name is not None)),
-            allow_new_columns=row.allow_new_columns,
-        )
-        variants.append(variant)
+    variants = [_variant(by_name[row.dataset], row) for row in collect_settings(registry, specs)]
     return sorted(variants, key=lambda variant: variant.spec_id)
+
+
+def _variant(base: DatasetSpec, row: Row) -> DatasetSpec:
+    """A column that the base declares alike keeps its description and its nested fields."""
+    inherited = {(field.name, field.type): field for field in base.columns}
+    columns: dict[str, Field] = {}
+    for name, expected in filter(None, row.raw_schema):
+        if name is not None:
+            columns.setdefault(name, inherited.get((name, expected), Field(name, expected)))
+    return replace(
+        base,
+        spec_id=row.spec_id,
+        columns=tuple(columns.values()),
+        flat_columns=tuple(dict.fromkeys(name for name in row.flat_columns if name is not None)),
+        allow_new_columns=row.allow_new_columns,
+    )

@@ -132,7 +132,8 @@ counted AS (
     LEFT JOIN facts USING (dataset, week_start) GROUP BY ALL),
 flagged AS (
     SELECT *,
-           week_start IS NOT DISTINCT FROM (SELECT max(f.week_start) FROM facts f WHERE f.dataset = c.dataset) AS is_last,
+           week_start IS NOT DISTINCT FROM
+               (SELECT max(f.week_start) FROM facts f WHERE f.dataset = c.dataset) AS is_last,
            EXISTS (FROM history_weeks h WHERE h.dataset = c.dataset AND h.week_start = c.week_start) AS in_history
     FROM counted c)
 SELECT *, count(DISTINCT in_history) OVER (PARTITION BY week_start) = 1 AS aligned FROM flagged

@@ -29,9 +29,11 @@ class BatchTable:
         self._partition = partition
 
     def exists(self) -> bool:
+        """Whether any batch has been applied."""
         return self._log.latest() is not None
 
     def has(self, batch: str | int) -> bool:
+        """Whether this batch has been applied."""
         return self._log.find(batch) is not None
 
     def notes(self) -> dict[str, Any]:
@@ -58,6 +60,12 @@ class BatchTable:
         ]
         return self._spark.read.schema(StructType.fromJson(current["schema"])).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current rows, which an operator may remove while no job uses the table."""
+        in_use = {folder.split("/")[0] for folder in self._current()["folders"]}
+        written = Folder(self._spark, self._log.path).names("[A-Za-z0-9]*")
+        return [f"{self._log.path}/{name}" for name in written if name not in in_use]
+
     def append(
         self, batch: str | int, rows: DataFrame, notes: dict[str, Any] | None = None, forget: Collection[str] = ()
     ) -> None:

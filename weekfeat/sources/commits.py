@@ -2,7 +2,8 @@
 
 A job writes its data to a new folder and only then adds a marker. Readers go by the newest marker, so a
 job that stops halfway changes nothing for them, and a job that finds its own marker has nothing left to
-do. One writer per location is assumed. Superseded folders are left to the storage's retention rules.
+do. One writer per location is assumed. Superseded folders are never removed here, since readers may
+still be using them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ class CommitLog:
 
     def commit(self, batch: str | int, details: dict[str, Any]) -> None:
         """Declare a batch complete and make it the newest."""
-        earlier = self._markers.names("*@*.json")
-        number = int(earlier[-1].split("@")[0]) + 1 if earlier else 0
+        previous = self._markers.last_name("*@*.json")
+        number = int(previous.split("@")[0]) + 1 if previous else 0
         self._markers.create_text(f"{number:010d}@{_checked(batch)}.json", json.dumps(details))
 
     def find(self, batch: str | int) -> dict[str, Any] | None:
@@ -45,8 +46,8 @@ class CommitLog:
         return self._newest("*@*.json")
 
     def _newest(self, pattern: str) -> dict[str, Any] | None:
-        names = self._markers.names(pattern)
-        return json.loads(self._markers.read_text(names[-1])) if names else None
+        name = self._markers.last_name(pattern)
+        return json.loads(self._markers.read_text(name)) if name else None
 
 
 def _checked(batch: str | int) -> str:

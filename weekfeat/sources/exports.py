@@ -1,15 +1,21 @@
-"""Write a table as Parquet and as portable CSV, and store tables with a folder per week."""
+"""Write tables: as Parquet and portable CSV, split into sub-tables, or with a folder per week.
+
+Each writer replaces only a named entry inside the ``location`` it is given, never the location itself.
+"""
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weekfeat.functions.columns import quoted
+from weekfeat.session import concurrently
 from weekfeat.sources.commits import CommitLog
 
 log = logging.getLogger(__name__)
@@ -53,10 +59,8 @@ def export_table(rows: DataFrame, location: str, name: str = "final") -> Export:
 
     The CSV is made from the written Parquet, so the table is computed once and both hold the same rows.
     """
-    base = f"{location.rstrip('/')}/{name}"
-    csv_path, parquet_path = f"{base}.csv", f"{base}.parquet"
-    rows.write.mode("overwrite").parquet(parquet_path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(parquet_path)
+    csv_path, parquet_path = (f"{location.rstrip('/')}/{name}.{suffix}" for suffix in ("csv", "parquet"))
+    written = write_table(rows, location, f"{name}.parquet")
     written.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(csv_path)
     export = Export(csv_path, parquet_path, written.schema, written.count())
     log.info("exported %d rows to %s and %s", export.row_count, csv_path, parquet_path)
@@ -86,20 +90,34 @@ def published_export(spark: SparkSession, location: str, run_id: str | int | Non
     return Export(**{**details, "schema": StructType.fromJson(details["schema"])})
 
 
-def write_weeks(rows: DataFrame, path: str) -> DataFrame:
+def write_weeks(rows: DataFrame, location: str) -> DataFrame:
     """Store rows with a folder per ``week_start``, replacing only those weeks; return the stored table.
 
     Rebalancing gives a small week one file, and splits a large week over many tasks.
     """
     writer = rows.hint("rebalance", "week_start").write.partitionBy("week_start")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    return _read_back(rows, location)
 
 
-def write_split(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    """Write each row to the one sub-table that its ``by`` columns name, in a single pass and no shuffle.
+def write_table(rows: DataFrame, location: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the Parquet table ``name`` in ``location``, and return the stored table.
 
-    Returns the stored rows; a filter on those columns reads only the sub-table concerned.
+    With ``split_by``, each row goes to the sub-table that those columns name, in the same single pass and
+    without a shuffle. A filter on them then reads only the sub-table concerned.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    path = f"{location.rstrip('/')}/{name}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    return _read_back(rows, path)
+
+
+def write_tables(tables: Mapping[str, DataFrame], location: str, split_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """``write_table`` for several tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = concurrently(spark, lambda name: write_table(tables[name], location, name, split_by), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    """Spark puts partition columns last, so the order of the columns is restored."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))

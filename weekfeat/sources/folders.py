@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,18 +14,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._path_of = self._hadoop.fs.Path
+        self._path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_of(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def matching(self, pattern: str) -> list[str]:
-        """The full paths that match a glob below this folder."""
-        found = self._files.globStatus(self._path_of(f"{self.path}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
-
     def names(self, pattern: str = "*") -> list[str]:
-        """The last parts of the paths that match a glob below this folder."""
-        return [path.rsplit("/", 1)[1] for path in self.matching(pattern)]
+        """The names in this folder that match a glob, in ascending order."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of ``names``, without fetching the others from the JVM."""
+        found = self._matching(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(f"{self.path}/{name}"))
@@ -43,3 +44,7 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def _matching(self, pattern: str) -> Sequence[Any]:
+        """Hadoop's status of each match, which it sorts by name."""
+        return self._files.globStatus(self._path_of(f"{self.path}/{pattern}")) or []

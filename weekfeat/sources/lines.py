@@ -12,8 +12,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions import csv_text, json_text, tokens
-from weekfeat.functions.columns import once
+from weekfeat.functions import csv_text, json_text, plain_json, tokens
+from weekfeat.functions.columns import with_costly_column
 from weekfeat.operators.joins import lookup, stack
 from weekfeat.specs import EVENTS, DatasetSpec
 
@@ -42,19 +42,29 @@ def by_layout(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> l
     return [(pool(lines, names), spec) for spec, names in groups.items()]
 
 
-def split_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+def split_lines(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool = False) -> DataFrame:
     """Add each line's ``names``, ``cells`` and ``role``, and its ``dataset`` unless the lines are pooled.
 
     The role is ``blank``, ``header`` (CSV only), ``record`` or ``malformed`` (not one JSON object).
+
+    A JSON record that ``is_plain`` is known to hold a valid value for every declared column and nested field,
+    so it isn't parsed and has names but no cells. Whoever needs the ``undeclared_cells`` says so; lines that
+    have any are then parsed.
     """
     if "dataset" not in lines.columns:
         lines = lines.withColumn("dataset", F.lit(spec.name))
-    return _split_json(lines) if spec.kind == EVENTS else _split_csv(lines)
+    return _split_json(lines, spec, undeclared_cells) if spec.kind == EVENTS else _split_csv(lines)
 
 
-def _split_json(lines: DataFrame) -> DataFrame:
-    role = F.when(F.col("is_object"), "record").when(tokens.is_blank("line"), "blank").otherwise("malformed")
-    return json_text.split(lines).withColumn("role", role).drop("is_object")
+def _split_json(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool) -> DataFrame:
+    line, is_plain = F.col("line"), F.col("is_plain")
+    plain = plain_json.is_plain(line, spec.columns)
+    if undeclared_cells:
+        plain = plain_json.has_only_declared(line, spec.columns) & plain
+    parsed = json_text.split(lines.withColumn("is_plain", plain), F.when(~is_plain, line))
+    role = F.when(F.expr("is_plain OR is_object"), "record").when(tokens.is_blank(line), "blank").otherwise("malformed")
+    names = F.when(is_plain, plain_json.names(line, spec.columns)).otherwise(F.col("names"))
+    return parsed.withColumns({"role": role, "names": names}).drop("is_object")
 
 
 def _split_csv(lines: DataFrame) -> DataFrame:
@@ -67,4 +77,5 @@ def _split_csv(lines: DataFrame) -> DataFrame:
     )
     role = F.when(blank, "blank").when(F.expr("line_no = header_no"), "header").otherwise("record")
     cells = F.when(F.expr(IS_RECORD), csv_text.split(F.col("line"))).otherwise(F.array())
-    return lookup(lines, headers, FILE).withColumn("role", role).withColumn("cells", once(cells)).drop("header_no")
+    under_header = lookup(lines, headers, FILE).withColumns({"role": role, "is_plain": F.lit(False)})
+    return with_costly_column(under_header.drop("header_no"), "cells", cells)

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions import json_text
+from weekfeat.functions import csv_text, json_text, plain_json
 from weekfeat.functions.cells import cell
 from weekfeat.operators.flatten import flatten
-from weekfeat.sources.lines import IS_RECORD, LINE, split_lines, text_format
+from weekfeat.sources.lines import IS_RECORD, LINE, split_lines
 from weekfeat.specs import EVENTS, DatasetSpec, Field
 
 
@@ -64,12 +64,16 @@ def pick_declared(
 
 def typed_values(declared: Sequence[DeclaredCell], spec: DatasetSpec) -> list[Column]:
     """The converted value of each picked cell, under its declared name and with its description."""
+    is_plain = F.col("is_plain")
     values = []
     for item in declared:
         text = F.col(item.column)
         if item.children:
-            value = F.when(json_text.is_object(text), F.struct(*typed_values(item.children, spec)))
+            value = F.when(is_plain | json_text.is_object(text), F.struct(*typed_values(item.children, spec)))
+        elif spec.kind == EVENTS:
+            cut_out = plain_json.value(F.col("line"), item.field)
+            value = F.when(is_plain, cut_out).otherwise(json_text.convert(text, item.field))
         else:
-            value = text_format(spec).convert(text, item.field)
+            value = csv_text.convert(text, item.field)
         values.append(value.alias(item.field.name, metadata={"comment": item.field.description}))
     return values

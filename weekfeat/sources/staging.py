@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekfeat.functions.dates import week_start
 from weekfeat.operators.flatten import flatten
 from weekfeat.operators.joins import stack
+from weekfeat.operators.weeks import HISTORY_WEEKS
 from weekfeat.session import concurrently
 from weekfeat.sources.exports import write_weeks
+from weekfeat.sources.folders import Folder
 from weekfeat.specs import SPECS, DatasetSpec
 
 
@@ -28,6 +31,32 @@ def stage_sources(
     return dict(concurrently(sources[specs[0].name].sparkSession, stage, specs))
 
 
+def read_recent_weeks(
+    spark: SparkSession,
+    location: str,
+    cutoff: date | None = None,
+    length: int = HISTORY_WEEKS,
+    specs: Sequence[DatasetSpec] = SPECS,
+) -> dict[str, DataFrame]:
+    """Of each staged source, the few weeks that a feature table with a history of ``length`` depends on.
+
+    They are picked by the names of their folders, so the cost doesn't grow with the age of the archive.
+    """
+    # The week of a cut-off may turn out to have no rows up to it, in which case one more is needed.
+    needed = length + (2 if cutoff else 1)
+    last_name = f"week_start={cutoff or date.max}"
+
+    def read(spec: DatasetSpec) -> DataFrame:
+        table = Folder(spark, f"{location}/{spec.name}")
+        undated = table.names("week_start=_*")
+        dated = [name for name in table.names("week_start=[0-9]*") if name <= last_name]
+        paths = [f"{table.path}/{name}" for name in [*undated, *dated][-needed:]]
+        schema = ", ".join(field.ddl for field in spec.unnested_fields)
+        return spark.read.schema(schema).parquet(*paths or [table.path])
+
+    return {spec.name: read(spec) for spec in specs}
+
+
 def describe_weeks(staged: Mapping[str, DataFrame], specs: Sequence[DatasetSpec] = SPECS) -> DataFrame:
     """Rows, distinct users, and first and last day of each staged dataset and week."""
     rows = stack(

@@ -9,17 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
 from weekfeat.sources.files import Deliveries
-from weekfeat.specs import SPECS, DatasetSpec
+from weekfeat.specs import EVENTS, SPECS, DatasetSpec
 
-_EVENTS = (
-    "day date, event_data struct<position: bigint, value_prop: string>, user_id bigint, landed_at timestamp_ntz"
-)
 _LINES = "delivery_id bigint, line_no bigint, line string"
 
 SCHEMAS = {
-    "prints": _EVENTS,
-    "taps": _EVENTS,
-    "pays": "pay_date date, total double, user_id bigint, value_prop string, landed_at timestamp_ntz",
+    **{spec.name: ", ".join(field.ddl for field in spec.columns) + ", landed_at timestamp_ntz" for spec in SPECS},
     "deliveries": "delivery_id bigint, feed_id bigint, landed_at timestamp_ntz",
     "print_lines": _LINES,
     "tap_lines": _LINES,
@@ -66,9 +61,21 @@ def read_activity(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpe
     return sources_as_activity(read_sources(spark, data_dir, specs))
 
 
+def read_line_tables(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> dict[str, DataFrame]:
+    """The raw lines by dataset, as they are stored."""
+    return {spec.name: read_table(spark, data_dir, LINE_TABLES[spec.name]) for spec in specs}
+
+
 def read_lines(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> dict[str, DataFrame]:
-    """The raw lines by dataset."""
-    return {spec.name: _spread(read_table(spark, data_dir, LINE_TABLES[spec.name])) for spec in specs}
+    """The raw lines by dataset, ready to be parsed."""
+    tables = read_line_tables(spark, data_dir, specs)
+    return tables | {spec.name: _spread(tables[spec.name]) for spec in specs if spec.kind == EVENTS}
+
+
+def read_delivered_files(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
+    """The deliveries that have any line, whether or not the table ``deliveries`` lists them."""
+    ids = Deliveries.of_lines(read_line_tables(spark, data_dir, specs)).ids
+    return Deliveries(ids, read_lines(spark, data_dir, specs))
 
 
 def read_listed_deliveries(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
@@ -77,7 +84,7 @@ def read_listed_deliveries(spark: SparkSession, data_dir: str, specs: Sequence[D
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Lines compress so well that a table too small to be split is still worth parsing on all cores."""
+    """JSON lines compress so well that a table too small to be split is still worth parsing on all cores."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 2 > cores:
         return lines

@@ -11,6 +11,9 @@ from dataclasses import dataclass
 TABULAR = "tabular"
 EVENTS = "events"
 
+# The Spark type that the values of each checked type are read as.
+SPARK_TYPES = {"int": "bigint", "float": "double", "bool": "boolean", "date": "date", "datetime": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -25,6 +28,12 @@ class Field:
     description: str = ""
     fields: tuple[Field, ...] = ()
 
+    @property
+    def ddl(self) -> str:
+        """The name and the Spark type, as they are written in a schema."""
+        nested = ", ".join(field.ddl for field in self.fields)
+        return f"`{self.name}` " + (f"struct<{nested}>" if nested else SPARK_TYPES.get(self.type, "string"))
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -51,6 +60,11 @@ class DatasetSpec:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def unnested_fields(self) -> list[Field]:
+        """The columns, with each struct replaced by its fields."""
+        return [field for column in self.columns for field in column.fields or (column,)]
+
     def reads_like(self, other: DatasetSpec) -> bool:
         """Whether lines of both datasets become records in the same way."""
         return (self.kind, self.columns, self.flat_columns) == (other.kind, other.columns, other.flat_columns)

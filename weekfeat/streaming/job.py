@@ -7,17 +7,21 @@ from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weekfeat.session import default_settings
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.tables import SCHEMAS
 
 # State grows with the traffic, so it is kept on the executors' disks and only its changes are checkpointed.
+# Expired state is dropped by the next batch that has rows, which saves a pass over all state per refresh.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -44,8 +48,11 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the job's tables."""
 
-    def refresh(self, files_per_batch: int | None = None) -> None:
-        """Process everything that has landed since the last refresh: at once, or in batches of the oldest files."""
+    def refresh(self, files_per_batch: int | None = None) -> list[StreamingQueryProgress]:
+        """Process everything that has landed since the last refresh: at once, or in batches of the oldest files.
+
+        Returns Spark's progress reports on the batches.
+        """
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         landing = {
             name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{self.inbox}/{name}")
@@ -58,6 +65,8 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        return query.recentProgress
 
     def table(self, name: str, partition: str | None = None) -> BatchTable:
+        """One of the job's own tables."""
         return BatchTable(self.spark, f"{self.location}/{name}", partition)

@@ -49,7 +49,10 @@ def label_prints(prints: DataFrame, taps: DataFrame, wait: timedelta = WAITING_T
 
 
 class PrintTapMatch(StreamJob):
-    """Appends each print to ``labelled`` when its waiting time has passed, or when the job is closed."""
+    """Appends each print to ``labelled`` when its waiting time has passed, or when the job is closed.
+
+    A print that comes out of order, after its waiting time, is labelled at once from the taps still held.
+    """
 
     follows = ("taps", "prints")
 
@@ -91,15 +94,16 @@ class PrintTapMatch(StreamJob):
         if arrived:
             batch_ends[str(batch_id)] = max(arrived.values())
         progress = {"reached": _texts(reached), "batch_ends": _texts(batch_ends)}
-        self.waiting.append(batch_id, batch, progress, forget=expired)
+        self.waiting.append(batch_id, batch.withColumn("batch", F.lit(str(batch_id))), progress, forget=expired)
 
     def _label(self, batch: str | int, until: datetime | None) -> None:
         events = self.waiting.read()
-        prints = only(events, "prints").select(*EVENT_COLUMNS, "landed_at")
+        due = F.lit(True)
         if done := self._labelled_until():
-            prints = prints.where(F.col("landed_at") >= timestamp_literal(done))
+            due &= (F.col("landed_at") >= timestamp_literal(done)) | (F.col("batch") == str(batch))
         if until:
-            prints = prints.where(F.col("landed_at") < timestamp_literal(until))
+            due &= F.col("landed_at") < timestamp_literal(until)
+        prints = only(events, "prints").where(due).select(*EVENT_COLUMNS, "landed_at")
         notes = _texts({"until": until} if until else {})
         self.labelled.append(batch, label_prints(prints, only(events, "taps")), notes)
 
