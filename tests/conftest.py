@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         # No result may depend on the zone, so the tests use one with daylight saving and an odd offset.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = session_builder("weekfeat-tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,6 @@
 """Comparing tables, and looking at plans."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -50,6 +51,15 @@ def assert_columns(rows: DataFrame, declaration: str) -> None:
     assert ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) == declaration
 
 
+def json_documents(folder: Path) -> list[dict]:
+    """The reports in a folder, read without Spark."""
+    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     rows.collect()

@@ -24,7 +24,8 @@ def segment_users(activity: DataFrame, segments: int = 5, seed: int = 1) -> Data
         return users.withColumn("segment", F.lit(0))
     logs = F.array(*[F.expr(f"log1p(greatest(double({name}), 0))") for name in MEASURES])
     points = users.withColumn("features", array_to_vector(logs))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3).fit(points)
+    # The default block solver fails if there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, solver="row").fit(points)
     centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_engagement), F.col("prediction")) - 1

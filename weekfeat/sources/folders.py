@@ -17,6 +17,15 @@ class Folder:
         self._path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_of(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path_of(self.path))
+
+    def ensure(self) -> str:
+        """Create the folder unless it exists, and return its path."""
+        if not self.exists():
+            self._files.mkdirs(self._path_of(self.path))
+        return self.path
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob, in ascending order."""
         return [status.getPath().getName() for status in self._matching(pattern)]

@@ -48,11 +48,13 @@ def read_recent_weeks(
 
     def read(spec: DatasetSpec) -> DataFrame:
         table = Folder(spark, f"{location}/{spec.name}")
+        if not table.exists():
+            raise FileNotFoundError(f"{spec.name} is not staged in {location}")
         undated = table.names("week_start=_*")
         dated = [name for name in table.names("week_start=[0-9]*") if name <= last_name]
         paths = [f"{table.path}/{name}" for name in [*undated, *dated][-needed:]]
         schema = ", ".join(field.ddl for field in spec.unnested_fields)
-        return spark.read.schema(schema).parquet(*paths or [table.path])
+        return spark.read.schema(schema).parquet(*paths)
 
     return {spec.name: read(spec) for spec in specs}
 

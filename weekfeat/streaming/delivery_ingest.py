@@ -67,6 +67,6 @@ class DeliveryIngest(StreamJob):
 
     def _lines(self) -> Mapping[str, DataFrame]:
         return self._archived_lines or {
-            dataset: self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.inbox}/{table}")
+            dataset: self.spark.read.schema(SCHEMAS[table]).parquet(self.inbox_of(table))
             for dataset, table in LINE_TABLES.items()
         }

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weekfeat.session import default_settings
 from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.folders import Folder
 from weekfeat.sources.tables import SCHEMAS
 
 # State grows with the traffic, so it is kept on the executors' disks and only its changes are checkpointed.
@@ -55,7 +56,7 @@ class StreamJob(ABC):
         """
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         landing = {
-            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{self.inbox}/{name}")
+            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(self.inbox_of(name))
             for name in self.follows
         }
         writer = self.prepare(landing).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
@@ -67,6 +68,10 @@ class StreamJob(ABC):
             query.stop()
         return query.recentProgress
 
+    def inbox_of(self, name: str) -> str:
+        """The folder in which a table's files land. A source that has sent nothing yet gets an empty one."""
+        return Folder(self.spark, f"{self.inbox}/{name}").ensure()
+
     def table(self, name: str, partition: str | None = None) -> BatchTable:
         """One of the job's own tables."""
         return BatchTable(self.spark, f"{self.location}/{name}", partition)
