@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_columns, duckdb_table, tuples
 from tests.rows import monday
 from weekfeat.analytics import queries as analytics
-from weekfeat.analytics.sketches import QUANTILES, heavy_users, reach_between, reach_summaries
+from weekfeat.analytics.sketches import QUANTILES, heavy_users, reach_between, store_reach_summaries
 from weekfeat.sources.sql import FLAT_SOURCES
 from weekfeat.sources.tables import read_activity
 
@@ -50,7 +50,8 @@ def test_weekly_reach(spark, data_dir):
 
 
 def test_stored_summaries_serve_any_span_of_weeks(spark, sample_dir, tmp_path):
-    reach_summaries(read_activity(spark, sample_dir)).write.parquet(f"{tmp_path}/summaries")
+    for weeks in (f"day < '{monday(1)}'", f"day >= '{monday(0)}'"):
+        store_reach_summaries(read_activity(spark, sample_dir).where(weeks), f"{tmp_path}/summaries")
     estimates = by_key(reach_between(spark.read.parquet(f"{tmp_path}/summaries"), monday(-2), monday(4)), 2)
     span = f"week_start BETWEEN '{monday(-2)}' AND '{monday(4)}'"
     expected = exact(

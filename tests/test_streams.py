@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, tuples
 from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay
+from weekfeat.quality.reports import DataQualityError
 from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.tables import LINE_TABLES
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
@@ -128,6 +129,10 @@ def test_repeats_are_dropped_while_timely_and_then_forgotten(start, refresh_with
     assert_same_rows(job.distinct().select("day", "user_id"), [(day, 1), (day, None), (monday(1), 1), (monday(5), 1)])
     assert_same_rows(job.set_aside().select("day", "user_id"), [(None, 1), (day, 3)])
 
+    land(job, prints=[event(day, user=4, landed=at(day))])
+    with pytest.raises(DataQualityError, match="1 prints .* came out of order"):
+        job.refresh()
+
 
 def test_prints_wait_48_hours_for_their_tap_and_no_longer(start, refresh_with_stops):
     job, day = start(PrintTapMatch), monday(0)
@@ -153,7 +158,7 @@ def test_prints_wait_48_hours_for_their_tap_and_no_longer(start, refresh_with_st
     arrive(201, prints=[6], taps=[5])
     land(job, prints=[event(day, 7, landed=at(day))])
     job.refresh()
-    assert {row.user_id for row in job.waiting.read().collect()}.isdisjoint({1, 3})
+    assert {row.user_id for row in job.waiting.read().collect()} == {5, 6, 9}
     assert labels() == [*settled, (7, False)]
     job.close()
     job.close()

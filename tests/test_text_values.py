@@ -53,6 +53,12 @@ def test_only_standard_objects_are_records(spark):
     assert split_lines(lines(spark, NOT_OBJECTS), PRINTS).where("role = 'record'").collect() == []
 
 
+def test_very_long_values_are_read_whole(spark):
+    category = "\n" + "x" * 21_000_000
+    record = read_records(lines(spark, [event_line(category=category, size=10**3000)]), PRINTS)
+    assert tuples(record.select("user_id", F.length("event_data.value_prop"))) == [(1, len(category))]
+
+
 def test_csv_quoting(spark):
     cases = {
         "a,b": ("a", "b"),
@@ -106,7 +112,7 @@ def test_the_short_cut_reads_lines_as_a_json_parser_does(spark):
     plain = dict(tuples(split_lines(table, PRINTS).where("is_plain").select("line_no", "names")))
     assert set(range(5)) <= set(plain) and len(plain) > 1000
     for number, names in plain.items():
-        assert set(names) == set(parsed[number].values), texts[number]
+        assert sorted([*PRINTS.column_names, *names]) == sorted(parsed[number].values), texts[number]
         assert None not in parsed[number].flat()[:4], texts[number]
 
 

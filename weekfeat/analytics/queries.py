@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weekfeat.analytics import engagement, sketches
-from weekfeat.session import materialize
+from weekfeat.session import work_folder
 from weekfeat.sources.tables import read_activity
 from weekfeat.specs import EVENT_SPECS, PAYS
 
@@ -37,8 +37,8 @@ def top_value_props_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly summaries of users, and estimate from them each week's reach and that of the weeks before."""
-    summaries = sketches.reach_summaries(read_activity(spark, data_dir))
-    return sketches.weekly_reach(materialize(summaries, "reach-summaries"))
+    summaries = sketches.store_reach_summaries(read_activity(spark, data_dir), work_folder(spark, "reach-summaries"))
+    return sketches.weekly_reach(summaries)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

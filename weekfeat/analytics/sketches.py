@@ -11,6 +11,7 @@ from weekfeat.functions.dates import date_literal
 from weekfeat.operators.activity import PAIR, only
 from weekfeat.operators.joins import complete
 from weekfeat.operators.weeks import HISTORY_WEEKS
+from weekfeat.sources.exports import write_weeks
 
 # 2^14 registers estimate a count with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -32,6 +33,11 @@ def reach_summaries(activity: DataFrame) -> DataFrame:
     )
 
 
+def store_reach_summaries(activity: DataFrame, location: str) -> DataFrame:
+    """Store the summaries by week, replacing only the weeks that ``activity`` has; return all stored ones."""
+    return write_weeks(reach_summaries(activity), location)
+
+
 def weekly_reach(summaries: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
     """Estimate the distinct ``users`` of each week, and the ``earlier_users`` of the weeks before it."""
     return (

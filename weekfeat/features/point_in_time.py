@@ -78,7 +78,9 @@ def _meet_event_days(pays: DataFrame, events: DataFrame, days: int) -> DataFrame
 
 def _count_landed(meetings: DataFrame, events: DataFrame) -> DataFrame:
     """For each payment and day, how many of the day's events landed before the payment."""
-    concerned = lookup(events, meetings.select(*_EVENT_DAY).distinct(), _EVENT_DAY, "left_semi")
+    # Stored first, so that the planner knows when these days are few enough to spare the events a shuffle.
+    open_days = materialize(meetings.select(*_EVENT_DAY).distinct(), "open-days")
+    concerned = lookup(events, open_days, _EVENT_DAY, "left_semi")
     arrivals = totals_by(concerned, [*_EVENT_DAY, "landed_at"], _COUNTS)
     timeline = stack([meetings.select(*_PAYMENT, "day"), arrivals]).withColumn("is_event", F.isnull("pay_date"))
     # At equal times payments sort first, so an event must land strictly earlier to count.

@@ -19,15 +19,16 @@ from weekfeat.functions import tokens
 from weekfeat.functions.columns import with_costly_column
 from weekfeat.specs import Field
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMIT = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
 _MEMBERS = "map<string,string>"
 _QUOTE_AFTER_COLON = f':[{tokens.WHITE_SPACE}]*+"'
 
-# The JSON reader refuses numbers of over 1000 characters. Digits past the 330th of a run change neither
-# whether a number is an integer nor that it exceeds every numeric type.
-_LONGEST_NUMBER = 1000
-_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{330})[0-9]++'
-
 # Cells other than strings that are valid for a type without having its shape, and their equivalents.
 _BOOLEANS_AS_NUMBERS = {"true": "1", "false": "0"}
 _EQUIVALENTS = {
@@ -39,9 +40,7 @@ _EQUIVALENTS = {
 
 def split(rows: DataFrame, text: Column) -> DataFrame:
     """Add the ``names`` and ``cells`` of a text, both null unless it ``is_object``: one JSON object."""
-    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
-    readable = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
-    wrapped = F.concat(F.lit("["), F.regexp_replace(readable, _QUOTE_AFTER_COLON, "$0 "), F.lit(',{"":"end"}]'))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _QUOTE_AFTER_COLON, "$0 "), F.lit(',{"":"end"}]'))
     parsed = with_costly_column(rows, "_parsed", F.from_json(wrapped, f"array<{_MEMBERS}>", _STANDARD_JSON))
     members = "IF(get(_parsed, 1)[''] = 'end', _parsed[0], NULL)"
     return parsed.selectExpr("* EXCEPT (_parsed)", f"{members} IS NOT NULL AS is_object", *_last_first(members))
@@ -50,7 +49,7 @@ def split(rows: DataFrame, text: Column) -> DataFrame:
 def split_nested(rows: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_names`` and ``<column>_cells`` for a column of cells, null unless it holds an object."""
     cell = F.col(column)
-    parsed = with_costly_column(rows, "_parsed", F.when(is_object(cell), F.from_json(cell, _MEMBERS)))
+    parsed = with_costly_column(rows, "_parsed", F.when(is_object(cell), F.from_json(cell, _MEMBERS, _STANDARD_JSON)))
     return parsed.selectExpr("* EXCEPT (_parsed)", *_last_first("_parsed", f"{column}_"))
 
 

@@ -60,10 +60,10 @@ def has_only_declared(line: Column, columns: Sequence[Field]) -> Column:
     return F.substring_index(line, '":', len(_with_nested(columns)) + 1) == line
 
 
-def names(line: Column, columns: Sequence[Field]) -> Column:
-    """The top-level keys of a plain line."""
-    declared = F.lit([field.name for field in columns]).cast("array<string>")
-    return F.when(has_only_declared(line, columns), declared).otherwise(F.json_object_keys(line))
+def undeclared_names(line: Column, columns: Sequence[Field]) -> Column:
+    """The other top-level keys of a plain line."""
+    others = F.array_except(F.json_object_keys(line), F.lit([field.name for field in columns]))
+    return F.when(has_only_declared(line, columns), F.array()).otherwise(others)
 
 
 def value(line: Column, field: Field) -> Column:

@@ -61,7 +61,7 @@ class LatestReports:
 
     def upsert(self, batch: str | int, reports: DataFrame) -> None:
         """Apply reports. The outcome doesn't depend on how they are split into batches, or on their order."""
-        self._table.merge(batch, self._latest(reports), self._latest)
+        self._table.merge(batch, reports, self._latest)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -49,16 +49,12 @@ def weeks_by_dataset(
 ) -> dict[str, Weeks]:
     """For each value of the column ``dataset``, enough of its latest weeks for a history of ``length``."""
     _require_temporal(rows, date_column)
-    newest_first = Window.partitionBy("dataset").orderBy(F.desc_nulls_last("monday"))
-    latest = (
-        rows.select("dataset", week_start(date_column).alias("monday"))
-        .distinct()
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(f"age <= {length + 1:d}")
-        .collect()
-    )
-    datasets = sorted({row.dataset for row in latest})
-    return {name: Weeks.of([row.monday for row in latest if row.dataset == name], length) for name in datasets}
+    mondays = F.sort_array(F.collect_set(week_start(date_column)), asc=False)
+    summaries = rows.groupBy("dataset").agg(F.slice(mondays, 1, length + 1), F.bool_or(F.isnull(date_column)))
+    return {
+        dataset: Weeks.of([*latest, None] if has_undated else latest, length)
+        for dataset, latest, has_undated in sorted(summaries.collect())
+    }
 
 
 def last_monday(rows: DataFrame, date_column: str = "day") -> date | None:

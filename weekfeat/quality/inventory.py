@@ -21,7 +21,11 @@ _NESTED_FIELDS = ["position", "value_prop"]
 
 def key_inventory(lines: Mapping[str, DataFrame]) -> DataFrame:
     """Every key of the event files, at the top or in ``event_data``, with the lines and files that have it."""
-    scopes = _event_objects(lines, undeclared_cells=True).selectExpr(
+    declared = {"names": EVENT_SPECS[0].column_names, "nested_names": _NESTED_FIELDS}
+    objects = _event_objects(lines, undeclared_cells=True).withColumns(
+        {column: F.when(F.col("is_plain"), F.lit(names)).otherwise(F.col(column)) for column, names in declared.items()}
+    )
+    scopes = objects.selectExpr(
         *FILE,
         "is_plain",
         f"stack(2, 'top', names, cells, '{NESTED_COLUMN}', nested_names, nested_cells) AS (scope, names, cells)",
@@ -50,8 +54,8 @@ def nested_field_counts(lines: Mapping[str, DataFrame]) -> DataFrame:
         "position_absent": is_object & position.isNull(),
         "position_invalid": ~json_text.is_valid(position, "int"),
         "value_prop_absent": is_object & value_prop.isNull(),
-        "extra_fields": is_object & (F.array_size(F.array_except("nested_names", F.lit(_NESTED_FIELDS))) > 0),
-        "collisions": is_object & F.arrays_overlap("nested_names", "names"),
+        "extra_fields": F.array_size(F.array_except("nested_names", F.lit(_NESTED_FIELDS))) > 0,
+        "collisions": F.arrays_overlap("nested_names", "names"),
     }
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
     return _event_objects(lines).groupBy(*FILE).agg(F.expr("count(*) AS objects"), *counts)
@@ -81,6 +85,4 @@ def undeclared_column_types(lines: Mapping[str, DataFrame], specs: Sequence[Data
 def _event_objects(lines: Mapping[str, DataFrame], undeclared_cells: bool = False) -> DataFrame:
     """The split JSON objects of all event files, with the ``nested`` cell and its own names and cells."""
     split = split_lines(pool(lines, (spec.name for spec in EVENT_SPECS)), EVENT_SPECS[0], undeclared_cells)
-    objects = json_text.split_nested(split.where(IS_RECORD).withColumn("nested", cell(NESTED_COLUMN)), "nested")
-    nested_names = F.when(F.col("is_plain"), F.lit(_NESTED_FIELDS)).otherwise(F.col("nested_names"))
-    return objects.withColumn("nested_names", nested_names)
+    return json_text.split_nested(split.where(IS_RECORD).withColumn("nested", cell(NESTED_COLUMN)), "nested")

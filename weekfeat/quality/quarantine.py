@@ -115,7 +115,7 @@ def _count_bad_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
         bad |= fault
     has_all_columns = F.lit(True)
     for name in spec.column_names:
-        has_all_columns &= F.bool_or(F.array_contains("names", name))
+        has_all_columns &= F.bool_or(F.col("is_plain") | F.array_contains("names", name))
     return picked.groupBy(*FILE).agg(
         F.expr(f"count_if({IS_DATA_LINE}) AS data_lines"),
         F.count_if(bad).alias("bad_lines"),

@@ -1,22 +1,19 @@
 """The raw check: does a file have the declared columns, and only valid values in them?
 
-One pass over the lines counts per file and column. Any number of specs are then judged from those counts.
+One pass over the lines gives a profile of each file. Any number of specs are then judged from the profiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions.cells import one_row_per_cell
 from weekfeat.functions.columns import for_each
-from weekfeat.functions.tokens import CHECKED_TYPES
-from weekfeat.operators.joins import stack
+from weekfeat.quality.file_profiles import profile_files
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.lines import FILE, IS_DATA_LINE, IS_RECORD, pool, split_lines, text_format
+from weekfeat.sources.lines import FILE
 from weekfeat.specs import SPECS, DatasetSpec
 
 READ_ERROR = "raw_read_error"
@@ -24,11 +21,14 @@ SCHEMA_ERROR = "raw_schema_error"
 NEW_COLUMNS_ERROR = "raw_schema_new_cols_error"
 SCHEMA_OK = "raw_schema_ok"
 
-# A report lists this many of a file's columns at most, the first by name, since a sender that puts ids into
-# keys can make any number. Counts and verdicts always cover all columns.
-MAX_LISTED_COLUMNS = 20_000
-_NAME_SHARDS = 64
-
+# The profile of a file that could not be read.
+_EMPTY_PROFILE = {
+    "row_count": "0",
+    "records": "0",
+    "column_count": "0",
+    "source_columns": "array()",
+    "declared_columns": "array()",
+}
 _SPEC_FIELDS = (
     "step int, spec_id bigint, dataset string, allow_new_columns boolean, "
     "expected_schema array<struct<column_name string, expected string>>"
@@ -53,7 +53,7 @@ def raw_reports(deliveries: Deliveries, specs: Sequence[DatasetSpec] = SPECS) ->
         for step, spec in enumerate(specs)
     ]
     expected_files = deliveries.ids.select("*", for_each(settings, _SPEC_FIELDS))
-    files = expected_files.join(_profile_files(deliveries.lines, specs), list(FILE), "left")
+    files = expected_files.join(profile_files(deliveries.lines, specs), list(FILE), "left")
     return _judge(_with_read_errors(files, deliveries.read_errors), deliveries.ids.columns)
 
 
@@ -67,58 +67,6 @@ def invalid_counts(reports: DataFrame) -> DataFrame:
     return reports.select("spec_id", "delivery_id", F.inline("checked_columns"))
 
 
-def _profile_files(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
-    """Per file: its line counts, its columns, and for each declared one the invalid values by type."""
-    readers = specs or [spec for spec in SPECS if spec.name in lines]
-    kinds = dict.fromkeys(spec.kind for spec in readers)
-    columns = stack(_count_columns(lines, [spec for spec in readers if spec.kind == kind]) for kind in kinds)
-    declared = F.col("column_name").isin(sorted({name for spec in specs for name in spec.column_names}))
-    # The first names of a file are among the first of their shard, so no task has to sort all of them.
-    shard = Window.partitionBy(*FILE, F.expr(f"pmod(hash(column_name), {_NAME_SHARDS})"))
-    ranked = columns.withColumns(
-        {"declared": declared, "rank": F.row_number().over(shard.orderBy(F.asc_nulls_last("column_name")))}
-    )
-    listed = f"collect_list(column_name) FILTER (WHERE rank <= {MAX_LISTED_COLUMNS})"
-    return ranked.groupBy(*FILE).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in ("row_count", "records", "undecodable")],
-        F.expr("count(column_name) AS column_count"),
-        F.expr(f"slice(sort_array({listed}), 1, {MAX_LISTED_COLUMNS}) AS source_columns"),
-        F.expr("map_from_entries(collect_list(struct(column_name, invalid)) FILTER (WHERE declared)) AS invalid"),
-    )
-
-
-def _count_columns(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
-    """Counts per file and column, for specs of one kind. Each line is counted with its first column."""
-    text = text_format(specs[0])
-    cells = one_row_per_cell(_split_for(lines, specs), *FILE, "role", "is_valid_utf8(line) AS decodable")
-    column_name, cell = F.col("column_name"), F.col("cell")
-    invalid_by_type = []
-    for type_name in CHECKED_TYPES:
-        names = {field.name for spec in specs for field in spec.columns if field.type == type_name}
-        if names:
-            invalid = column_name.isin(sorted(names)) & text.is_filled(cell) & ~text.is_valid(cell, type_name)
-            invalid_by_type += [F.lit(type_name), F.count_if(invalid)]
-    return cells.groupBy(*FILE, "column_name").agg(
-        F.expr(f"count_if(opens_line AND {IS_DATA_LINE}) AS row_count"),
-        F.expr(f"count_if(opens_line AND {IS_RECORD}) AS records"),
-        F.expr("count_if(opens_line AND NOT decodable) AS undecodable"),
-        F.create_map(*invalid_by_type).cast("map<string, bigint>").alias("invalid"),
-    )
-
-
-def _split_for(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
-    """Split lines by the first spec, keeping the cells of every column that another one checks differently."""
-    first = specs[0]
-    disputed = {
-        field.name
-        for spec in specs
-        for field in spec.columns
-        if field.type in CHECKED_TYPES and field not in first.columns
-    }
-    agreed = replace(first, columns=tuple(field for field in first.columns if field.name not in disputed))
-    return split_lines(pool(lines, (spec.name for spec in specs)), agreed, undeclared_cells=bool(disputed))
-
-
 def _with_read_errors(files: DataFrame, read_errors: DataFrame | None) -> DataFrame:
     """Say why a file can't be read, and disregard whatever was found in it."""
     error = F.expr(
@@ -128,9 +76,8 @@ def _with_read_errors(files: DataFrame, read_errors: DataFrame | None) -> DataFr
     if read_errors is not None:
         files = files.join(read_errors, list(FILE), "left")
         error = F.coalesce("read_error", error)
-    nothing = {"row_count": "0", "records": "0", "column_count": "0", "source_columns": "array()", "invalid": "map()"}
     return files.withColumn("read_error", error).withColumns(
-        {name: F.expr(f"IF(read_error IS NULL, {name}, {empty})") for name, empty in nothing.items()}
+        {name: F.expr(f"IF(read_error IS NULL, {name}, {empty})") for name, empty in _EMPTY_PROFILE.items()}
     )
 
 
@@ -138,10 +85,10 @@ def _judge(files: DataFrame, delivery_columns: Sequence[str]) -> DataFrame:
     compared = files.selectExpr(
         "*",
         """IF(read_error IS NULL,
-              sort_array(array_except(expected_schema.column_name, map_keys(invalid))),
+              sort_array(array_except(expected_schema.column_name, declared_columns)),
               array()) AS missing_columns""",
         """sort_array(transform(
-              filter(expected_schema, c -> map_contains_key(invalid, c.column_name)),
+              filter(expected_schema, c -> array_contains(declared_columns, c.column_name)),
               c -> struct(
                   c.column_name AS column_name,
                   c.expected AS expected,

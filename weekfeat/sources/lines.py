@@ -48,8 +48,8 @@ def split_lines(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool = Fa
     The role is ``blank``, ``header`` (CSV only), ``record`` or ``malformed`` (not one JSON object).
 
     A JSON record that ``is_plain`` is known to hold a valid value for every declared column and nested field,
-    so it isn't parsed and has names but no cells. Whoever needs the ``undeclared_cells`` says so; lines that
-    have any are then parsed.
+    so it isn't parsed: it has no cells, and names only its undeclared members. If the ``undeclared_cells`` are
+    needed too, no line that has any is taken as plain.
     """
     if "dataset" not in lines.columns:
         lines = lines.withColumn("dataset", F.lit(spec.name))
@@ -63,7 +63,7 @@ def _split_json(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool) ->
         plain = plain_json.has_only_declared(line, spec.columns) & plain
     parsed = json_text.split(lines.withColumn("is_plain", plain), F.when(~is_plain, line))
     role = F.when(F.expr("is_plain OR is_object"), "record").when(tokens.is_blank(line), "blank").otherwise("malformed")
-    names = F.when(is_plain, plain_json.names(line, spec.columns)).otherwise(F.col("names"))
+    names = F.when(is_plain, plain_json.undeclared_names(line, spec.columns)).otherwise(F.col("names"))
     return parsed.withColumns({"role": role, "names": names}).drop("is_object")
 
 

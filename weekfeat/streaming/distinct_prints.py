@@ -7,8 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weekfeat.operators.activity import EVENT_COLUMNS
+from weekfeat.quality.reports import DataQualityError
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
@@ -54,8 +56,18 @@ class DistinctPrints(StreamJob):
             batch.write.format("noop").mode("overwrite").save()
         self._sorted.append(batch_id, batch)
 
+    def refresh(self, files_per_batch: int | None = None) -> list[StreamingQueryProgress]:
+        """Refresh, and raise if timely prints came so far out of order that their day was already forgotten."""
+        batches = super().refresh(files_per_batch)
+        missed = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+        if missed:
+            raise DataQualityError(f"{missed} prints in {self.inbox} came out of order; replay them into a new job")
+        return batches
+
     def distinct(self) -> DataFrame:
+        """Each timely print so far, once."""
         return self._sorted.read(["distinct"]).select(*EVENT_COLUMNS)
 
     def set_aside(self) -> DataFrame:
+        """The prints that were not timely, with their repeats."""
         return self._sorted.read(["aside"]).drop("timely")

@@ -43,7 +43,7 @@ class FeatureRefresh(StreamJob):
         weeks = self._weeks_with(batch)
         live = complete(batch, *PAIR).where(in_own_weeks(weeks))
         noted = {name: [monday and monday.isoformat() for monday in own.entries] for name, own in weeks.items()}
-        self._totals.merge(batch_id, self._per_week(live), self._per_week, notes=noted)
+        self._totals.merge(batch_id, live, self._per_week, notes=noted)
 
         prints = only(batch, "prints").select(*EVENT_COLUMNS)
         if self.features.exists():

@@ -10,19 +10,21 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.features.table import SAME_SHOWING
 from weekfeat.functions.dates import time_slot, timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, only
-from weekfeat.operators.joins import complete, lookup
+from weekfeat.operators.joins import complete, lookup, stack
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
 WAITING_TIME = timedelta(hours=48)
+
 _END_OF_INPUT = "end-of-input"
+_IS_PRINT = "dataset = 'prints'"
 
 
 def label_prints(prints: DataFrame, taps: DataFrame, wait: timedelta = WAITING_TIME) -> DataFrame:
@@ -71,44 +73,52 @@ class PrintTapMatch(StreamJob):
         return sources_as_activity(landing).select("dataset", *EVENT_COLUMNS, "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._hold(batch, batch_id)
-        reached = _times(self.waiting.notes()["reached"])
-        if len(reached) == len(self.follows):
-            self._label(batch_id, until=min(reached["prints"], reached["taps"] - WAITING_TIME))
-
-    def close(self) -> None:
-        """Declare the input ended, and label the prints that are still waiting."""
-        if self.waiting.exists():
-            self._label(_END_OF_INPUT, until=None)
-
-    def _hold(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch with how far each stream has come, and forget the batches that nothing needs any more."""
         notes = self.waiting.notes()
         arrived = dict(batch.groupBy("dataset").agg(F.max("landed_at")).collect())
         reached = _times(notes.get("reached", {}))
         reached |= {name: max(last, reached.get(name, last)) for name, last in arrived.items()}
-        batch_ends = _times(notes.get("batch_ends", {}))
-        done = self._labelled_until()
-        expired = {name for name, end in batch_ends.items() if done and end < done - WAITING_TIME}
-        batch_ends = {name: end for name, end in batch_ends.items() if name not in expired}
+        until = _settled_until(reached)
+        self._label(batch_id, until, batch)
+
+        # Only what later prints can still need is held, and a batch is forgotten once all of it has expired.
+        expiry = _one_wait_before(until)
+        needed = batch.where(F.when(F.expr(_IS_PRINT), _landed_since(until)).otherwise(_landed_since(expiry)))
+        batch_ends = {name: end for name, end in _times(notes.get("batch_ends", {})).items() if end >= expiry}
+        expired = self.waiting.partitions() - batch_ends.keys()
         if arrived:
             batch_ends[str(batch_id)] = max(arrived.values())
-        progress = {"reached": _texts(reached), "batch_ends": _texts(batch_ends)}
-        self.waiting.append(batch_id, batch.withColumn("batch", F.lit(str(batch_id))), progress, forget=expired)
-
-    def _label(self, batch: str | int, until: datetime | None) -> None:
-        events = self.waiting.read()
-        due = F.lit(True)
-        if done := self._labelled_until():
-            due &= (F.col("landed_at") >= timestamp_literal(done)) | (F.col("batch") == str(batch))
-        if until:
-            due &= F.col("landed_at") < timestamp_literal(until)
-        prints = only(events, "prints").where(due).select(*EVENT_COLUMNS, "landed_at")
-        notes = _texts({"until": until} if until else {})
-        self.labelled.append(batch, label_prints(prints, only(events, "taps")), notes)
-
-    def _labelled_until(self) -> datetime | None:
-        return _times(self.labelled.notes()).get("until")
+        self.waiting.append(batch_id, needed, {"reached": _texts(reached), "batch_ends": _texts(batch_ends)}, expired)
+
+    def close(self) -> None:
+        """Declare the input ended, and label the prints that are still waiting."""
+        if self.waiting.exists():
+            self._label(_END_OF_INPUT, until=None)
+
+    def _label(self, batch: str | int, until: datetime | None, *arrivals: DataFrame) -> None:
+        """Label the waiting and the newly arrived prints, or those of them that landed before ``until``."""
+        held = [self._unsettled()] if self.waiting.exists() else []
+        events = stack([*held, *arrivals])
+        prints = only(events, "prints").drop("dataset")
+        due = prints if until is None else prints.where(~_landed_since(until))
+        self.labelled.append(batch, label_prints(due, only(events, "taps")))
+
+    def _unsettled(self) -> DataFrame:
+        """The held events, less the prints that have been labelled since they were stored."""
+        labelled_until = _settled_until(_times(self.waiting.notes()["reached"]))
+        return self.waiting.read().where(~F.expr(_IS_PRINT) | _landed_since(labelled_until))
+
+
+def _settled_until(reached: Mapping[str, datetime]) -> datetime:
+    """The time before which all prints, and all taps that can match them, have landed."""
+    return min(reached.get("prints", datetime.min), _one_wait_before(reached.get("taps", datetime.min)))
+
+
+def _one_wait_before(moment: datetime) -> datetime:
+    return moment - min(WAITING_TIME, moment - datetime.min)
+
+
+def _landed_since(moment: datetime) -> Column:
+    return F.col("landed_at") >= timestamp_literal(moment)
 
 
 def _times(texts: dict[str, str]) -> dict[str, datetime]:

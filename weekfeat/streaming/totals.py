@@ -33,7 +33,7 @@ class DailyTotals(StreamJob):
         return sources_as_activity(landing).select("day", *PAIR, *MEASURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.merge(batch_id, self._per_day(batch), self._per_day)
+        self.totals.merge(batch_id, batch, self._per_day)
 
     @staticmethod
     def _per_day(activity: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ class LineQuality(StreamJob):
         return split_lines(pool(lines, lines), PRINTS).select(*FILE, *ones)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch_id, self._per_file(batch), self._per_file)
+        self.counts.merge(batch_id, batch, self._per_file)
 
     @staticmethod
     def _per_file(counts: DataFrame) -> DataFrame:
