@@ -1,6 +1,7 @@
 """The commands, from files on disk to exit codes. The faulty files are made up for the tests."""
 
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,11 @@ from tests.rows import PAYS_HEADER, arrow_table, event, event_line, monday, writ
 from weekfeat.cli import main
 from weekfeat.features.sql import BACKFILLED_FEATURES, FEATURES_AT_CUTOFF, LAST_WEEK_PRINTS
 from weekfeat.history.policy import REQUIRED_CHECKS
+from weekfeat.history.queries import history_quality_gate
+from weekfeat.quality.queries import resent_files
 from weekfeat.sources.exports import published_export
+from weekfeat.sources.tables import read_table
+from weekfeat.streaming.sql import DAILY_TOTALS
 from weekfeat.streaming.totals import DailyTotals
 
 SOUND_FEATURES = [(monday(0), 0, "loans", 1, 1, 1, True, 1, 2)]
@@ -66,6 +71,25 @@ def test_the_recurring_stages_start_separately(spark, weekfeat, tmp_path):
     assert_same_rows(published_export(spark, f"{tmp_path}/out").read_csv(spark), SOUND_FEATURES)
 
 
+def test_archived_deliveries_serve_the_jobs_on_tables(spark, weekfeat, tmp_path):
+    landings = {"first": datetime(2024, 12, 9, 6), "again": datetime(2024, 12, 10), "faulty": datetime(2024, 12, 16)}
+    for name, landed in landings.items():
+        files = {"pays": FAULTY_PAYS, "taps": None, "prints": None} if name == "faulty" else {}
+        folder = write_delivery(tmp_path / "raw" / "feed" / name, **files)
+        for file in os.scandir(folder):
+            os.utime(file, (0, landed.replace(tzinfo=UTC).timestamp()))
+    assert weekfeat("archive --input @raw --output @tables --reports @reports") == 0
+
+    tables = f"{tmp_path}/tables"
+    first, again, faulty = landings.values()
+    assert_same_rows(read_table(spark, tables, "prints"), [event(monday(0), landed=at) for at in (first, again)])
+    assert_same_rows(resent_files(spark, tables).select("dataset"), [("pays",), ("taps",), ("prints",)])
+    assert_same_rows(
+        history_quality_gate(spark, tables).select("run_ts", "failed", "last_good_ts"),
+        [(first, [], first), (again, [], again), (faulty, ["pays/raw"], again)],
+    )
+
+
 def test_exporting_staged_weeks_at_a_cutoff(spark, weekfeat, odd_dir, tmp_path):
     assert weekfeat(f"stage --tables {odd_dir} --output @weeks") == 0
     assert weekfeat("export --weeks @weeks --output @out --cutoff 2024-12-11") == 0
@@ -95,6 +119,12 @@ def test_a_refresh_needs_no_folder_for_a_source_that_has_not_landed_yet(spark, w
     assert_same_rows(totals, [(monday(0), 1, "loans", 1, 0, 0, 0)])
 
 
+def test_an_archive_is_replayed_only_once(spark, weekfeat, odd_dir, tmp_path):
+    command = f"replay daily-totals --tables {odd_dir} --inbox @inbox --output @job"
+    assert [weekfeat(command), weekfeat(command)] == [0, 1]
+    assert_matches_sql(DailyTotals(spark, f"{tmp_path}/inbox", f"{tmp_path}/job").totals.read(), odd_dir, DAILY_TOTALS)
+
+
 def test_a_trained_model_scores_another_week(weekfeat, odd_dir, tmp_path):
     assert weekfeat(f"train click --tables {odd_dir} --output @model") == 0
     assert weekfeat(f"score click --tables {odd_dir} --model @model --output @scores --week 2024-12-11") == 0

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, tuples
 from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay
+from weekfeat.history.policy import run_decisions
 from weekfeat.quality.reports import DataQualityError
 from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.tables import LINE_TABLES
@@ -102,15 +103,16 @@ def test_deliveries_are_loaded_or_rejected_once(start, refresh_with_stops):
     for key, files in enumerate([delivery(), delivery(taps=[event_line("soon")]), delivery()]):
         for name, file in files.items():
             land(job, **{LINE_TABLES[name]: [(key, number, line) for number, line in enumerate(file)]})
-    land(job, deliveries=[(0, 9, LANDED), (1, 9, LANDED)])
+    land(job, deliveries=[(0, 8, LANDED), (1, 9, LANDED)])
     refresh_with_stops(job)
     for records in job.records.values():
         assert_same_rows(records.read().select("delivery_id"), [(0,)])
     assert_same_rows(job.rejections.read().drop("report"), [(1, "taps", "raw_schema_error")])
     assert_same_rows(
-        job.history.read().select("delivery_id", "dataset", "ok"),
+        job.history.read().where("stage = 'raw'").select("delivery_id", "dataset", "ok"),
         [(0, "pays", True), (0, "taps", True), (0, "prints", True), (1, "pays", True), (1, "taps", False)],
     )
+    assert_same_rows(run_decisions(job.history.read()).select("feed_id", "proceed"), [(8, True), (9, False)])
 
 
 def test_repeats_are_dropped_while_timely_and_then_forgotten(start, refresh_with_stops):

@@ -17,6 +17,7 @@ from weekfeat.models.click_propensity import score_showings, train_click_model
 from weekfeat.models.regression import LinearModel
 from weekfeat.models.weekly_spend import predict_spend, train_spend_model
 from weekfeat.operators.activity import last_print_week
+from weekfeat.plans.archive import archive_deliveries
 from weekfeat.plans.load import load_deliveries
 from weekfeat.plans.recurring import RecurringJob
 from weekfeat.plans.runs import accepted_sources, build_and_export, run_from_files, run_unchecked
@@ -25,10 +26,11 @@ from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import session_builder
 from weekfeat.sources.files import read_deliveries
 from weekfeat.sources.staging import read_recent_weeks, stage_sources
-from weekfeat.sources.tables import read_activity, read_sources, read_table
+from weekfeat.sources.tables import read_activity, read_lines, read_sources, read_table
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
+from weekfeat.streaming.replay import replay
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
 
@@ -129,6 +131,11 @@ def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
     run_unchecked(read_deliveries(spark, options.input).lines, options.output, options.run_date or date.today())
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn raw deliveries into the folder of tables that the commands with --tables read."""
+    archive_deliveries(read_deliveries(spark, options.input), options.output, options.reports, not options.lenient)
+
+
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the typed sources with a folder per week, replacing only the weeks that they have rows for."""
     stage_sources(read_sources(spark, options.tables), options.output)
@@ -175,6 +182,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _STREAM_JOBS[options.job](spark, options.inbox, options.output).refresh(options.files_per_batch)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a new incremental job up to date from a folder of tables; later refreshes go on from there."""
+    job_type = _STREAM_JOBS[options.job]
+    archived_lines = [read_lines(spark, options.tables)] if job_type is DeliveryIngest else []
+    replay(job_type(spark, options.inbox, options.output, *archived_lines), options.tables)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model, and save it with its quality on the held-out last week."""
     _TRAINERS[options.kind](read_activity(spark, options.tables), options.output)
@@ -213,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, "--input --reports", "--lenient")
     add(_load, "--input --output --reports", "--lenient --all-or-nothing")
     add(_explore, "--input --output", "--run-date")
+    add(_archive, "--input --output --reports", "--lenient")
     add(_stage, "--tables --output")
     add(_export, "--output", "--cutoff", one_of="--tables --weeks")
     add(_backfill, "--tables --output", "--week")
@@ -220,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     recurring.add_argument("stage", choices=("load", "export", "both"))
     add(_gate, "--tables --feed-id --run-ts")
     add(_refresh, "--inbox --output", "--files-per-batch").add_argument("job", choices=list(_STREAM_JOBS))
+    add(_replay, "--tables --inbox --output").add_argument("job", choices=list(_STREAM_JOBS))
     add(_train, "--tables --output").add_argument("kind", choices=list(_TRAINERS))
     add(_score, "--tables --model --output", "--week").add_argument("kind", choices=list(_SCORERS))
     query = add(_query, "--tables --output")

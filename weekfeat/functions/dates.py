@@ -23,6 +23,11 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as what a clock in UTC shows, without a zone."""
+    return timestamp_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+
+
 def time_slot(moment: str, length: timedelta) -> Column:
     """Number the consecutive spans of ``length`` and tell which one a zoneless timestamp column is in."""
     elapsed = F.col(moment) - timestamp_literal(datetime.min)

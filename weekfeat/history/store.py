@@ -14,6 +14,8 @@ from weekfeat.sources.batch_table import BatchTable
 CHECK = ("feed_id", "dataset", "stage")
 
 _FINDINGS = ("row_count", "present_columns", "missing_columns", "new_columns", "wrong_types", "read_error", "ok")
+_COLUMNS = ("report_id", "delivery_id", "run_ts", *CHECK, *_FINDINGS)
+_REPORT = ("delivery_id", "dataset", "stage")
 
 
 def invalid_values() -> Column:
@@ -21,6 +23,17 @@ def invalid_values() -> Column:
     return F.expr("coalesce(aggregate(wrong_types.invalid, 0L, (sum, count) -> sum + coalesce(count, 0)), 0)")
 
 
+def as_history(reports: DataFrame) -> DataFrame:
+    """Raw and flat reports on deliveries, with their ``feed_id`` and ``landed_at``, as rows of a history."""
+    listings = [name for name in ("present_columns", "source_columns") if name in reports.columns]
+    described = {
+        "report_id": F.xxhash64(*_REPORT),
+        "run_ts": F.col("landed_at"),
+        "present_columns": F.coalesce(*listings),
+    }
+    return reports.withColumns(described).select(*_COLUMNS)
+
+
 class ReportHistory:
     """An append-only table of reports with a partition per month. Stored files are never rewritten."""
 
@@ -31,14 +44,12 @@ class ReportHistory:
         """Take over reports from before deliveries were recorded, as they are."""
         self._append(batch, reports.withColumn("delivery_id", F.expr("CAST(NULL AS BIGINT)")))
 
-    def record(self, batch: str | int, raw_reports: DataFrame) -> None:
-        """Add raw reports on deliveries with ``feed_id`` and ``landed_at``, unless their file has one already."""
-        reports = raw_reports.selectExpr(
-            "*", "CAST(NULL AS BIGINT) AS report_id", "landed_at AS run_ts", "source_columns AS present_columns"
-        )
+    def record(self, batch: str | int, delivery_reports: DataFrame) -> None:
+        """Add reports on deliveries (see ``as_history``), unless their file has one of that stage already."""
+        reports = as_history(delivery_reports)
         if self._table.exists():
             recorded = self._table.read(self._table.partitions_for(reports)).where("delivery_id IS NOT NULL")
-            reports = reports.join(recorded, ["delivery_id", "dataset", "stage"], "left_anti")
+            reports = reports.join(recorded, list(_REPORT), "left_anti")
         self._append(batch, reports)
 
     def read(self, run_date: date | None = None) -> DataFrame:
@@ -49,8 +60,7 @@ class ReportHistory:
         return month.where(F.col("run_date") == date_literal(run_date))
 
     def _append(self, batch: str | int, reports: DataFrame) -> None:
-        origin = ("report_id", "delivery_id", "run_ts", "to_date(run_ts) AS run_date")
-        self._table.append(batch, reports.selectExpr(*origin, *CHECK, *_FINDINGS))
+        self._table.append(batch, reports.select(*_COLUMNS, F.to_date("run_ts").alias("run_date")))
 
 
 class LatestReports:

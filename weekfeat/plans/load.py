@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from weekfeat.operators.joins import stack
 from weekfeat.quality.flat import check_flat, enforce_flat, flat_reports
 from weekfeat.quality.gate import Gate
 from weekfeat.quality.reports import write_reports
 from weekfeat.session import concurrently, materialize
 from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.lines import FILE, LINE
+from weekfeat.sources.lines import LINE
 from weekfeat.sources.records import read_flat_records
 from weekfeat.specs import SPECS, DatasetSpec
 
 
 @dataclass(frozen=True)
 class Admitted:
-    """Checked deliveries: the verdicts, the ids of those accepted, and their flat records by dataset."""
+    """Checked deliveries: the gate, its raw and the flat ``reports``, the ids ``accepted``, and their flat records."""
 
     gate: Gate
+    reports: DataFrame
     accepted: DataFrame
     records: Mapping[str, DataFrame]
 
@@ -41,11 +43,12 @@ def admit(
     lines = deliveries.restricted_to(accepted).lines
     flattened = {spec: read_flat_records(lines[spec.name], spec) for spec in specs}
     checks = check_flat(flattened, carry=LINE)
-    read_files = gate.reports.where("passed").selectExpr(*FILE, "records AS row_count")
-    reports = {"flat": flat_reports(read_files, checks), "rejections": gate.rejections()}
-    concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], report_dir, name), reports)
+    files_read = gate.reports.where("passed").selectExpr(*deliveries.ids.columns, "dataset", "records AS row_count")
+    reports = {"flat": flat_reports(files_read, checks), "rejections": gate.rejections()}
+    flat, _ = concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], report_dir, name), reports)
     enforce_flat(checks, f"{report_dir}/flat", strict)
-    return Admitted(gate, accepted, {spec.name: rows.drop("dataset") for spec, rows in flattened.items()})
+    records = {spec.name: rows.drop("dataset") for spec, rows in flattened.items()}
+    return Admitted(gate, stack([gate.reports, flat]), accepted, records)
 
 
 def load_deliveries(
@@ -63,4 +66,4 @@ def load_deliveries(
     admitted = admit(deliveries, report_dir, specs, strict)
     if all_or_nothing:
         admitted.gate.require_all_accepted()
-    return Admitted(admitted.gate, admitted.accepted, write_tables(admitted.records, table_dir))
+    return replace(admitted, records=write_tables(admitted.records, table_dir))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekfeat.functions.dates import in_utc
 from weekfeat.operators.joins import lookup, stack
 from weekfeat.session import materialize
 from weekfeat.sources.records import read_records
@@ -17,7 +18,6 @@ from weekfeat.specs import SPECS, DatasetSpec
 # low 33 bits of this id. Piece and row together put a file's lines in order without any shuffle.
 _PIECE = "least(_metadata.file_block_start DIV _metadata.file_block_length, shiftleft(1L, 30) - 1)"
 _LINE_NO = f"shiftleft({_PIECE}, 33) + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
-_FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '')"
 _BYTE_ORDER_MARK_SIZE = 3
 
 
@@ -55,18 +55,24 @@ def read_files(spark: SparkSession, location: str, spec: DatasetSpec) -> DataFra
 def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
     """Treat each folder at or below ``location`` that holds a file named in ``specs`` as one delivery.
 
-    The folder's path is its ``delivery_id``. Lines are copied to the shared folder once, so the load sees
-    the very lines that were checked, even if a sender replaces a file meanwhile. A file that breaks off
-    while it is read stops nothing: it is recognised by its missing bytes and listed in ``read_errors``.
+    The folder's path is its ``delivery_id``, that of the folder above it its ``feed_id``, and the time of
+    its newest file, in UTC, its ``landed_at``.
+
+    Lines are copied to the shared folder once, so the load sees the very lines that were checked, even if a
+    sender replaces a file meanwhile. A file that breaks off while it is read stops nothing: it is
+    recognised by its missing bytes and listed in ``read_errors``.
     """
     dataset_of = F.create_map(*[F.lit(text) for spec in specs for text in (spec.file_name, spec.name)])
-    origin = (dataset_of[F.col("_metadata.file_name")].alias("dataset"), F.expr(f"{_FOLDER} AS delivery_id"))
+    origin = (
+        dataset_of[F.col("_metadata.file_name")].alias("dataset"),
+        _parent("_metadata.file_path").alias("delivery_id"),
+    )
     selection = {
         "recursiveFileLookup": "true",
         "pathGlobFilter": "{" + ",".join(spec.file_name for spec in specs) + "}",
     }
     listing = spark.read.format("binaryFile").options(**selection).load(location)
-    files = materialize(listing.select(*origin, "length"), "delivered-files")
+    files = materialize(listing.select(*origin, "length", "modificationTime"), "delivered-files")
     tolerant = spark.read.options(**selection, ignoreCorruptFiles="true", ignoreMissingFiles="true")
     text = tolerant.text(location, lineSep="\n").select(
         *origin,
@@ -89,4 +95,11 @@ def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetS
         spec.name: landed.where(F.col("dataset") == spec.name).select("delivery_id", "line_no", "line")
         for spec in specs
     }
-    return Deliveries(files.select("delivery_id").distinct(), lines, read_errors)
+    ids = files.groupBy("delivery_id", _parent("delivery_id").alias("feed_id")).agg(
+        in_utc(F.max("modificationTime")).alias("landed_at")
+    )
+    return Deliveries(ids, lines, read_errors)
+
+
+def _parent(path_column: str) -> Column:
+    return F.regexp_replace(path_column, "/[^/]*$", "")

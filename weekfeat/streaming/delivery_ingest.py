@@ -51,7 +51,7 @@ class DeliveryIngest(StreamJob):
         writes = [
             *[partial(table.append, batch_id, admitted.records[name]) for name, table in self.records.items()],
             partial(self.rejections.append, batch_id, admitted.gate.rejections()),
-            partial(self.history.record, batch_id, admitted.gate.reports),
+            partial(self.history.record, batch_id, admitted.reports),
         ]
         concurrently(self.spark, lambda write: write(), writes)
 

@@ -31,9 +31,13 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the unfinished batch under the same id. Every table of a job applies an id
     only once, so no row is lost or doubled, wherever the stop came.
+
+    A subclass names the tables it ``follows``, and the column by which their rows arrive: a timestamp or an
+    integer that is never null.
     """
 
     follows: ClassVar[Sequence[str]]
+    arrival_order: ClassVar[str] = "landed_at"
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, location: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weekfeat.session import work_folder
-from weekfeat.sources.tables import read_lines, read_table
+from weekfeat.sources.tables import read_lines
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
@@ -18,42 +18,42 @@ from weekfeat.streaming.totals import DailyTotals, LineQuality
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per user and category, updated as source files land."""
     job = DailyTotals(spark, *_folders(spark, "daily-totals"))
-    replay(job, _archive(job, data_dir))
+    replay(job, data_dir)
     return job.totals.read()
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, refreshed as rows land."""
     job = FeatureRefresh(spark, *_folders(spark, "feature-refresh"))
-    replay(job, _archive(job, data_dir))
+    replay(job, data_dir)
     return job.features.read()
 
 
 def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and load deliveries as they land, and describe the loaded records by day."""
     job = DeliveryIngest(spark, *_folders(spark, "delivery-ingest"), read_lines(spark, data_dir))
-    replay(job, _archive(job, data_dir), least_portions=2)
+    replay(job, data_dir, least_portions=2)
     return job.loaded_by_day()
 
 
 def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per event file, whose lines may come in any order."""
     job = LineQuality(spark, *_folders(spark, "line-quality"))
-    replay(job, _archive(job, data_dir), order="line_no")
+    replay(job, data_dir)
     return job.counts.read()
 
 
 def stream_distinct_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely prints without repeats."""
     job = DistinctPrints(spark, *_folders(spark, "distinct-prints"))
-    replay(job, _archive(job, data_dir))
+    replay(job, data_dir)
     return job.distinct()
 
 
 def stream_print_tap_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every print, with whether a matching tap landed within 48 hours of it."""
     job = PrintTapMatch(spark, *_folders(spark, "tap-match"))
-    replay(job, _archive(job, data_dir))
+    replay(job, data_dir)
     job.close()
     return job.labelled.read()
 
@@ -61,7 +61,3 @@ def stream_print_tap_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     folder = work_folder(spark, purpose)
     return f"{folder}/inbox", f"{folder}/job"
-
-
-def _archive(job: StreamJob, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(job.spark, data_dir, name) for name in job.follows}

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from weekfeat.operators.joins import stack
 from weekfeat.session import concurrently
+from weekfeat.sources.folders import Folder
+from weekfeat.sources.tables import read_table
 from weekfeat.streaming.job import StreamJob
 
 
-def replay(
-    job: StreamJob,
-    archive: Mapping[str, DataFrame],
-    order: str = "landed_at",
-    least_portions: int = 3,
-    rows_per_portion: int = 10_000_000_000,
-) -> None:
-    """Put all rows of the archived tables into the job's inbox portion by portion, refreshing after each.
+def replay(job: StreamJob, data_dir: str, least_portions: int = 3, rows_per_portion: int = 10_000_000_000) -> None:
+    """Put all rows of the tables in ``data_dir`` into a new job's inbox portion by portion, refreshing after each.
 
-    Portions are equal spans of the column ``order``, a timestamp or integer that is never null. A larger
-    archive gets more of them, so a batch and the job's state stay of a size that the cluster can hold.
+    Portions are equal spans of the job's ``arrival_order``. A larger archive gets more of them, so a batch
+    and the job's state stay of a size that the cluster can hold.
     """
+    if any(Folder(job.spark, f"{job.inbox}/{name}").last_name("*") for name in job.follows):
+        raise FileExistsError(f"{job.inbox} holds files already, whose rows a replay might double")
+    archive = {name: read_table(job.spark, data_dir, name) for name in job.follows}
+    order = job.arrival_order
     places = stack(rows.select(order) for rows in archive.values())
     row_count, first, last = places.agg(F.count("*"), F.min(order), F.max(order)).collect()[0]
     portions = max(least_portions, math.ceil(row_count / rows_per_portion)) if row_count else 1

@@ -44,6 +44,7 @@ class LineQuality(StreamJob):
     """Per event file, its blank, object and malformed lines and its invalid values so far."""
 
     follows = ("tap_lines", "print_lines")
+    arrival_order = "line_no"
 
     @cached_property
     def counts(self) -> BatchTable:
