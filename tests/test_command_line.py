@@ -113,7 +113,7 @@ def test_the_gate_tells_a_scheduler_whether_to_go_on(weekfeat, tmp_path):
 
 
 def test_a_refresh_needs_no_folder_for_a_source_that_has_not_landed_yet(spark, weekfeat, tmp_path):
-    pq.write_to_dataset(arrow_table("prints", [event(monday(0))]), tmp_path / "inbox" / "prints")
+    pq.write_to_dataset(arrow_table("prints", [event(monday(0))]), tmp_path / "inbox" / "prints.parquet")
     assert weekfeat("refresh daily-totals --inbox @inbox --output @job") == 0
     totals = DailyTotals(spark, f"{tmp_path}/inbox", f"{tmp_path}/job").totals.read()
     assert_same_rows(totals, [(monday(0), 1, "loans", 1, 0, 0, 0)])

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay
 from weekfeat.history.policy import run_decisions
 from weekfeat.quality.reports import DataQualityError
@@ -15,6 +15,8 @@ from weekfeat.sources.tables import LINE_TABLES
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
+from weekfeat.streaming.replay import catch_up
+from weekfeat.streaming.sql import REFRESHED_FEATURES
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
 
@@ -50,7 +52,7 @@ def refresh_with_stops(monkeypatch):
 
 def land(job, **tables):
     for name, rows in tables.items():
-        pq.write_to_dataset(arrow_table(name, rows), f"{job.inbox}/{name}")
+        pq.write_to_dataset(arrow_table(name, rows), job.inbox_of(name))
 
 
 def at(day, hours=0):
@@ -71,6 +73,15 @@ def test_daily_totals_count_late_and_undated_rows_once(start, refresh_with_stops
     )
 
 
+def test_tables_of_many_files_are_streamed_where_they_lie_in_any_order(spark, odd_dir, tmp_path):
+    for name in FeatureRefresh.follows:
+        rows = pq.read_table(f"{odd_dir}/{name}.parquet")
+        pq.write_to_dataset(rows, tmp_path / f"{name}.parquet", max_rows_per_file=300, row_group_size=300)
+    job = catch_up(FeatureRefresh, spark, str(tmp_path), f"{tmp_path}/job")
+    assert job.inbox == str(tmp_path) and job.features.has(2)
+    assert_matches_sql(job.features.read(), odd_dir, REFRESHED_FEATURES)
+
+
 def test_line_counts_add_up_over_batches(start, refresh_with_stops):
     job = start(LineQuality)
     # The cut-off and the wrongly typed line are made up for the test.

@@ -26,7 +26,7 @@ from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import session_builder
 from weekfeat.sources.files import read_deliveries
 from weekfeat.sources.staging import read_recent_weeks, stage_sources
-from weekfeat.sources.tables import read_activity, read_lines, read_sources, read_table
+from weekfeat.sources.tables import read_activity, read_sources, read_table
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
@@ -60,7 +60,7 @@ _OPTIONS = {
     "--input": {"help": "a delivery folder, or a folder with any number of them below it"},
     "--tables": {"help": "a folder of Parquet tables, each named <table>.parquet"},
     "--weeks": {"help": "a folder in which the command 'stage' has stored the sources"},
-    "--inbox": {"help": "the folder in which Parquet files land, with a folder per table"},
+    "--inbox": {"help": "the folder in which Parquet files land, in folders named <table>.parquet"},
     "--staging": {"help": "where the load stage leaves its tables for the export stage"},
     "--output": {"help": "where the result goes"},
     "--reports": {"help": "where the quality reports go"},
@@ -79,6 +79,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, log any error, and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("weekfeat").setLevel(logging.INFO)
@@ -185,8 +186,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a new incremental job up to date from a folder of tables; later refreshes go on from there."""
     job_type = _STREAM_JOBS[options.job]
-    archived_lines = [read_lines(spark, options.tables)] if job_type is DeliveryIngest else []
-    replay(job_type(spark, options.inbox, options.output, *archived_lines), options.tables)
+    extra = {"lines_dir": options.tables} if job_type is DeliveryIngest else {}
+    replay(job_type(spark, options.inbox, options.output, **extra), options.tables)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:

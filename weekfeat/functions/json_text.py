@@ -54,6 +54,7 @@ def split_nested(rows: DataFrame, column: str) -> DataFrame:
 
 
 def is_object(cell: Column) -> Column:
+    """Whether a cell holds a nested object, and not a string that looks like one."""
     return cell.startswith("{")
 
 

@@ -48,7 +48,7 @@ def is_plain(line: Column, columns: Sequence[Field]) -> Column:
         return F.lit(False)
     declared_key = "|".join(field.name for field in _with_nested(columns))
     undeclared = rf'"(?!(?:{declared_key})"){_SHORT_WORD}": *{_UNDECLARED_VALUE}'
-    # Each declared member sets an empty group. A reference to that group fails unless it has been set.
+    # Each declared member sets an empty group. A backreference to that group fails unless it has been set.
     declared = "|".join(f"{_member(field)}(?<has{place}>)" for place, field in enumerate(columns))
     has_all = "".join(rf"\k<has{place}>" for place in range(len(columns)))
     comma_or_end = rf'(?:{_COMMA}(?=")|\}}\z)'

@@ -1,6 +1,6 @@
 """How each feed's files change from run to run.
 
-The reports of a feed are put in order an hour at a time (see ``Series``), so a feed that runs far more often
+The reports of a feed are put in order a day at a time (see ``Series``), so a feed that runs far more often
 than the others doesn't end up in one task.
 """
 
@@ -23,7 +23,7 @@ SOURCE = ("feed_id", "dataset")
 
 def runs_of(*keys: str) -> Series:
     """The reports that share ``keys``, in the order of their runs."""
-    return Series(keys, ["run_ts"], time_slot("run_ts", timedelta(hours=1)))
+    return Series(keys, ["run_ts"], time_slot("run_ts", timedelta(days=1)))
 
 
 def current_reports(history: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def current_reports(history: DataFrame) -> DataFrame:
 
 
 def current_raw_reports(history: DataFrame) -> DataFrame:
+    """The ``current_reports`` of the raw check."""
     return current_reports(history.where("stage = 'raw'"))
 
 

@@ -25,7 +25,7 @@ class Series:
     """The rows that share ``keys``, sorted by ``order``.
 
     ``order`` must be unique within a series. ``block`` must never be null, and never fall as ``order``
-    rises.
+    rises. Blocks should be large enough that in a long series most rows are not at their edges.
     """
 
     keys: Sequence[str]

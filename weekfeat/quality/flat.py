@@ -37,6 +37,8 @@ _CHECK_FIELDS = (
 
 @dataclass(frozen=True)
 class FlatCheck:
+    """How the columns of one flattened table compare with those of its spec."""
+
     spec_id: int | None
     checked_dataset: str
     expected_columns: list[str]

@@ -18,7 +18,8 @@ class Folder:
         self._files = self._path_of(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._files.exists(self._path_of(self.path))
+        """Whether there is a folder, and not just a file, at this path."""
+        return self._files.isDirectory(self._path_of(self.path))
 
     def ensure(self) -> str:
         """Create the folder unless it exists, and return its path."""

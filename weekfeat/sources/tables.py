@@ -39,10 +39,15 @@ SCHEMAS = {
 LINE_TABLES = {"pays": "pay_lines", "taps": "tap_lines", "prints": "print_lines"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, by its declared schema if it has one, which saves a job to infer it."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_sources(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> dict[str, DataFrame]:
@@ -58,6 +63,7 @@ def sources_as_activity(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def read_activity(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> DataFrame:
+    """The typed sources as one table of activity."""
     return sources_as_activity(read_sources(spark, data_dir, specs))
 
 

@@ -14,7 +14,7 @@ from weekfeat.operators.activity import as_activity
 from weekfeat.plans.load import admit
 from weekfeat.session import concurrently, materialize, unique_name
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.tables import LINE_TABLES, SCHEMAS
+from weekfeat.sources.tables import LINE_TABLES, read_lines
 from weekfeat.specs import SPECS
 from weekfeat.streaming.job import StreamJob
 
@@ -23,16 +23,14 @@ class DeliveryIngest(StreamJob):
     """Follows the inbox table ``deliveries``, in which a row announces that a delivery's lines are complete.
 
     Accepted records go to ``records``, one table per dataset, reports to ``history``, and each rejected
-    delivery to ``rejections``. The tables of lines lie in the inbox too, unless ``archived_lines`` are given.
+    delivery to ``rejections``. The tables of lines lie in the inbox too, unless a ``lines_dir`` is given.
     """
 
     follows = ("deliveries",)
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, location: str, archived_lines: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, location: str, lines_dir: str | None = None) -> None:
         super().__init__(spark, inbox, location)
-        self._archived_lines = archived_lines
+        self._lines_dir = lines_dir
         self.records = {spec.name: self.table(spec.name) for spec in SPECS}
         self.rejections = self.table("rejections")
         self.history = ReportHistory(spark, f"{self.location}/report-history")
@@ -66,7 +64,8 @@ class DeliveryIngest(StreamJob):
         )
 
     def _lines(self) -> Mapping[str, DataFrame]:
-        return self._archived_lines or {
-            dataset: self.spark.read.schema(SCHEMAS[table]).parquet(self.inbox_of(table))
-            for dataset, table in LINE_TABLES.items()
-        }
+        """The lines so far. In the inbox, a table that nothing has landed in yet is created empty."""
+        if self._lines_dir is None:
+            for table in LINE_TABLES.values():
+                self.inbox_of(table)
+        return read_lines(self.spark, self._lines_dir or self.inbox)

@@ -26,6 +26,7 @@ class DistinctPrints(StreamJob):
     """
 
     follows = ("prints",)
+    needs_order = True
     output_mode = "update"
 
     @cached_property

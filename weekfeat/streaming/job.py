@@ -12,7 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from weekfeat.session import default_settings
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.folders import Folder
-from weekfeat.sources.tables import SCHEMAS
+from weekfeat.sources.tables import SCHEMAS, table_path
 
 # State grows with the traffic, so it is kept on the executors' disks and only its changes are checkpointed.
 # Expired state is dropped by the next batch that has rows, which saves a pass over all state per refresh.
@@ -27,17 +27,18 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Reads Parquet files from ``<inbox>/<table>`` and keeps its checkpoint and tables in ``location``.
+    """Reads files from the folders ``<inbox>/<table>.parquet``, and keeps its checkpoint and tables in ``location``.
 
     After a stop, Spark repeats the unfinished batch under the same id. Every table of a job applies an id
     only once, so no row is lost or doubled, wherever the stop came.
 
-    A subclass names the tables it ``follows``, and the column by which their rows arrive: a timestamp or an
-    integer that is never null.
+    A subclass names the tables it ``follows``, the column in whose order their rows arrive (a timestamp or an
+    integer that is never null), and whether its result depends on that order being kept.
     """
 
     follows: ClassVar[Sequence[str]]
     arrival_order: ClassVar[str] = "landed_at"
+    needs_order: ClassVar[bool] = False
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, location: str) -> None:
@@ -74,7 +75,7 @@ class StreamJob(ABC):
 
     def inbox_of(self, name: str) -> str:
         """The folder in which a table's files land. A source that has sent nothing yet gets an empty one."""
-        return Folder(self.spark, f"{self.inbox}/{name}").ensure()
+        return Folder(self.spark, table_path(self.inbox, name)).ensure()
 
     def table(self, name: str, partition: str | None = None) -> BatchTable:
         """One of the job's own tables."""

@@ -1,63 +1,48 @@
-"""The incremental jobs, rebuilt by replaying the tables of a data folder. Each returns its final table."""
+"""The incremental jobs, brought up to date from the tables of a data folder. Each returns its final table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekfeat.session import work_folder
-from weekfeat.sources.tables import read_lines
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
-from weekfeat.streaming.job import StreamJob
-from weekfeat.streaming.replay import replay
+from weekfeat.streaming.replay import catch_up, replay
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per user and category, updated as source files land."""
-    job = DailyTotals(spark, *_folders(spark, "daily-totals"))
-    replay(job, data_dir)
-    return job.totals.read()
+    return catch_up(DailyTotals, spark, data_dir, work_folder(spark, "daily-totals")).totals.read()
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, refreshed as rows land."""
-    job = FeatureRefresh(spark, *_folders(spark, "feature-refresh"))
-    replay(job, data_dir)
-    return job.features.read()
+    return catch_up(FeatureRefresh, spark, data_dir, work_folder(spark, "feature-refresh")).features.read()
 
 
 def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and load deliveries as they land, and describe the loaded records by day."""
-    job = DeliveryIngest(spark, *_folders(spark, "delivery-ingest"), read_lines(spark, data_dir))
+    folder = work_folder(spark, "delivery-ingest")
+    job = DeliveryIngest(spark, f"{folder}/inbox", folder, lines_dir=data_dir)
     replay(job, data_dir, least_portions=2)
     return job.loaded_by_day()
 
 
 def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts per event file, whose lines may come in any order."""
-    job = LineQuality(spark, *_folders(spark, "line-quality"))
-    replay(job, data_dir)
-    return job.counts.read()
+    return catch_up(LineQuality, spark, data_dir, work_folder(spark, "line-quality")).counts.read()
 
 
 def stream_distinct_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely prints without repeats."""
-    job = DistinctPrints(spark, *_folders(spark, "distinct-prints"))
-    replay(job, data_dir)
-    return job.distinct()
+    return catch_up(DistinctPrints, spark, data_dir, work_folder(spark, "distinct-prints")).distinct()
 
 
 def stream_print_tap_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every print, with whether a matching tap landed within 48 hours of it."""
-    job = PrintTapMatch(spark, *_folders(spark, "tap-match"))
-    replay(job, data_dir)
+    job = catch_up(PrintTapMatch, spark, data_dir, work_folder(spark, "tap-match"))
     job.close()
     return job.labelled.read()
-
-
-def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    folder = work_folder(spark, purpose)
-    return f"{folder}/inbox", f"{folder}/job"

@@ -1,46 +1,73 @@
-"""Rebuild an incremental job's tables from an archive."""
+"""Bring a new incremental job up to date from the tables of a data folder."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekfeat.operators.joins import stack
 from weekfeat.session import concurrently
 from weekfeat.sources.folders import Folder
-from weekfeat.sources.tables import read_table
+from weekfeat.sources.tables import read_table, table_path
 from weekfeat.streaming.job import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
 
-def replay(job: StreamJob, data_dir: str, least_portions: int = 3, rows_per_portion: int = 10_000_000_000) -> None:
-    """Put all rows of the tables in ``data_dir`` into a new job's inbox portion by portion, refreshing after each.
+# A backlog is worked off in about this many batches, so that a stop never costs all the work.
+BACKLOG_BATCHES = 3
 
-    Portions are equal spans of the job's ``arrival_order``. A larger archive gets more of them, so a batch
-    and the job's state stay of a size that the cluster can hold.
+
+def catch_up(job_type: type[Job], spark: SparkSession, data_dir: str, location: str) -> Job:
+    """A new job in ``location`` that has processed all rows of the tables it follows.
+
+    If their order doesn't matter to the job and they are folders of many files, they are streamed where they
+    lie. Otherwise they are replayed through an inbox.
+    """
+    in_place = not job_type.needs_order and all(
+        Folder(spark, table_path(data_dir, name)).exists() for name in job_type.follows
+    )
+    most_files = max(len(read_table(spark, data_dir, name).inputFiles()) for name in job_type.follows)
+    if in_place and most_files >= BACKLOG_BATCHES:
+        job = job_type(spark, data_dir, location)
+        job.refresh(files_per_batch=math.ceil(most_files / BACKLOG_BATCHES))
+    else:
+        job = job_type(spark, f"{location}/inbox", location)
+        replay(job, data_dir)
+    return job
+
+
+def replay(
+    job: StreamJob, data_dir: str, least_portions: int = BACKLOG_BATCHES, rows_per_portion: int = 10_000_000_000
+) -> None:
+    """Copy the tables into a new job's inbox portion by portion, refreshing after each.
+
+    Portions are equal spans of the job's ``arrival_order``. Larger tables get more of them, so a batch and the
+    job's state stay of a size that the cluster can hold.
     """
-    if any(Folder(job.spark, f"{job.inbox}/{name}").last_name("*") for name in job.follows):
+    if any(Folder(job.spark, job.inbox_of(name)).last_name("*") for name in job.follows):
         raise FileExistsError(f"{job.inbox} holds files already, whose rows a replay might double")
-    archive = {name: read_table(job.spark, data_dir, name) for name in job.follows}
+    tables = {name: read_table(job.spark, data_dir, name) for name in job.follows}
     order = job.arrival_order
-    places = stack(rows.select(order) for rows in archive.values())
+    places = stack(rows.select(order) for rows in tables.values())
     row_count, first, last = places.agg(F.count("*"), F.min(order), F.max(order)).collect()[0]
     portions = max(least_portions, math.ceil(row_count / rows_per_portion)) if row_count else 1
     ends = dict.fromkeys(first + (last - first) * number // portions for number in range(1, portions))
     pending = F.lit(True)
     for end in ends:
-        # Plain comparisons reach the scan, which skips the parts of the archive that belong to other portions.
+        # Plain comparisons reach the scan, which skips the parts of a table that belong to other portions.
         due = F.col(order) <= F.lit(str(end)).cast(places.schema[order].dataType)
-        _land_and_refresh(job, archive, pending & due)
+        _land_and_refresh(job, tables, pending & due)
         pending = ~due
-    _land_and_refresh(job, archive, pending)
+    _land_and_refresh(job, tables, pending)
 
 
-def _land_and_refresh(job: StreamJob, archive: Mapping[str, DataFrame], portion: Column) -> None:
+def _land_and_refresh(job: StreamJob, tables: Mapping[str, DataFrame], portion: Column) -> None:
     def land(name: str) -> None:
-        archive[name].where(portion).write.mode("append").parquet(f"{job.inbox}/{name}")
+        tables[name].where(portion).write.mode("append").parquet(job.inbox_of(name))
 
-    concurrently(job.spark, land, archive)
+    concurrently(job.spark, land, tables)
     job.refresh()

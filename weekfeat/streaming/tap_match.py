@@ -57,6 +57,7 @@ class PrintTapMatch(StreamJob):
     """
 
     follows = ("taps", "prints")
+    needs_order = True
 
     @cached_property
     def labelled(self) -> BatchTable:
