@@ -6,11 +6,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.helpers import assert_columns, assert_matches_sql, assert_same_rows, by_name, table_rows
+from tests.helpers import assert_columns, assert_matches_sql, assert_same_rows, by_name, table_rows, tuples
 from tests.line_by_line import DECLARED, TABLES, TYPES, accepted_files, read_files, registered_specs, valid_json
 from tests.odd_tables import write_tables
+from tests.rows import write_delivery
 from weekfeat.history.queries import report_history_append
 from weekfeat.plans import queries as plans
+from weekfeat.plans.runs import run_from_files
 from weekfeat.plans.sql import FEATURE_TABLE
 from weekfeat.quality import queries as quality
 from weekfeat.sources import queries as sources
@@ -289,6 +291,18 @@ def test_features_of_accepted_files(spark, data_dir, tmp_path):
     assert_matches_sql(plans.full_run_from_files(spark, data_dir), loaded, FEATURE_TABLE)
 
 
+def test_features_of_the_same_lines_as_files_on_disk(spark, sample_dir, tmp_path):
+    folders = defaultdict(lambda: defaultdict(list))
+    for dataset, table in TABLES.items():
+        for key, _, line in sorted(tuples(table_rows(sample_dir, table))):
+            folders[key][dataset].append(line)
+    for key, files in folders.items():
+        write_delivery(tmp_path / "raw" / str(key), **{dataset: files.get(dataset) for dataset in TABLES})
+    export = run_from_files(spark, f"{tmp_path}/raw", f"{tmp_path}/out", f"{tmp_path}/reports")
+    loaded = typed_tables(tmp_path / "typed", accepted_files(sample_dir))
+    assert_matches_sql(export.read_csv(spark), loaded, FEATURE_TABLE)
+
+
 def test_features_of_all_files(spark, data_dir, tmp_path):
     loaded = typed_tables(tmp_path, files_of(data_dir))
     dated = f"SELECT *, DATE '2025-01-20' AS run_date FROM ({FEATURE_TABLE})"

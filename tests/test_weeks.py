@@ -50,6 +50,11 @@ def test_each_source_has_its_own_history(spark):
     assert selected == {("prints", monday(week)) for week in (1, 2, 3)} | {("pays", monday(0)), ("pays", monday(9))}
 
 
+def test_rows_of_an_unknown_source_are_refused(spark):
+    with pytest.raises(ValueError, match="may only hold"):
+        trailing_weeks(spark.sql("SELECT 'refunds' AS dataset, DATE '2024-12-02' AS day"))
+
+
 def test_last_week_is_a_calendar_week_and_spans_new_year(spark):
     days = [None, monday(3, 6), monday(4), monday(4, 3), monday(4, 3)]
     assert days_of(last_week(table(spark, "prints", map(event, days)))) == days[2:]

@@ -36,9 +36,9 @@ CHECKED_TYPES = tuple(PATTERNS)
 _TEMPORAL_TYPES = ("date", "datetime")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: Column) -> Column:
     """True for a text that is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return _matches(text, "", padded=True)
 
 
 def is_valid(text: Column, type_name: str, relaxed: bool = False) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from weekfeat.functions.dates import date_literal, week_start
+from weekfeat.specs import DATASETS
 
 HISTORY_WEEKS = 3
 
@@ -44,17 +45,23 @@ class Weeks:
         return [monday for monday in self.entries[-length - 1 :][:length] if monday]
 
 
-def weeks_by_dataset(
-    rows: DataFrame, date_column: str = "day", length: int = HISTORY_WEEKS
-) -> dict[str, Weeks]:
-    """For each value of the column ``dataset``, enough of its latest weeks for a history of ``length``."""
+def weeks_by_dataset(rows: DataFrame, date_column: str = "day", length: int = HISTORY_WEEKS) -> dict[str, Weeks]:
+    """For each source named in the column ``dataset``, enough of its latest weeks for a history of ``length``."""
     _require_temporal(rows, date_column)
-    mondays = F.sort_array(F.collect_set(week_start(date_column)), asc=False)
-    summaries = rows.groupBy("dataset").agg(F.slice(mondays, 1, length + 1), F.bool_or(F.isnull(date_column)))
-    return {
-        dataset: Weeks.of([*latest, None] if has_undated else latest, length)
-        for dataset, latest, has_undated in sorted(summaries.collect())
-    }
+    # Rows are grouped by the source's number, which is several times faster than by its name.
+    source = F.array_position(F.lit(list(DATASETS)), F.col("dataset")) - 1
+    latest = (
+        rows.select(source.alias("source"), week_start(date_column).alias("monday"))
+        .distinct()
+        .groupBy("source")
+        .agg(F.slice(F.sort_array(F.collect_list("monday"), asc=False), 1, length + 1), F.bool_or(F.isnull("monday")))
+    )
+    weeks = {}
+    for number, mondays, has_undated in latest.collect():
+        if number not in range(len(DATASETS)):
+            raise ValueError(f"the column 'dataset' may only hold {DATASETS}")
+        weeks[DATASETS[number]] = Weeks.of([*mondays, None] if has_undated else mondays, length)
+    return dict(sorted(weeks.items()))
 
 
 def last_monday(rows: DataFrame, date_column: str = "day") -> date | None:
@@ -98,7 +105,7 @@ def last_week(rows: DataFrame, date_column: str = "day") -> DataFrame:
 def trailing_weeks(rows: DataFrame, date_column: str = "day", length: int = HISTORY_WEEKS) -> DataFrame:
     """The rows of the history weeks (see ``Weeks.history``), for each ``dataset`` on its own if there are several."""
     if "dataset" not in rows.columns:
-        return trailing_weeks(rows.withColumn("dataset", F.lit("")), date_column, length).drop("dataset")
+        return trailing_weeks(rows.withColumn("dataset", F.lit(DATASETS[0])), date_column, length).drop("dataset")
     return rows.where(in_own_history(weeks_by_dataset(rows, date_column, length), length, date_column))
 
 

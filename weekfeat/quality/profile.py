@@ -1,75 +1,17 @@
-"""Describe the typed sources: their columns, their weeks, their delays and their mix of categories."""
+"""Describe the typed sources: their weeks, their delays, their mix of categories, and single users."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekfeat.functions import money
-from weekfeat.functions.columns import for_each, quoted
+from weekfeat.functions.columns import for_each
 from weekfeat.functions.dates import week_start
 from weekfeat.operators.activity import EVENT_COLUMNS, only
-from weekfeat.operators.joins import complete, stack
+from weekfeat.operators.joins import complete
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_own_history, weeks_by_dataset
 from weekfeat.session import materialize
-from weekfeat.specs import SPECS
-
-# How a value of each type becomes an integer of the same order, and how that integer is written.
-_AS_NUMBER = {
-    "bigint": ("{}", "{}"),
-    "date": ("unix_date({})", "date_from_unix_date(CAST({} AS INT))"),
-    "double": (f"try_cast({{}} AS {money.AMOUNT_TYPE}) * 100", "{} * 0.01BD"),
-}
-
-
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, distinct values, the most frequent value's count and the range of each column of each table.
-
-    Doubles are taken as amounts, and types other than bigint and date as text. All columns share one scan
-    and one aggregation by value.
-    """
-
-    def values(dataset: str, rows: DataFrame) -> DataFrame:
-        entries = []
-        for name, column_type in rows.dtypes:
-            numeric = column_type in _AS_NUMBER
-            number = _AS_NUMBER[column_type][0].format(quoted(name)) if numeric else "NULL"
-            entry = F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(column_type).alias("column_type"),
-                F.expr(f"CAST({number} AS BIGINT) AS number"),
-                F.expr(f"CAST({'NULL' if numeric else quoted(name)} AS STRING) AS text"),
-            )
-            entries.append(entry)
-        return rows.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*entries)))
-
-    def extreme(end: str) -> str:
-        cases = " ".join(
-            f"WHEN '{column_type}' THEN CAST({written.format(f'{end}(number)')} AS STRING)"
-            for column_type, (_, written) in _AS_NUMBER.items()
-        )
-        return f"CASE column_type {cases} ELSE {end}(text) END AS {end}_text"
-
-    column = ("dataset", "column_name", "column_type")
-    return (
-        stack(values(name, rows) for name, rows in tables.items())
-        .groupBy(*column, "number", "text")
-        .agg(F.expr("count(*) AS copies"))
-        .unionByName(_no_values(tables), allowMissingColumns=True)
-        .withColumn("filled", F.expr("number IS NOT NULL OR text IS NOT NULL"))
-        .groupBy(*column)
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(IF(filled, 0, copies)) AS null_count"),
-            F.expr("count_if(filled) AS distinct_count"),
-            F.expr("max(IF(filled, copies, 0)) AS top_count"),
-            F.expr(extreme("min")),
-            F.expr(extreme("max")),
-        )
-        .drop("column_type")
-    )
+from weekfeat.specs import DATASETS
 
 
 def coverage_by_week(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
@@ -84,7 +26,7 @@ def coverage_by_week(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFr
     calendar = (
         weekly.agg(F.expr("sequence(min(week_start), max(week_start), INTERVAL 7 DAYS) AS mondays"))
         .selectExpr("explode(mondays) AS week_start")
-        .select("*", for_each([{"dataset": spec.name} for spec in SPECS], "dataset string"))
+        .select("*", for_each([{"dataset": name} for name in DATASETS], "dataset string"))
     )
     in_history = in_own_history(weeks_by_dataset(weekly, "week_start", length), length, "week_start")
     return (
@@ -97,7 +39,7 @@ def coverage_by_week(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFr
             "zeroifnull(day_count) AS day_count",
             "week_start <=> max(IF(day_count > 0, week_start, NULL)) OVER (PARTITION BY dataset) AS is_last",
             "in_history",
-            f"count_if(in_history) OVER (PARTITION BY week_start) IN (0, {len(SPECS)}) AS aligned",
+            f"count_if(in_history) OVER (PARTITION BY week_start) IN (0, {len(DATASETS)}) AS aligned",
         )
     )
 
@@ -159,14 +101,3 @@ def first_rows_of_user(activity: DataFrame, user_id: int | None, limit: int = 10
         .select("dataset", F.row_number().over(in_order).alias("row_no"), *EVENT_COLUMNS, "total")
         .where(f"row_no <= {limit:d}")
     )
-
-
-def _no_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A count of zero for every column, so that the columns of an empty table are described too."""
-    columns = [
-        {"dataset": dataset, "column_name": name, "column_type": column_type, "copies": 0}
-        for dataset, rows in tables.items()
-        for name, column_type in rows.dtypes
-    ]
-    one_row = next(iter(tables.values())).sparkSession.range(1, numPartitions=1)
-    return one_row.select(for_each(columns, "dataset string, column_name string, column_type string, copies bigint"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weekfeat.operators.activity import EVENT_COLUMNS, as_activity
 from weekfeat.operators.flatten import flatten
 from weekfeat.quality import consistency, inventory, profile
+from weekfeat.quality.column_profiles import profile_columns
 from weekfeat.quality.date_formats import read_dates
 from weekfeat.quality.flat import check_flat, flat_reports, row_counts
 from weekfeat.quality.gate import Gate
@@ -172,7 +173,7 @@ def value_prop_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality, skew and range of each declared column."""
-    return profile.profile_columns(_flat_sources(spark, data_dir))
+    return profile_columns(_flat_sources(spark, data_dir))
 
 
 def week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

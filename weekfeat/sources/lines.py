@@ -68,7 +68,7 @@ def _split_json(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool) ->
 
 
 def _split_csv(lines: DataFrame) -> DataFrame:
-    blank = tokens.is_blank("line")
+    blank = tokens.is_blank(F.col("line"))
     headers = (
         lines.where(~blank)
         .groupBy(*FILE)

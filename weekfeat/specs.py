@@ -108,3 +108,4 @@ PRINTS = _event_spec("prints")
 # The files of a delivery are checked in this order.
 SPECS = (PAYS, TAPS, PRINTS)
 EVENT_SPECS = (TAPS, PRINTS)
+DATASETS = tuple(spec.name for spec in SPECS)
