@@ -1,5 +1,6 @@
 """The incremental jobs: what they do from one refresh to the next, and that a stop loses or doubles nothing."""
 
+import os
 from datetime import datetime, time, timedelta
 
 import pyarrow.parquet as pq
@@ -73,6 +74,17 @@ def test_daily_totals_count_late_and_undated_rows_once(start, refresh_with_stops
     )
 
 
+def test_a_file_counts_however_old_it_is(start):
+    job = start(DailyTotals)
+    land(job, prints=[event(monday(0))])
+    job.refresh()
+    restored = f"{job.inbox_of('prints')}/restored.parquet"
+    pq.write_table(arrow_table("prints", [event(monday(0))]), restored)
+    os.utime(restored, (0, 86400))
+    job.refresh()
+    assert_same_rows(job.totals.read().select("views"), [(2,)])
+
+
 def test_tables_of_many_files_are_streamed_where_they_lie_in_any_order(spark, odd_dir, tmp_path):
     for name in FeatureRefresh.follows:
         rows = pq.read_table(f"{odd_dir}/{name}.parquet")

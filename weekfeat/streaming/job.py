@@ -25,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# By default Spark skips a file that is dated over a week before the newest, such as one restored from a backup.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """Reads files from the folders ``<inbox>/<table>.parquet``, and keeps its checkpoint and tables in ``location``.
@@ -59,7 +62,7 @@ class StreamJob(ABC):
 
         Returns Spark's progress reports on the batches.
         """
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = _ANY_FILE_AGE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         landing = {
             name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(self.inbox_of(name))
             for name in self.follows
