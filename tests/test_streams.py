@@ -119,6 +119,7 @@ def test_the_feature_table_moves_on_with_a_new_week_and_takes_in_late_rows(start
     land(job, prints=[event(monday(3)), event(monday(3)), event(monday(4, 1))], pays=[pay(monday(1), 0.5)])
     job.refresh()
     assert_same_rows(published(), [(monday(4), 4, 1), (monday(4, 1), 4, 1)])
+    assert job.totals.partitions() == {str(monday(week)) for week in (1, 2, 3, 4)}
 
 
 def test_deliveries_are_loaded_or_rejected_once(start, refresh_with_stops):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.features.table import feature_table
-from weekfeat.operators.activity import as_activity
+from weekfeat.operators.activity import with_measures
 
 # The event type that stands for each source.
 EVENT_TYPES = {"prints": "view", "taps": "click", "pays": "purchase"}
@@ -21,9 +21,18 @@ def event_log_activity(
 
     Events of other types are left out. ``value`` is a payment's total, and means nothing for other events.
     """
-    flat = events.withColumns({"day": F.to_date("ts"), "pay_date": F.to_date("ts"), "total": F.col("value")})
-    sources = {name: flat.where(F.col("event_type") == event_type) for name, event_type in event_types.items()}
-    return as_activity(sources, carry)
+    event_type = F.col("event_type")
+    dataset = F.coalesce(*[F.when(event_type == own_type, name) for name, own_type in event_types.items()])
+    flat = events.where(event_type.isin(*event_types.values())).select(
+        dataset.alias("dataset"),
+        *carry,
+        F.to_date("ts").alias("day"),
+        "position",
+        "value_prop",
+        "user_id",
+        F.when(dataset == "pays", F.col("value")).alias("total"),
+    )
+    return with_measures(flat)
 
 
 def event_log_features(

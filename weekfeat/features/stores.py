@@ -45,6 +45,7 @@ class FeatureStore:
             self._table.replace(batch, incoming.withColumn("change", F.lit("inserted")))
 
     def read(self) -> DataFrame:
+        """One row per user and category."""
         return self._table.read()
 
 

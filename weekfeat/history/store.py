@@ -74,6 +74,7 @@ class LatestReports:
         self._table.merge(batch, reports, self._latest)
 
     def read(self) -> DataFrame:
+        """The current report of each check."""
         return self._table.read()
 
     @staticmethod

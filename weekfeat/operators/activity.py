@@ -26,23 +26,25 @@ MEASURES = (*COUNTS, "spend")
 
 _EVENT_VALUES = (*EVENT_COLUMNS, "CAST(NULL AS DOUBLE) AS total")
 _PAY_VALUES = ("pay_date AS day", "CAST(NULL AS BIGINT) AS position", "value_prop", "user_id", "total")
-_LAYOUTS = {
-    "prints": (*_EVENT_VALUES, "1L AS views", "0L AS taps", "0L AS payments"),
-    "taps": (*_EVENT_VALUES, "0L AS views", "1L AS taps", "0L AS payments"),
-    "pays": (*_PAY_VALUES, "0L AS views", "0L AS taps", "1L AS payments"),
-}
+_LAYOUTS = {"prints": _EVENT_VALUES, "taps": _EVENT_VALUES, "pays": _PAY_VALUES}
+_COUNTED_SOURCES = {"views": "prints", "taps": "taps", "payments": "pays"}
 
 
 def as_activity(sources: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> DataFrame:
     """Stack flat ``prints``, ``taps`` and ``pays``, or any of them, keeping the ``carry`` columns too.
 
-    Columns: ``dataset``, ``day``, ``position``, ``value_prop``, ``user_id``, ``total`` and ``week_start``,
-    and what each row adds to the measures ``views``, ``taps``, ``payments`` and ``spend``.
+    Columns: ``dataset``, ``day``, ``position``, ``value_prop``, ``user_id`` and ``total``, and those that
+    ``with_measures`` adds.
     """
-    stacked = stack(
-        rows.selectExpr(f"'{name}' AS dataset", *carry, *_LAYOUTS[name]) for name, rows in sources.items()
+    return with_measures(
+        stack(rows.selectExpr(f"'{name}' AS dataset", *carry, *_LAYOUTS[name]) for name, rows in sources.items())
     )
-    return stacked.withColumns({"spend": money.amount("total"), "week_start": week_start("day")})
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add ``week_start``, and what each row adds to ``views``, ``taps``, ``payments`` and ``spend``."""
+    counts = {name: F.expr(f"IF(dataset = '{source}', 1L, 0L)") for name, source in _COUNTED_SOURCES.items()}
+    return rows.withColumns({**counts, "spend": money.amount("total"), "week_start": week_start("day")})
 
 
 def only(activity: DataFrame, *datasets: str) -> DataFrame:

@@ -14,7 +14,7 @@ _KEY_HASH = "_key_hash"
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per key. Null matches nothing.
 
-    Spark broadcasts the table only if it measures it as small. Otherwise adaptive execution splits the
+    Spark broadcasts the table only below its size threshold. Otherwise adaptive execution splits the
     partition of a hot key over many tasks, but only if both sides come straight from a shuffle, and a
     table that was just grouped by the same keys does not. Joining on the keys' hash as well gives the
     table a shuffle of its own, which is cheap because it is aggregated already.

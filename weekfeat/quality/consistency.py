@@ -34,17 +34,18 @@ def repeated_prints(activity: DataFrame) -> DataFrame:
 def unexplained_taps(activity: DataFrame) -> DataFrame:
     """Each tap without a print of the same four values, with the nearest explanation as ``finding``."""
     events = totals_by(complete(only(activity, "prints", "taps"), "day", *PAIR), EVENT_COLUMNS, ["views", "taps"])
-    explanation = (
-        F.when(F.max("views").over(day_span(PAIR, "day", 0, 0)) > 0, "other_position")
-        .when(F.max("views").over(day_span(PAIR, "day", -1, -1)) > 0, "previous_day")
-        .otherwise("no_print")
-    )
-    unmatched = events.withColumn("finding", explanation).where("views = 0").drop("views", "taps")
+    days_since_print = F.datediff("day", F.expr("max(IF(views > 0, day, NULL))").over(day_span(PAIR, "day", -1, 0)))
+    unmatched = events.withColumn("days_since_print", days_since_print).where("views = 0")
     incomplete = " OR ".join(f"{name} IS NULL" for name in EVENT_COLUMNS)
+    finding = f"""CASE
+        WHEN {incomplete} THEN 'incomplete'
+        WHEN days_since_print = 0 THEN 'other_position'
+        WHEN days_since_print = 1 THEN 'previous_day'
+        ELSE 'no_print' END"""
     return (
         lookup(only(activity, "taps").select(*EVENT_COLUMNS), unmatched, EVENT_COLUMNS)
-        .withColumn("finding", F.expr(f"IF({incomplete}, 'incomplete', finding)"))
-        .where("finding IS NOT NULL")
+        .where(f"{incomplete} OR views = 0")
+        .selectExpr(*EVENT_COLUMNS, f"{finding} AS finding")
     )
 
 

@@ -37,16 +37,19 @@ class BatchTable:
         return self._log.find(batch) is not None
 
     def notes(self) -> dict[str, Any]:
+        """The latest value that any batch has left under each name."""
         return self._current()["notes"]
 
     def partitions(self) -> set[str]:
+        """The names of the current partitions."""
         return set(self._current()["folders"].values())
 
     def partitions_for(self, rows: DataFrame) -> set[str]:
         """The partitions in which rows like these may lie."""
         if self._partition is None:
             return self.partitions()
-        return {row[0] for row in rows.select(self._label()).distinct().collect()}
+        values = rows.select(F.expr(self._partition).alias(_PART)).distinct()
+        return {row[0] for row in values.select(_label(F.col(_PART))).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later batches don't affect the result."""
@@ -105,9 +108,6 @@ class BatchTable:
     def _current(self) -> dict[str, Any]:
         return self._log.latest() or {"folders": {}, "notes": {}}
 
-    def _label(self) -> Column:
-        return F.expr(f"coalesce(CAST({self._partition} AS STRING), 'none')")
-
     def _write(self, batch: str | int, rows: DataFrame) -> dict[str, str]:
         """Write new folders, and tell the partition of each."""
         folder = self._log.new_folder(batch)
@@ -115,6 +115,11 @@ class BatchTable:
         if self._partition is None:
             rows.write.parquet(path)
             return {folder: str(batch)}
-        rows.withColumn(_PART, self._label()).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        labelled = rows.withColumn(_PART, _label(F.expr(self._partition)))
+        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         names = Folder(self._spark, path).names(f"{_PART}=*")
         return {f"{folder}/{name}": name.removeprefix(f"{_PART}=") for name in names}
+
+
+def _label(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit("none"))

@@ -46,9 +46,11 @@ class Export:
     row_count: int
 
     def read_parquet(self, spark: SparkSession) -> DataFrame:
+        """The rows of the Parquet copy."""
         return spark.read.schema(self.schema).parquet(self.parquet_path)
 
     def read_csv(self, spark: SparkSession) -> DataFrame:
+        """The rows of the CSV copy, in their original types."""
         # Unless the null marker is something that no value equals, Spark reads "" as null as well.
         reader = spark.read.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
         return reader.schema(self.schema).csv(self.csv_path)

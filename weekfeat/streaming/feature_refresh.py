@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from weekfeat.features.table import latest_prints, with_history
 from weekfeat.operators.activity import EVENT_COLUMNS, PAIR, activity_totals, only
-from weekfeat.operators.joins import complete
+from weekfeat.operators.joins import complete, stack
 from weekfeat.operators.weeks import Weeks, in_own_history, in_own_weeks, weeks_by_dataset
 from weekfeat.sources.batch_table import BatchTable
 from weekfeat.sources.tables import sources_as_activity
@@ -22,7 +22,7 @@ _KEYS = ("dataset", "week_start", *PAIR)
 class FeatureRefresh(StreamJob):
     """Publishes ``features`` after every batch, from the new rows and the job's own tables alone.
 
-    A week that is no longer among a source's last four never returns to them, so totals are kept up only
+    A week that is no longer among a source's last four never returns to them, so totals are kept only
     for those four. The prints of the last week are the rows of the published table itself.
     """
 
@@ -33,34 +33,44 @@ class FeatureRefresh(StreamJob):
         return self.table("features")
 
     @cached_property
-    def _totals(self) -> BatchTable:
+    def totals(self) -> BatchTable:
+        """The measures per source, week, user and category."""
         return self.table("weekly-totals", partition="week_start")
 
     def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
         return sources_as_activity(landing).drop("total", "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self._weeks_with(batch)
-        live = complete(batch, *PAIR).where(in_own_weeks(weeks))
-        noted = {name: [monday and monday.isoformat() for monday in own.entries] for name, own in weeks.items()}
-        self._totals.merge(batch_id, live, self._per_week, notes=noted)
-
-        prints = only(batch, "prints").select(*EVENT_COLUMNS)
-        if self.features.exists():
-            prints = self.features.read().select(*EVENT_COLUMNS).unionByName(prints)
-        mondays = {monday.isoformat() for own in weeks.values() for monday in own.history()}
-        history = self._totals.read(mondays).where(in_own_history(weeks, date_column="week_start"))
+        arrived = weeks_by_dataset(batch)
+        weeks = self._known_weeks_with(arrived)
+        self._update_totals(batch, batch_id, weeks, touched=_partitions(arrived) & _partitions(weeks))
+
+        published = [self.features.read()] if self.features.exists() else []
+        prints = stack(rows.select(*EVENT_COLUMNS) for rows in [*published, only(batch, "prints")])
+        history = self.totals.read().where(in_own_history(weeks, date_column="week_start"))
         self.features.replace(batch_id, with_history(latest_prints(prints, weeks), history))
 
-    def _weeks_with(self, batch: DataFrame) -> dict[str, Weeks]:
+    def _known_weeks_with(self, arrived: Mapping[str, Weeks]) -> dict[str, Weeks]:
         """Each source's last weeks, counting the batch and all before it."""
         entries = {
-            name: [text and date.fromisoformat(text) for text in noted] for name, noted in self._totals.notes().items()
+            name: [text and date.fromisoformat(text) for text in noted] for name, noted in self.totals.notes().items()
         }
-        for name, own in weeks_by_dataset(batch).items():
+        for name, own in arrived.items():
             entries.setdefault(name, []).extend(own.entries)
         return {name: Weeks.of(own) for name, own in entries.items()}
 
-    @staticmethod
-    def _per_week(activity: DataFrame) -> DataFrame:
-        return activity_totals(activity, _KEYS)
+    def _update_totals(self, batch: DataFrame, batch_id: int, weeks: Mapping[str, Weeks], touched: set[str]) -> None:
+        """Rewrite the ``touched`` weeks with the batch added, and forget those that no source needs any more."""
+        stored = [self.totals.read(touched)] if self.totals.exists() else []
+        added = complete(batch, *PAIR).where(in_own_weeks(weeks))
+        unchanged = _partitions(weeks) - touched
+        self.totals.append(
+            batch_id,
+            activity_totals(stack([*stored, added]), _KEYS),
+            notes={name: [monday and monday.isoformat() for monday in own.entries] for name, own in weeks.items()},
+            forget=self.totals.partitions() - unchanged,
+        )
+
+
+def _partitions(weeks: Mapping[str, Weeks]) -> set[str]:
+    return {monday.isoformat() for own in weeks.values() for monday in own.entries if monday}
