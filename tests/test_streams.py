@@ -1,13 +1,14 @@
 """The incremental jobs: what they do from one refresh to the next, and that a stop loses or doubles nothing."""
 
 import os
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, assert_same_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, data_files, tuples
+from tests.odd_tables import write_tables
 from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay
 from weekfeat.history.policy import run_decisions
 from weekfeat.quality.reports import DataQualityError
@@ -16,7 +17,7 @@ from weekfeat.sources.tables import LINE_TABLES
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
-from weekfeat.streaming.replay import catch_up
+from weekfeat.streaming.replay import catch_up, replay
 from weekfeat.streaming.sql import REFRESHED_FEATURES
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
@@ -160,6 +161,15 @@ def test_repeats_are_dropped_while_timely_and_then_forgotten(start, refresh_with
         job.refresh()
 
 
+def test_a_replay_copes_with_rows_from_the_ends_of_the_calendar(start, tmp_path):
+    days = [date.min, date(1970, 1, 1), *map(monday, range(30)), date.max]
+    job = start(DistinctPrints)
+    replay(job, write_tables(tmp_path / "tables", {"prints": [event(day, landed=at(day)) for day in days * 2]}))
+    assert_same_rows(job.distinct().select("day"), [(day,) for day in days])
+    portions = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "inbox")]
+    assert len(portions) == 3 and max(portions) < len(days)
+
+
 def test_prints_wait_48_hours_for_their_tap_and_no_longer(start, refresh_with_stops):
     job, day = start(PrintTapMatch), monday(0)
 

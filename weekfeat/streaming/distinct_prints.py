@@ -17,6 +17,9 @@ from weekfeat.streaming.job import StreamJob
 
 TIMELY_DAYS = 7
 
+# A watermark starts in 1970 and drops everything up to then, so days are shifted to lie after that.
+_EVENT_TIME = "timestamp_seconds((datediff(day, DATE '0001-01-01') + 1) * 86400L)"
+
 
 class DistinctPrints(StreamJob):
     """Stores each timely print once, and sets aside those that land too late, too early or undated.
@@ -41,10 +44,10 @@ class DistinctPrints(StreamJob):
         # is new if the first and the latest batch that had it are the same.
         first_sightings = (
             prints.where("timely")
-            .withColumn("day_start", F.expr("timestamp_seconds(unix_date(day) * 86400L)"))
-            .withWatermark("day_start", f"{TIMELY_DAYS + 1} days")
+            .withColumn("event_time", F.expr(_EVENT_TIME))
+            .withWatermark("event_time", f"{TIMELY_DAYS + 1} days")
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("day_start", *EVENT_COLUMNS)
+            .groupBy("event_time", *EVENT_COLUMNS)
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
             .where("is_new")
             .selectExpr(*EVENT_COLUMNS, "true AS timely")

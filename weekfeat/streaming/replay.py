@@ -45,26 +45,33 @@ def replay(
 ) -> None:
     """Copy the tables into a new job's inbox portion by portion, refreshing after each.
 
-    Portions are equal spans of the job's ``arrival_order``. Larger tables get more of them, so a batch and the
-    job's state stay of a size that the cluster can hold.
+    Portions follow the job's ``arrival_order`` and are about equal in size. Larger tables get more of them, so a
+    batch and the job's state stay of a size that the cluster can hold.
     """
     if any(Folder(job.spark, job.inbox_of(name)).last_name("*") for name in job.follows):
         raise FileExistsError(f"{job.inbox} holds files already, whose rows a replay might double")
     tables = {name: read_table(job.spark, data_dir, name) for name in job.follows}
     order = job.arrival_order
     places = stack(rows.select(order) for rows in tables.values())
-    row_count, first, last = places.agg(F.count("*"), F.min(order), F.max(order)).collect()[0]
-    portions = max(least_portions, math.ceil(row_count / rows_per_portion)) if row_count else 1
-    ends = dict.fromkeys(first + (last - first) * number // portions for number in range(1, portions))
+    portions = max(least_portions, math.ceil(places.count() / rows_per_portion))
     pending = F.lit(True)
-    for end in ends:
+    for end in _portion_ends(places, portions):
         # Plain comparisons reach the scan, which skips the parts of a table that belong to other portions.
-        due = F.col(order) <= F.lit(str(end)).cast(places.schema[order].dataType)
+        due = F.col(order) <= F.lit(end).cast(places.schema[order].dataType)
         _land_and_refresh(job, tables, pending & due)
         pending = ~due
     _land_and_refresh(job, tables, pending)
 
 
+def _portion_ends(places: DataFrame, portions: int) -> list[str]:
+    """The distinct values, as text, that cut a single column into about equal portions."""
+    shares = [number / portions for number in range(1, portions)]
+    if not shares:
+        return []
+    ends = F.percentile_approx(places.columns[0], shares, accuracy=20 * portions).cast("array<string>")
+    return places.agg(F.array_distinct(ends)).collect()[0][0] or []
+
+
 def _land_and_refresh(job: StreamJob, tables: Mapping[str, DataFrame], portion: Column) -> None:
     def land(name: str) -> None:
         tables[name].where(portion).write.mode("append").parquet(job.inbox_of(name))
