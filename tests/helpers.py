@@ -51,9 +51,10 @@ def assert_columns(rows: DataFrame, declaration: str) -> None:
     assert ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) == declaration
 
 
-def json_documents(folder: Path) -> list[dict]:
-    """The reports in a folder, read without Spark."""
-    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
+def json_documents(report_dir: Path, kind: str) -> list[dict]:
+    """The reports of one kind from all runs, read without Spark."""
+    parts = report_dir.glob(f"*/{kind}/*.json")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -17,6 +17,7 @@ from weekfeat.quality.queries import resent_files
 from weekfeat.sources.exports import published_export
 from weekfeat.sources.tables import read_table
 from weekfeat.streaming.sql import DAILY_TOTALS
+from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals
 
 SOUND_FEATURES = [(monday(0), 0, "loans", 1, 1, 1, True, 1, 2)]
@@ -34,11 +35,12 @@ def test_a_run_exports_the_deliveries_that_pass(weekfeat, tmp_path):
     write_delivery(tmp_path / "raw" / "faulty", pays=FAULTY_PAYS, prints=[event_line(monday(5))])
     assert weekfeat("run --input @raw --output @out --reports @reports") == 0
     assert_same_rows(pq.read_table(tmp_path / "out" / "final.parquet"), SOUND_FEATURES)
-    (rejection,) = json_documents(tmp_path / "reports" / "rejections")
+    (rejection,) = json_documents(tmp_path / "reports", "rejections")
     assert rejection["delivery_id"].endswith("/faulty") and rejection["failed_dataset"] == "pays"
 
     assert weekfeat("run --input @raw/faulty --output @out --reports @reports") == 1
     assert_same_rows(pq.read_table(tmp_path / "out" / "final.parquet"), SOUND_FEATURES)
+    assert len(json_documents(tmp_path / "reports", "rejections")) == 2
 
 
 def test_a_run_without_input_fails(weekfeat, tmp_path):
@@ -119,6 +121,13 @@ def test_a_refresh_needs_no_folder_for_a_source_that_has_not_landed_yet(spark, w
     assert_same_rows(totals, [(monday(0), 1, "loans", 1, 0, 0, 0)])
 
 
+def test_closing_the_tap_match_labels_the_waiting_prints(spark, weekfeat, tmp_path):
+    pq.write_to_dataset(arrow_table("prints", [event(monday(0))]), tmp_path / "inbox" / "prints.parquet")
+    assert weekfeat("refresh tap-match --inbox @inbox --output @job --close") == 0
+    labelled = PrintTapMatch(spark, f"{tmp_path}/inbox", f"{tmp_path}/job").labelled.read()
+    assert_same_rows(labelled.select("day", "clicked"), [(monday(0), False)])
+
+
 def test_an_archive_is_replayed_only_once(spark, weekfeat, odd_dir, tmp_path):
     command = f"replay daily-totals --tables {odd_dir} --inbox @inbox --output @job"
     assert [weekfeat(command), weekfeat(command)] == [0, 1]

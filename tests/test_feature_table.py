@@ -102,7 +102,8 @@ def test_a_feature_set_takes_any_keys_windows_and_measures(spark, tmp_path):
         spark, prints=[event(monday(0), 4), event(monday(1), 5), event(monday(2), 1)], taps=[event(monday(1), 6)]
     )
     by_slot.store(rows, monday(2), str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/slots"), [("slot", 1, 0, 2, 5, 1), ("slot", 2, 0, 3, 4, 2)])
+    stored = spark.read.parquet(f"{tmp_path}/slots-2024-12-16")
+    assert_same_rows(stored, [("slot", 1, 0, 2, 5, 1), ("slot", 2, 0, 3, 4, 2)])
 
 
 def test_a_measure_must_be_combinable():

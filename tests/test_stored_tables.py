@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_files, tuples
@@ -18,7 +19,7 @@ from weekfeat.quality.raw import raw_reports
 from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import materialize
 from weekfeat.sources.batch_table import BatchTable
-from weekfeat.sources.exports import export_dated, export_table
+from weekfeat.sources.exports import export_dated, export_table, write_table
 from weekfeat.sources.staging import read_recent_weeks, stage_sources
 from weekfeat.sources.tables import read_activity, read_listed_deliveries, read_sources, read_table
 
@@ -43,6 +44,13 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_table_never_replaces_an_existing_one(spark, tmp_path):
+    stored = write_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_table(spark.range(3), str(tmp_path), "numbers")
+    assert_same_rows(stored, spark.range(2))
+
+
 def test_a_dated_export_replaces_only_its_own_date(spark, tmp_path):
     first = export_dated(spark.range(1), str(tmp_path), monday(0))
     export_dated(spark.range(2), str(tmp_path), monday(1))

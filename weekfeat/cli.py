@@ -63,7 +63,7 @@ _OPTIONS = {
     "--inbox": {"help": "the folder in which Parquet files land, in folders named <table>.parquet"},
     "--staging": {"help": "where the load stage leaves its tables for the export stage"},
     "--output": {"help": "where the result goes"},
-    "--reports": {"help": "where the quality reports go"},
+    "--reports": {"help": "where each run gets a folder for its quality reports"},
     "--model": {"help": "a folder in which the command 'train' has saved a model"},
     "--run-id": {"help": "names the run; a stage that it has finished is not repeated"},
     "--feed-id": {"type": int, "help": "the sender"},
@@ -73,6 +73,7 @@ _OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "help": "the date to export under; today by default"},
     "--retry-delay": {"type": float, "default": 300.0, "help": "seconds before a failed stage is tried again"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files per table"},
+    "--close": {"action": "store_true", "help": "for tap-match: the input has ended, so label all waiting prints"},
     "--lenient": {"action": "store_true", "help": "report failed checks, but reject only unreadable files"},
     "--all-or-nothing": {"action": "store_true", "help": "fail, and load nothing, if any delivery is rejected"},
 }
@@ -180,7 +181,10 @@ def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Let an incremental job process the files that have landed since its last refresh."""
-    _STREAM_JOBS[options.job](spark, options.inbox, options.output).refresh(options.files_per_batch)
+    job = _STREAM_JOBS[options.job](spark, options.inbox, options.output)
+    job.refresh(options.files_per_batch)
+    if options.close and isinstance(job, PrintTapMatch):
+        job.close()
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -235,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     recurring = add(_recurring, "--run-id --staging --output", "--reports --retry-delay", one_of="--input --tables")
     recurring.add_argument("stage", choices=("load", "export", "both"))
     add(_gate, "--tables --feed-id --run-ts")
-    add(_refresh, "--inbox --output", "--files-per-batch").add_argument("job", choices=list(_STREAM_JOBS))
+    add(_refresh, "--inbox --output", "--files-per-batch --close").add_argument("job", choices=list(_STREAM_JOBS))
     add(_replay, "--tables --inbox --output").add_argument("job", choices=list(_STREAM_JOBS))
     add(_train, "--tables --output").add_argument("kind", choices=list(_TRAINERS))
     add(_score, "--tables --model --output", "--week").add_argument("kind", choices=list(_SCORERS))

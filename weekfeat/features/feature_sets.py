@@ -88,8 +88,8 @@ class FeatureSet:
         )
 
     def store(self, activity: DataFrame, anchor: date | None, location: str) -> DataFrame:
-        """Compute the set, store it under its ``name`` in ``location`` and return the stored table."""
-        return write_table(self.compute(activity, anchor), location, self.name)
+        """Compute the set, store it as the new table ``<name>-<anchor>`` in ``location``, and return that table."""
+        return write_table(self.compute(activity, anchor), location, f"{self.name}-{anchor}")
 
 
 def user_vectors(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:

@@ -15,7 +15,7 @@ from weekfeat.specs import SPECS
 
 
 def archive_deliveries(folders: Deliveries, data_dir: str, report_dir: str, strict: bool = True) -> None:
-    """Rebuild the tables of ``data_dir`` from what ``read_deliveries`` found.
+    """Write new tables to ``data_dir`` from what ``read_deliveries`` found.
 
     ``deliveries`` and the tables of lines get every delivery, and ``report_history`` their reports. The typed
     sources get the records of those that pass, each with the time its delivery landed.

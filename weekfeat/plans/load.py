@@ -34,9 +34,9 @@ def admit(
 ) -> Admitted:
     """Check the raw text, then read and flatten the deliveries that pass.
 
-    ``report_dir`` gets the folders ``raw`` and ``flat`` with a report per checked file, and ``rejections``,
-    which names the failing dataset and its report for each rejected delivery. Unless ``strict``, failed
-    checks are reported but only unreadable files stop a delivery.
+    The run's folder in ``report_dir`` gets ``raw`` and ``flat``, with a report per checked file, and
+    ``rejections``, which names the failing dataset and its report for each rejected delivery. Unless
+    ``strict``, failed checks are reported but only unreadable files stop a delivery.
     """
     gate = Gate.check(deliveries, report_dir, specs, strict)
     accepted = materialize(gate.accepted(), "accepted")
@@ -45,8 +45,9 @@ def admit(
     checks = check_flat(flattened, carry=LINE)
     files_read = gate.reports.where("passed").selectExpr(*deliveries.ids.columns, "dataset", "records AS row_count")
     reports = {"flat": flat_reports(files_read, checks), "rejections": gate.rejections()}
-    flat, _ = concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], report_dir, name), reports)
-    enforce_flat(checks, f"{report_dir}/flat", strict)
+    folder = gate.run_folder
+    flat, _ = concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], folder, name), reports)
+    enforce_flat(checks, f"{folder}/flat", strict)
     records = {spec.name: rows.drop("dataset") for spec, rows in flattened.items()}
     return Admitted(gate, stack([gate.reports, flat]), accepted, records)
 
@@ -59,7 +60,7 @@ def load_deliveries(
     strict: bool = True,
     all_or_nothing: bool = False,
 ) -> Admitted:
-    """``admit`` the deliveries and overwrite one Parquet table per dataset in ``table_dir``.
+    """``admit`` the deliveries and write one new Parquet table per dataset in ``table_dir``.
 
     Rejected deliveries are left out. With ``all_or_nothing`` they raise instead, and nothing is loaded.
     """

@@ -37,10 +37,10 @@ def build_and_export(sources: Mapping[str, DataFrame], output_dir: str, cutoff:
 def accepted_sources(deliveries: Deliveries, report_dir: str, strict: bool = True) -> dict[str, DataFrame]:
     """Check deliveries, and pool the flat records of those that pass. Raises if none does."""
     admitted = admit(deliveries, report_dir, strict=strict)
-    accepted = admitted.accepted.count()
+    accepted, rejections = admitted.accepted.count(), f"{admitted.gate.run_folder}/rejections"
     if not accepted:
-        raise NothingAcceptedError(f"no delivery passed its checks; see {report_dir}/rejections")
-    log.info("accepted %d deliveries; any others are listed in %s/rejections", accepted, report_dir)
+        raise NothingAcceptedError(f"no delivery passed its checks; see {rejections}")
+    log.info("accepted %d deliveries; any others are listed in %s", accepted, rejections)
     return {name: records.drop(*LINE) for name, records in admitted.records.items()}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekfeat.quality.raw import SCHEMA_OK, passes, raw_reports
-from weekfeat.quality.reports import DataQualityError, write_reports
+from weekfeat.quality.reports import DataQualityError, new_run_folder, write_reports
 from weekfeat.sources.files import Deliveries
 from weekfeat.specs import SPECS, DatasetSpec
 
@@ -20,12 +20,16 @@ class Gate:
 
     reports: DataFrame
     specs: Sequence[DatasetSpec]
+    run_folder: str
 
     @classmethod
     def check(
         cls, deliveries: Deliveries, report_dir: str, specs: Sequence[DatasetSpec] = SPECS, strict: bool = True
     ) -> Gate:
-        """Judge the files of every delivery in the order of ``specs``, and write the reports to ``raw``."""
+        """Judge the files of every delivery in the order of ``specs``.
+
+        The reports go to ``raw`` in a new ``run_folder`` inside ``report_dir``.
+        """
         first_failure = F.expr("min(IF(passed, NULL, step))").over(Window.partitionBy("delivery_id"))
         reached = (
             raw_reports(deliveries, specs)
@@ -34,7 +38,8 @@ class Gate:
             .where("first_failure IS NULL OR step <= first_failure")
             .drop("first_failure")
         )
-        return cls(write_reports(reached, report_dir, "raw"), specs)
+        run_folder = new_run_folder(report_dir)
+        return cls(write_reports(reached, run_folder, "raw"), specs, run_folder)
 
     def accepted(self) -> DataFrame:
         """The ``delivery_id`` of each delivery whose files all passed."""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
+from weekfeat.session import unique_name
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -11,13 +15,18 @@ class DataQualityError(Exception):
     """The input failed a check, so the job that needed it did not run."""
 
 
+def new_run_folder(report_dir: str) -> str:
+    """A folder for the reports of one run, named by its time, so that those of earlier runs are kept."""
+    return f"{report_dir.rstrip('/')}/{unique_name(datetime.now(UTC).strftime('%Y%m%dT%H%M%SZ'))}"
+
+
 def write_reports(reports: DataFrame, report_dir: str, name: str) -> DataFrame:
-    """Overwrite the folder ``name`` in ``report_dir`` with one UTF-8 JSON document per report and line.
+    """Write the new folder ``name`` in ``report_dir``, with one UTF-8 JSON document per report and line.
 
     Returns the stored reports, each with the ``report_file`` that holds it, so that later steps don't
     repeat the check.
     """
     path = f"{report_dir.rstrip('/')}/{name}"
-    reports.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    reports.write.options(**_JSON_OPTIONS).json(path)
     stored = reports.sparkSession.read.schema(reports.schema).options(**_JSON_OPTIONS, mode="FAILFAST").json(path)
     return stored.selectExpr("*", "_metadata.file_path AS report_file")

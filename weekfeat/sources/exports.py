@@ -1,6 +1,6 @@
 """Write tables: as Parquet and portable CSV, split into sub-tables, or with a folder per week.
 
-Each writer replaces only a named entry inside the ``location`` it is given, never the location itself.
+Only an export or a week that is written again is ever replaced; nothing else in a ``location`` is touched.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ def export_table(rows: DataFrame, location: str, name: str = "final") -> Export:
     The CSV is made from the written Parquet, so the table is computed once and both hold the same rows.
     """
     csv_path, parquet_path = (f"{location.rstrip('/')}/{name}.{suffix}" for suffix in ("csv", "parquet"))
-    written = write_table(rows, location, f"{name}.parquet")
+    rows.write.mode("overwrite").parquet(parquet_path)
+    written = _read_back(rows, parquet_path)
     written.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(csv_path)
     export = Export(csv_path, parquet_path, written.schema, written.count())
     log.info("exported %d rows to %s and %s", export.row_count, csv_path, parquet_path)
@@ -103,13 +104,13 @@ def write_weeks(rows: DataFrame, location: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, location: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the Parquet table ``name`` in ``location``, and return the stored table.
+    """Write the new Parquet table ``name`` in ``location``, and return the stored table.
 
     With ``split_by``, each row goes to the sub-table that those columns name, in the same single pass and
     without a shuffle. A filter on them then reads only the sub-table concerned.
     """
     path = f"{location.rstrip('/')}/{name}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
     return _read_back(rows, path)
 
 
