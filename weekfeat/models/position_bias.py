@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekfeat.operators.activity import showings
-from weekfeat.session import materialize
+from weekfeat.session import default_settings, materialize
 
 FACTORS = ("value_prop", "position", "user_id")
 _SLOT = ("value_prop", "position")
 
+# Lets adaptive execution merge the small partitions of a cached table, which every sweep would start tasks for.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def fit_click_weights(activity: DataFrame, sweeps: int = 10) -> DataFrame:
     """One row per ``factor`` and ``level``, with its showings, clicks and weight after ``sweeps`` sweeps.
@@ -27,7 +30,8 @@ def fit_click_weights(activity: DataFrame, sweeps: int = 10) -> DataFrame:
     counts = (
         showings(activity).groupBy(*FACTORS).agg(F.expr("count(*) AS showings"), F.expr("count_if(clicked) AS clicked"))
     )
-    cells = materialize(counts, "showing-counts").repartition("user_id").sortWithinPartitions("user_id").persist()
+    with default_settings(activity.sparkSession, _SIZE_CACHED_PARTITIONS):
+        cells = materialize(counts, "showing-counts").repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
         weighted = cells.withColumns({f"{factor}_weight": F.lit(1.0) for factor in FACTORS})
         for _ in range(sweeps):
