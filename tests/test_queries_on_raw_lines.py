@@ -15,6 +15,7 @@ from weekfeat.plans import queries as plans
 from weekfeat.plans.runs import run_from_files
 from weekfeat.plans.sql import FEATURE_TABLE
 from weekfeat.quality import queries as quality
+from weekfeat.quality.date_formats import DATE_FORMATS
 from weekfeat.sources import queries as sources
 from weekfeat.streaming import queries as streaming
 
@@ -246,6 +247,26 @@ def test_types_of_undeclared_columns(spark, data_dir):
     assert_same_rows(result, expected)
 
 
+def test_dates_in_each_files_own_format(spark, data_dir):
+    def parse(text, date_format):
+        pattern = date_format.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d")
+        try:
+            day = datetime.strptime(text or "", pattern).date()
+        except ValueError:
+            return None
+        return day if day.strftime(pattern) == text else None
+
+    expected = []
+    for file in files_of(data_dir, ["pays"]):
+        texts = {line.number: line.values.get("pay_date") for line in file.records}
+        votes = {each: sum(parse(text, each) is not None for text in texts.values()) for each in DATE_FORMATS}
+        best, *tied = [each for each, count in votes.items() if 0 < count == max(votes.values())] or [None]
+        for number, text in texts.items():
+            day = best and parse(text, best)
+            expected.append((file.delivery_id, number, text, best, bool(tied), day, text is None or day is not None))
+    assert_same_rows(quality.csv_date_format_inference(spark, data_dir), expected)
+
+
 def test_appended_history(spark, data_dir):
     expected = [
         (
