@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekfeat.functions import tokens
+from weekfeat.functions import oversized_json, tokens
 from weekfeat.functions.columns import with_costly_column
 from weekfeat.specs import Field
 
@@ -23,9 +23,11 @@ _NO_LIMIT = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
     "maxStringLen": _NO_LIMIT,
 }
+_OPTIONS = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in _STANDARD_JSON.items()) + ")"
 _MEMBERS = "map<string,string>"
 _QUOTE_AFTER_COLON = f':[{tokens.WHITE_SPACE}]*+"'
 
@@ -40,17 +42,24 @@ _EQUIVALENTS = {
 
 def split(rows: DataFrame, text: Column) -> DataFrame:
     """Add the ``names`` and ``cells`` of a text, both null unless it ``is_object``: one JSON object."""
-    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _QUOTE_AFTER_COLON, "$0 "), F.lit(',{"":"end"}]'))
-    parsed = with_costly_column(rows, "_parsed", F.from_json(wrapped, f"array<{_MEMBERS}>", _STANDARD_JSON))
-    members = "IF(get(_parsed, 1)[''] = 'end', _parsed[0], NULL)"
-    return parsed.selectExpr("* EXCEPT (_parsed)", f"{members} IS NOT NULL AS is_object", *_last_first(members))
+    wrapped = f"""concat('[', regexp_replace(_text, '{_QUOTE_AFTER_COLON}', '$0 '), ',{{"end_of_line":"end"}}]')"""
+    parse = F.expr(f"from_json({wrapped}, 'array<{_MEMBERS}>', {_OPTIONS})")
+    parsed = with_costly_column(rows.withColumn("_text", text), "_parsed", parse)
+    members = "IF(get(_parsed, 1)['end_of_line'] = 'end', _parsed[0], NULL)"
+    refused = f"octet_length(_text) >= {oversized_json.SHORTEST} AND {members} IS NULL"
+    second_try = F.expr(f"IF({refused}, {oversized_json.members_of(wrapped, _OPTIONS)}, NULL)")
+    names, cells = f"coalesce(map_keys({members}), _again.names)", f"coalesce(map_values({members}), _again.cells)"
+    return with_costly_column(parsed, "_again", second_try).selectExpr(
+        "* EXCEPT (_text, _parsed, _again)", f"{cells} IS NOT NULL AS is_object", *_last_first(names, cells)
+    )
 
 
 def split_nested(rows: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_names`` and ``<column>_cells`` for a column of cells, null unless it holds an object."""
     cell = F.col(column)
     parsed = with_costly_column(rows, "_parsed", F.when(is_object(cell), F.from_json(cell, _MEMBERS, _STANDARD_JSON)))
-    return parsed.selectExpr("* EXCEPT (_parsed)", *_last_first("_parsed", f"{column}_"))
+    members = _last_first("map_keys(_parsed)", "map_values(_parsed)", f"{column}_")
+    return parsed.selectExpr("* EXCEPT (_parsed)", *members)
 
 
 def is_object(cell: Column) -> Column:
@@ -75,9 +84,9 @@ def convert(cell: Column, field: Field) -> Column:
     return F.when(cell.startswith(" "), F.substr(cell, F.lit(2)))
 
 
-def _last_first(members: str, prefix: str = "") -> list[str]:
+def _last_first(names: str, cells: str, prefix: str = "") -> list[str]:
     """Of repeated keys the last counts, and of repeated names the first."""
-    return [f"reverse(map_keys({members})) AS {prefix}names", f"reverse(map_values({members})) AS {prefix}cells"]
+    return [f"reverse({names}) AS {prefix}names", f"reverse({cells}) AS {prefix}cells"]
 
 
 def _token(cell: Column, type_name: str) -> Column:
