@@ -14,6 +14,7 @@ from weekfeat.features.sql import BACKFILLED_FEATURES, FEATURES_AT_CUTOFF, LAST_
 from weekfeat.history.policy import REQUIRED_CHECKS
 from weekfeat.history.queries import history_quality_gate
 from weekfeat.quality.queries import resent_files
+from weekfeat.sources import files
 from weekfeat.sources.exports import published_export
 from weekfeat.sources.tables import read_table
 from weekfeat.streaming.sql import DAILY_TOTALS
@@ -66,6 +67,20 @@ def test_exploring_skips_the_checks(weekfeat, tmp_path):
     assert_same_rows(exported, [(monday(0), 0, "loans", 1, 1, 0, False, 1, 0, monday(1))])
 
 
+def test_exploring_fails_if_a_file_breaks_off(weekfeat, tmp_path, monkeypatch, caplog):
+    write_delivery(tmp_path / "raw", prints=[event_line()] * 5)
+    list_files = files._list_files
+
+    def cut_after_listing(scan):
+        listing = list_files(scan)
+        write_delivery(tmp_path / "raw")
+        return listing
+
+    monkeypatch.setattr(files, "_list_files", cut_after_listing)
+    assert weekfeat("explore --input @raw --output @out") == 1
+    assert "of its prints, only" in caplog.text and not (tmp_path / "out").exists()
+
+
 def test_the_recurring_stages_start_separately(spark, weekfeat, tmp_path):
     write_delivery(tmp_path / "raw")
     options = "--run-id monday --input @raw --staging @staging --output @out"
@@ -76,8 +91,8 @@ def test_the_recurring_stages_start_separately(spark, weekfeat, tmp_path):
 def test_archived_deliveries_serve_the_jobs_on_tables(spark, weekfeat, tmp_path):
     landings = {"first": datetime(2024, 12, 9, 6), "again": datetime(2024, 12, 10), "faulty": datetime(2024, 12, 16)}
     for name, landed in landings.items():
-        files = {"pays": FAULTY_PAYS, "taps": None, "prints": None} if name == "faulty" else {}
-        folder = write_delivery(tmp_path / "raw" / "feed" / name, **files)
+        faults = {"pays": FAULTY_PAYS, "taps": None, "prints": None} if name == "faulty" else {}
+        folder = write_delivery(tmp_path / "raw" / "feed" / name, **faults)
         for file in os.scandir(folder):
             os.utime(file, (0, landed.replace(tzinfo=UTC).timestamp()))
     assert weekfeat("archive --input @raw --output @tables --reports @reports") == 0

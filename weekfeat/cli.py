@@ -130,7 +130,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the feature table of all raw files, without checks, under a date."""
-    run_unchecked(read_deliveries(spark, options.input).lines, options.output, options.run_date or date.today())
+    run_unchecked(read_deliveries(spark, options.input), options.output, options.run_date or date.today())
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:

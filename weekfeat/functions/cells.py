@@ -18,13 +18,13 @@ def cell(name: str, prefix: str = "") -> Column:
     return F.get(f"{prefix}cells", (F.array_position(f"{prefix}names", name) - 1).cast("int"))
 
 
-def one_row_per_cell(split: DataFrame, *keep: str) -> DataFrame:
+def one_row_per_cell(split: DataFrame, *keep: str, distinct_names: bool = False) -> DataFrame:
     """Split lines as ``column_name`` and ``cell``, next to the SQL expressions in ``keep``.
 
     ``column_name`` is null for a cell that doesn't count. Every line gives at least one row, and
-    ``opens_line`` is true for exactly one of its rows.
+    ``opens_line`` is true for exactly one of its rows. With ``distinct_names``, no line is searched for repeats.
     """
-    no_repeats = f"size(names) > {_FEW_NAMES} AND size(array_distinct(names)) = size(names)"
+    no_repeats = f"{distinct_names} OR (size(names) > {_FEW_NAMES} AND size(array_distinct(names)) = size(names))"
     return (
         split.selectExpr(*keep, "names", "cells", f"{no_repeats} AS no_repeats")
         .selectExpr("*", "posexplode_outer(names) AS (place, name)")

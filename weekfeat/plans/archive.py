@@ -9,7 +9,6 @@ from weekfeat.operators.joins import lookup
 from weekfeat.plans.load import admit
 from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.records import read_records
 from weekfeat.sources.tables import LINE_TABLES
 from weekfeat.specs import SPECS
 
@@ -23,10 +22,9 @@ def archive_deliveries(folders: Deliveries, data_dir: str, report_dir: str, stri
     deliveries = _numbered(folders)
     admitted = admit(deliveries, report_dir, strict=strict)
     accepted = lookup(deliveries.ids, admitted.accepted, ["delivery_id"], "left_semi")
-    lines = deliveries.restricted_to(admitted.accepted).lines
     tables = {"deliveries": deliveries.ids, "report_history": as_history(admitted.reports)}
     for spec in SPECS:
-        records = lookup(read_records(lines[spec.name], spec), accepted, ["delivery_id"])
+        records = lookup(admitted.nested[spec.name], accepted, ["delivery_id"])
         tables[spec.name] = records.select(*spec.column_names, "landed_at")
         tables[LINE_TABLES[spec.name]] = deliveries.lines[spec.name]
     write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, data_dir)
@@ -40,5 +38,4 @@ def _numbered(folders: Deliveries) -> Deliveries:
     if clash is not None:
         raise ValueError(f"the path {clash[-1]} has the same hash as that of another delivery; rename it")
     lines = {name: table.withColumns(number) for name, table in folders.lines.items()}
-    read_errors = None if folders.read_errors is None else folders.read_errors.withColumns(number)
-    return Deliveries(ids, lines, read_errors)
+    return Deliveries(ids, lines, None if folders.files is None else folders.files.withColumns(number))

@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from weekfeat.operators.flatten import flatten
 from weekfeat.operators.joins import stack
+from weekfeat.quality.file_profiles import profile_parsed_files
 from weekfeat.quality.flat import check_flat, enforce_flat, flat_reports
 from weekfeat.quality.gate import Gate
 from weekfeat.quality.reports import write_reports
@@ -15,41 +17,54 @@ from weekfeat.session import concurrently, materialize
 from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
 from weekfeat.sources.lines import LINE
-from weekfeat.sources.records import read_flat_records
+from weekfeat.sources.records import parse_lines, parsed_records
 from weekfeat.specs import SPECS, DatasetSpec
 
 
 @dataclass(frozen=True)
 class Admitted:
-    """Checked deliveries: the gate, its raw and the flat ``reports``, the ids ``accepted``, and their flat records."""
+    """Checked deliveries: the gate, its raw and the flat ``reports``, and the ids ``accepted``.
+
+    Their ``records`` are flat, and ``nested`` has the same records with their declared columns.
+    """
 
     gate: Gate
     reports: DataFrame
     accepted: DataFrame
+    nested: Mapping[str, DataFrame]
     records: Mapping[str, DataFrame]
 
 
 def admit(
     deliveries: Deliveries, report_dir: str, specs: Sequence[DatasetSpec] = SPECS, strict: bool = True
 ) -> Admitted:
-    """Check the raw text, then read and flatten the deliveries that pass.
+    """Check the raw text, then take and flatten the records of the deliveries that pass.
+
+    Each line is parsed once, into a working table that serves both steps.
 
     The run's folder in ``report_dir`` gets ``raw`` and ``flat``, with a report per checked file, and
     ``rejections``, which names the failing dataset and its report for each rejected delivery. Unless
     ``strict``, failed checks are reported but only unreadable files stop a delivery.
     """
-    gate = Gate.check(deliveries, report_dir, specs, strict)
+    spark = deliveries.lines[specs[0].name].sparkSession
+
+    def parse(spec: DatasetSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialize(parse_lines(deliveries.lines[spec.name], spec), "parsed-lines")
+
+    parsed = replace(deliveries, lines=dict(concurrently(spark, parse, specs)))
+    gate = Gate.check(parsed, report_dir, specs, strict, profile_parsed_files)
     accepted = materialize(gate.accepted(), "accepted")
-    lines = deliveries.restricted_to(accepted).lines
-    flattened = {spec: read_flat_records(lines[spec.name], spec) for spec in specs}
+    nested = {name: parsed_records(lines) for name, lines in parsed.restricted_to(accepted).lines.items()}
+    flattened = {spec: flatten(nested[spec.name], spec, carry=LINE) for spec in specs}
     checks = check_flat(flattened, carry=LINE)
-    files_read = gate.reports.where("passed").selectExpr(*deliveries.ids.columns, "dataset", "records AS row_count")
-    reports = {"flat": flat_reports(files_read, checks), "rejections": gate.rejections()}
+    files_read = gate.reports.where("first_failure IS NULL OR step < first_failure")
+    counted = files_read.selectExpr(*deliveries.ids.columns, "dataset", "records AS row_count")
+    reports = {"flat": flat_reports(counted, checks), "rejections": gate.rejections()}
     folder = gate.run_folder
-    flat, _ = concurrently(accepted.sparkSession, lambda name: write_reports(reports[name], folder, name), reports)
+    flat, _ = concurrently(spark, lambda name: write_reports(reports[name], folder, name), reports)
     enforce_flat(checks, f"{folder}/flat", strict)
     records = {spec.name: rows.drop("dataset") for spec, rows in flattened.items()}
-    return Admitted(gate, stack([gate.reports, flat]), accepted, records)
+    return Admitted(gate, stack([gate.reports, flat]), accepted, nested, records)
 
 
 def load_deliveries(

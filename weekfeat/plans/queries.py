@@ -16,7 +16,7 @@ from weekfeat.plans.recurring import RecurringJob
 from weekfeat.plans.runs import NothingAcceptedError, build_and_export, run_checked, run_unchecked
 from weekfeat.session import work_folder
 from weekfeat.sources.staging import read_recent_weeks, stage_sources
-from weekfeat.sources.tables import read_delivered_files, read_lines, read_sources
+from weekfeat.sources.tables import read_delivered_files, read_sources
 
 
 def full_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,5 @@ def scheduled_run_with_restart(
 
 def unchecked_dated_export(spark: SparkSession, data_dir: str, run_date: date = date(2025, 1, 20)) -> DataFrame:
     """Export the feature table of all raw files, unchecked, under ``run_date``."""
-    export = run_unchecked(read_lines(spark, data_dir), work_folder(spark, "dated-exports"), run_date)
+    export = run_unchecked(read_delivered_files(spark, data_dir), work_folder(spark, "dated-exports"), run_date)
     return export.read_parquet(spark)

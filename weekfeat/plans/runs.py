@@ -48,7 +48,7 @@ def run_checked(
     deliveries: Deliveries, output_dir: str, report_dir: str, cutoff: date | None = None, strict: bool = True
 ) -> Export:
     """Load the deliveries that pass and export their features. If none passes, the old export stays."""
-    return build_and_export(_loaded(accepted_sources(deliveries, report_dir, strict)), output_dir, cutoff)
+    return build_and_export(accepted_sources(deliveries, report_dir, strict), output_dir, cutoff)
 
 
 def run_from_files(
@@ -63,13 +63,16 @@ def run_from_files(
     return run_checked(read_deliveries(spark, input_dir), output_dir, report_dir, cutoff, strict)
 
 
-def run_unchecked(lines: Mapping[str, DataFrame], output_dir: str, run_date: date) -> Export:
-    """For exploring: build the features from all files, faulty ones too, and export them under ``run_date``."""
-    records = {spec.name: read_flat_records(lines[spec.name], spec).drop(*LINE) for spec in SPECS}
-    features = feature_table(as_activity(_loaded(records))).withColumn("run_date", date_literal(run_date))
-    return export_dated(features, output_dir, run_date)
-
+def run_unchecked(deliveries: Deliveries, output_dir: str, run_date: date) -> Export:
+    """For exploring: build the features from all files, faulty ones too, and export them under ``run_date``.
 
-def _loaded(records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The features read each source more than once, so the text is parsed into tables first."""
-    return write_tables(records, work_folder(records["prints"].sparkSession, "loaded"))
+    Only a file that could not be read to its end stops the run, since the export would be short without a sign.
+    """
+    broken = None if deliveries.files is None else deliveries.files.where("read_error IS NOT NULL").first()
+    if broken is not None:
+        raise DataQualityError(f"delivery {broken.delivery_id}: of its {broken.dataset}, {broken.read_error}")
+    records = {spec.name: read_flat_records(deliveries.lines[spec.name], spec).drop(*LINE) for spec in SPECS}
+    # The features read each source more than once, so the text is parsed into tables first.
+    loaded = write_tables(records, work_folder(records["prints"].sparkSession, "loaded"))
+    features = feature_table(as_activity(loaded)).withColumn("run_date", date_literal(run_date))
+    return export_dated(features, output_dir, run_date)

@@ -9,44 +9,79 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions.cells import one_row_per_cell
 from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.joins import stack
 from weekfeat.operators.trailing import sums
-from weekfeat.sources.lines import FILE, IS_DATA_LINE, IS_RECORD, pool, split_lines, text_format
-from weekfeat.specs import SPECS, DatasetSpec
+from weekfeat.sources.lines import FILE, IS_DATA_LINE, IS_RECORD, LINE, by_layout, pool, split_lines, text_format
+from weekfeat.specs import SPECS, TABULAR, DatasetSpec
 
-# A report lists this many of a file's columns at most, the first by name, since a sender that puts ids into
-# keys can make any number. Counts and verdicts always cover all columns.
-MAX_LISTED_COLUMNS = 20_000
-_NAME_SHARDS = 64
-
-_LINE_COUNTS = {"row_count": IS_DATA_LINE, "records": IS_RECORD, "undecodable": "NOT is_valid_utf8(line)"}
+_LINE_COUNTS = {"row_count": IS_DATA_LINE, "records": IS_RECORD, "undecodable": "undecodable"}
 
 
 def profile_files(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
     """One row per file, with its ``row_count``, ``records``, ``undecodable`` lines and ``column_count``.
 
-    ``source_columns`` lists its columns, and ``declared_columns`` those that any of ``specs`` declares.
-    ``invalid[column][type]`` is the number of values that aren't valid for a declared type, or null if none.
+    ``source_columns`` lists all its columns, and ``declared_columns`` those that any of ``specs`` declares.
+    ``invalid[column][type]`` has the ``count`` and the ``first_line`` of the values that aren't valid for a
+    declared type. A job that uses no list of columns doesn't pay for one.
     """
     readers = specs or [spec for spec in SPECS if spec.name in lines]
-    kinds = dict.fromkeys(spec.kind for spec in readers)
-    columns = stack(_count_columns(lines, [spec for spec in readers if spec.kind == kind]) for kind in kinds)
-    declared = F.col("column_name").isin(sorted({name for spec in readers for name in spec.column_names}))
-    # The first names of a file are among the first of their shard, so no task has to sort all of them.
-    shard = Window.partitionBy(*FILE, F.expr(f"pmod(hash(column_name), {_NAME_SHARDS})"))
-    listed = F.row_number().over(shard.orderBy(F.asc_nulls_last("column_name"))) <= MAX_LISTED_COLUMNS
+
+    def count(kind: str) -> DataFrame:
+        own = [spec for spec in readers if spec.kind == kind]
+        layout, undeclared_cells = _common_layout(own)
+        split = split_lines(pool(lines, (spec.name for spec in own)), layout, undeclared_cells)
+        return _per_column(split.withColumn("undecodable", F.expr("NOT is_valid_utf8(line)")), layout, _invalid(own))
+
+    return _per_file(stack(map(count, dict.fromkeys(spec.kind for spec in readers))), readers)
+
+
+def profile_parsed_files(parsed: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
+    """The same profiles, from lines that ``parse_lines`` has read by these very specs."""
+
+    def count(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+        types = {field.type for field in spec.columns}
+        invalid = {name: F.expr("array_contains(faults, column_name)") for name in CHECKED_TYPES if name in types}
+        return _per_column(lines.withColumn("cells", F.array()), spec, invalid, "faults")
+
+    return _per_file(stack(count(*pooled) for pooled in by_layout(parsed, specs)), specs)
+
+
+def _per_column(split: DataFrame, layout: DatasetSpec, invalid: Mapping[str, Column], *keep: str) -> DataFrame:
+    """Counts per file and column, given the condition for an invalid cell of each type.
+
+    Each line is counted with its first column. The declared columns of plain lines are known to be valid. They are
+    not counted one by one, but only noted as ``plain_columns``.
+    """
+    findings = []
+    for type_name, is_invalid in invalid.items():
+        line_no = F.when(is_invalid, F.col("line_no"))
+        findings += [F.lit(type_name), F.struct(F.count(line_no), F.min(line_no))]
+    flags = [f"{condition} AS {name}" for name, condition in _LINE_COUNTS.items()]
+    return (
+        one_row_per_cell(split, *LINE, "is_plain", *flags, *keep, distinct_names=layout.kind == TABULAR)
+        .groupBy(*FILE, "column_name")
+        .agg(
+            *[F.expr(f"count_if(opens_line AND {name}) AS {name}") for name in _LINE_COUNTS],
+            F.when(F.bool_or("is_plain"), F.lit(layout.column_names).cast("array<string>")).alias("plain_columns"),
+            F.create_map(*findings).cast("map<string, struct<count: bigint, first_line: bigint>>").alias("invalid"),
+        )
+    )
+
+
+def _per_file(columns: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
+    declared = F.col("column_name").isin(sorted({name for spec in specs for name in spec.column_names}))
     files = (
-        columns.withColumns({"declared": declared, "listed": listed})
+        columns.withColumn("declared", declared)
         .groupBy(*FILE)
         .agg(
             *sums(list(_LINE_COUNTS)),
             F.expr("count(column_name) FILTER (WHERE NOT declared) AS undeclared_count"),
-            F.expr("collect_list(column_name) FILTER (WHERE listed) AS listed"),
+            F.expr("collect_list(column_name) FILTER (WHERE NOT declared) AS undeclared"),
             F.expr("collect_list(struct(column_name, invalid)) FILTER (WHERE declared) AS judged"),
             F.expr("flatten(collect_set(plain_columns)) AS plain_columns"),
         )
@@ -55,32 +90,12 @@ def profile_files(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec])
         *FILE,
         *_LINE_COUNTS,
         "undeclared_count + size(declared_columns) AS column_count",
-        f"slice(sort_array(array_union(listed, declared_columns)), 1, {MAX_LISTED_COLUMNS}) AS source_columns",
+        "sort_array(concat(undeclared, declared_columns)) AS source_columns",
         "declared_columns",
         "map_from_entries(judged) AS invalid",
     )
 
 
-def _count_columns(lines: Mapping[str, DataFrame], specs: Sequence[DatasetSpec]) -> DataFrame:
-    """Counts per file and column, for specs of one kind. Each line is counted with its first column.
-
-    The declared columns of plain lines are known to be valid. They are not counted one by one, but only
-    noted as ``plain_columns``.
-    """
-    layout, undeclared_cells = _common_layout(specs)
-    split = split_lines(pool(lines, (spec.name for spec in specs)), layout, undeclared_cells)
-    flags = [f"{condition} AS {name}" for name, condition in _LINE_COUNTS.items()]
-    return (
-        one_row_per_cell(split, *FILE, "is_plain", *flags)
-        .groupBy(*FILE, "column_name")
-        .agg(
-            *[F.expr(f"count_if(opens_line AND {name}) AS {name}") for name in _LINE_COUNTS],
-            F.when(F.bool_or("is_plain"), F.lit(layout.column_names).cast("array<string>")).alias("plain_columns"),
-            _invalid_by_type(specs).alias("invalid"),
-        )
-    )
-
-
 def _common_layout(specs: Sequence[DatasetSpec]) -> tuple[DatasetSpec, bool]:
     """The first spec less the columns that another checks differently, and whether any other column is checked."""
     first = specs[0]
@@ -89,13 +104,13 @@ def _common_layout(specs: Sequence[DatasetSpec]) -> tuple[DatasetSpec, bool]:
     return replace(first, columns=tuple(field for field in first.columns if field.name not in others)), bool(others)
 
 
-def _invalid_by_type(specs: Sequence[DatasetSpec]) -> Column:
-    """An aggregate that counts a column's invalid cells for each type that a spec gives the column."""
+def _invalid(specs: Sequence[DatasetSpec]) -> dict[str, Column]:
+    """By type, whether a cell is of a column that a spec gives this type, and not valid for it."""
     text, cell = text_format(specs[0]), F.col("cell")
-    entries = []
+    invalid = {}
     for type_name in CHECKED_TYPES:
         names = sorted({field.name for spec in specs for field in spec.columns if field.type == type_name})
         if names:
-            invalid = text.is_filled(cell) & F.col("column_name").isin(names) & ~text.is_valid(cell, type_name)
-            entries += [F.lit(type_name), F.count_if(invalid)]
-    return F.create_map(*entries).cast("map<string, bigint>")
+            is_checked = text.is_filled(cell) & F.col("column_name").isin(names)
+            invalid[type_name] = is_checked & ~text.is_valid(cell, type_name)
+    return invalid

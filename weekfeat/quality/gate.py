@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekfeat.quality.raw import SCHEMA_OK, passes, raw_reports
+from weekfeat.quality.file_profiles import profile_files
+from weekfeat.quality.raw import SCHEMA_OK, Profiler, passes, raw_reports
 from weekfeat.quality.reports import DataQualityError, new_run_folder, write_reports
+from weekfeat.quality.summary import log_findings
 from weekfeat.sources.files import Deliveries
 from weekfeat.specs import SPECS, DatasetSpec
 
 
 @dataclass(frozen=True)
 class Gate:
-    """The stored raw reports of some deliveries, for each up to and including its first failure."""
+    """The stored raw reports of some deliveries. ``first_failure`` is the step at which a delivery is rejected."""
 
     reports: DataFrame
     specs: Sequence[DatasetSpec]
@@ -24,30 +26,37 @@ class Gate:
 
     @classmethod
     def check(
-        cls, deliveries: Deliveries, report_dir: str, specs: Sequence[DatasetSpec] = SPECS, strict: bool = True
+        cls,
+        deliveries: Deliveries,
+        report_dir: str,
+        specs: Sequence[DatasetSpec] = SPECS,
+        strict: bool = True,
+        profile: Profiler = profile_files,
     ) -> Gate:
-        """Judge the files of every delivery in the order of ``specs``.
+        """Judge the files of every delivery in the order of ``specs``, and log what was found.
 
-        The reports go to ``raw`` in a new ``run_folder`` inside ``report_dir``.
+        The reports go to ``raw`` in a new ``run_folder`` inside ``report_dir``. A strict check reports on a
+        delivery up to its first failure, a lenient one on all its files.
         """
         first_failure = F.expr("min(IF(passed, NULL, step))").over(Window.partitionBy("delivery_id"))
         reached = (
-            raw_reports(deliveries, specs)
+            raw_reports(deliveries, specs, profile)
             .withColumn("passed", passes(strict))
             .withColumn("first_failure", first_failure)
-            .where("first_failure IS NULL OR step <= first_failure")
-            .drop("first_failure")
+            .where(f"NOT {strict} OR first_failure IS NULL OR step <= first_failure")
         )
         run_folder = new_run_folder(report_dir)
-        return cls(write_reports(reached, run_folder, "raw"), specs, run_folder)
+        reports = write_reports(reached, run_folder, "raw")
+        log_findings(reports)
+        return cls(reports, specs, run_folder)
 
     def accepted(self) -> DataFrame:
         """The ``delivery_id`` of each delivery whose files all passed."""
-        return self.reports.where(f"passed AND step = {len(self.specs) - 1}").select("delivery_id")
+        return self.reports.where("first_failure IS NULL AND step = 0").select("delivery_id")
 
     def rejections(self) -> DataFrame:
-        """Each rejected delivery, with the dataset that failed, its verdict and the file with its report."""
-        return self.reports.where("NOT passed").selectExpr(
+        """Each rejected delivery, with the dataset that failed first, its verdict and the file with its report."""
+        return self.reports.where("step = first_failure").selectExpr(
             "delivery_id", "dataset AS failed_dataset", "verdict", "report_file AS report"
         )
 
@@ -55,8 +64,8 @@ class Gate:
         """One row per delivery, with ``<dataset>_records`` for each of its files that passed."""
         return self.reports.groupBy("delivery_id").agg(
             F.expr("every(passed) AS accepted"),
-            F.expr("max(dataset) FILTER (WHERE NOT passed) AS failed_dataset"),
-            F.expr(f"coalesce(max(verdict) FILTER (WHERE NOT passed), '{SCHEMA_OK}') AS verdict"),
+            F.expr("max(dataset) FILTER (WHERE step = first_failure) AS failed_dataset"),
+            F.expr(f"coalesce(max(verdict) FILTER (WHERE step = first_failure), '{SCHEMA_OK}') AS verdict"),
             *[
                 F.expr(f"max(records) FILTER (WHERE passed AND step = {step})").alias(f"{spec.name}_records")
                 for step, spec in enumerate(self.specs)

@@ -14,7 +14,7 @@ from weekfeat.operators.flatten import NESTED_COLUMN
 from weekfeat.operators.joins import stack
 from weekfeat.operators.trailing import totals_by
 from weekfeat.sources.lines import FILE, IS_RECORD, by_layout, pool, split_lines, text_format
-from weekfeat.specs import EVENT_SPECS, SPECS, DatasetSpec
+from weekfeat.specs import EVENT_SPECS, SPECS, TABULAR, DatasetSpec
 
 _NESTED_FIELDS = ["position", "value_prop"]
 
@@ -66,8 +66,9 @@ def undeclared_column_types(lines: Mapping[str, DataFrame], specs: Sequence[Data
 
     def per_file(pooled: DataFrame, spec: DatasetSpec) -> DataFrame:
         text, value = text_format(spec), F.col("cell")
+        split = split_lines(pooled, spec, undeclared_cells=True)
         return (
-            one_row_per_cell(split_lines(pooled, spec, undeclared_cells=True), *FILE)
+            one_row_per_cell(split, *FILE, distinct_names=spec.kind == TABULAR)
             .where(F.isnotnull("column_name") & ~F.col("column_name").isin(spec.column_names))
             .groupBy(*FILE, "column_name")
             .agg(

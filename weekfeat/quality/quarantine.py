@@ -17,7 +17,7 @@ from weekfeat.operators.joins import stack
 from weekfeat.sources.exports import write_table
 from weekfeat.sources.files import Deliveries
 from weekfeat.sources.lines import FILE, IS_DATA_LINE, LINE, by_layout, split_lines, text_format
-from weekfeat.sources.records import DeclaredCell, pick_declared, typed_values
+from weekfeat.sources.records import DeclaredCell, invalid_values, pick_declared, typed_values
 from weekfeat.specs import SPECS, DatasetSpec
 
 _FINDING = ("line", "reason", "bad_columns")
@@ -93,7 +93,7 @@ def load_within_budget(
 
 def _judge_lines(lines: DataFrame, spec: DatasetSpec, faithful: bool) -> DataFrame:
     picked, declared = pick_declared(split_lines(lines, spec).where(IS_DATA_LINE), spec)
-    faults = _lost_values(declared, spec) if faithful else _invalid_values(declared, spec)
+    faults = _lost_values(declared, spec) if faithful else invalid_values(declared, spec)
     misshapen = F.expr(
         "CASE WHEN role = 'malformed' THEN 'not_object' "
         f"WHEN {faithful} AND array_size(cells) != array_size(names) THEN 'field_count' END"
@@ -111,7 +111,7 @@ def _judge_lines(lines: DataFrame, spec: DatasetSpec, faithful: bool) -> DataFra
 def _count_bad_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     picked, declared = pick_declared(split_lines(lines, spec), spec, nested=False)
     bad = F.expr("role = 'malformed'")
-    for fault in _invalid_values(declared, spec).values():
+    for fault in invalid_values(declared, spec).values():
         bad |= fault
     has_all_columns = F.lit(True)
     for name in spec.column_names:
@@ -123,16 +123,6 @@ def _count_bad_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def _invalid_values(declared: Sequence[DeclaredCell], spec: DatasetSpec) -> dict[str, Column]:
-    """By column, whether its value is one that the raw check counts as invalid."""
-    text = text_format(spec)
-    return {
-        item.field.name: text.is_filled(F.col(item.column)) & ~text.is_valid(F.col(item.column), item.field.type)
-        for item in declared
-        if item.field.type in CHECKED_TYPES
-    }
-
-
 def _lost_values(declared: Sequence[DeclaredCell], spec: DatasetSpec) -> dict[str, Column]:
     """By column or nested field, whether it has a value that can't be converted."""
     text = text_format(spec)

@@ -20,12 +20,11 @@ from weekfeat.quality.reports import write_reports
 from weekfeat.quality.resends import find_resent_files
 from weekfeat.quality.rules import count_broken, sort_rows, usable_rules
 from weekfeat.quality.settings import registered_specs
-from weekfeat.session import work_folder
-from weekfeat.sources.files import Deliveries
+from weekfeat.quality.summary import files_by_cause, log_findings
+from weekfeat.session import materialize, work_folder
 from weekfeat.sources.tables import (
     read_activity,
     read_delivered_files,
-    read_line_tables,
     read_lines,
     read_listed_deliveries,
     read_sources,
@@ -85,6 +84,14 @@ def raw_verdicts_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log and return the files by dataset, verdict and cause, to show which repair would admit most deliveries."""
+    reports = raw_reports(read_listed_deliveries(spark, data_dir)).drop("source_columns", "new_columns")
+    reports = materialize(reports, "raw-reports")
+    log_findings(reports)
+    return files_by_cause(reports)
+
+
 def flat_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten prints and taps by each registered column list, and write a report on what results."""
     sources = read_sources(spark, data_dir, EVENT_SPECS)
@@ -138,7 +145,7 @@ def csv_date_format_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file of their feed."""
-    return find_resent_files(Deliveries(read_table(spark, data_dir, "deliveries"), read_line_tables(spark, data_dir)))
+    return find_resent_files(read_listed_deliveries(spark, data_dir))
 
 
 def value_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:

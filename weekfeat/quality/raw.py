@@ -5,7 +5,7 @@ One pass over the lines gives a profile of each file. Any number of specs are th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from weekfeat.sources.files import Deliveries
 from weekfeat.sources.lines import FILE
 from weekfeat.specs import SPECS, DatasetSpec
 
+Profiler = Callable[[Mapping[str, DataFrame], Sequence[DatasetSpec]], DataFrame]
+
 READ_ERROR = "raw_read_error"
 SCHEMA_ERROR = "raw_schema_error"
 NEW_COLUMNS_ERROR = "raw_schema_new_cols_error"
 SCHEMA_OK = "raw_schema_ok"
 
-# The profile of a file that could not be read.
+# The profile of a file that is empty or could not be read.
 _EMPTY_PROFILE = {
     "row_count": "0",
     "records": "0",
@@ -35,12 +37,15 @@ _SPEC_FIELDS = (
 )
 
 
-def raw_reports(deliveries: Deliveries, specs: Sequence[DatasetSpec] = SPECS) -> DataFrame:
+def raw_reports(
+    deliveries: Deliveries, specs: Sequence[DatasetSpec] = SPECS, profile: Profiler = profile_files
+) -> DataFrame:
     """One report per delivery and spec, on the delivery's file of that dataset.
 
     ``step`` is the spec's place in ``specs``. ``checked_columns`` has the number of invalid values for each
-    declared column that the file has, and ``wrong_types`` those where it isn't 0. A file that is absent or
-    unreadable has a ``read_error``, zero counts and empty lists.
+    declared column that the file has, and ``wrong_types`` those where it isn't 0; ``first_invalid_line`` points
+    to the first such value. A file that is absent or unreadable has a ``read_error``, zero counts and empty lists.
+    An empty file is readable, and lacks every column.
     """
     settings = [
         {
@@ -52,9 +57,9 @@ def raw_reports(deliveries: Deliveries, specs: Sequence[DatasetSpec] = SPECS) ->
         }
         for step, spec in enumerate(specs)
     ]
-    expected_files = deliveries.ids.select("*", for_each(settings, _SPEC_FIELDS))
-    files = expected_files.join(profile_files(deliveries.lines, specs), list(FILE), "left")
-    return _judge(_with_read_errors(files, deliveries.read_errors), deliveries.ids.columns)
+    ids = deliveries.ids
+    files = ids.select("*", for_each(settings, _SPEC_FIELDS)).join(profile(deliveries.lines, specs), list(FILE), "left")
+    return _judge(_with_read_errors(files, deliveries.files), ids.columns)
 
 
 def passes(strict: bool) -> Column:
@@ -67,17 +72,19 @@ def invalid_counts(reports: DataFrame) -> DataFrame:
     return reports.select("spec_id", "delivery_id", F.inline("checked_columns"))
 
 
-def _with_read_errors(files: DataFrame, read_errors: DataFrame | None) -> DataFrame:
+def _with_read_errors(files: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Say why a file can't be read, and disregard whatever was found in it."""
+    if existing is None:
+        files = files.selectExpr("*", "row_count IS NOT NULL AS is_there", "CAST(NULL AS STRING) AS read_error")
+    else:
+        files = files.join(existing.withColumn("is_there", F.lit(True)), list(FILE), "left")
     error = F.expr(
-        "CASE WHEN row_count IS NULL THEN 'the file is absent' "
-        "WHEN undecodable > 0 THEN format_string('%d lines are not valid UTF-8', undecodable) END"
+        "coalesce(read_error, CASE WHEN is_there IS NOT TRUE THEN 'the file is absent' "
+        "WHEN undecodable > 0 THEN format_string('%d lines are not valid UTF-8', undecodable) END)"
     )
-    if read_errors is not None:
-        files = files.join(read_errors, list(FILE), "left")
-        error = F.coalesce("read_error", error)
+    is_profiled = "read_error IS NULL AND row_count IS NOT NULL"
     return files.withColumn("read_error", error).withColumns(
-        {name: F.expr(f"IF(read_error IS NULL, {name}, {empty})") for name, empty in _EMPTY_PROFILE.items()}
+        {name: F.expr(f"IF({is_profiled}, {name}, {empty})") for name, empty in _EMPTY_PROFILE.items()}
     )
 
 
@@ -92,7 +99,9 @@ def _judge(files: DataFrame, delivery_columns: Sequence[str]) -> DataFrame:
               c -> struct(
                   c.column_name AS column_name,
                   c.expected AS expected,
-                  coalesce(invalid[c.column_name][c.expected], 0) AS invalid))) AS checked_columns""",
+                  coalesce(invalid[c.column_name][c.expected].count, 0) AS invalid))) AS checked_columns""",
+        """array_min(transform(
+              expected_schema, c -> invalid[c.column_name][c.expected].first_line)) AS first_invalid_line""",
     ).selectExpr(
         "*",
         "array_except(source_columns, expected_schema.column_name) AS new_columns",
@@ -120,6 +129,7 @@ def _judge(files: DataFrame, delivery_columns: Sequence[str]) -> DataFrame:
         "new_count",
         "checked_columns",
         "wrong_types",
+        "first_invalid_line",
         "read_error",
         "verdict",
         f"verdict = '{SCHEMA_OK}' AS ok",

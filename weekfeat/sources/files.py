@@ -1,55 +1,65 @@
-"""Raw CSV and NDJSON files on disk or in an object store."""
+"""Raw CSV and NDJSON files on disk or in an object store.
+
+All readers share one idea of a line: only LF or CRLF ends it, a byte order mark before the first is dropped, and
+``line_no`` counts all lines of the file from 1.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekfeat.functions.dates import in_utc
 from weekfeat.operators.joins import lookup, stack
 from weekfeat.session import materialize
+from weekfeat.sources.folders import Folder
 from weekfeat.sources.records import read_records
 from weekfeat.specs import SPECS, DatasetSpec
 
-# Spark reads a large file in pieces of one size and a shorter rest, and numbers the rows of each task in the
-# low 33 bits of this id. Piece and row together put a file's lines in order without any shuffle.
-_PIECE = "least(_metadata.file_block_start DIV _metadata.file_block_length, shiftleft(1L, 30) - 1)"
-_LINE_NO = f"shiftleft({_PIECE}, 33) + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
 _BYTE_ORDER_MARK_SIZE = 3
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A set of delivered folders.
+    """A set of delivered folders, with a table of ``lines`` per dataset.
 
-    ``ids`` has one row per ``delivery_id``, and ``lines`` a table of lines per dataset. ``read_errors``
-    names files that exist but could not be read: ``dataset``, ``delivery_id``, ``read_error``.
+    ``listed`` has one row per ``delivery_id``; without it, the deliveries are those that have any line. ``files``
+    names the files that exist, even empty ones, by ``dataset`` and ``delivery_id``, each with its ``read_error``
+    or null; without it, a file exists if it has a line.
     """
 
-    ids: DataFrame
+    listed: DataFrame | None
     lines: Mapping[str, DataFrame]
-    read_errors: DataFrame | None = None
+    files: DataFrame | None = None
 
     @classmethod
     def of_lines(cls, lines: Mapping[str, DataFrame]) -> Deliveries:
         """The deliveries that have any line."""
-        return cls(stack(table.select("delivery_id") for table in lines.values()).distinct(), lines)
+        return cls(None, lines)
+
+    @property
+    def ids(self) -> DataFrame:
+        """One row per delivery."""
+        if self.listed is not None:
+            return self.listed
+        return stack(table.select("delivery_id") for table in self.lines.values()).distinct()
 
     def restricted_to(self, ids: DataFrame) -> Deliveries:
         """Only the deliveries in ``ids``, which has one row for each."""
         lines = {name: lookup(table, ids, ["delivery_id"], "left_semi") for name, table in self.lines.items()}
-        return Deliveries(ids, lines, self.read_errors)
+        return replace(self, listed=ids, lines=lines)
 
 
 def read_files(spark: SparkSession, location: str, spec: DatasetSpec) -> DataFrame:
     """The typed records of a CSV or NDJSON file, folder or glob, each with the path of its ``file``."""
-    lines = spark.read.text(location).selectExpr(
-        "_metadata.file_path AS delivery_id", f"{_LINE_NO} AS line_no", "value AS line"
-    )
-    return read_records(lines, spec).drop("dataset").withColumnRenamed("delivery_id", "file")
+    lines, _ = _copy_lines(spark.read, location)
+    records = read_records(lines.selectExpr("file AS delivery_id", "line_no", "line"), spec)
+    return records.drop("dataset").withColumnRenamed("delivery_id", "file")
 
 
 def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
@@ -60,46 +70,67 @@ def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetS
 
     Lines are copied to the shared folder once, so the load sees the very lines that were checked, even if a
     sender replaces a file meanwhile. A file that breaks off while it is read stops nothing: it is
-    recognised by its missing bytes and listed in ``read_errors``.
+    recognised by its missing bytes and gets a ``read_error``.
     """
     dataset_of = F.create_map(*[F.lit(text) for spec in specs for text in (spec.file_name, spec.name)])
-    origin = (
-        dataset_of[F.col("_metadata.file_name")].alias("dataset"),
-        _parent("_metadata.file_path").alias("delivery_id"),
-    )
+    dataset, delivery_id = dataset_of[F.substring_index("file", "/", -1)], _parent("file").alias("delivery_id")
     selection = {
         "recursiveFileLookup": "true",
         "pathGlobFilter": "{" + ",".join(spec.file_name for spec in specs) + "}",
     }
-    listing = spark.read.format("binaryFile").options(**selection).load(location)
-    files = materialize(listing.select(*origin, "length", "modificationTime"), "delivered-files")
+    listing = _list_files(spark.read.format("binaryFile").options(**selection).load(location))
     tolerant = spark.read.options(**selection, ignoreCorruptFiles="true", ignoreMissingFiles="true")
-    text = tolerant.text(location, lineSep="\n").select(
-        *origin,
-        F.expr(f"{_LINE_NO} AS line_no"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-        F.expr("octet_length(value) + 1 AS size"),
-    )
-    landed = materialize(text, "delivered-lines")
-    sizes = landed.groupBy("dataset", "delivery_id").agg(F.expr("sum(size) AS size"))
-    read_errors = (
-        files.join(sizes, ["dataset", "delivery_id"], "left")
-        .where(f"size IS NULL OR size + {_BYTE_ORDER_MARK_SIZE} < length")
-        .selectExpr(
-            "dataset",
-            "delivery_id",
-            "format_string('only %d of %d bytes could be read', zeroifnull(size), length) AS read_error",
-        )
+    copied, sizes = _copy_lines(tolerant, location)
+    read_error = F.expr(
+        f"CASE WHEN zeroifnull(size) + {_BYTE_ORDER_MARK_SIZE} < length "
+        "THEN format_string('only %d of %d bytes could be read', zeroifnull(size), length) END AS read_error"
     )
+    files = listing.join(sizes, "file", "left").select(dataset.alias("dataset"), delivery_id, read_error)
     lines = {
-        spec.name: landed.where(F.col("dataset") == spec.name).select("delivery_id", "line_no", "line")
+        spec.name: copied.where(F.col("file_name") == spec.file_name).select(delivery_id, "line_no", "line")
         for spec in specs
     }
-    ids = files.groupBy("delivery_id", _parent("delivery_id").alias("feed_id")).agg(
-        in_utc(F.max("modificationTime")).alias("landed_at")
+    ids = listing.groupBy(delivery_id, _parent(delivery_id).alias("feed_id")).agg(
+        in_utc(F.timestamp_millis(F.max("modified"))).alias("landed_at")
+    )
+    return Deliveries(ids, lines, files)
+
+
+def _list_files(scan: DataFrame) -> DataFrame:
+    """``file``, ``length`` and the time ``modified`` of every file. Spark lists empty files, but scans none."""
+    spark = scan.sparkSession
+    described = scan.selectExpr("_metadata.file_path AS file", "length", "unix_millis(modificationTime) AS modified")
+    filled = materialize(described, "delivered-files")
+    listed = spark.createDataFrame([(re.sub(":///", ":/", uri, count=1),) for uri in scan.inputFiles()], "file string")
+    unscanned = [row.file for row in listed.join(filled, "file", "left_anti").collect()]
+    empty = [(file, 0, Folder(spark, unquote(file)).modified_millis()) for file in unscanned]
+    return filled.union(spark.createDataFrame(empty, filled.schema)) if empty else filled
+
+
+def _copy_lines(reader: DataFrameReader, location: str) -> tuple[DataFrame, DataFrame]:
+    """The stored lines with ``file``, ``file_name`` and ``line_no``, and the ``size`` in bytes read of each file.
+
+    Spark reads a large file in pieces, whose rows get consecutive ids. So one offset per piece numbers all lines,
+    and no file has to be brought together.
+    """
+    text = reader.text(location, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS piece",
+        "monotonically_increasing_id() AS row_id",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "octet_length(value) + 1 AS size",
+    )
+    copied = materialize(text, "delivered-lines")
+    pieces = copied.groupBy("file", "piece").agg(
+        F.expr("max(row_id) AS last_id"), F.expr("count(*) AS line_count"), F.expr("sum(size) AS size")
     )
-    return Deliveries(ids, lines, read_errors)
+    shift = F.sum("line_count").over(Window.partitionBy("file").orderBy("piece")) - F.col("last_id")
+    pieces = materialize(pieces.select("file", "piece", "size", shift.alias("shift")), "file-pieces")
+    numbered = copied.join(pieces.drop("size"), ["file", "piece"])
+    sizes = pieces.groupBy("file").agg(F.expr("sum(size) AS size"))
+    return numbered.selectExpr("file", "file_name", "row_id + shift AS line_no", "line"), sizes
 
 
-def _parent(path_column: str) -> Column:
-    return F.regexp_replace(path_column, "/[^/]*$", "")
+def _parent(path: Column | str) -> Column:
+    return F.regexp_replace(path, "/[^/]*$", "")

@@ -21,6 +21,13 @@ class Folder:
         """Whether there is a folder, and not just a file, at this path."""
         return self._files.isDirectory(self._path_of(self.path))
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path_of(self.path))
+
+    def modified_millis(self) -> int:
+        """When whatever lies at this path was last changed."""
+        return self._files.getFileStatus(self._path_of(self.path)).getModificationTime()
+
     def ensure(self) -> str:
         """Create the folder unless it exists, and return its path."""
         if not self.exists():
@@ -45,15 +52,24 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        target = self._path_of(f"{self.path}/{name}")
-        draft = self._path_of(f"{self.path}/.draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_of(f"{self.path}/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
+
+    def has(self, name: str) -> bool:
+        """Whether this folder holds a file or folder of that name. Nothing is listed to find out."""
+        return self._files.exists(self._path_of(f"{self.path}/{name}"))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder below this one. Whatever has the new name already is never replaced."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.rename(self._path_of(f"{self.path}/{name}"), self._path_of(f"{self.path}/{new_name}")):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _matching(self, pattern: str) -> Sequence[Any]:
         """Hadoop's status of each match, which it sorts by name."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weekfeat.functions import csv_text, json_text, plain_json, tokens
 from weekfeat.functions.columns import with_costly_column
 from weekfeat.operators.joins import lookup, stack
+from weekfeat.session import materialize
 from weekfeat.specs import EVENTS, DatasetSpec
 
 FILE = ("dataset", "delivery_id")
@@ -68,14 +69,20 @@ def _split_json(lines: DataFrame, spec: DatasetSpec, undeclared_cells: bool) ->
 
 
 def _split_csv(lines: DataFrame) -> DataFrame:
+    """The headers are stored first, so that their true size decides whether the lines must be shuffled to meet them.
+
+    Empty and repeated names are made null once per header.
+    """
     blank = tokens.is_blank(F.col("line"))
+    counts = "name != '' AND array_position(names, name) > place"
     headers = (
         lines.where(~blank)
         .groupBy(*FILE)
         .agg(F.expr("min(line_no) AS header_no"), csv_text.split(F.min_by("line", "line_no")).alias("names"))
-        .withColumn("names", F.expr("transform(names, name -> IF(name = '', NULL, name))"))
+        .withColumn("names", F.expr(f"transform(names, (name, place) -> IF({counts}, name, NULL))"))
     )
     role = F.when(blank, "blank").when(F.expr("line_no = header_no"), "header").otherwise("record")
     cells = F.when(F.expr(IS_RECORD), csv_text.split(F.col("line"))).otherwise(F.array())
-    under_header = lookup(lines, headers, FILE).withColumns({"role": role, "is_plain": F.lit(False)})
+    under_header = lookup(lines, materialize(headers, "csv-headers"), FILE)
+    under_header = under_header.withColumns({"role": role, "is_plain": F.lit(False)})
     return with_costly_column(under_header.drop("header_no"), "cells", cells)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from weekfeat.functions import csv_text, json_text, plain_json
 from weekfeat.functions.cells import cell
+from weekfeat.functions.columns import labels_where
+from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.flatten import flatten
-from weekfeat.sources.lines import IS_RECORD, LINE, split_lines
+from weekfeat.sources.lines import IS_RECORD, LINE, split_lines, text_format
 from weekfeat.specs import EVENTS, DatasetSpec, Field
 
 
@@ -43,6 +45,39 @@ def read_flat_records(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return flatten(read_records(lines, spec), spec, carry=LINE)
 
 
+def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Every line without its text, but with all that the raw check and the load need of it.
+
+    That is its ``role``, whether it ``is_plain`` or ``undecodable``, the ``names`` that it adds to its file's columns,
+    the declared columns in which it has an invalid value (``faults``), and its typed ``record``.
+    """
+    picked, declared = pick_declared(split_lines(lines, spec), spec)
+    return picked.select(
+        *LINE,
+        "role",
+        "is_plain",
+        F.expr("NOT is_valid_utf8(line) AS undecodable"),
+        F.expr("names" if spec.kind == EVENTS else "IF(role = 'header', names, NULL) AS names"),
+        labels_where(invalid_values(declared, spec)).alias("faults"),
+        F.struct(*typed_values(declared, spec)).alias("record"),
+    ).withColumn("names", F.coalesce("names", "faults"))
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """What ``read_records`` gives, from the result of ``parse_lines``."""
+    return parsed.where(IS_RECORD).select(*LINE, "record.*")
+
+
+def invalid_values(declared: Sequence[DeclaredCell], spec: DatasetSpec) -> dict[str, Column]:
+    """By column, whether its value is one that the raw check counts as invalid."""
+    text = text_format(spec)
+    return {
+        item.field.name: text.is_filled(F.col(item.column)) & ~text.is_valid(F.col(item.column), item.field.type)
+        for item in declared
+        if item.field.type in CHECKED_TYPES
+    }
+
+
 def pick_declared(
     split: DataFrame, spec: DatasetSpec, nested: bool = True
 ) -> tuple[DataFrame, tuple[DeclaredCell, ...]]:

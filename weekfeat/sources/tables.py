@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
 from weekfeat.sources.files import Deliveries
-from weekfeat.specs import EVENTS, SPECS, DatasetSpec
+from weekfeat.specs import SPECS, DatasetSpec
 
 _LINES = "delivery_id bigint, line_no bigint, line string"
 
@@ -67,31 +67,17 @@ def read_activity(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpe
     return sources_as_activity(read_sources(spark, data_dir, specs))
 
 
-def read_line_tables(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> dict[str, DataFrame]:
-    """The raw lines by dataset, as they are stored."""
-    return {spec.name: read_table(spark, data_dir, LINE_TABLES[spec.name]) for spec in specs}
-
-
 def read_lines(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> dict[str, DataFrame]:
-    """The raw lines by dataset, ready to be parsed."""
-    tables = read_line_tables(spark, data_dir, specs)
-    return tables | {spec.name: _spread(tables[spec.name]) for spec in specs if spec.kind == EVENTS}
+    """The raw lines by dataset."""
+    columns = ("delivery_id", "line_no", "line")
+    return {spec.name: read_table(spark, data_dir, LINE_TABLES[spec.name]).select(*columns) for spec in specs}
 
 
 def read_delivered_files(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
     """The deliveries that have any line, whether or not the table ``deliveries`` lists them."""
-    ids = Deliveries.of_lines(read_line_tables(spark, data_dir, specs)).ids
-    return Deliveries(ids, read_lines(spark, data_dir, specs))
+    return Deliveries.of_lines(read_lines(spark, data_dir, specs))
 
 
 def read_listed_deliveries(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
     """The deliveries of the table ``deliveries``, whether or not they have files."""
     return Deliveries(read_table(spark, data_dir, "deliveries"), read_lines(spark, data_dir, specs))
-
-
-def _spread(lines: DataFrame) -> DataFrame:
-    """JSON lines compress so well that a table too small to be split is still worth parsing on all cores."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 2 > cores:
-        return lines
-    return lines.repartition(cores, "delivery_id", "line_no")
