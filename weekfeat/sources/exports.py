@@ -8,15 +8,17 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weekfeat.functions.columns import quoted
-from weekfeat.session import concurrently
+from weekfeat.session import concurrently, unique_name
 from weekfeat.sources.commits import CommitLog
+from weekfeat.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +59,22 @@ class Export:
 
 
 def export_table(rows: DataFrame, location: str, name: str = "final") -> Export:
-    """Overwrite ``<name>.parquet`` and ``<name>.csv`` in ``location``.
+    """Replace ``<name>.parquet`` and ``<name>.csv`` in ``location``.
 
-    The CSV is made from the written Parquet, so the table is computed once and both hold the same rows.
+    Both are written in a folder of ``_attempts`` and then moved into place, so a failed write leaves the previous
+    export whole. That export is kept in the same folder. Where a move is not atomic, use ``publish_export``.
     """
-    csv_path, parquet_path = (f"{location.rstrip('/')}/{name}.{suffix}" for suffix in ("csv", "parquet"))
-    rows.write.mode("overwrite").parquet(parquet_path)
-    written = _read_back(rows, parquet_path)
-    written.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(csv_path)
-    export = Export(csv_path, parquet_path, written.schema, written.count())
-    log.info("exported %d rows to %s and %s", export.row_count, csv_path, parquet_path)
-    return export
+    folder, attempt = Folder(rows.sparkSession, location), f"_attempts/{unique_name(name)}"
+    staged = _write_both_formats(rows, f"{folder.path}/{attempt}", name)
+    names = [f"{name}.csv", f"{name}.parquet"]
+    retiring = [(each, f"{attempt}/previous-{each}") for each in names if folder.has(each)]
+    with ExitStack() as undo:
+        for source, target in [*retiring, *((f"{attempt}/{each}", each) for each in names)]:
+            folder.move(source, target)
+            undo.callback(folder.move, target, source)
+        undo.pop_all()
+    csv_path, parquet_path = (f"{folder.path}/{each}" for each in names)
+    return _logged(replace(staged, csv_path=csv_path, parquet_path=parquet_path))
 
 
 def export_dated(rows: DataFrame, location: str, run_date: date) -> Export:
@@ -79,9 +86,9 @@ def publish_export(rows: DataFrame, location: str, run_id: str | int) -> Export:
     """Replace the export of ``location`` in one step, once both formats are completely written."""
     commits = CommitLog(rows.sparkSession, location)
     folder = commits.new_folder(run_id)
-    export = export_table(rows, f"{commits.path}/{folder}")
+    export = _write_both_formats(rows, f"{commits.path}/{folder}", "final")
     commits.commit(run_id, {**vars(export), "schema": export.schema.jsonValue()})
-    return export
+    return _logged(export)
 
 
 def published_export(spark: SparkSession, location: str, run_id: str | int | None = None) -> Export | None:
@@ -121,6 +128,20 @@ def write_tables(tables: Mapping[str, DataFrame], location: str, split_by: Seque
     return dict(zip(tables, stored, strict=True))
 
 
+def _write_both_formats(rows: DataFrame, location: str, name: str) -> Export:
+    """The CSV is made from the written Parquet, so the table is computed once and both hold the same rows."""
+    csv_path, parquet_path = (f"{location}/{name}.{suffix}" for suffix in ("csv", "parquet"))
+    rows.write.parquet(parquet_path)
+    written = _read_back(rows, parquet_path)
+    written.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(csv_path)
+    return Export(csv_path, parquet_path, written.schema, written.count())
+
+
+def _logged(export: Export) -> Export:
+    log.info("exported %d rows to %s and %s", export.row_count, export.csv_path, export.parquet_path)
+    return export
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     """Spark puts partition columns last, so the order of the columns is restored."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
