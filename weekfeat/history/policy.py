@@ -27,13 +27,13 @@ def run_decisions(history: DataFrame, required: Sequence[tuple[str, str]] = REQU
         for dataset, stage in required
     }
     runs = (
-        current_reports(history)
-        .groupBy("feed_id", "run_ts")
+        current_reports(history, ["feed_id"])
+        .groupBy("feed_id", "_block", "run_ts")
         .agg(
             labels_where({label: ~ok for label, ok in outcomes.items()}).alias("failed"),
             labels_where({label: ok.isNull() for label, ok in outcomes.items()}).alias("absent"),
         )
-        .selectExpr("feed_id", "run_ts", "size(failed) + size(absent) = 0 AS proceed", "failed", "absent")
+        .selectExpr("feed_id", "_block", "run_ts", "size(failed) + size(absent) = 0 AS proceed", "failed", "absent")
     )
     return runs_of("feed_id").running(runs, "max", {"last_good_ts": F.expr("IF(proceed, run_ts, NULL)")})
 

@@ -1,11 +1,12 @@
 """How each feed's files change from run to run.
 
-The reports of a feed are put in order a day at a time (see ``Series``), so a feed that runs far more often
+The reports of a feed are put in order four weeks at a time (see ``Series``), so a feed that runs far more often
 than the others doesn't end up in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,15 @@ SOURCE = ("feed_id", "dataset")
 
 def runs_of(*keys: str) -> Series:
     """The reports that share ``keys``, in the order of their runs."""
-    return Series(keys, ["run_ts"], time_slot("run_ts", timedelta(days=1)))
+    return Series(keys, ["run_ts"], time_slot("run_ts", timedelta(weeks=4)))
 
 
-def current_reports(history: DataFrame) -> DataFrame:
-    """One report per check and run: a report that was stored again supersedes the earlier copy."""
-    return newest(history, [*CHECK, "run_ts"], ["report_id"])
+def current_reports(history: DataFrame, series: Sequence[str] = SOURCE) -> DataFrame:
+    """One report per check and run: a report that was stored again supersedes the earlier copy.
+
+    The reports are left in the blocks of ``runs_of(*series)``, which then needs no shuffle to order them.
+    """
+    return newest(runs_of(*series).in_blocks(history), [*CHECK, "_block", "run_ts"], ["report_id"])
 
 
 def current_raw_reports(history: DataFrame) -> DataFrame:
@@ -44,21 +48,9 @@ def column_changes(history: DataFrame) -> DataFrame:
 
 def column_periods(history: DataFrame) -> DataFrame:
     """The periods during which each column of a source existed; ``valid_to`` is null while it still does."""
-    counted = runs_of(*SOURCE).reversed().running(_column_sets(history), "sum", {"runs_left": F.lit(1)})
-    turns = _compare_columns(counted).select(
-        *SOURCE, "run_ts", "runs_left", "added", F.expr("explode(concat(added, removed)) AS column_name")
-    )
-    # A column's turns alternate between appearing and vanishing, so the next turn ends a period.
-    periods = (
-        runs_of(*SOURCE, "column_name")
-        .reversed()
-        .look_back(
-            turns.withColumn("added", F.expr("array_contains(added, column_name)")),
-            lambda later: {"valid_to": F.lag("run_ts").over(later), "left_after": F.lag("runs_left").over(later)},
-        )
-    )
-    return periods.where("added").selectExpr(
-        *SOURCE, "column_name", "run_ts AS valid_from", "valid_to", "runs_left - zeroifnull(left_after) AS report_count"
+    periods = runs_of(*SOURCE).periods(_column_sets(history), F.col("columns"), {"report_count": F.lit(1)})
+    return periods.selectExpr(
+        *SOURCE, "label AS column_name", "first AS valid_from", "after AS valid_to", "report_count"
     )
 
 
@@ -86,7 +78,7 @@ def size_alerts(history: DataFrame, recent_runs: int = 8, least_runs: int = 4, f
     """The runs whose row count is over ``factor`` times above or below the median of the recent runs."""
     sized = current_raw_reports(history).where("read_error IS NULL AND row_count IS NOT NULL")
     compared = runs_of(*SOURCE).look_back(
-        sized.select(*SOURCE, "run_ts", "row_count"),
+        sized.select(*SOURCE, "_block", "run_ts", "row_count"),
         lambda runs: {"recent": F.sort_array(F.collect_list("row_count").over(runs.rowsBetween(-recent_runs, -1)))},
         reach=recent_runs,
     )
@@ -102,29 +94,16 @@ def size_alerts(history: DataFrame, recent_runs: int = 8, least_runs: int = 4, f
 
 def failing_periods(history: DataFrame) -> DataFrame:
     """Each unbroken sequence of failed reports of a check, and when it recovered."""
-    next_success = {"recovered_at": F.expr("IF(ok, run_ts, NULL)")}
-    reports = current_reports(history).selectExpr(*CHECK, "run_ts", "ok", "read_error IS NOT NULL AS unreadable")
-    return (
-        runs_of(*CHECK)
-        .reversed()
-        .running(reports, "min", next_success)
-        .where("NOT ok")
-        .groupBy(*CHECK, "recovered_at")
-        .agg(
-            F.expr("min(run_ts) AS first_failed"),
-            F.expr("max(run_ts) AS last_failed"),
-            F.expr("count(*) AS failures"),
-            F.expr("count_if(unreadable) AS read_errors"),
-        )
-        .select(*CHECK, "first_failed", "last_failed", "recovered_at", "failures", "read_errors")
-    )
+    failed = F.expr("IF(ok, array(), array('failed'))")
+    sums = {"failures": F.lit(1), "read_errors": F.expr("int(read_error IS NOT NULL)")}
+    periods = runs_of(*CHECK).periods(current_reports(history, CHECK), failed, sums)
+    return periods.selectExpr(*CHECK, "first AS first_failed", "last AS last_failed", "after AS recovered_at", *sums)
 
 
 def _column_sets(history: DataFrame) -> DataFrame:
     readable = current_raw_reports(history).where("read_error IS NULL")
-    return readable.selectExpr(
-        *SOURCE, "run_ts", "sort_array(array_distinct(array_compact(coalesce(present_columns, array())))) AS columns"
-    )
+    columns = "sort_array(array_distinct(array_compact(coalesce(present_columns, array())))) AS columns"
+    return readable.selectExpr(*SOURCE, "_block", "run_ts", columns)
 
 
 def _compare_columns(column_sets: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _INPUTS = (
 
 def failure_examples(history: DataFrame) -> DataFrame:
     """Each raw report with whether it ``failed``, and the outcomes of its source's recent runs, latest first."""
-    reports = current_raw_reports(history).selectExpr(*SOURCE, "run_ts", "NOT ok AS failed")
+    reports = current_raw_reports(history).selectExpr(*SOURCE, "_block", "run_ts", "NOT ok AS failed")
     return runs_of(*SOURCE).look_back(
         reports,
         lambda runs: {

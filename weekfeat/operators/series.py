@@ -37,6 +37,13 @@ class Series:
         """The same series from its end, for looking ahead."""
         return replace(self, descending=not self.descending)
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows into their blocks, with the column ``_block``.
+
+        Windows and aggregations by the keys, that column and any others share this shuffle with the next method.
+        """
+        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+
     def look_back(
         self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int = 1
     ) -> DataFrame:
@@ -46,7 +53,7 @@ class Series:
         """
         in_block = self._window("_block")
         within = columns(in_block)
-        marked = rows.withColumn("_block", self.block).withColumns(
+        marked = self._with_block(rows).withColumns(
             {
                 **within,
                 "_head": F.row_number().over(in_block) <= reach,
@@ -64,7 +71,7 @@ class Series:
         over_rows, combine = _RUNNING[aggregate]
         in_block = self._window("_block")
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        partial = rows.withColumn("_block", self.block).withColumns(
+        partial = self._with_block(rows).withColumns(
             {
                 **{name: over_rows(value).over(so_far) for name, value in values.items()},
                 "_tail": F.lead("_block").over(in_block).isNull(),
@@ -80,6 +87,53 @@ class Series:
         final = {name: combine(name, F.max(f"_carried_{name}").over(whole_block)) for name in values}
         return partial.withColumns(carried).withColumns(final).drop("_block", "_tail", *carried)
 
+    def periods(self, rows: DataFrame, labels: Column, sums: Mapping[str, Column]) -> DataFrame:
+        """One row per longest unbroken sequence of rows whose array of distinct ``labels`` holds a ``label``.
+
+        It has the ``first`` and ``last`` value of the single, ascending order column, that of the row ``after`` them
+        or null, and the ``sums`` over its rows. Sequences are found within blocks, and only those that touch a
+        block's edge meet to be joined.
+        """
+        (order,), in_block = self.order, self._window("_block")
+        numbered = self._with_block(rows).select(
+            *self.keys,
+            "_block",
+            F.row_number().over(in_block).alias("_place"),
+            F.col(order).alias("first"),
+            F.col(order).alias("last"),
+            F.lead(order).over(in_block).alias("after"),
+            labels.alias("label"),
+            *(value.alias(name) for name, value in sums.items()),
+        )
+        # A block's first row stays even without a label, because it ends the sequences of the block before.
+        held = numbered.withColumn("label", F.explode_outer("label")).where("label IS NOT NULL OR _place = 1")
+        gaps = F.col("_place") - F.row_number().over(Window.partitionBy(*self.keys, "_block", "label").orderBy("first"))
+        united = [
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("after", "last").alias("after"),
+            *(F.sum(name).alias(name) for name in sums),
+        ]
+        at_edge = F.expr("min(_place) = 1 OR count(after) < count(*) AS _at_edge")
+        pieces = held.withColumn("_gaps", gaps).groupBy(*self.keys, "_block", "label", "_gaps").agg(at_edge, *united)
+
+        meeting = [*self.keys, "_inner_block"]
+        later = Window.partitionBy(*meeting).orderBy(F.desc("_block")).rangeBetween(Window.unboundedPreceding, -1)
+        same_label = Window.partitionBy(*meeting, "label").orderBy("first")
+        return (
+            pieces.withColumn("_inner_block", F.expr("IF(_at_edge, NULL, _block)"))
+            .withColumn("after", F.coalesce("after", F.min("first").over(later)))
+            .where("label IS NOT NULL")
+            .withColumn("_is_new", ~F.lag("after").over(same_label).eqNullSafe(F.col("first")))
+            .withColumn("_number", F.count_if("_is_new").over(same_label))
+            .groupBy(*meeting, "label", "_number")
+            .agg(*united)
+            .drop("_inner_block", "_number")
+        )
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows if "_block" in rows.columns else rows.withColumn("_block", self.block)
+
     def _window(self, part: Column | str) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*self.keys, part).orderBy(*map(direction, self.order))

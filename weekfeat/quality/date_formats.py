@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.functions.cells import cell
 from weekfeat.operators.joins import lookup
+from weekfeat.session import materialize
 from weekfeat.sources.lines import IS_RECORD, split_lines
 from weekfeat.specs import PAYS, DatasetSpec
 
@@ -52,7 +53,7 @@ def read_dates(lines: DataFrame, spec: DatasetSpec = PAYS, formats: Sequence[str
     choice = F.col("choice")
     day = F.coalesce(*[F.when(choice == index, reading) for index, reading in enumerate(readings)])
     return (
-        lookup(texts, chosen, ["delivery_id"])
+        lookup(texts, materialize(chosen, "date-formats"), ["delivery_id"])
         .select(
             *texts.columns,
             F.get(F.lit(list(formats)), choice).alias("date_format"),
