@@ -9,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_sql, assert_same_rows, data_files, tuples
 from tests.odd_tables import write_tables
-from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay
+from tests.rows import LANDED, arrow_table, delivery, event, event_line, monday, pay, write_delivery
 from weekfeat.history.policy import run_decisions
-from weekfeat.quality.reports import DataQualityError
+from weekfeat.plans.archive import archive_deliveries
 from weekfeat.sources.commits import CommitLog
+from weekfeat.sources.files import read_deliveries
 from weekfeat.sources.tables import LINE_TABLES
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
-from weekfeat.streaming.replay import catch_up, replay
+from weekfeat.streaming.replay import replay
 from weekfeat.streaming.sql import REFRESHED_FEATURES
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
@@ -65,7 +66,8 @@ def test_daily_totals_count_late_and_undated_rows_once(start, refresh_with_stops
     job = start(DailyTotals)
     land(job, prints=[event(monday(9)), event(None)])
     land(job, prints=[event(monday(0))], pays=[pay(monday(0), 1.25)])
-    assert len(job.refresh(files_per_batch=1)) == 2
+    job.refresh(files_per_batch=1)
+    assert job.totals.has(1) and not job.totals.has(2)
     land(job, prints=[event(monday(0)), event(None)], taps=[event(monday(0))])
     refresh_with_stops(job)
     job.refresh()
@@ -90,8 +92,9 @@ def test_tables_of_many_files_are_streamed_where_they_lie_in_any_order(spark, od
     for name in FeatureRefresh.follows:
         rows = pq.read_table(f"{odd_dir}/{name}.parquet")
         pq.write_to_dataset(rows, tmp_path / f"{name}.parquet", max_rows_per_file=300, row_group_size=300)
-    job = catch_up(FeatureRefresh, spark, str(tmp_path), f"{tmp_path}/job")
-    assert job.inbox == str(tmp_path) and job.features.has(2)
+    job = FeatureRefresh(spark, str(tmp_path), f"{tmp_path}/job")
+    job.refresh(files_per_batch=1)
+    assert job.features.has(2)
     assert_matches_sql(job.features.read(), odd_dir, REFRESHED_FEATURES)
 
 
@@ -101,9 +104,11 @@ def test_line_counts_add_up_over_batches(start, refresh_with_stops):
     land(job, print_lines=[(5, 3, event_line()), (5, 2, '{"day":')])
     job.refresh()
     assert_same_rows(job.counts.read(), [("prints", 5, 0, 1, 1, 0, 0)])
+    first_files = set(job.counts.read().inputFiles())
     land(job, print_lines=[(5, 1, event_line("soon", user="me"))], tap_lines=[(5, 1, " ")])
     refresh_with_stops(job)
     assert_same_rows(job.counts.read(), [("prints", 5, 0, 2, 1, 1, 1), ("taps", 5, 1, 0, 0, 0, 0)])
+    assert first_files and first_files < set(job.counts.read().inputFiles())
 
 
 def test_the_feature_table_moves_on_with_a_new_week_and_takes_in_late_rows(start, refresh_with_stops):
@@ -140,6 +145,21 @@ def test_deliveries_are_loaded_or_rejected_once(start, refresh_with_stops):
     assert_same_rows(run_decisions(job.history.read()).select("feed_id", "proceed"), [(8, True), (9, False)])
 
 
+def test_an_ingest_opens_only_the_lines_of_its_own_hours(spark, tmp_path):
+    for name, landed in {"old": 0, "new": 10**9}.items():
+        for file in os.scandir(write_delivery(tmp_path / "raw" / name)):
+            os.utime(file, (0, landed))
+    archive_deliveries(read_deliveries(spark, f"{tmp_path}/raw"), f"{tmp_path}/tables", f"{tmp_path}/reports")
+    older = list(tmp_path.glob("tables/*/landed_hour=1970-01-01T00/part-*"))
+    for part in older:
+        part.write_text("corrupted for the test, so that opening it fails")
+    job = DeliveryIngest(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", lines_dir=f"{tmp_path}/tables")
+    listed = pq.read_table(tmp_path / "tables" / "deliveries.parquet").drop_columns("folder").sort_by("landed_at")
+    land(job, deliveries=tuples(listed)[1:])
+    job.refresh()
+    assert len(older) == 3 and [table.read().count() for table in job.records.values()] == [1, 1, 1]
+
+
 def test_repeats_are_dropped_while_timely_and_then_forgotten(start, refresh_with_stops):
     job, day = start(DistinctPrints), monday(0)
     land(job, prints=[event(day, landed=at(day)), event(day, landed=at(day)), event(None, landed=at(day))])
@@ -151,21 +171,23 @@ def test_repeats_are_dropped_while_timely_and_then_forgotten(start, refresh_with
     land(job, prints=[event(day, user=3, landed=at(monday(1, 1))), event(monday(5), landed=at(monday(5)))])
     job.refresh()
     land(job, prints=[event(monday(5), landed=at(monday(5)))])
-    (progress,) = job.refresh()
-    assert progress.stateOperators[0].numRowsRemoved == 3
-    assert_same_rows(job.distinct().select("day", "user_id"), [(day, 1), (day, None), (monday(1), 1), (monday(5), 1)])
-    assert_same_rows(job.set_aside().select("day", "user_id"), [(None, 1), (day, 3)])
+    job.refresh()
+    assert_same_rows(job.remembered.read().select("day"), [(monday(5),)])
+    distinct = [(day, 1), (day, None), (monday(1), 1), (monday(5), 1)]
+    assert_same_rows(job.distinct.read().select("day", "user_id"), distinct)
+    assert_same_rows(job.set_aside.read().select("day", "user_id"), [(None, 1), (day, 3)])
 
     land(job, prints=[event(day, user=4, landed=at(day))])
-    with pytest.raises(DataQualityError, match="1 prints .* came out of order"):
-        job.refresh()
+    refresh_with_stops(job)
+    assert_same_rows(job.distinct.read().select("day", "user_id"), distinct)
+    assert_same_rows(job.set_aside.read().select("day", "user_id"), [(None, 1), (day, 3), (day, 4)])
 
 
 def test_a_replay_copes_with_rows_from_the_ends_of_the_calendar(start, tmp_path):
     days = [date.min, date(1970, 1, 1), *map(monday, range(30)), date.max]
     job = start(DistinctPrints)
     replay(job, write_tables(tmp_path / "tables", {"prints": [event(day, landed=at(day)) for day in days * 2]}))
-    assert_same_rows(job.distinct().select("day"), [(day,) for day in days])
+    assert_same_rows(job.distinct.read().select("day"), [(day,) for day in days])
     portions = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "inbox")]
     assert len(portions) == 3 and max(portions) < len(days)
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekfeat.features.table import published_measures
 from weekfeat.functions import money
 from weekfeat.operators.activity import COUNTS, PAIR, trailing_activity
 from weekfeat.operators.joins import complete
-from weekfeat.operators.upsert import newest, upsert
+from weekfeat.operators.upsert import newest
 from weekfeat.operators.weeks import in_week, in_weeks_before
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import BatchTable, GrowingTable
 
 
 def weekly_snapshots(activity: DataFrame) -> DataFrame:
@@ -33,20 +33,24 @@ class FeatureStore:
     """The newest features of each user and category. ``change`` tells what the last upsert did to a row."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path)
+        self._table = GrowingTable(spark, path, combine=self._newest)
 
     def upsert(self, batch: str | int, snapshots: DataFrame) -> None:
-        """Apply snapshot rows of any weeks. A row never replaces one of a later week."""
-        version = ["as_of_week"]
-        incoming = newest(snapshots, PAIR, version)
-        if self._table.exists():
-            self._table.replace(batch, upsert(self._table.read(), incoming, PAIR, version))
-        else:
-            self._table.replace(batch, incoming.withColumn("change", F.lit("inserted")))
+        """Apply snapshot rows of any weeks, writing only those. A row never replaces one of a later week."""
+        number = self._table.notes().get("upserts", 0) + 1
+        rows = snapshots.withColumns({"first_upsert": F.lit(number), "upsert": F.lit(number)})
+        self._table.append(batch, rows, notes={"upserts": number})
 
     def read(self) -> DataFrame:
         """One row per user and category."""
-        return self._table.read()
+        latest = self._table.notes().get("upserts", 0)
+        change = f"CASE {latest:d} WHEN first_upsert THEN 'inserted' WHEN upsert THEN 'updated' ELSE 'kept' END"
+        return self._table.read().withColumn("change", F.expr(change)).drop("first_upsert", "upsert")
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        known_since = F.min("first_upsert").over(Window.partitionBy(*PAIR))
+        return newest(rows.withColumn("first_upsert", known_since), PAIR, ["as_of_week", "upsert"])
 
 
 class WeeklyTotals:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.functions.dates import date_literal
 from weekfeat.operators.upsert import newest
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import GrowingTable
 
 CHECK = ("feed_id", "dataset", "stage")
 
@@ -35,10 +35,10 @@ def as_history(reports: DataFrame) -> DataFrame:
 
 
 class ReportHistory:
-    """An append-only table of reports with a partition per month. Stored files are never rewritten."""
+    """An append-only table of reports with a partition per month. Stored reports never change."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, partition="trunc(run_ts, 'MONTH')")
+        self._table = GrowingTable(spark, path, partition="trunc(run_ts, 'MONTH')")
 
     def import_reports(self, batch: str | int, reports: DataFrame) -> None:
         """Take over reports from before deliveries were recorded, as they are."""
@@ -67,11 +67,11 @@ class LatestReports:
     """One report per feed, dataset and stage: that of the latest run, and of those the last one stored."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path)
+        self._table = GrowingTable(spark, path, combine=self._latest)
 
     def upsert(self, batch: str | int, reports: DataFrame) -> None:
         """Apply reports. The outcome doesn't depend on how they are split into batches, or on their order."""
-        self._table.merge(batch, reports, self._latest)
+        self._table.append(batch, reports)
 
     def read(self) -> DataFrame:
         """The current report of each check."""

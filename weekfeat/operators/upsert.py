@@ -15,25 +15,3 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Apply ``incoming`` to ``stored``, both with one row per key, never replacing a row by an older one.
-
-    The column ``change`` says what happened to each key: inserted, updated or kept.
-    """
-    values = [name for name in incoming.columns if name not in keys]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*values).alias(side), F.struct(*version).alias(f"{side}_version"))
-
-    change = F.expr(
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new_version >= old_version THEN 'updated' ELSE 'kept' END"
-    )
-    return (
-        packed(stored, "old")
-        .join(packed(incoming, "new"), list(keys), "full")
-        .withColumn("change", change)
-        .withColumn("winner", F.expr("IF(change = 'kept', old, new)"))
-        .select(*keys, "winner.*", "change")
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from weekfeat.history.store import as_history
@@ -9,7 +11,7 @@ from weekfeat.operators.joins import lookup
 from weekfeat.plans.load import admit
 from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.tables import LINE_TABLES
+from weekfeat.sources.tables import HOUR_OF_LANDING, LANDED_HOUR, LINE_TABLES
 from weekfeat.specs import SPECS
 
 
@@ -17,7 +19,8 @@ def archive_deliveries(folders: Deliveries, data_dir: str, report_dir: str, stri
     """Write new tables to ``data_dir`` from what ``read_deliveries`` found.
 
     ``deliveries`` and the tables of lines get every delivery, and ``report_history`` their reports. The typed
-    sources get the records of those that pass, each with the time its delivery landed.
+    sources get the records of those that pass, each with the time its delivery landed. Lines are kept in a folder
+    per hour of landing.
     """
     deliveries = _numbered(folders)
     admitted = admit(deliveries, report_dir, strict=strict)
@@ -26,16 +29,18 @@ def archive_deliveries(folders: Deliveries, data_dir: str, report_dir: str, stri
     for spec in SPECS:
         records = lookup(admitted.nested[spec.name], accepted, ["delivery_id"])
         tables[spec.name] = records.select(*spec.column_names, "landed_at")
-        tables[LINE_TABLES[spec.name]] = deliveries.lines[spec.name]
     write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, data_dir)
+    hours = deliveries.ids.selectExpr("delivery_id", f"{HOUR_OF_LANDING} AS {LANDED_HOUR}")
+    lines = {LINE_TABLES[name]: lookup(rows, hours, ["delivery_id"]) for name, rows in deliveries.lines.items()}
+    write_tables({f"{name}.parquet": rows for name, rows in lines.items()}, data_dir, split_by=[LANDED_HOUR])
 
 
 def _numbered(folders: Deliveries) -> Deliveries:
     """Identify deliveries and feeds by the hash of their path, which stays the same from run to run."""
-    number = {"delivery_id": F.xxhash64("delivery_id")}
-    ids = folders.ids.withColumns({**number, "feed_id": F.xxhash64("feed_id"), "folder": F.col("delivery_id")})
-    clash = ids.groupBy("delivery_id").agg(F.expr("count(*) AS folders"), F.max("folder")).where("folders > 1").first()
+    ids = folders.ids.withColumns({"feed_id": F.xxhash64("feed_id"), "folder": F.col("delivery_id")})
+    numbered = replace(folders, listed=ids).renumbered(F.xxhash64("delivery_id"))
+    sharing = numbered.ids.groupBy("delivery_id").agg(F.expr("count(*) AS folders"), F.max("folder"))
+    clash = sharing.where("folders > 1").first()
     if clash is not None:
         raise ValueError(f"the path {clash[-1]} has the same hash as that of another delivery; rename it")
-    lines = {name: table.withColumns(number) for name, table in folders.lines.items()}
-    return Deliveries(ids, lines, None if folders.files is None else folders.files.withColumns(number))
+    return numbered

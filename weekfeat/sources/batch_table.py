@@ -13,6 +13,7 @@ from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.folders import Folder
 
 _PART = "part"
+_FOLD_BASE = 8
 
 
 class BatchTable:
@@ -56,12 +57,8 @@ class BatchTable:
         current = self._log.latest()
         if current is None:
             raise FileNotFoundError(f"no complete batch in {self._log.path}")
-        paths = [
-            f"{self._log.path}/{folder}"
-            for folder, partition in current["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(current["schema"])).parquet(*paths)
+        folders = [folder for folder, name in current["folders"].items() if partitions is None or name in partitions]
+        return self._scan(folders, StructType.fromJson(current["schema"]))
 
     def unused_folders(self) -> list[str]:
         """The folders that hold no current rows, which an operator may remove while no job uses the table."""
@@ -78,7 +75,8 @@ class BatchTable:
         current = self._current()
         kept = {folder: partition for folder, partition in current["folders"].items() if partition not in forget}
         details = {
-            "folders": kept | self._write(batch, rows),
+            "folders": self._add(batch, rows, kept, current["batches"] + 1),
+            "batches": current["batches"] + 1,
             "schema": rows.schema.jsonValue(),
             "notes": current["notes"] | (notes or {}),
         }
@@ -106,19 +104,58 @@ class BatchTable:
         self.append(batch, combine(rows), notes, forget=touched)
 
     def _current(self) -> dict[str, Any]:
-        return self._log.latest() or {"folders": {}, "notes": {}}
+        return self._log.latest() or {"folders": {}, "notes": {}, "batches": 0}
 
-    def _write(self, batch: str | int, rows: DataFrame) -> dict[str, str]:
-        """Write new folders, and tell the partition of each."""
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._log.path}/{folder}" for folder in folders))
+
+    def _add(self, batch: str | int, rows: DataFrame, kept: dict[str, str], number: int) -> dict[str, str]:
+        """Write the table's ``number``-th batch, and tell the partition of each folder that is then current."""
         folder = self._log.new_folder(batch)
         path = f"{self._log.path}/{folder}"
         if self._partition is None:
             rows.write.parquet(path)
-            return {folder: str(batch)}
+            return kept | {folder: str(batch)}
         labelled = rows.withColumn(_PART, _label(F.expr(self._partition)))
         labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         names = Folder(self._spark, path).names(f"{_PART}=*")
-        return {f"{folder}/{name}": name.removeprefix(f"{_PART}=") for name in names}
+        return kept | {f"{folder}/{name}": name.removeprefix(f"{_PART}=") for name in names}
+
+
+class GrowingTable(BatchTable):
+    """A table that is only appended to, so a batch costs what it holds.
+
+    Rows that add to or supersede earlier ones are resolved by ``combine`` when they are read; it must give the same
+    result if some of its input has been combined before. Every 8th batch folds the 7 before it into its own folder,
+    every 64th the 63 before it, and so on. So n batches leave about log n folders, and rewrite a row as often.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, path, partition)
+        self._combine = combine
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._combine(super().read(partitions))
+
+    def append(
+        self, batch: str | int, rows: DataFrame, notes: dict[str, Any] | None = None, forget: Collection[str] = ()
+    ) -> None:
+        super().append(batch, self._combine(rows), notes, forget)
+
+    def _add(self, batch: str | int, rows: DataFrame, kept: dict[str, str], number: int) -> dict[str, str]:
+        span = 1
+        while number % (span * _FOLD_BASE) == 0:
+            span *= _FOLD_BASE
+        older = {folder: name for folder, name in kept.items() if int(folder.split("-")[0]) <= number - span}
+        if len(older) < len(kept):
+            rows = self._combine(self._scan(kept.keys() - older.keys(), rows.schema).union(rows))
+        return super()._add(f"{number}-{batch}", rows, older, number)
 
 
 def _label(partition: Column) -> Column:

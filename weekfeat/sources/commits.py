@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,11 +22,16 @@ _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 class CommitLog:
-    """The markers of one location. Each belongs to a named batch of work and holds a few details."""
+    """The markers of one location. Each belongs to a named batch of work and holds a few details.
+
+    Markers are numbered without gaps, and every batch but the newest has a file that names its number. So any marker
+    is found by a few probes, and they are never listed.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_commits")
+        self._seen = 0
 
     def new_folder(self, batch: str | int) -> str:
         """An unused folder name for one attempt at a batch."""
@@ -33,21 +39,34 @@ class CommitLog:
 
     def commit(self, batch: str | int, details: dict[str, Any]) -> None:
         """Declare a batch complete and make it the newest."""
-        previous = self._markers.last_name("*@*.json")
-        number = int(previous.split("@")[0]) + 1 if previous else 0
-        self._markers.create_text(f"{number:010d}@{_checked(batch)}.json", json.dumps(details))
+        count = self._count()
+        if count and not self._markers.has(pointer := f"{self._marker(count - 1)['batch']}.number"):
+            self._markers.create_text(pointer, str(count - 1))
+        self._markers.create_text(f"{count}.json", json.dumps({"batch": _checked(batch), "details": details}))
 
     def find(self, batch: str | int) -> dict[str, Any] | None:
         """The details of a batch, if it is complete."""
-        return self._newest(f"*@{_checked(batch)}.json")
+        marker = self._marker(self._count() - 1)
+        if self._markers.has(pointer := f"{_checked(batch)}.number"):
+            marker = self._marker(int(self._markers.read_text(pointer)))
+        return marker["details"] if marker["batch"] == str(batch) else None
 
     def latest(self) -> dict[str, Any] | None:
         """The details of the batch that was completed last."""
-        return self._newest("*@*.json")
+        return self._marker(self._count() - 1)["details"]
+
+    def _marker(self, number: int) -> dict[str, Any]:
+        return json.loads(self._markers.read_text(f"{number}.json")) if number >= 0 else {"batch": "", "details": None}
+
+    def _count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not self._markers.has(f"{number}.json")
 
-    def _newest(self, pattern: str) -> dict[str, Any] | None:
-        name = self._markers.last_name(pattern)
-        return json.loads(self._markers.read_text(name)) if name else None
+        ahead = 0
+        while not is_free(self._seen + ahead):
+            ahead = 2 * ahead + 1
+        self._seen += bisect_left(range(self._seen, self._seen + ahead), True, key=is_free)
+        return self._seen
 
 
 def _checked(batch: str | int) -> str:

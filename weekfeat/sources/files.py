@@ -54,6 +54,12 @@ class Deliveries:
         lines = {name: lookup(table, ids, ["delivery_id"], "left_semi") for name, table in self.lines.items()}
         return replace(self, listed=ids, lines=lines)
 
+    def renumbered(self, delivery_id: Column) -> Deliveries:
+        """The same deliveries under ids that are derived from their present ones."""
+        ids, files = (rows and rows.withColumn("delivery_id", delivery_id) for rows in (self.listed, self.files))
+        lines = {name: table.withColumn("delivery_id", delivery_id) for name, table in self.lines.items()}
+        return Deliveries(ids, lines, files)
+
 
 def read_files(spark: SparkSession, location: str, spec: DatasetSpec) -> DataFrame:
     """The typed records of a CSV or NDJSON file, folder or glob, each with the path of its ``file``."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
 from weekfeat.sources.files import Deliveries
+from weekfeat.sources.folders import Folder
 from weekfeat.specs import SPECS, DatasetSpec
 
 _LINES = "delivery_id bigint, line_no bigint, line string"
@@ -38,6 +39,10 @@ SCHEMAS = {
 
 LINE_TABLES = {"pays": "pay_lines", "taps": "tap_lines", "prints": "print_lines"}
 
+# A table of lines may have a folder for each hour in which deliveries landed, named by this column and value.
+LANDED_HOUR = "landed_hour"
+HOUR_OF_LANDING = "replace(left(string(landed_at), 13), ' ', 'T')"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies, as one file or as a folder of files."""
@@ -73,6 +78,19 @@ def read_lines(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec]
     return {spec.name: read_table(spark, data_dir, LINE_TABLES[spec.name]).select(*columns) for spec in specs}
 
 
+def read_lines_landed(spark: SparkSession, data_dir: str, hours: Collection[str]) -> dict[str, DataFrame]:
+    """The raw lines by dataset, without opening the folders of other hours than these."""
+
+    def read(name: str) -> DataFrame:
+        table = Folder(spark, table_path(data_dir, name))
+        if table.is_file():
+            return read_table(spark, data_dir, name)
+        names = [*filter(table.has, (f"{LANDED_HOUR}={hour}" for hour in hours)), *table.names("*.parquet")]
+        return spark.read.schema(_LINES).parquet(*(f"{table.path}/{name}" for name in names))
+
+    return {dataset: read(name) for dataset, name in LINE_TABLES.items()}
+
+
 def read_delivered_files(spark: SparkSession, data_dir: str, specs: Sequence[DatasetSpec] = SPECS) -> Deliveries:
     """The deliveries that have any line, whether or not the table ``deliveries`` lists them."""
     return Deliveries.of_lines(read_lines(spark, data_dir, specs))

@@ -14,7 +14,7 @@ from weekfeat.operators.activity import as_activity
 from weekfeat.plans.load import admit
 from weekfeat.session import concurrently, materialize, unique_name
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.tables import LINE_TABLES, read_lines
+from weekfeat.sources.tables import HOUR_OF_LANDING, LINE_TABLES, read_lines_landed
 from weekfeat.specs import SPECS
 from weekfeat.streaming.job import StreamJob
 
@@ -23,7 +23,8 @@ class DeliveryIngest(StreamJob):
     """Follows the inbox table ``deliveries``, in which a row announces that a delivery's lines are complete.
 
     Accepted records go to ``records``, one table per dataset, reports to ``history``, and each rejected
-    delivery to ``rejections``. The tables of lines lie in the inbox too, unless a ``lines_dir`` is given.
+    delivery to ``rejections``. The tables of lines lie in the inbox too, unless a ``lines_dir`` is given. If they
+    have a folder per hour of landing, as ``archive_deliveries`` writes them, a batch opens only its own hours.
     """
 
     follows = ("deliveries",)
@@ -31,8 +32,8 @@ class DeliveryIngest(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, location: str, lines_dir: str | None = None) -> None:
         super().__init__(spark, inbox, location)
         self._lines_dir = lines_dir
-        self.records = {spec.name: self.table(spec.name) for spec in SPECS}
-        self.rejections = self.table("rejections")
+        self.records = {spec.name: self.growing_table(spec.name) for spec in SPECS}
+        self.rejections = self.growing_table("rejections")
         self.history = ReportHistory(spark, f"{self.location}/report-history")
 
     def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,10 +41,11 @@ class DeliveryIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ids = materialize(batch, "landed-deliveries")
-        # The range of ids reaches the scan, which can then skip the files of older deliveries.
-        lowest, highest = ids.selectExpr("min(delivery_id)", "max(delivery_id)").collect()[0]
+        reach = ids.selectExpr("min(delivery_id)", "max(delivery_id)", f"collect_set({HOUR_OF_LANDING})")
+        lowest, highest, hours = reach.collect()[0]
+        # Where ids rise with time, their range also lets the scan skip files that lie in no hour's folder.
         nearby = F.col("delivery_id").between(F.lit(lowest), F.lit(highest))
-        lines = {name: table.where(nearby) for name, table in self._lines().items()}
+        lines = {name: table.where(nearby) for name, table in self._lines(hours).items()}
         report_dir = f"{self.location}/reports/{unique_name(batch_id)}"
         admitted = admit(Deliveries(ids, lines).restricted_to(ids), report_dir)
         writes = [
@@ -63,9 +65,9 @@ class DeliveryIngest(StreamJob):
             money.as_sum(F.sum("spend")).alias("spend"),
         )
 
-    def _lines(self) -> Mapping[str, DataFrame]:
-        """The lines so far. In the inbox, a table that nothing has landed in yet is created empty."""
+    def _lines(self, hours: list[str]) -> Mapping[str, DataFrame]:
+        """In the inbox, a table that nothing has landed in yet is created empty."""
         if self._lines_dir is None:
             for table in LINE_TABLES.values():
                 self.inbox_of(table)
-        return read_lines(self.spark, self._lines_dir or self.inbox)
+        return read_lines_landed(self.spark, self._lines_dir or self.inbox, hours)

@@ -7,71 +7,62 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weekfeat.operators.activity import EVENT_COLUMNS
-from weekfeat.quality.reports import DataQualityError
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.session import materialize
+from weekfeat.sources.batch_table import GrowingTable
 from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
 TIMELY_DAYS = 7
 
-# A watermark starts in 1970 and drops everything up to then, so days are shifted to lie after that.
-_EVENT_TIME = "timestamp_seconds((datediff(day, DATE '0001-01-01') + 1) * 86400L)"
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 class DistinctPrints(StreamJob):
-    """Stores each timely print once, and sets aside those that land too late, too early or undated.
+    """Stores each timely print once, and sets aside those that can't be checked for repeats.
 
-    A print is timely if it lands 0 to ``TIMELY_DAYS`` days after its day. Older days can get no more timely
-    rows, so a watermark removes them from the state.
+    A print is timely if it lands 0 to ``TIMELY_DAYS`` days after its day. Older days can get no more timely rows, so
+    only the prints of the open days are remembered. One that comes so far out of order that its day is forgotten is
+    set aside, like those that land too late, too early or undated.
     """
 
     follows = ("prints",)
-    needs_order = True
-    output_mode = "update"
 
     @cached_property
-    def _sorted(self) -> BatchTable:
-        return self.table("prints", partition="IF(timely, 'distinct', 'aside')")
+    def distinct(self) -> GrowingTable:
+        """Each timely print so far, once."""
+        return self.growing_table("distinct-prints")
+
+    @cached_property
+    def set_aside(self) -> GrowingTable:
+        """All other prints, with their repeats."""
+        return self.growing_table("prints-set-aside")
+
+    @cached_property
+    def remembered(self) -> GrowingTable:
+        """The distinct prints of the open days, with a partition per day."""
+        return self.growing_table("open-days", partition="unix_date(day)")
 
     def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
-        prints = sources_as_activity(landing).selectExpr(
-            *EVENT_COLUMNS, "landed_at", f"(datediff(landed_at, day) BETWEEN 0 AND {TIMELY_DAYS}) IS TRUE AS timely"
-        )
-        # An aggregation merges copies before the shuffle, which dropDuplicates on a stream does not. A print
-        # is new if the first and the latest batch that had it are the same.
-        first_sightings = (
-            prints.where("timely")
-            .withColumn("event_time", F.expr(_EVENT_TIME))
-            .withWatermark("event_time", f"{TIMELY_DAYS + 1} days")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_time", *EVENT_COLUMNS)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .selectExpr(*EVENT_COLUMNS, "true AS timely")
-        )
-        return prints.where("NOT timely").unionByName(first_sightings, allowMissingColumns=True)
+        return sources_as_activity(landing).select(*EVENT_COLUMNS, "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sorted.has(batch_id):
-            # The rows are stored already, but the batch must still run for its state to be saved.
-            batch.write.format("noop").mode("overwrite").save()
-        self._sorted.append(batch_id, batch)
-
-    def refresh(self, files_per_batch: int | None = None) -> list[StreamingQueryProgress]:
-        """Refresh, and raise if timely prints came so far out of order that their day was already forgotten."""
-        batches = super().refresh(files_per_batch)
-        missed = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-        if missed:
-            raise DataQualityError(f"{missed} prints in {self.inbox} came out of order; replay them into a new job")
-        return batches
-
-    def distinct(self) -> DataFrame:
-        """Each timely print so far, once."""
-        return self._sorted.read(["distinct"]).select(*EVENT_COLUMNS)
-
-    def set_aside(self) -> DataFrame:
-        """The prints that were not timely, with their repeats."""
-        return self._sorted.read(["aside"]).drop("timely")
+        was_open = self.remembered.notes().get("first_open_day", _BEFORE_ALL_DAYS)
+        timely = f"datediff(landed_at, day) BETWEEN 0 AND {TIMELY_DAYS}"
+        checkable = F.expr(f"({timely} AND unix_date(day) >= {was_open:d}) IS TRUE")
+        # As one struct, prints are equal even where their values are null.
+        whole = F.struct(*EVENT_COLUMNS).alias("print")
+        new = batch.where(checkable).select(*EVENT_COLUMNS).distinct()
+        if self.remembered.exists():
+            new = new.select(whole).join(self.remembered.read().select(whole), "print", "left_anti").select("print.*")
+        new = materialize(new, "new-prints")
+        self.set_aside.append(batch_id, batch.where(~checkable))
+        self.distinct.append(batch_id, new)
+
+        # This table changes last, so a repeated batch finds it as its first attempt did.
+        closes = f"unix_date(to_date(max(landed_at))) - {TIMELY_DAYS}"
+        first_open = batch.selectExpr(f"greatest({closes}, {was_open:d})").collect()[0][0]
+        closed = [day for day in self.remembered.partitions() if int(day) < first_open]
+        still_open = new.where(F.unix_date("day") >= first_open)
+        self.remembered.append(batch_id, still_open, {"first_open_day": first_open}, forget=closed)

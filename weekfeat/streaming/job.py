@@ -4,27 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from weekfeat.session import default_settings
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import BatchTable, GrowingTable
 from weekfeat.sources.folders import Folder
 from weekfeat.sources.tables import SCHEMAS, table_path
 
-# State grows with the traffic, so it is kept on the executors' disks and only its changes are checkpointed.
-# Expired state is dropped by the next batch that has rows, which saves a pass over all state per refresh.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 # By default Spark skips a file that is dated over a week before the newest, such as one restored from a backup.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -35,14 +22,12 @@ class StreamJob(ABC):
     After a stop, Spark repeats the unfinished batch under the same id. Every table of a job applies an id
     only once, so no row is lost or doubled, wherever the stop came.
 
-    A subclass names the tables it ``follows``, the column in whose order their rows arrive (a timestamp or an
-    integer that is never null), and whether its result depends on that order being kept.
+    A subclass names the tables it ``follows``, and the column in whose order their rows arrive: a timestamp or an
+    integer that is never null.
     """
 
     follows: ClassVar[Sequence[str]]
     arrival_order: ClassVar[str] = "landed_at"
-    needs_order: ClassVar[bool] = False
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, location: str) -> None:
         self.spark = spark
@@ -57,24 +42,19 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch to the job's tables."""
 
-    def refresh(self, files_per_batch: int | None = None) -> list[StreamingQueryProgress]:
-        """Process everything that has landed since the last refresh: at once, or in batches of the oldest files.
-
-        Returns Spark's progress reports on the batches.
-        """
+    def refresh(self, files_per_batch: int | None = None) -> None:
+        """Process everything that has landed since the last refresh: at once, or in batches of the oldest files."""
         options = _ANY_FILE_AGE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         landing = {
-            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(self.inbox_of(name))
+            name: self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(self._source_of(name))
             for name in self.follows
         }
-        writer = self.prepare(landing).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        with default_settings(self.spark, _STATE_SETTINGS):
-            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.location}/checkpoint")
+        writer = self.prepare(landing).writeStream.foreachBatch(self.process).trigger(availableNow=True)
+        query = writer.start(checkpointLocation=f"{self.location}/checkpoint")
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return query.recentProgress
 
     def inbox_of(self, name: str) -> str:
         """The folder in which a table's files land. A source that has sent nothing yet gets an empty one."""
@@ -83,3 +63,13 @@ class StreamJob(ABC):
     def table(self, name: str, partition: str | None = None) -> BatchTable:
         """One of the job's own tables."""
         return BatchTable(self.spark, f"{self.location}/{name}", partition)
+
+    def growing_table(self, name: str, **options: Any) -> GrowingTable:
+        """One of the job's own tables that it only appends to."""
+        return GrowingTable(self.spark, f"{self.location}/{name}", **options)
+
+    def _source_of(self, name: str) -> str:
+        """A stream takes a single file only through a pattern that matches it."""
+        if Folder(self.spark, table_path(self.inbox, name)).is_file():
+            return table_path(self.inbox, f"{{{name}}}")
+        return self.inbox_of(name)

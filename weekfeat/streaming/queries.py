@@ -27,18 +27,20 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and load deliveries as they land, and describe the loaded records by day."""
     folder = work_folder(spark, "delivery-ingest")
     job = DeliveryIngest(spark, f"{folder}/inbox", folder, lines_dir=data_dir)
-    replay(job, data_dir, least_portions=2)
+    replay(job, data_dir, portions=2)
     return job.loaded_by_day()
 
 
-def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality counts per event file, whose lines may come in any order."""
-    return catch_up(LineQuality, spark, data_dir, work_folder(spark, "line-quality")).counts.read()
+def stream_line_quality(spark: SparkSession, data_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Quality counts per event file. Lines may come in any order, so the tables are streamed where they lie."""
+    job = LineQuality(spark, data_dir, work_folder(spark, "line-quality"))
+    job.refresh(files_per_batch)
+    return job.counts.read()
 
 
 def stream_distinct_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely prints without repeats."""
-    return catch_up(DistinctPrints, spark, data_dir, work_folder(spark, "distinct-prints")).distinct()
+    return catch_up(DistinctPrints, spark, data_dir, work_folder(spark, "distinct-prints")).distinct.read()
 
 
 def stream_print_tap_match(spark: SparkSession, data_dir: str) -> DataFrame:

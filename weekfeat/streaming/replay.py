@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from typing import TypeVar
 
@@ -17,43 +16,28 @@ from weekfeat.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-# A backlog is worked off in about this many batches, so that a stop never costs all the work.
+# By default a backlog is worked off in this many batches, so that a stop never costs all the work.
 BACKLOG_BATCHES = 3
 
 
 def catch_up(job_type: type[Job], spark: SparkSession, data_dir: str, location: str) -> Job:
-    """A new job in ``location`` that has processed all rows of the tables it follows.
-
-    If their order doesn't matter to the job and they are folders of many files, they are streamed where they
-    lie. Otherwise they are replayed through an inbox.
-    """
-    in_place = not job_type.needs_order and all(
-        Folder(spark, table_path(data_dir, name)).exists() for name in job_type.follows
-    )
-    most_files = max(len(read_table(spark, data_dir, name).inputFiles()) for name in job_type.follows)
-    if in_place and most_files >= BACKLOG_BATCHES:
-        job = job_type(spark, data_dir, location)
-        job.refresh(files_per_batch=math.ceil(most_files / BACKLOG_BATCHES))
-    else:
-        job = job_type(spark, f"{location}/inbox", location)
-        replay(job, data_dir)
+    """A new job in ``location`` that has replayed all rows of the tables it follows."""
+    job = job_type(spark, f"{location}/inbox", location)
+    replay(job, data_dir)
     return job
 
 
-def replay(
-    job: StreamJob, data_dir: str, least_portions: int = BACKLOG_BATCHES, rows_per_portion: int = 10_000_000_000
-) -> None:
+def replay(job: StreamJob, data_dir: str, portions: int = BACKLOG_BATCHES) -> None:
     """Copy the tables into a new job's inbox portion by portion, refreshing after each.
 
-    Portions follow the job's ``arrival_order`` and are about equal in size. Larger tables get more of them, so a
-    batch and the job's state stay of a size that the cluster can hold.
+    Portions follow the job's ``arrival_order`` and are about equal in size. To stream the tables' own files without
+    a copy, in whatever order they have, make their folder the job's inbox instead.
     """
     if any(Folder(job.spark, job.inbox_of(name)).last_name("*") for name in job.follows):
         raise FileExistsError(f"{job.inbox} holds files already, whose rows a replay might double")
     tables = {name: read_table(job.spark, data_dir, name) for name in job.follows}
     order = job.arrival_order
     places = stack(rows.select(order) for rows in tables.values())
-    portions = max(least_portions, math.ceil(places.count() / rows_per_portion))
     pending = F.lit(True)
     for end in _portion_ends(places, portions):
         # Plain comparisons reach the scan, which skips the parts of a table that belong to other portions.

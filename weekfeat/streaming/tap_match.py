@@ -17,7 +17,7 @@ from weekfeat.features.table import SAME_SHOWING
 from weekfeat.functions.dates import time_slot, timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, only
 from weekfeat.operators.joins import complete, lookup, stack
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import BatchTable, GrowingTable
 from weekfeat.sources.tables import sources_as_activity
 from weekfeat.streaming.job import StreamJob
 
@@ -57,11 +57,10 @@ class PrintTapMatch(StreamJob):
     """
 
     follows = ("taps", "prints")
-    needs_order = True
 
     @cached_property
-    def labelled(self) -> BatchTable:
-        return self.table("labelled-prints")
+    def labelled(self) -> GrowingTable:
+        return self.growing_table("labelled-prints")
 
     @cached_property
     def waiting(self) -> BatchTable:

@@ -13,7 +13,7 @@ from weekfeat.functions.cells import cell
 from weekfeat.functions.tokens import CHECKED_TYPES
 from weekfeat.operators.activity import MEASURES, PAIR, activity_totals
 from weekfeat.operators.trailing import totals_by
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import BatchTable, GrowingTable
 from weekfeat.sources.lines import FILE, pool, split_lines
 from weekfeat.sources.tables import LINE_TABLES, sources_as_activity
 from weekfeat.specs import EVENT_SPECS, PRINTS
@@ -47,8 +47,8 @@ class LineQuality(StreamJob):
     arrival_order = "line_no"
 
     @cached_property
-    def counts(self) -> BatchTable:
-        return self.table("line-counts")
+    def counts(self) -> GrowingTable:
+        return self.growing_table("line-counts", combine=self._per_file)
 
     def prepare(self, landing: Mapping[str, DataFrame]) -> DataFrame:
         lines = {spec.name: landing[LINE_TABLES[spec.name]] for spec in EVENT_SPECS}
@@ -64,7 +64,7 @@ class LineQuality(StreamJob):
         return split_lines(pool(lines, lines), PRINTS).select(*FILE, *ones)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch_id, batch, self._per_file)
+        self.counts.append(batch_id, batch)
 
     @staticmethod
     def _per_file(counts: DataFrame) -> DataFrame:
