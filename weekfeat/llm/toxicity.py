@@ -43,10 +43,11 @@ class Tokens:
         self.starts, self.ends = (edge - characters.offsets[words.owners] - 1 for edge in (words.starts, words.ends))
 
     def features(self) -> np.ndarray:
-        """A column of hashed features per token: an intercept, the words before and after it, and its cues."""
+        """A column of hashed features per token: an intercept, its pairs with either neighbour, and its cues."""
         before = np.where(self.begins, 0, np.roll(self.cues[0], 1))
         after = np.where(np.roll(self.begins, -1), 0, np.roll(self.cues[0], -1))
-        hashes = np.vstack([np.zeros_like(before), combine(before, 1), combine(after, 2), self.cues])
+        pairs = [combine(combine(neighbour, side), self.cues[0]) for side, neighbour in enumerate((before, after))]
+        hashes = np.vstack([np.zeros_like(before), *pairs, self.cues])
         return (hashes >> (64 - FEATURE_BITS)).astype(np.int32)
 
     def tags(self, spans: list[list[dict] | None]) -> np.ndarray:
