@@ -46,6 +46,7 @@ STATED_QUERIES = [
     (history.history_quality_gate, history_sql.RUN_DECISIONS),
     (features.last_week_prints, features_sql.LAST_WEEK_PRINTS),
     (features.trailing_weeks_rows, features_sql.HISTORY_ROWS),
+    (features.recent_weeks_per_group, features_sql.RECENT_ORDERS),
     (features.trailing_pair_totals, features_sql.HISTORY_TOTALS),
     (features.features_at_cutoff, features_sql.FEATURES_AT_CUTOFF),
     (features.features_shared_weeks, features_sql.ALIGNED_FEATURES),
@@ -60,6 +61,7 @@ STATED_QUERIES = [
     (features.feature_store_upsert, features_sql.UPSERTED_FEATURES),
     (features.incremental_weekly_merge, features_sql.MERGED_WEEKLY_TOTALS),
     (features.late_row_restatement, features_sql.RESTATED_FEATURES),
+    (features.features_from_event_log, features_sql.EVENT_LOG_FEATURES),
     (features.order_trailing_features, features_sql.ORDER_HISTORY),
     (streaming.stream_daily_totals, streaming_sql.DAILY_TOTALS),
     (streaming.stream_feature_refresh, streaming_sql.REFRESHED_FEATURES),

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import executed_plan
+from tests.helpers import assert_same_rows, executed_plan
 from tests.rows import activity, event, monday, pay, table
-from weekfeat.operators.weeks import Weeks, last_week, trailing_weeks, up_to
+from weekfeat.operators.weeks import Weeks, last_week, own_history, recent_weeks, trailing_weeks, up_to
 from weekfeat.sources.tables import read_table
 
 # The weeks with rows, None standing for undated rows, and those of them that make the history.
@@ -46,13 +46,27 @@ def test_each_source_has_its_own_history(spark):
     rows = activity(
         spark, prints=[event(monday(week)) for week in range(5)], pays=[pay(monday(week)) for week in (0, 9)]
     )
-    selected = {(row.dataset, row.day) for row in trailing_weeks(rows).collect()}
+    selected = {(row.dataset, row.day) for row in own_history(rows).collect()}
     assert selected == {("prints", monday(week)) for week in (1, 2, 3)} | {("pays", monday(0)), ("pays", monday(9))}
 
 
-def test_rows_of_an_unknown_source_are_refused(spark):
+def test_only_a_table_of_activity_must_name_known_sources(spark):
+    refunds = spark.sql("SELECT 'refunds' AS dataset, DATE '2024-12-02' AS day")
+    assert_same_rows(trailing_weeks(refunds), refunds)
     with pytest.raises(ValueError, match="may only hold"):
-        trailing_weeks(spark.sql("SELECT 'refunds' AS dataset, DATE '2024-12-02' AS day"))
+        own_history(refunds)
+
+
+def test_each_group_of_any_table_has_its_own_recent_weeks(spark):
+    rows, expected = [], []
+    for key, (present, history) in zip([*range(len(HISTORIES) - 1), None], HISTORIES, strict=True):
+        rows += [(key, None if week is None else monday(week, 6), "x", "y") for week in present] * 2
+        chosen = {*history, *present[-1:]} - {None}
+        expected += [(key, monday(w, 6), "x", monday(w), w == present[-1], w in history) for w in chosen] * 2
+    named = spark.createDataFrame(rows, "group int, `a.day` date, row string, week_start string")
+    assert_same_rows(recent_weeks(named, "a.day", by=["group"]), expected)
+    whole_table = recent_weeks(named, "a.day", length=1).select("week_start", "is_last", "in_history").distinct()
+    assert_same_rows(whole_table, [(monday(9), False, True), (monday(60), True, False)])
 
 
 def test_last_week_is_a_calendar_week_and_spans_new_year(spark):
@@ -67,7 +81,7 @@ def test_timestamps_belong_to_the_week_of_their_date(spark):
     assert [row.landed_at for row in up_to(rows, monday(0, 6), "landed_at").collect()] == moments[:1]
 
 
-@pytest.mark.parametrize("select", [last_week, trailing_weeks])
+@pytest.mark.parametrize("select", [last_week, trailing_weeks, recent_weeks])
 def test_a_week_column_of_text_is_refused(spark, select):
     with pytest.raises(TypeError, match="must be a date or timestamp"):
         select(spark.sql("SELECT '2024-12-02' AS day"))

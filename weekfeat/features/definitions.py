@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.features.table import PUBLISHED_NAMES, TAPPED_FLAG, aligned_feature_table, with_history
 from weekfeat.operators.activity import PAIR
-from weekfeat.operators.weeks import HISTORY_WEEKS, trailing_weeks
+from weekfeat.operators.weeks import HISTORY_WEEKS, own_history
 
 # Each published feature, and the column of the aligned table that corresponds to it.
 _COUNTERPARTS = {**{name: name for name in PUBLISHED_NAMES.values()}, TAPPED_FLAG: "clicked"}
@@ -23,7 +23,7 @@ def compare_definitions(activity: DataFrame, length: int = HISTORY_WEEKS) -> Dat
     aligned = aligned_feature_table(activity, length).select(
         *PAIR, *[F.col(counterpart).alias(f"aligned_{name}") for name, counterpart in _COUNTERPARTS.items()]
     )
-    both = with_history(aligned, trailing_weeks(activity, length=length))
+    both = with_history(aligned, own_history(activity, length=length))
     comparisons = [
         F.struct(
             F.lit(name).alias("feature"),

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.features.table import feature_table
+from weekfeat.functions import json_text, tokens
+from weekfeat.functions.cells import cell
 from weekfeat.operators.activity import with_measures
 
 # The event type that stands for each source.
 EVENT_TYPES = {"prints": "view", "taps": "click", "pays": "purchase"}
 
 
+def with_slot_and_category(events: DataFrame, slots: int = 4, categories: int = 5) -> DataFrame:
+    """For a log that encodes ``position`` in its ids, and ``value_prop`` in the integer ``k`` of the JSON ``props``."""
+    category_code = tokens.convert(cell("k"), "int") % categories
+    return json_text.split(events, F.col("props")).withColumns(
+        {"position": F.col("event_id") % slots, "value_prop": F.concat(F.lit("vp_"), category_code.cast("string"))}
+    )
+
+
 def event_log_activity(
     events: DataFrame, event_types: Mapping[str, str] = EVENT_TYPES, carry: Sequence[str] = ()
 ) -> DataFrame:

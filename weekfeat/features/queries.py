@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.features.backfill import backfill, restatements
 from weekfeat.features.definitions import compare_definitions
+from weekfeat.features.event_log import event_log_features, with_slot_and_category
 from weekfeat.features.feature_sets import FeatureSet, user_vectors, with_earlier_weeks
 from weekfeat.features.per_print import print_history
 from weekfeat.features.point_in_time import known_before_payment
@@ -18,7 +19,7 @@ from weekfeat.functions.dates import timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, MEASURES, PAIR, last_print_week
 from weekfeat.operators.flatten import flatten
 from weekfeat.operators.trailing import totals_by
-from weekfeat.operators.weeks import before_week, last_week, trailing_weeks
+from weekfeat.operators.weeks import before_week, last_week, own_history, recent_weeks
 from weekfeat.session import work_folder
 from weekfeat.sources.exports import export_table
 from weekfeat.sources.tables import read_activity, read_table
@@ -32,12 +33,18 @@ def last_week_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_weeks_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows of its own history weeks."""
-    return trailing_weeks(read_activity(spark, data_dir)).select("dataset", "week_start", *EVENT_COLUMNS, "total")
+    return own_history(read_activity(spark, data_dir)).select("dataset", "week_start", *EVENT_COLUMNS, "total")
+
+
+def recent_weeks_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``orders`` in their own customer's last week or history weeks."""
+    orders = recent_weeks(read_table(spark, data_dir, "orders"), "o_orderdate", by=["o_custkey"])
+    return orders.select("o_orderkey", "o_custkey", "week_start", "is_last", "in_history")
 
 
 def trailing_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history totals of every user and category, printed lately or not. Null is a key of its own."""
-    history = trailing_weeks(read_activity(spark, data_dir))
+    history = own_history(read_activity(spark, data_dir))
     return totals_by(history, PAIR, MEASURES).select(*PAIR, *published_measures())
 
 
@@ -121,6 +128,11 @@ def incremental_weekly_merge(
     return totals.read()
 
 
+def features_from_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table from the mixed log ``events``, with each print's ``event_id``."""
+    return event_log_features(with_slot_and_category(read_table(spark, data_dir, "events")), carry=["event_id"])
+
+
 def order_trailing_features(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
     """Every row of ``orders``, with its customer's orders of the ``weeks`` before its own week."""
     orders = read_table(spark, data_dir, "orders")

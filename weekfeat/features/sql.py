@@ -213,3 +213,24 @@ FROM weekly o LEFT JOIN weekly e
   ON e.o_custkey = o.o_custkey AND e.week_start BETWEEN o.week_start - 364 AND o.week_start - 1
 GROUP BY ALL
 """
+
+EVENT_LOG_FEATURES = feature_table_of(
+    """
+    SELECT CASE event_type WHEN 'view' THEN 'prints' WHEN 'click' THEN 'taps' ELSE 'pays' END AS dataset,
+           event_id, ts::DATE AS day, date_trunc('week', ts)::DATE AS week_start, event_id % 4 AS position,
+           CASE WHEN NOT json_valid(props) THEN NULL
+                WHEN json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+                THEN 'vp_' || (TRY_CAST(props ->> '$.k' AS BIGINT) % 5) END AS value_prop,
+           user_id, if(event_type = 'purchase', TRY_CAST(value AS DECIMAL(18, 2)), NULL) AS amount
+    FROM events WHERE event_type IN ('view', 'click', 'purchase')""",
+    "p.event_id, p.day, p.position, p.value_prop, p.user_id",
+)
+
+RECENT_ORDERS = """
+WITH dated AS (SELECT o_orderkey, o_custkey, date_trunc('week', o_orderdate)::DATE AS week_start FROM orders),
+entries AS (SELECT o_custkey, list_sort(list(DISTINCT week_start), 'ASC', 'NULLS FIRST') AS weeks FROM dated GROUP BY 1)
+SELECT d.*, week_start = weeks[-1] AS is_last,
+       list_contains(weeks[greatest(len(weeks) - 3, 1):][:3], week_start) AS in_history
+FROM dated d JOIN entries e ON d.o_custkey IS NOT DISTINCT FROM e.o_custkey
+WHERE is_last OR in_history
+"""

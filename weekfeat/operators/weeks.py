@@ -6,15 +6,17 @@ The selection is then a constant date range, which Spark pushes down to the file
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from weekfeat.functions.columns import quoted
 from weekfeat.functions.dates import date_literal, week_start
+from weekfeat.operators.joins import lookup
 from weekfeat.specs import DATASETS
 
 HISTORY_WEEKS = 3
@@ -75,6 +77,13 @@ def in_week(monday: date | None, date_column: str = "day") -> Column:
     return _in_span([monday] if monday else [], date_column)
 
 
+def in_any_week(mondays: Collection[date | None], date_column: str = "day") -> Column:
+    """Condition for these weeks, among which ``None`` stands for undated rows."""
+    dated = sorted(filter(None, mondays))
+    chosen = _in_span(dated, date_column) & week_start(date_column).isin(*map(date_literal, dated)) if dated else False
+    return (F.isnull(date_column) & F.lit(None in mondays)) | chosen
+
+
 def in_weeks_before(monday: date | None, length: int = HISTORY_WEEKS, date_column: str = "day") -> Column:
     """Condition for the ``length`` calendar weeks before ``monday``, whether or not they have rows."""
     if monday is None:
@@ -103,10 +112,37 @@ def last_week(rows: DataFrame, date_column: str = "day") -> DataFrame:
 
 
 def trailing_weeks(rows: DataFrame, date_column: str = "day", length: int = HISTORY_WEEKS) -> DataFrame:
-    """The rows of the history weeks (see ``Weeks.history``), for each ``dataset`` on its own if there are several."""
-    if "dataset" not in rows.columns:
-        return trailing_weeks(rows.withColumn("dataset", F.lit(DATASETS[0])), date_column, length).drop("dataset")
-    return rows.where(in_own_history(weeks_by_dataset(rows, date_column, length), length, date_column))
+    """The rows of the whole table's history weeks (see ``Weeks.history``). For groups, use ``recent_weeks``."""
+    dates = rows.select(F.col(date_column).alias("day"), F.lit(DATASETS[0]).alias("dataset"))
+    weeks = weeks_by_dataset(dates, length=length).get(DATASETS[0], Weeks())
+    return rows.where(_in_span(weeks.history(length), date_column))
+
+
+def own_history(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
+    """``trailing_weeks`` for each source in a table of activity."""
+    return activity.where(in_own_history(weeks_by_dataset(activity, length=length), length))
+
+
+def recent_weeks(
+    rows: DataFrame, date_column: str = "day", by: Sequence[str] = (), length: int = HISTORY_WEEKS
+) -> DataFrame:
+    """The rows in the last week or the history of their own group, of any table and for any number of groups.
+
+    ``week_start``, ``is_last`` and ``in_history`` are added, in place of any columns of those names. Null is a group
+    of its own, and without columns to group ``by`` the whole table is one.
+    """
+    _require_temporal(rows, date_column)
+    packed = rows.select(
+        F.struct(F.lit(0), *map(quoted, by)).alias("group"),
+        week_start(quoted(date_column)).alias("week_start"),
+        F.struct(*map(quoted, rows.drop("week_start", "is_last", "in_history").columns)).alias("row"),
+    )
+    group = Window.partitionBy("group")
+    age = F.row_number().over(group.orderBy(F.desc_nulls_last("week_start")))
+    in_history = (age > 1) | (F.count("*").over(group) <= length)
+    weeks = packed.select("group", "week_start").distinct().withColumns({"age": age, "in_history": in_history})
+    chosen = lookup(packed, weeks.where(F.col("age") <= length + 1), ["group", "week_start"], "inner")
+    return chosen.selectExpr("row.*", "week_start", "age = 1 AS is_last", "in_history")
 
 
 def up_to(rows: DataFrame, cutoff: date, date_column: str = "day") -> DataFrame:
