@@ -1,7 +1,7 @@
 """Each query on raw text returns what going through the files line by line gives."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -41,6 +41,11 @@ def typed_tables(folder, files) -> str:
     return write_tables(folder, tables)
 
 
+def cents(total):
+    is_amount = total is not None and abs(total) < 1e16
+    return Decimal(repr(total) if is_amount else 0).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
 def report(file):
     if file is None:
         return 0, 0, [], [], [], [], True, False
@@ -312,6 +317,49 @@ def test_features_of_accepted_files(spark, data_dir, tmp_path):
     assert_matches_sql(plans.full_run_from_files(spark, data_dir), loaded, FEATURE_TABLE)
 
 
+def test_lineage_of_the_features(spark, data_dir):
+    def week_of(day):
+        return day and day - timedelta(days=day.weekday())
+
+    records = [(file, line.number, *line.flat()) for file in accepted_files(data_dir) for line in file.records]
+    weeks = {name: {week_of(record[2]) for record in records if record[0].dataset == name} for name in TABLES}
+    weeks = {name: sorted(own, key=lambda week: (week is not None, week)) for name, own in weeks.items()}
+    last_week = set(filter(None, weeks["prints"][-1:]))
+    printed = {record[4:6] for record in records if record[0].dataset == "prints" and week_of(record[2]) in last_week}
+    origins = defaultdict(list)
+    for file, number, day, _, category, user, total in records:
+        if day and week_of(day) in weeks[file.dataset][-4:][:3] and (category, user) in printed:
+            origins[user, category, file.dataset, file.delivery_id].append((number, cents(total)))
+    expected = [
+        (*key, len(own), own[0][0], own[-1][0], sum(amount for _, amount in own))
+        for key, own in origins.items()
+        if None not in key
+    ]
+    result = plans.feature_lineage(spark, data_dir)
+    assert_columns(
+        result,
+        "user_id bigint, value_prop string, dataset string, delivery_id bigint, record_count bigint, "
+        "first_line bigint, last_line bigint, spend decimal(28,2)",
+    )
+    assert_same_rows(result, expected)
+
+
+def test_failures_by_cause(spark, data_dir):
+    causes = defaultdict(list)
+    for delivery in table_rows(data_dir, "deliveries"):
+        reports = {name: report(read_files(data_dir).get((name, delivery["delivery_id"]))) for name in TABLES}
+        failures = sum(not each[-1] for each in reports.values())
+        for name, (lines, _, _, missing, _, wrong, absent, ok) in reports.items():
+            verdict = "raw_read_error" if absent else "raw_schema_ok" if ok else "raw_schema_error"
+            file = (delivery["feed_id"], lines, not ok and failures == 1)
+            causes[name, verdict, ",".join(missing), ",".join(wrong)].append(file)
+    expected = []
+    for cause, files in causes.items():
+        feeds, lines, sole = zip(*files, strict=True)
+        expected.append((*cause, len(files), len(set(feeds)), sum(lines), sum(sole)))
+    assert_same_rows(quality.raw_failure_summary(spark, data_dir), expected)
+
+
 def test_features_of_the_same_lines_as_files_on_disk(spark, sample_dir, tmp_path):
     folders = defaultdict(lambda: defaultdict(list))
     for dataset, table in TABLES.items():
@@ -335,8 +383,7 @@ def test_ingested_deliveries(spark, data_dir):
     announced = set(delivery_ids(data_dir))
     for file in (file for file in accepted_files(data_dir) if file.delivery_id in announced):
         for day, _, _, user, total in (line.flat() for line in file.records):
-            amount = Decimal(repr(total if total is not None and abs(total) < 1e16 else 0))
-            days[file.dataset, day].append((file.delivery_id, user, amount.quantize(Decimal("0.01"), ROUND_HALF_UP)))
+            days[file.dataset, day].append((file.delivery_id, user, cents(total)))
     expected = []
     for key, records in days.items():
         deliveries, users, amounts = zip(*records, strict=True)

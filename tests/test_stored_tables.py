@@ -1,14 +1,14 @@
 """Exports and stored tables: what a second write replaces, and what a repeated or stopped one leaves."""
 
 import csv
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_files, tuples
-from tests.rows import activity, event, monday, pay, sources, table
+from tests.rows import LANDED, activity, event, monday, pay, sources, table
 from weekfeat.features.backfill import backfill, weekly_features
 from weekfeat.features.stores import FeatureStore, WeeklyTotals, snapshot_of
 from weekfeat.features.table import feature_table
@@ -18,9 +18,11 @@ from weekfeat.operators.activity import as_activity
 from weekfeat.quality.raw import raw_reports
 from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import materialize
-from weekfeat.sources.batch_table import BatchTable
+from weekfeat.sources.batch_table import BatchTable, GrowingTable
+from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.exports import export_dated, export_table, write_table
-from weekfeat.sources.staging import read_recent_weeks, stage_sources
+from weekfeat.sources.folders import Folder
+from weekfeat.sources.staging import read_recent_weeks, restage_sources, stage_sources
 from weekfeat.sources.tables import read_activity, read_listed_deliveries, read_sources, read_table
 
 
@@ -44,6 +46,26 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_export_leaves_both_previous_ones(spark, tmp_path, monkeypatch):
+    first = export_table(spark.range(5), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        export_table(breaking(spark.range(2), "id"), str(tmp_path))
+    with pytest.raises(AnalysisException, match="CSV"):
+        export_table(spark.sql("SELECT array(1) AS id"), str(tmp_path))
+    move = Folder.move
+
+    def fail_on_the_last_move(folder, name, new_name):
+        if name.endswith("/final.parquet"):
+            raise OSError("stopped")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", fail_on_the_last_move)
+    with pytest.raises(OSError, match="stopped"):
+        export_table(spark.range(2), str(tmp_path))
+    assert_same_rows(first.read_csv(spark), spark.range(5))
+    assert_same_rows(first.read_parquet(spark), spark.range(5))
+
+
 def test_a_table_never_replaces_an_existing_one(spark, tmp_path):
     stored = write_table(spark.range(2), str(tmp_path), "numbers")
     with pytest.raises(AnalysisException, match="already exists"):
@@ -68,6 +90,21 @@ def test_restaging_a_week_leaves_the_others_untouched(spark, tmp_path):
     assert len(untouched) == 2 and untouched < data_files(tmp_path)
 
 
+def test_a_second_staged_run_rewrites_only_the_weeks_with_new_rows(spark, tmp_path):
+    def restage(*more):
+        prints.extend(more)
+        before = data_files(tmp_path)
+        restage_sources(sources(spark, prints=prints), str(tmp_path))
+        assert spark.read.parquet(f"{tmp_path}/prints").count() == len(prints)
+        return len({part.parent for part in data_files(tmp_path) - before})
+
+    prints, hour = [], timedelta(hours=1)
+    assert restage(event(None), *(event(monday(week)) for week in range(4))) == 5
+    assert restage() == 0
+    assert restage(*(event(day, landed=LANDED + hour) for day in (None, monday(0, 6), monday(2)))) == 3
+    assert restage(event(monday(1), landed=LANDED - hour)) == 5
+
+
 def test_the_recent_weeks_give_the_same_features_as_all_weeks(spark, odd_dir, tmp_path):
     stage_sources(read_sources(spark, odd_dir), str(tmp_path))
     for cutoff in (None, monday(1, 2), monday(2), monday(-4), monday(-30)):
@@ -100,6 +137,24 @@ def test_a_batch_takes_effect_whole_and_only_once(spark, tmp_path):
     assert_same_rows(before, spark.range(2))
 
 
+def test_a_growing_table_keeps_few_folders_and_small_markers(spark, tmp_path):
+    stored = GrowingTable(spark, str(tmp_path))
+    for batch in range(73):
+        stored.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert_same_rows(stored.read(), spark.range(73))
+    assert len({file.rsplit("/", 1)[0] for file in stored.read().inputFiles()}) == 3, "for 64, 8 and 1 batches"
+    assert max(marker.stat().st_size for marker in tmp_path.glob("_commits/*.json")) < 1_000
+
+
+def test_markers_are_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "_matching", pytest.fail)
+    for number in range(20):
+        CommitLog(spark, str(tmp_path)).commit(f"run-{number}", {"number": number})
+    log = CommitLog(spark, str(tmp_path))
+    assert [log.find(f"run-{number}") for number in (0, 18, 20)] == [{"number": 0}, {"number": 18}, None]
+    assert log.latest() == log.find("run-19") == {"number": 19}
+
+
 def test_superseded_folders_are_named_but_not_removed(spark, tmp_path):
     stored = BatchTable(spark, str(tmp_path))
     stored.replace("old", spark.range(2))

@@ -25,12 +25,12 @@ from weekfeat.quality.gate import Gate
 from weekfeat.quality.reports import DataQualityError
 from weekfeat.session import session_builder
 from weekfeat.sources.files import read_deliveries
-from weekfeat.sources.staging import read_recent_weeks, stage_sources
+from weekfeat.sources.staging import read_recent_weeks, restage_sources
 from weekfeat.sources.tables import read_activity, read_sources, read_table
 from weekfeat.streaming.delivery_ingest import DeliveryIngest
 from weekfeat.streaming.distinct_prints import DistinctPrints
 from weekfeat.streaming.feature_refresh import FeatureRefresh
-from weekfeat.streaming.replay import replay
+from weekfeat.streaming.replay import BACKLOG_BATCHES, replay
 from weekfeat.streaming.tap_match import PrintTapMatch
 from weekfeat.streaming.totals import DailyTotals, LineQuality
 
@@ -73,6 +73,7 @@ _OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "help": "the date to export under; today by default"},
     "--retry-delay": {"type": float, "default": 300.0, "help": "seconds before a failed stage is tried again"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files per table"},
+    "--portions": {"type": int, "default": BACKLOG_BATCHES, "help": "replay the tables in this many batches"},
     "--close": {"action": "store_true", "help": "for tap-match: the input has ended, so label all waiting prints"},
     "--lenient": {"action": "store_true", "help": "report failed checks, but reject only unreadable files"},
     "--all-or-nothing": {"action": "store_true", "help": "fail, and load nothing, if any delivery is rejected"},
@@ -139,8 +140,8 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store the typed sources with a folder per week, replacing only the weeks that they have rows for."""
-    stage_sources(read_sources(spark, options.tables), options.output)
+    """Store the typed sources with a folder per week, replacing only the weeks that have got new rows."""
+    restage_sources(read_sources(spark, options.tables), options.output)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -191,7 +192,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a new incremental job up to date from a folder of tables; later refreshes go on from there."""
     job_type = _STREAM_JOBS[options.job]
     extra = {"lines_dir": options.tables} if job_type is DeliveryIngest else {}
-    replay(job_type(spark, options.inbox, options.output, **extra), options.tables)
+    replay(job_type(spark, options.inbox, options.output, **extra), options.tables, options.portions)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -240,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     recurring.add_argument("stage", choices=("load", "export", "both"))
     add(_gate, "--tables --feed-id --run-ts")
     add(_refresh, "--inbox --output", "--files-per-batch --close").add_argument("job", choices=list(_STREAM_JOBS))
-    add(_replay, "--tables --inbox --output").add_argument("job", choices=list(_STREAM_JOBS))
+    add(_replay, "--tables --inbox --output", "--portions").add_argument("job", choices=list(_STREAM_JOBS))
     add(_train, "--tables --output").add_argument("kind", choices=list(_TRAINERS))
     add(_score, "--tables --model --output", "--week").add_argument("kind", choices=list(_SCORERS))
     query = add(_query, "--tables --output")

@@ -16,7 +16,7 @@ from weekfeat.quality.reports import write_reports
 from weekfeat.session import concurrently, materialize
 from weekfeat.sources.exports import write_tables
 from weekfeat.sources.files import Deliveries
-from weekfeat.sources.lines import LINE
+from weekfeat.sources.lines import FILE, LINE, pool
 from weekfeat.sources.records import parse_lines, parsed_records
 from weekfeat.specs import SPECS, DatasetSpec
 
@@ -83,3 +83,16 @@ def load_deliveries(
     if all_or_nothing:
         admitted.gate.require_all_accepted()
     return replace(admitted, records=write_tables(admitted.records, table_dir))
+
+
+def describe_load(loaded: Admitted) -> DataFrame:
+    """Per checked file: its verdict, its first invalid line, its data lines, and how many records were ``loaded``."""
+    counts = pool(loaded.records, loaded.records).groupBy(*FILE).count()
+    return loaded.gate.reports.join(counts, list(FILE), "left").selectExpr(
+        "delivery_id",
+        "dataset",
+        "verdict",
+        "first_invalid_line",
+        "row_count AS data_lines",
+        "zeroifnull(count) AS loaded",
+    )

@@ -7,15 +7,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekfeat.features.lineage import StoredLineage, trace_features
 from weekfeat.features.table import FEATURE_SCHEMA
 from weekfeat.functions.dates import timestamp_literal
 from weekfeat.operators.activity import EVENT_COLUMNS, as_activity
 from weekfeat.operators.joins import stack
-from weekfeat.plans.load import load_deliveries
+from weekfeat.plans.load import admit, load_deliveries
 from weekfeat.plans.recurring import RecurringJob
 from weekfeat.plans.runs import NothingAcceptedError, build_and_export, run_checked, run_unchecked
 from weekfeat.session import work_folder
-from weekfeat.sources.staging import read_recent_weeks, stage_sources
+from weekfeat.sources.staging import read_recent_weeks, restage_sources
 from weekfeat.sources.tables import read_delivered_files, read_sources
 
 
@@ -43,11 +44,23 @@ def build_and_export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_and_export(read_sources(spark, data_dir), work_folder(spark, "features")).read_parquet(spark)
 
 
-def features_from_staged_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the typed sources by week, then export the feature table from only the weeks that it needs."""
+def features_from_staged_weeks(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage the typed sources by week, then export the feature table from only the weeks that it needs.
+
+    Given the ``staging_dir`` of an earlier run, only the weeks that have got new rows are staged again.
+    """
     folder = work_folder(spark, "staged-features")
-    stage_sources(read_sources(spark, data_dir), f"{folder}/weeks")
-    return build_and_export(read_recent_weeks(spark, f"{folder}/weeks"), f"{folder}/output").read_parquet(spark)
+    staging_dir = staging_dir or f"{folder}/weeks"
+    restage_sources(read_sources(spark, data_dir), staging_dir)
+    return build_and_export(read_recent_weeks(spark, staging_dir), f"{folder}/output").read_parquet(spark)
+
+
+def feature_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which deliveries and lines the features of ``full_run_from_files`` were counted from."""
+    folder = work_folder(spark, "lineage")
+    admitted = admit(read_delivered_files(spark, data_dir), f"{folder}/reports")
+    lineage = trace_features(as_activity(admitted.records, ("delivery_id", "line_no")))
+    return StoredLineage.write(lineage, folder).by_pair
 
 
 def scheduled_run_with_restart(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekfeat.functions.dates import week_start
+from weekfeat.functions.dates import timestamp_literal, week_start
 from weekfeat.operators.flatten import flatten
 from weekfeat.operators.joins import stack
-from weekfeat.operators.weeks import HISTORY_WEEKS
-from weekfeat.session import concurrently
+from weekfeat.operators.weeks import HISTORY_WEEKS, in_any_week
+from weekfeat.session import concurrently, unique_name
+from weekfeat.sources.commits import CommitLog
 from weekfeat.sources.exports import write_weeks
 from weekfeat.sources.folders import Folder
 from weekfeat.specs import SPECS, DatasetSpec
@@ -31,6 +32,30 @@ def stage_sources(
     return dict(concurrently(sources[specs[0].name].sparkSession, stage, specs))
 
 
+def restage_sources(sources: Mapping[str, DataFrame], location: str, specs: Sequence[DatasetSpec] = SPECS) -> None:
+    """Bring the staged weeks up to date with sources that only grow, rewriting just the weeks that have new rows.
+
+    New rows are those that landed after the last one staged, which the scan finds by the files' statistics. If they
+    don't account for a source's number of rows, some came with an older ``landed_at``, and all weeks are rewritten.
+    """
+
+    def restage(spec: DatasetSpec) -> None:
+        rows = sources[spec.name]
+        marks = CommitLog(rows.sparkSession, f"{location}/_staged/{spec.name}")
+        staged, changed = marks.latest(), F.lit(True)
+        landed_until = datetime.fromisoformat(staged["landed_until"]) if staged else datetime.min
+        news = rows.where(F.col("landed_at") > timestamp_literal(landed_until))
+        weeks = news.groupBy(week_start(spec.date_column)).agg(F.count("*"), F.max("landed_at")).collect()
+        row_count = rows.count()
+        if staged and staged["row_count"] + sum(count for _, count, _ in weeks) == row_count:
+            changed = in_any_week([monday for monday, _, _ in weeks], spec.date_column)
+        stage_sources({spec.name: rows.where(changed)}, location, [spec])
+        landed_until = max([landed_until, *(last for _, _, last in weeks)])
+        marks.commit(unique_name("run"), {"landed_until": landed_until.isoformat(), "row_count": row_count})
+
+    concurrently(sources[specs[0].name].sparkSession, restage, specs)
+
+
 def read_recent_weeks(
     spark: SparkSession,
     location: str,
