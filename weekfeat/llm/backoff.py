@@ -1,11 +1,12 @@
-"""Stupid-backoff language-model scores (Brants et al., 2007), computed with joins and aggregations alone.
+"""Stupid-backoff language-model scores (Brants et al., 2007).
 
 A word scores the relative frequency of the longest known n-gram that ends in it, times ``alpha`` for every word of
 context given up. An unknown word gives up itself as well, for the frequency 1 / words in the corpus.
 
-The suffix of a known n-gram is known too. So each n-gram can carry a *gain*: what it adds to the log score over
-backing off to its suffix. A document's score is then a sum over the n-grams that find a row in the count tables,
-and no word position has to pass through a shuffle.
+The model is a table of n-gram counts, partitioned by hash and never broadcast. To score documents, their n-grams are
+exploded, joined to that table partition by partition, and summed per document. Two things keep the shuffles small.
+Documents are handled in blocks, each of which sends an n-gram once however often it has it, so no key is hot. And
+the keys that a block has for one partition travel as one array.
 
 Words are runs of characters other than ASCII white space, in lower case. Words and n-grams are 64-bit hashes.
 """
@@ -13,127 +14,225 @@ Words are runs of characters other than ASCII white space, in lower case. Words
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekfeat.llm.arrays import Characters, lower_case, ngrams, offsets_of, run_starts
 from weekfeat.llm.documents import WHITE_SPACE
-from weekfeat.llm.execution import stored
+from weekfeat.llm.execution import Batches, map_batches, stored
 from weekfeat.operators.joins import stack
 
-# Logarithms are summed as whole multiples of 1 / _SCALE, so the order of a sum can't change its value.
-_SCALE = 1e9
+_PACKED = "partition long, keys array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents split into words once, because counting and scoring read them many times.
+    """Documents split into words once, in stored ``blocks``, because counting and scoring read them many times.
 
     Every input row stays a document of its own, even if it is repeated or has no id. A null text has no words.
     """
 
-    table: DataFrame
+    blocks: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame) -> Corpus:
         """Only ``doc_id`` and ``text`` are read."""
-        words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(f"[^{WHITE_SPACE}]+"), 0)
-        hashed = docs.select("doc_id", F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-        numbered = hashed.withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size("words")})
-        return cls(stored(numbered, "words"))
-
-    def ngrams(self, length: int) -> DataFrame:
-        """``row``, and the keys of the ``context`` and ``suffix`` of each n-gram. A word has the context 0."""
-        ends = self.table.select("row", "words", F.posexplode("words").alias("end", "word"))
-        words = [F.get("words", F.col("end") - back) for back in range(length - 1, 0, -1)] + [F.col("word")]
-        pairs = [(F.lit(0).cast("long"), word) for word in words]
-        while len(pairs) > 1:
-            keys = [F.xxhash64(*pair) for pair in pairs]
-            pairs = list(zip(keys[:-1], keys[1:], strict=True))
-        context, suffix = pairs[0]
-        return ends.where(F.col("end") >= length - 1).select("row", context.alias("context"), suffix.alias("suffix"))
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        schema = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary"
+        blocks = map_batches(texts, lambda batches: map(_as_block, batches), schema)
+        return cls(stored(blocks.withColumn("block", F.monotonically_increasing_id()), "words"))
+
+    def n_words(self) -> int:
+        return self.blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
+
+    def exploded(self, order: int, n_partitions: int, chosen: range | None = None) -> DataFrame:
+        """Per ``block`` and ``partition``, of all or the chosen ones: distinct n-gram ``keys`` and their ``counts``."""
+        chosen = range(n_partitions) if chosen is None else chosen
+
+        def explode(batches: Batches) -> Batches:
+            for block in (row for batch in batches for row in batch.to_struct_array()):
+                keys = np.concatenate(_ngram_keys(block, order))
+                partitions = _partition_of(keys, n_partitions)
+                keys = np.sort(keys[(partitions >= chosen.start) & (partitions < chosen.stop)])
+                firsts = np.flatnonzero(run_starts(keys))
+                packed = _packed(keys[firsts], np.diff(firsts, append=len(keys)), n_partitions)
+                yield packed.append_column("block", pa.repeat(block["block"], len(packed)))
+
+        return map_batches(self.blocks, explode, f"{_PACKED}, block long")
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``tables[n - 1]`` holds the known n-grams with ``key``, ``count`` and ``gain``, in partitions by key."""
+    """``counts`` has the ``key`` and ``count`` of every known n-gram of up to ``order`` words."""
 
-    tables: list[list[DataFrame]]
+    counts: DataFrame
+    n_partitions: int
     n_words: int
+    order: int
     alpha: float
 
-    def score(self, corpus: Corpus, n_frequent: int = 250_000) -> DataFrame:
+    def score(self, corpus: Corpus, n_passes: int = 4) -> DataFrame:
         """Per document: ``doc_id``, ``n_words``, the natural ``log_score`` and the ``perplexity`` that it implies.
 
-        The ``n_frequent`` most common n-grams of each length are broadcast, so hot keys never enter a shuffle; all
-        others are joined partition by partition. A document without words has log score 0 and null perplexity.
+        A document without words has log score 0 and null perplexity. The blocks are scored in ``n_passes`` jobs,
+        each of which needs scratch space for its own share only.
         """
-        sums = []
-        for length, partitions in enumerate(self.tables, start=1):
-            ngrams = corpus.ngrams(length).select("row", _key().alias("key"))
-            frequent = stack(partitions).orderBy(F.desc("count"), "key").limit(n_frequent).select("key", "gain")
-            frequent = F.broadcast(stored(frequent, "frequent-ngrams"))
-            sums.append(_sum_gains(ngrams.join(frequent, "key")))
-            for number, partition in enumerate(partitions):
-                rare = ngrams.where(F.pmod("key", len(partitions)) == number).join(frequent, "key", "left_anti")
-                sums.append(_sum_gains(rare.join(partition.select("key", "gain"), "key")))
-
-        order, n_words = len(self.tables), F.col("n_words").cast("long")
-        # The n-th word has n - 1 words of context and itself to give up, and at most the model's order.
-        given_up = sum(F.greatest(n_words - earlier, F.lit(0)) for earlier in range(order))
-        unknown = given_up * math.log(self.alpha) - n_words * math.log(self.n_words)
-        log_score = unknown + F.coalesce("gain", F.lit(0)) / _SCALE
-        gains = stack(sums).groupBy("row").agg(F.sum("gain").alias("gain"))
-        return corpus.table.join(gains, "row", "left").select(
-            "doc_id",
-            n_words.alias("n_words"),
-            log_score.alias("log_score"),
-            F.exp(-F.try_divide(log_score, n_words)).alias("perplexity"),
-        )
-
-
-def fit_backoff(corpus: Corpus, order: int = 3, alpha: float = 0.4, leave_one_out: bool = False) -> BackoffModel:
-    """Count all n-grams of the corpus up to ``order`` words.
+        order, n_words, alpha, n_partitions = self.order, self.n_words, self.alpha, self.n_partitions
+
+        def pack(batches: Batches) -> Batches:
+            return (_packed(batch["key"].to_numpy(), batch["count"].to_numpy(), n_partitions) for batch in batches)
+
+        def sum_per_document(block: pa.Table, matches: pa.Table) -> pa.Table:
+            counts = pc.list_flatten(matches.sort_by("partition")["counts"]).to_numpy()
+            return _log_scores(block.to_struct_array()[0], counts, order, n_words, alpha)
+
+        table, scores = map_batches(self.counts, pack, _PACKED), []
+        for number in range(n_passes):
+            share = Corpus(corpus.blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_passes)) == number))
+            both_sides = stack([table, share.exploded(order, n_partitions).drop("counts")]).repartition("partition")
+            table_first = both_sides.sortWithinPartitions("partition", F.asc_nulls_first("block"))
+            matches = map_batches(table_first, _join_partitions, "block long, partition long, counts array<long>")
+            by_block = share.blocks.groupBy("block").cogroup(matches.groupBy("block"))
+            summed = by_block.applyInArrow(sum_per_document, "doc_id long, n_words long, log_score double")
+            scores.append(stored(summed, "log-scores"))
+        return stack(scores).withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+
+
+def fit_backoff(
+    corpus: Corpus,
+    order: int = 3,
+    alpha: float = 0.4,
+    leave_one_out: bool = False,
+    partition_ngrams: int = 2_000_000,
+    n_passes: int = 2,
+) -> BackoffModel:
+    """Count all n-grams of the corpus up to ``order`` words, in partitions of at most about ``partition_ngrams``.
 
     To score the corpus itself, use ``leave_one_out``: every count is then one less, so a word is no evidence for
-    itself and the n-grams that occur once need no row. The table of n-grams has n partitions, which are counted
-    one after the other, so the scratch space that a job needs doesn't grow with the order.
+    itself and the n-grams that occur once need no row. The partitions are counted in ``n_passes`` jobs.
     """
-    own = int(leave_one_out)
-    n_words = max((corpus.table.agg(F.sum("n_words")).first()[0] or 0) - own, 1)
-    tables: list[list[DataFrame]] = []
-    for length in range(1, order + 1):
-        partitions = []
-        for number in range(length):
-            ngrams = corpus.ngrams(length).where(F.pmod(_key(), F.lit(length)) == number)
-            counts = ngrams.groupBy("context", "suffix").agg((F.count("*") - own).alias("count")).where("count > 0")
-            if tables:
-                counts = _with_shorter(counts, stack(tables[-1]))
-            else:
-                counts = counts.withColumns({"context_count": F.lit(n_words), "backed_off": _log(F.lit(1 / n_words))})
-            share = _log(F.col("count") / F.col("context_count"))
-            gain = share - F.col("backed_off") - _log(F.lit(alpha))
-            table = counts.select(_key().alias("key"), "count", gain.alias("gain"), share.alias("share"))
-            partitions.append(stored(table if length < order else table.drop("share"), "ngrams"))
-        tables.append(partitions)
-    return BackoffModel(tables, n_words, alpha)
-
-
-def _with_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Add the count of each n-gram's context, and the log frequency of its suffix."""
-    contexts = shorter.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
-    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("share").alias("backed_off"))
-    return counts.join(contexts, "context").join(suffixes, "suffix")
-
-
-def _sum_gains(matches: DataFrame) -> DataFrame:
-    return stored(matches.groupBy("row").agg(F.sum("gain").alias("gain")), "gains")
-
-
-def _key() -> Column:
-    return F.xxhash64("context", "suffix")
-
-
-def _log(value: Column) -> Column:
-    return F.rint(F.log(value) * _SCALE).cast("long")
+    own, n_words = int(leave_one_out), corpus.n_words()
+    n_partitions = max(1, math.ceil(order * n_words / partition_ngrams))
+
+    def count(batches: Batches) -> Batches:
+        for pieces in _by_partition(batches):
+            keys, counts = _totals(pieces, partition_ngrams)
+            yield pa.record_batch({"key": keys, "count": counts - own}).filter(counts > own)
+
+    tables = []
+    for number in range(n_passes):
+        chosen = range(number * n_partitions // n_passes, (number + 1) * n_partitions // n_passes)
+        exploded = corpus.exploded(order, n_partitions, chosen).drop("block")
+        partitioned = exploded.repartition("partition").sortWithinPartitions("partition")
+        tables.append(stored(map_batches(partitioned, count, "key long, count long"), "ngram-counts"))
+    return BackoffModel(stack(tables), n_partitions, max(n_words - own, 1), order, alpha)
+
+
+def _as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for a batch of documents, whose words are numbers into its own vocabulary of hashes."""
+    characters = Characters(docs["text"])
+    words = characters.runs(lambda character: character not in WHITE_SPACE)
+    vocabulary, numbers = np.unique(characters.span_hasher(lower_case)(words.starts, words.ends), return_inverse=True)
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "lengths": [np.bincount(words.owners, minlength=len(docs))],
+            "vocabulary": [vocabulary.tobytes()],
+            "words": [numbers.astype(np.min_scalar_type(len(vocabulary))).tobytes()],
+        }
+    )
+
+
+def _ngram_keys(block: pa.StructScalar, order: int) -> list[np.ndarray]:
+    """For each length, the keys of a block's n-grams in the order of the text."""
+    vocabulary, lengths = np.frombuffer(block["vocabulary"].as_py(), np.uint64), block["lengths"].values.to_numpy()
+    words = vocabulary[np.frombuffer(block["words"].as_py(), np.min_scalar_type(len(vocabulary)))]
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return [ngrams(words, owners, length)[0].view(np.int64) for length in range(1, order + 1)]
+
+
+def _partition_of(keys: np.ndarray, n_partitions: int) -> np.ndarray:
+    """Partitions are ranges of the hash, so sorted keys are sorted by partition too."""
+    return ((keys >> 32) + (1 << 31)) * n_partitions >> 32
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray, n_partitions: int) -> pa.RecordBatch:
+    """One row for each run of keys that belong to one partition."""
+    partitions = _partition_of(keys, n_partitions)
+    firsts = np.flatnonzero(run_starts(partitions))
+    offsets = np.append(firsts, len(keys)).astype(np.int32)
+    keys, counts = (pa.ListArray.from_arrays(offsets, values) for values in (keys, counts))
+    return pa.record_batch({"partition": partitions[firsts], "keys": keys, "counts": counts})
+
+
+def _by_partition(batches: Batches) -> Iterator[Batches]:
+    """Rows that are sorted by partition, as one stream of pieces per partition."""
+
+    def pieces(batch: pa.RecordBatch) -> Batches:
+        firsts = np.flatnonzero(run_starts(batch["partition"].to_numpy()))
+        return map(batch.slice, firsts, np.diff(firsts, append=len(batch)))
+
+    every_piece = (piece for batch in batches for piece in pieces(batch))
+    return (group for _, group in groupby(every_piece, lambda piece: piece["partition"][0].as_py()))
+
+
+def _totals(pieces: Batches, most_pending: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a partition in ascending order, with the sums of their counts."""
+
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+    parts, n_pending = [], 0
+    for piece in pieces:
+        parts.append((piece["keys"].flatten().to_numpy(), piece["counts"].flatten().to_numpy()))
+        n_pending += len(parts[-1][0])
+        if n_pending > most_pending:
+            parts, n_pending = [summed(parts)], 0
+    return summed(parts)
+
+
+def _join_partitions(batches: Batches) -> Batches:
+    """A left join: each partition's table, whose rows have no ``block``, is held while the blocks' keys stream by."""
+    for pieces in _by_partition(batches):
+        # The greatest possible key ends the table, so every search lands on a row.
+        keys, counts = np.array([np.iinfo(np.int64).max]), np.array([0])
+        for piece in pieces:
+            n_table_rows = piece["block"].null_count
+            if n_table_rows:
+                keys = np.append(piece["keys"][:n_table_rows].flatten(), keys)
+                counts = np.append(piece["counts"][:n_table_rows].flatten(), counts)
+                order = np.argsort(keys, kind="stable")
+                keys, counts = keys[order], counts[order]
+            asking = piece.slice(n_table_rows)
+            wanted = asking["keys"].flatten().to_numpy()
+            places = np.searchsorted(keys, wanted)
+            offsets = offsets_of(asking["keys"].value_lengths().to_numpy()).astype(np.int32)
+            found = pa.ListArray.from_arrays(offsets, counts[places] * (keys[places] == wanted))
+            yield pa.record_batch({"block": asking["block"], "partition": asking["partition"], "counts": found})
+
+
+def _log_scores(block: pa.StructScalar, counts: np.ndarray, order: int, n_words: int, alpha: float) -> pa.Table:
+    """The scores of a block's documents, given the ``counts`` of its distinct n-grams in the order of their keys."""
+    keys, lengths = _ngram_keys(block, order), block["lengths"].values.to_numpy()
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    longest = np.minimum(np.arange(len(owners)) - offsets_of(lengths)[owners] + 1, order)
+    in_text_order = counts[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+    shares, given_up, contexts = np.full(len(owners), 1 / n_words), longest.copy(), np.full(len(owners), n_words)
+    for length, found in enumerate(np.split(in_text_order, offsets_of([len(part) for part in keys])[1:-1]), start=1):
+        ending_here = np.zeros(len(owners), dtype=np.int64)
+        ending_here[longest >= length] = found
+        known = np.flatnonzero((ending_here > 0) & (contexts > 0))
+        shares[known], given_up[known] = ending_here[known] / contexts[known], longest[known] - length
+        contexts = np.roll(ending_here, 1)
+    log_scores = np.bincount(owners, np.log(shares) + given_up * math.log(alpha), minlength=len(lengths))
+    return pa.table({"doc_id": block["doc_ids"].values, "n_words": lengths, "log_score": log_scores.astype(float)})
