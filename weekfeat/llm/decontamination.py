@@ -88,8 +88,10 @@ def find_overlaps(
         known = items.select("seed").where(F.pmod("seed", n_passes) == number).distinct()
         hits = corpus.join(F.broadcast(known), "seed", "left_semi")
         hits = hits.select("seed", "doc_id", "doc_key", "position", _surroundings(seeds).alias("doc_words"))
-        found.append(stored(_by_alignment(_verified(hits.join(items, "seed"), seeds)), "overlaps"))
-    return _by_alignment(stack(found)).drop("shift")
+        # In one stage with the verification, the loop over all words grows too large for the JVM to compile.
+        found.append(stored(hits, "seed-hits"))
+    alignments = _verified(stack(found).join(items, "seed"), seeds).groupBy("doc_id", "doc_key", "item_id", "shift")
+    return alignments.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")).drop("shift")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = _SEEDS) -> DataFrame:
@@ -128,7 +130,7 @@ def _doc_key() -> Column:
 def _seeded(rows: DataFrame, seeds: Seeds) -> DataFrame:
     """A row per word ``position`` and mask, with the ``seed``, the mask's ``span``, and the text's hashed ``words``.
 
-    Generated code passes the array on by reference, so it is not copied unless a caller shuffles it.
+    In generated code all rows of a text share one array, which is not copied unless a caller shuffles it.
     """
     words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
     # An inner explode would make the planner split each text a second time, to filter out the empty ones.
@@ -179,9 +181,3 @@ def _verified(hits: DataFrame, seeds: Seeds) -> DataFrame:
         word_of_top_bit(lowest).alias("first_word"),
         word_of_top_bit(F.col("matched")).alias("last_word"),
     )
-
-
-def _by_alignment(overlaps: DataFrame) -> DataFrame:
-    return overlaps.groupBy("doc_id", "doc_key", "item_id", "shift").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
-    )
