@@ -6,7 +6,7 @@ The steps of the main job can be imported from here; the other jobs live in the
 from weekfeat.features.table import aligned_feature_table, feature_table
 from weekfeat.operators.activity import as_activity
 from weekfeat.operators.flatten import flatten
-from weekfeat.operators.weeks import last_week, trailing_weeks
+from weekfeat.operators.weeks import last_week, recent_weeks, trailing_weeks
 from weekfeat.plans.load import load_deliveries
 from weekfeat.plans.runs import build_and_export, run_from_files
 from weekfeat.quality.raw import raw_reports
@@ -34,6 +34,7 @@ __all__ = [
     "raw_reports",
     "read_deliveries",
     "read_files",
+    "recent_weeks",
     "run_from_files",
     "session_builder",
     "trailing_weeks",
