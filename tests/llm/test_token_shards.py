@@ -1,5 +1,6 @@
 """Token shards: the permutation, the files, and the way back to the texts."""
 
+import random
 from itertools import islice
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from tests.helpers import data_files, tuples
 from tests.llm.corpus import TEXTS_WITHOUT_WORDS, documents, prose, with_clashing_columns
 from weekfeat.llm.feistel import permute
 from weekfeat.llm.token_shards import iterate_sequences, read_index, read_shards, write_shards
-from weekfeat.llm.tokenizer import Vocabulary
+from weekfeat.llm.tokenizer import Encoder, Vocabulary
 
 SMALL = {"key": "first run", "sequence_length": 32, "sequences_per_shard": 300}
 ROWS = [
@@ -50,6 +51,20 @@ def test_the_permutation_mixes_and_depends_only_on_its_key():
     assert permute(np.array([2**62]), 2**62 + 1, "one")[0] <= 2**62
 
 
+def test_the_encoder_gives_the_ids_of_the_full_split_pattern(vocabulary):
+    rng, parts = random.Random(0), [*"   \n\t\x1f\x85\xa0\u2003\u3000a1.é«語😀", "'s", "the"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5_000)]
+    encoding = vocabulary.encoding()
+    found = [ids.tolist() for ids in map(Encoder(vocabulary).encode, texts)]
+    assert found == [[*encoding.encode_ordinary(text), vocabulary.end_of_text] for text in texts]
+
+
+def test_very_long_runs_of_one_kind_of_character_are_encoded(vocabulary):
+    texts = ["\n" * 1_100_000 + "x", "ab" * 20_000]
+    encoded = [ids[:-1] for ids in map(Encoder(vocabulary).encode, texts)]
+    assert [vocabulary.encoding().decode(ids.tolist()) for ids in encoded] == texts
+
+
 def test_the_files_decode_to_the_texts(written, vocabulary):
     folder, layout = written
     by_slot = np.stack(list(iterate_sequences(folder)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from weekfeat.llm.arrays import decoded, offsets_of
 from weekfeat.llm.execution import Batches, frugal_writes, map_batches, stored
 from weekfeat.llm.feistel import permute
-from weekfeat.llm.tokenizer import Vocabulary
+from weekfeat.llm.tokenizer import Encoder, Vocabulary
 from weekfeat.sources.folders import Folder
 
 MANIFEST = "manifest.json"
@@ -167,19 +167,13 @@ def _token_stream(docs: DataFrame, vocabulary: Vocabulary, key: str) -> tuple[Da
 
 def _tokenized(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Batches) -> Batches:
-        encoding, end, dtype = vocabulary.encoding(), [vocabulary.end_of_text], vocabulary.dtype
+        encoder = Encoder(vocabulary)
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(text) + end, dtype) for text in decoded(batch["text"])]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "turn": batch["turn"],
-                    "n_tokens": pa.array([len(part) for part in ids], pa.int64()),
-                    "tokens": pa.array([part.tobytes() for part in ids], pa.binary()),
-                }
-            )
+            tokens = [encoder.encode(text).tobytes() for text in decoded(batch["text"])]
+            yield batch.drop_columns("text").append_column("tokens", pa.array(tokens, pa.binary()))
 
-    return map_batches(texts, encode, "doc_id long, turn long, n_tokens long, tokens binary")
+    encoded = map_batches(texts, encode, "doc_id long, turn long, tokens binary")
+    return encoded.withColumn("n_tokens", F.expr(f"length(tokens) div {vocabulary.dtype.itemsize}"))
 
 
 def _cut_into_sequences(stream: DataFrame, layout: Layout) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,10 @@ DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LOOK_AHEAD = r"\s+(?!\S)|"
+# Python takes four separator codes for white space that Unicode does not.
+_SEVERAL_SPACES = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -22,21 +28,38 @@ class Vocabulary:
 
     ranks: bytes
     end_of_text: int
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | None = None) -> Vocabulary:
         """Read the file at ``path``, by default the multilingual one in the folder ``TOKENIZER_DIR``."""
         ranks = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
-        return cls(ranks, max(map(int, ranks.split()[1::2])) + 1, pattern)
+        return cls(ranks, max(map(int, ranks.split()[1::2])) + 1)
 
     @property
     def dtype(self) -> np.dtype:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         """An encoder without special tokens, so no text can forge the end of a text."""
         fields = self.ranks.split()
         ranks = dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2]), strict=True))
-        return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+class Encoder:
+    """Gives the ids that the vocabulary's ``encoding`` gives, without the look-ahead of its pattern.
+
+    The look-ahead needs a backtracking matcher, which is slow and overflows its stack on a very long run of white
+    space. All it does is to leave a run's last character to what follows, so texts are cut there beforehand.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._encoding = vocabulary.encoding(SPLIT_PATTERN.replace(_LOOK_AHEAD, ""))
+        self._end, self._dtype = [vocabulary.end_of_text], vocabulary.dtype
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, and the end-of-text id."""
+        cuts = [run.end() - 1 for run in _SEVERAL_SPACES.finditer(text) if run.end() < len(text)]
+        pieces = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True))
+        return np.fromiter(chain(*map(self._encoding.encode_ordinary, pieces), self._end), self._dtype)
