@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -29,6 +30,8 @@ from weekfeat.llm.feistel import permute
 from weekfeat.llm.tokenizer import Encoder, Vocabulary
 from weekfeat.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 INDEX_SCHEMA = "slot long, sequence long, position long, doc_id long, first_token long, n_tokens long"
 
@@ -100,6 +103,7 @@ def write_shards(
         for first in range(0, layout.n_shards, shards_per_pass):
             _write_records(pieces, layout, range(first, min(first + shards_per_pass, layout.n_shards)), shard_folder)
     folder.create_text(MANIFEST, json.dumps(asdict(layout), indent=2))
+    log.info("wrote %d sequences in %d shards to %s", layout.n_sequences, layout.n_shards, location)
     return layout
 
 
