@@ -56,9 +56,12 @@ class Deliveries:
 
     def renumbered(self, delivery_id: Column) -> Deliveries:
         """The same deliveries under ids that are derived from their present ones."""
-        ids, files = (rows and rows.withColumn("delivery_id", delivery_id) for rows in (self.listed, self.files))
-        lines = {name: table.withColumn("delivery_id", delivery_id) for name, table in self.lines.items()}
-        return Deliveries(ids, lines, files)
+
+        def renumber(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else rows.withColumn("delivery_id", delivery_id)
+
+        lines = {name: renumber(table) for name, table in self.lines.items()}
+        return Deliveries(renumber(self.listed), lines, renumber(self.files))
 
 
 def read_files(spark: SparkSession, location: str, spec: DatasetSpec) -> DataFrame:

@@ -52,15 +52,17 @@ def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     the declared columns in which it has an invalid value (``faults``), and its typed ``record``.
     """
     picked, declared = pick_declared(split_lines(lines, spec), spec)
-    return picked.select(
+    # A CSV header names all columns, so a data line needs to name only those in which it has a fault to be counted.
+    names = "names" if spec.kind == EVENTS else "IF(role = 'header', names, faults) AS names"
+    return picked.withColumn("faults", labels_where(invalid_values(declared, spec))).select(
         *LINE,
         "role",
         "is_plain",
         F.expr("NOT is_valid_utf8(line) AS undecodable"),
-        F.expr("names" if spec.kind == EVENTS else "IF(role = 'header', names, NULL) AS names"),
-        labels_where(invalid_values(declared, spec)).alias("faults"),
+        F.expr(names),
+        "faults",
         F.struct(*typed_values(declared, spec)).alias("record"),
-    ).withColumn("names", F.coalesce("names", "faults"))
+    )
 
 
 def parsed_records(parsed: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def read_lines_landed(spark: SparkSession, data_dir: str, hours: Collection[str]
 
     def read(name: str) -> DataFrame:
         table = Folder(spark, table_path(data_dir, name))
-        if table.is_file():
+        if table.last_name(f"{LANDED_HOUR}=*") is None:
             return read_table(spark, data_dir, name)
         names = [*filter(table.has, (f"{LANDED_HOUR}={hour}" for hour in hours)), *table.names("*.parquet")]
         return spark.read.schema(_LINES).parquet(*(f"{table.path}/{name}" for name in names))
