@@ -16,6 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekfeat.llm.execution import stored
+
 # One update: distinct features, and the gradient of the loss as a function of their weights.
 Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 Steps = Callable[[pa.Table], Iterable[Step]]
@@ -49,7 +51,7 @@ class Ftrl:
         state = np.zeros((2, n_features), dtype=np.float32)
         for _ in range(self.epochs if total_bytes else 0):
             shared = examples.sparkSession.sparkContext.broadcast(state)
-            mixed = self._mixed_state(dealt, steps, shared).toArrow()
+            mixed = stored(self._mixed_state(dealt, steps, shared), "training-state").toArrow()
             shared.unpersist()
             state = state.copy()
             state[:, mixed["feature"].to_numpy()] = mixed["pull"].to_numpy(), mixed["squares"].to_numpy()

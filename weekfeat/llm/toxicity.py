@@ -137,7 +137,7 @@ def infer_spans(
     )
     credible = credited.groupBy("cue", "support").agg(F.round(F.avg("credit"), 9).alias("credit"))
     chosen = credible.where(F.col("credit") >= min_credit).orderBy(F.desc("support"), "cue").limit(max_cues)
-    marks = chosen.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
+    marks = stored(chosen.select("cue"), "cues").toArrow()["cue"].to_numpy().view(np.uint64)
 
     def mark(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)
