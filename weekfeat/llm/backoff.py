@@ -6,7 +6,7 @@ context given up. An unknown word gives up itself as well, for the frequency 1 /
 The model is a table of n-gram counts, partitioned by hash and never broadcast. To score documents, their n-grams are
 exploded, joined to that table partition by partition, and summed per document. Two things keep the shuffles small.
 Documents are handled in blocks, each of which sends an n-gram once however often it has it, so no key is hot. And
-the keys that a block has for one partition travel as one array.
+the keys that a block has for one partition travel as one value, which the JVM only has to copy.
 
 Words are runs of characters other than ASCII white space, in lower case. Words and n-grams are 64-bit hashes.
 """
@@ -29,7 +29,8 @@ from weekfeat.llm.documents import WHITE_SPACE
 from weekfeat.llm.execution import Batches, map_batches, stored
 from weekfeat.operators.joins import stack
 
-_PACKED = "partition long, keys array<long>, counts array<long>"
+_PACKED = "partition long, keys binary, counts binary"
+_KEYS_PER_ROW = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,12 @@ class Corpus:
     def exploded(self, order: int, n_partitions: int, chosen: range | None = None) -> DataFrame:
         """Per ``block`` and ``partition``, of all or the chosen ones: distinct n-gram ``keys`` and their ``counts``."""
         chosen = range(n_partitions) if chosen is None else chosen
+        lowest, beyond = (_first_key(partition, n_partitions) for partition in (chosen.start, chosen.stop))
 
         def explode(batches: Batches) -> Batches:
             for block in (row for batch in batches for row in batch.to_struct_array()):
-                keys = np.concatenate(_ngram_keys(block, order))
-                partitions = _partition_of(keys, n_partitions)
-                keys = np.sort(keys[(partitions >= chosen.start) & (partitions < chosen.stop)])
+                keys = np.concatenate([part[(part >= lowest) & (part < beyond)] for part in _ngram_keys(block, order)])
+                keys.sort()
                 firsts = np.flatnonzero(run_starts(keys))
                 packed = _packed(keys[firsts], np.diff(firsts, append=len(keys)), n_partitions)
                 yield packed.append_column("block", pa.repeat(block["block"], len(packed)))
@@ -70,7 +71,7 @@ class Corpus:
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``counts`` has the ``key`` and ``count`` of every known n-gram of up to ``order`` words."""
+    """``counts`` has the ``keys`` and ``counts`` of the known n-grams of up to ``order`` words, by ``partition``."""
 
     counts: DataFrame
     n_partitions: int
@@ -78,7 +79,7 @@ class BackoffModel:
     order: int
     alpha: float
 
-    def score(self, corpus: Corpus, n_passes: int = 4) -> DataFrame:
+    def score(self, corpus: Corpus, n_passes: int = 6) -> DataFrame:
         """Per document: ``doc_id``, ``n_words``, the natural ``log_score`` and the ``perplexity`` that it implies.
 
         A document without words has log score 0 and null perplexity. The blocks are scored in ``n_passes`` jobs,
@@ -86,19 +87,16 @@ class BackoffModel:
         """
         order, n_words, alpha, n_partitions = self.order, self.n_words, self.alpha, self.n_partitions
 
-        def pack(batches: Batches) -> Batches:
-            return (_packed(batch["key"].to_numpy(), batch["count"].to_numpy(), n_partitions) for batch in batches)
-
         def sum_per_document(block: pa.Table, matches: pa.Table) -> pa.Table:
-            counts = pc.list_flatten(matches.sort_by("partition")["counts"]).to_numpy()
+            counts = _unpack(matches.sort_by("partition")["counts"].combine_chunks())
             return _log_scores(block.to_struct_array()[0], counts, order, n_words, alpha)
 
-        table, scores = map_batches(self.counts, pack, _PACKED), []
+        scores = []
         for number in range(n_passes):
             share = Corpus(corpus.blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_passes)) == number))
-            both_sides = stack([table, share.exploded(order, n_partitions).drop("counts")]).repartition("partition")
-            table_first = both_sides.sortWithinPartitions("partition", F.asc_nulls_first("block"))
-            matches = map_batches(table_first, _join_partitions, "block long, partition long, counts array<long>")
+            both_sides = stack([self.counts, share.exploded(order, n_partitions).drop("counts")])
+            table_first = both_sides.repartition("partition").sortWithinPartitions("partition", "block")
+            matches = map_batches(table_first, _join_partitions, "block long, partition long, counts binary")
             by_block = share.blocks.groupBy("block").cogroup(matches.groupBy("block"))
             summed = by_block.applyInArrow(sum_per_document, "doc_id long, n_words long, log_score double")
             scores.append(stored(summed, "log-scores"))
@@ -111,7 +109,7 @@ def fit_backoff(
     alpha: float = 0.4,
     leave_one_out: bool = False,
     partition_ngrams: int = 2_000_000,
-    n_passes: int = 2,
+    n_passes: int = 3,
 ) -> BackoffModel:
     """Count all n-grams of the corpus up to ``order`` words, in partitions of at most about ``partition_ngrams``.
 
@@ -124,14 +122,16 @@ def fit_backoff(
     def count(batches: Batches) -> Batches:
         for pieces in _by_partition(batches):
             keys, counts = _totals(pieces, partition_ngrams)
-            yield pa.record_batch({"key": keys, "count": counts - own}).filter(counts > own)
+            known = np.flatnonzero(counts > own)
+            for part in np.array_split(known, len(known) // _KEYS_PER_ROW + 1):
+                yield _packed(keys[part], counts[part] - own, n_partitions)
 
     tables = []
     for number in range(n_passes):
         chosen = range(number * n_partitions // n_passes, (number + 1) * n_partitions // n_passes)
         exploded = corpus.exploded(order, n_partitions, chosen).drop("block")
         partitioned = exploded.repartition("partition").sortWithinPartitions("partition")
-        tables.append(stored(map_batches(partitioned, count, "key long, count long"), "ngram-counts"))
+        tables.append(stored(map_batches(partitioned, count, _PACKED), "ngram-counts"))
     return BackoffModel(stack(tables), n_partitions, max(n_words - own, 1), order, alpha)
 
 
@@ -163,12 +163,27 @@ def _partition_of(keys: np.ndarray, n_partitions: int) -> np.ndarray:
     return ((keys >> 32) + (1 << 31)) * n_partitions >> 32
 
 
+def _first_key(partition: int, n_partitions: int) -> int:
+    return (-(-(partition << 32) // n_partitions) - (1 << 31)) << 32
+
+
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The 64-bit integers between each two offsets as one binary value."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(packed: pa.Array) -> np.ndarray:
+    """The integers of all the binary values, in order."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed.cast(pa.binary())), b"")
+    return np.frombuffer(whole[0].as_buffer(), np.int64)
+
+
 def _packed(keys: np.ndarray, counts: np.ndarray, n_partitions: int) -> pa.RecordBatch:
     """One row for each run of keys that belong to one partition."""
     partitions = _partition_of(keys, n_partitions)
     firsts = np.flatnonzero(run_starts(partitions))
-    offsets = np.append(firsts, len(keys)).astype(np.int32)
-    keys, counts = (pa.ListArray.from_arrays(offsets, values) for values in (keys, counts))
+    keys, counts = (_pack(values, np.append(firsts, len(values))) for values in (keys, counts))
     return pa.record_batch({"partition": partitions[firsts], "keys": keys, "counts": counts})
 
 
@@ -194,7 +209,7 @@ def _totals(pieces: Batches, most_pending: int) -> tuple[np.ndarray, np.ndarray]
 
     parts, n_pending = [], 0
     for piece in pieces:
-        parts.append((piece["keys"].flatten().to_numpy(), piece["counts"].flatten().to_numpy()))
+        parts.append((_unpack(piece["keys"]), _unpack(piece["counts"])))
         n_pending += len(parts[-1][0])
         if n_pending > most_pending:
             parts, n_pending = [summed(parts)], 0
@@ -209,15 +224,15 @@ def _join_partitions(batches: Batches) -> Batches:
         for piece in pieces:
             n_table_rows = piece["block"].null_count
             if n_table_rows:
-                keys = np.append(piece["keys"][:n_table_rows].flatten(), keys)
-                counts = np.append(piece["counts"][:n_table_rows].flatten(), counts)
+                keys = np.append(_unpack(piece["keys"][:n_table_rows]), keys)
+                counts = np.append(_unpack(piece["counts"][:n_table_rows]), counts)
                 order = np.argsort(keys, kind="stable")
                 keys, counts = keys[order], counts[order]
             asking = piece.slice(n_table_rows)
-            wanted = asking["keys"].flatten().to_numpy()
+            wanted = _unpack(asking["keys"])
             places = np.searchsorted(keys, wanted)
-            offsets = offsets_of(asking["keys"].value_lengths().to_numpy()).astype(np.int32)
-            found = pa.ListArray.from_arrays(offsets, counts[places] * (keys[places] == wanted))
+            offsets = offsets_of(pc.binary_length(asking["keys"]).to_numpy()) // wanted.itemsize
+            found = _pack(counts[places] * (keys[places] == wanted), offsets)
             yield pa.record_batch({"block": asking["block"], "partition": asking["partition"], "counts": found})
 
 
