@@ -2,8 +2,9 @@
 
 Every node of a tree selects a few positions of the MinHash signature by a hash of its own path, and its documents
 branch by their tokens at those positions. A node selects 1 / threshold positions on average, so two sets at the
-threshold expect to share one child, while less similar ones soon part. Small nodes are compared exhaustively, the
-others branch again, and independent trees make up for the pairs that one tree separates.
+threshold expect to share one child, while less similar ones soon part. Small nodes are compared exhaustively, and
+independent trees make up for the pairs that one tree separates. A large node branches again, unless its members are
+so alike that branching would only copy them.
 
 The result is not pairs but *crowds*: sets of documents, such that similar documents share at least one.
 """
@@ -30,13 +31,15 @@ class Forest:
     """Trees that find a pair whose similarity is just ``percent`` with probability ``recall``.
 
     That holds even for a pair that stays in large nodes down to ``max_depth``; most pairs reach a node of at most
-    ``leaf_size`` documents much earlier, and are all but certain to be found.
+    ``leaf_size`` documents much earlier, and are all but certain to be found. A larger node is a leaf too if its
+    average similarity reaches the share ``density`` of the threshold.
     """
 
     percent: int = 80
     recall: float = 0.999
     n_tokens: int = 128
     leaf_size: int = 64
+    density: float = 0.6
     max_depth: int = 6
     seed: int = 0
 
@@ -73,8 +76,8 @@ class Forest:
 def find_crowds(signatures: DataFrame, forest: Forest) -> DataFrame:
     """``crowd``, ``doc_id`` and ``centrality``, which is highest for the documents most typical of their crowd.
 
-    ``signatures`` is a stored table of distinct sets with ``doc_id``, ``n_shingles``, ``tokens`` and ``sketch``. A
-    node that is still large at the greatest depth holds a big group of near copies, and is a crowd as it stands.
+    ``signatures`` is a stored table of distinct sets with ``doc_id`` and the columns of ``with_signatures``. A large
+    leaf holds a big group of near copies, and is a crowd as it stands.
     """
     leaves = grow_trees(signatures, forest)
     small = leaves.where(F.col("size") <= forest.leaf_size)
@@ -93,21 +96,31 @@ def find_crowds(signatures: DataFrame, forest: Forest) -> DataFrame:
 def grow_trees(signatures: DataFrame, forest: Forest) -> DataFrame:
     """``node``, ``doc_id``, and the node's ``size`` and ``first`` id, for the leaves with two documents or more.
 
-    All trees grow together, with one job per level. Nodes are counted with partial sums, so none has to fit a task.
+    All trees grow together, level by level. Nodes are measured with partial sums, so none has to fit a task.
     """
-    tokens = signatures.select("doc_id", "tokens")
+    tokens = signatures.select("doc_id", "tokens", "bits")
     roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees)))
     members, leaves = tokens.withColumn("node", F.explode(roots)), []
     for depth in range(1, forest.max_depth + 1):
-        children = _branch(members, forest)
-        sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        level = stored(lookup(children, sizes.where("size > 1"), ["node"], "inner"), "tree-level")
+        level = stored(_with_node_figures(_branch(members, forest)), "tree-level")
         large = level.where(F.col("size") > forest.leaf_size)
         if depth == forest.max_depth or large.isEmpty():
             break
-        leaves.append(level.where(F.col("size") <= forest.leaf_size))
-        members = large.select("node", "doc_id").join(tokens, "doc_id")
-    return stack([*leaves, level])
+        is_dense = (F.avg("similarity") >= forest.density * forest.percent / 100).alias("is_dense")
+        large = stored(lookup(large, large.groupBy("node").agg(is_dense), ["node"]), "large-nodes")
+        leaves += [level.where(F.col("size") <= forest.leaf_size), large.where("is_dense")]
+        members = large.where("NOT is_dense").select("node", "doc_id").join(tokens, "doc_id")
+    return stack([*leaves, level]).select("node", "doc_id", "size", "first")
+
+
+def _with_node_figures(children: DataFrame) -> DataFrame:
+    """The members of shared nodes, each with its estimated ``similarity`` to the node's first.
+
+    Unrelated sets differ in half of their 64 bits, and equal ones in none.
+    """
+    figures = [F.expr("count(*) AS size"), F.expr("min(doc_id) AS first"), F.expr("min_by(bits, doc_id) AS first_bits")]
+    shared = lookup(children, children.groupBy("node").agg(*figures).where("size > 1"), ["node"], "inner")
+    return shared.selectExpr("node", "doc_id", "size", "first", "1 - bit_count(bits ^ first_bits) / 32 AS similarity")
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
@@ -115,7 +128,7 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
     chance = F.pmod(F.xxhash64("node"), F.lit(_CHANCE_STEPS)) / _CHANCE_STEPS
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(chance + 100 / forest.percent))))
     position = F.pmod(F.xxhash64("node", "branch"), F.lit(forest.n_tokens)).cast("int")
-    return branches.select(F.xxhash64("node", "branch", F.get("tokens", position)).alias("node"), "doc_id")
+    return branches.select(F.xxhash64("node", "branch", F.get("tokens", position)).alias("node"), "doc_id", "bits")
 
 
 def _compare_small_nodes(leaves: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:

@@ -37,7 +37,7 @@ def with_signatures(rows: DataFrame, width: int, n_tokens: int, seed: int) -> Da
     """``rows`` with their ``text`` replaced by what describes its set.
 
     ``n_shingles`` is its size, ``fingerprint`` a 128-bit digest that equal sets share, ``tokens`` its minimum under
-    each of ``n_tokens`` hash functions, and ``sketch`` the lowest byte of each token.
+    each of ``n_tokens`` hash functions, ``sketch`` the lowest byte of each token, and ``bits`` the lowest bit of 64.
     """
     multipliers = combine(np.arange(1, n_tokens + 1, dtype=np.uint64), seed).astype(np.uint32) | 1
 
@@ -58,13 +58,13 @@ def with_signatures(rows: DataFrame, width: int, n_tokens: int, seed: int) -> Da
                     "fingerprint": pa.array(digests, pa.binary()),
                     "tokens": pa.ListArray.from_arrays(token_offsets, tokens.ravel().view(np.int32)),
                     "sketch": pa.array([row.tobytes() for row in tokens.astype(np.uint8)], pa.binary()),
+                    "bits": np.packbits((tokens[:, np.arange(64) % n_tokens] & 1).ravel()).view(np.int64),
                 }
             )
 
     kept = [f"{name} {kind}" for name, kind in rows.dtypes if name != "text"]
-    return map_batches(
-        rows, sign, ", ".join([*kept, "n_shingles long, fingerprint binary, tokens array<int>, sketch binary"])
-    )
+    added = "n_shingles long, fingerprint binary, tokens array<int>, sketch binary, bits long"
+    return map_batches(rows, sign, ", ".join([*kept, added]))
 
 
 def _ascii_lower_case(character: str) -> int:
