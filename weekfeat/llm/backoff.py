@@ -53,6 +53,12 @@ class Corpus:
     def n_words(self) -> int:
         return self.blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
 
+    def split(self, n_parts: int) -> list[Corpus]:
+        """The corpus as ranges of blocks, so that reading one part skips the files of the others."""
+        step = (self.blocks.agg(F.max("block")).first()[0] or 0) // n_parts + 1
+        ranges = (F.col("block").between(part * step, (part + 1) * step - 1) for part in range(n_parts))
+        return [Corpus(self.blocks.where(in_range)) for in_range in ranges]
+
     def exploded(self, order: int, n_partitions: int, chosen: range | None = None) -> DataFrame:
         """Per ``block`` and ``partition``, of all or the chosen ones: distinct n-gram ``keys`` and their ``counts``."""
         chosen = range(n_partitions) if chosen is None else chosen
@@ -92,8 +98,7 @@ class BackoffModel:
             return _log_scores(block.to_struct_array()[0], counts, order, n_words, alpha)
 
         scores = []
-        for number in range(n_passes):
-            share = Corpus(corpus.blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_passes)) == number))
+        for share in corpus.split(n_passes):
             both_sides = stack([self.counts, share.exploded(order, n_partitions).drop("counts")])
             table_first = both_sides.repartition("partition").sortWithinPartitions("partition", "block")
             matches = map_batches(table_first, _join_partitions, "block long, partition long, counts binary")
