@@ -7,8 +7,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.helpers import data_files, tuples
+from tests.helpers import assert_same_rows, data_files, tuples
 from tests.llm.corpus import TEXTS_WITHOUT_WORDS, documents, prose, with_clashing_columns
+from weekfeat.llm.documents import salted_texts
 from weekfeat.llm.feistel import permute
 from weekfeat.llm.token_shards import iterate_sequences, read_index, read_shards, write_shards
 from weekfeat.llm.tokenizer import Encoder, Vocabulary
@@ -99,6 +100,19 @@ def test_the_bytes_do_not_depend_on_partitioning_or_passes(spark, written, vocab
     assert shard_bytes(tmp_path) == shard_bytes(written[0])
 
 
+def test_often_repeated_rows_are_split_by_salts_and_all_stay(spark):
+    rows = [*[(1, "hot")] * 7, (1, "other"), *[(None, None)] * 6, *[(2, "hot")] * 3]
+    salted = salted_texts(with_clashing_columns(documents(spark, rows)), 3).groupBy("doc_id", "text", "salt").count()
+    hot = [(1, "hot", None, 3), (1, "hot", 3, 3), (1, "hot", 6, 1), (None, None, None, 3), (None, None, 3, 3)]
+    assert_same_rows(salted, [*hot, (1, "other", None, 1), (2, "hot", None, 3)])
+
+
+def test_a_row_that_fills_most_of_the_table_is_written_each_time(spark, vocabulary, tmp_path):
+    write_shards(documents(spark, [*[(7, "hot")] * 3_000, (8, "cold")]), str(tmp_path), vocabulary, **SMALL)
+    starts = read_index(spark, str(tmp_path)).where("first_token = 0")
+    assert_same_rows(starts.groupBy("doc_id").count(), [(7, 3_000), (8, 1)])
+
+
 def test_a_location_is_never_written_twice(spark, written, vocabulary):
     with pytest.raises(FileExistsError):
         write_shards(documents(spark, ROWS), written[0], vocabulary)

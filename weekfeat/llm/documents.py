@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekfeat.functions.columns import quoted
 from weekfeat.llm.execution import stored
-from weekfeat.operators.joins import complete
+from weekfeat.operators.joins import complete, stack
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -43,6 +43,24 @@ def chosen_rows(docs: DataFrame, choices: DataFrame, content: Sequence[str] = ("
     return rows.dropDuplicates(["doc_id", "version"]).join(choices, ["doc_id", "version"])
 
 
+def salted_texts(docs: DataFrame, repeats_per_salt: int) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, with a ``salt`` that at most ``repeats_per_salt`` equal rows share.
+
+    The first salt is null. Equal rows can't be numbered without gathering them, so those of a frequent id are
+    counted, and made anew by many tasks. Only the ids are read to find them.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("id_hash", F.xxhash64("doc_id"))
+    frequent = texts.groupBy("id_hash").count().where(F.col("count") > repeats_per_salt)
+    frequent = stored(frequent.select("id_hash"), "frequent-ids")
+    counted = texts.join(frequent, "id_hash", "left_semi").groupBy("doc_id", "text").count()
+    salts = counted.withColumn("first", F.explode(F.expr(f"sequence(0, count - 1, {repeats_per_salt}L)")))
+    # Without a number, adaptive execution would merge these few rows into one task before they multiply.
+    salts = salts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text", "first")
+    repeats = salts.withColumn("repeat", F.explode(F.expr(f"sequence(1, least(count - first, {repeats_per_salt}))")))
+    remade = repeats.selectExpr("doc_id", "text", "nullif(first, 0) AS salt")
+    return stack([texts.join(frequent, "id_hash", "left_anti").drop("id_hash"), remade])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_examples`` documents, drawn evenly by a hash of their id.
 

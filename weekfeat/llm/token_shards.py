@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekfeat.llm.arrays import decoded, offsets_of
+from weekfeat.llm.documents import salted_texts
 from weekfeat.llm.execution import Batches, frugal_writes, map_batches, stored
 from weekfeat.llm.feistel import permute
 from weekfeat.llm.tokenizer import Encoder, Vocabulary
@@ -38,6 +39,7 @@ INDEX_SCHEMA = "slot long, sequence long, position long, doc_id long, first_toke
 # The stream has at most _N_LANES * 2 ** _RANGE_BITS pieces, which bounds the broadcast of their offsets.
 _RANGE_BITS = 15
 _N_LANES = 4
+_REPEATS_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -151,10 +153,11 @@ def iterate_sequences(local_folder: str, first_slot: int = 0) -> Iterator[np.nda
 def _token_stream(docs: DataFrame, vocabulary: Vocabulary, key: str) -> tuple[DataFrame, int]:
     """Each document's ``tokens`` with their ``start`` in the stream, and the length of the stream.
 
-    The stream consists of lanes, each with its documents in order of a hash. Repeats of a row go to different lanes.
+    The stream consists of lanes, each with its documents in order of a hash. Repeats of a row go to different lanes,
+    and each salt gives them another hash.
     """
-    turn = F.xxhash64(F.lit(key), F.col("doc_id").cast("long"), "text").alias("turn")
-    texts = docs.where(F.col("text") != "").select(F.col("doc_id").cast("long"), turn, "text")
+    turn = F.xxhash64(F.lit(key), "doc_id", "text", "salt").alias("turn")
+    texts = salted_texts(docs, _REPEATS_PER_SALT).where(F.col("text") != "").select("doc_id", turn, "text")
     ranged = _tokenized(texts, vocabulary).withColumn("range", F.shiftright("turn", 64 - _RANGE_BITS))
     repeat = F.row_number().over(Window.partitionBy("range", "turn").orderBy("doc_id")) - 1
     laned = ranged.repartition("range").withColumn("lane", repeat % _N_LANES)
