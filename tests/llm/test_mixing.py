@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import assert_same_rows, executed_plan, table_rows, tuples
+from tests.helpers import assert_same_rows, executed_plan, settings, table_rows, tuples
 from tests.llm.corpus import TEXTS_WITHOUT_WORDS, documents, prose, with_clashing_columns
 from weekfeat.llm.mixing import golden_stride, mix_sources, named_weights, repeating_weights
 from weekfeat.llm.queries import source_mix
@@ -97,6 +97,16 @@ def test_named_weights_leave_other_sources_out_and_caps_bound_the_mix(spark):
     assert_same_rows(usage.select("doc_id", "target", "taken"), [(1, 4.0, 4), (2, 2.0, 2), (3, 0.0, 0)])
 
 
+def test_thousands_of_sources_are_ranked_and_capped_across_tasks(spark):
+    sizes = {f"host{key}": 1 + key % 7 + 900 * (key % 97 == 0) for key in range(3_000)} | {None: 5}
+    rows = [(key, "w " * size, source) for key, (source, size) in enumerate(sizes.items())]
+    with settings(spark, adaptive_coalescePartitions_enabled="false"):
+        sources = mix_sources(documents(spark, rows, "source string"), repeating_weights((5, 2, 1))).sources.collect()
+    assert {row.source: row.target for row in sources} == pytest.approx(targets_by_resharing(sizes))
+    points = sorted(point for row in sources for point in range(row.end_point - row.n_blocks, row.end_point))
+    assert points == list(range(len(points))) and len(points) >= len(sizes)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, [], "source string"), repeating_weights([1])).usage().collect() == []
 

@@ -62,8 +62,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """The given weights over and over, for the sources in order of code points with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.array(*(F.lit(float(weight)) for weight in weights)), place % len(weights))
+    return F.get(F.array(*(F.lit(float(weight)) for weight in weights)), (F.col("place") % len(weights)).cast("int"))
 
 
 def mix_sources(
@@ -71,6 +70,9 @@ def mix_sources(
 ) -> Mix:
     """Mix ``share`` times as many words as ``docs`` has, by the ``weight`` of each ``source``.
 
+    The weight may depend on ``source``, ``source_size`` and ``place``, the source's rank from 0 by code points with
+    null last. No task holds all sources, so they can be as many as the hosts of a crawl.
+
     No target exceeds ``max_epochs`` times its source's size; the excess goes to the other sources by weight. Each
     source gives exactly its rounded target, so only its last block is short, and no document is taken again before
     all others of its source have been taken. The result depends on the rows and the seed, not on their order.
@@ -80,10 +82,12 @@ def mix_sources(
     """
     sized = with_version(docs, "source", word_count("text").alias("size"), content=_CONTENT)
     sizes = stored(one_per_id(sized).withColumn("stream", F.xxhash64("source")), "sizes")
-    totals = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
+    totals = stored(_ranked_sources(sizes).withColumn("weight", weight), "source-weights")
     sources = _with_targets(totals, share, max_epochs).withColumn("quota", F.round("target").cast("long"))
     sources = sources.withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-    sources = stored(sources.withColumn("end_point", F.sum("n_blocks").over(Window.orderBy("stream"))), "sources")
+    sources = sources.withColumn("range", F.shiftright("stream", 64 - _RANGE_BITS))
+    sources = _with_sum_before(sources, "end_point", F.col("n_blocks"), [], ["stream"]).drop("range", "place")
+    sources = stored(sources.withColumn("end_point", F.expr("end_point + n_blocks")), "sources")
     spans = _schedule(sources).join(_blocks(sizes, sources, block_words, seed), ["stream", "block"])
     return Mix(docs, sizes, sources, spans.select("slot", "doc_id", "epoch", "first_word", "words"))
 
@@ -106,21 +110,35 @@ def golden_stride(n_slots: int) -> int:
     return min(coprime, key=lambda stride: (unevenness(stride), abs(stride - ideal)))
 
 
+def _ranked_sources(sizes: DataFrame) -> DataFrame:
+    """One row per source, with its ``source_size`` and its ``place``."""
+    totals = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
+    order = ["is_null", "source"]
+    ranged = totals.withColumn("is_null", F.isnull("source")).repartitionByRange(*order)
+    # The ranges come from a sample, so they are stored before two steps rely on them.
+    ranged = stored(ranged.withColumn("range", F.spark_partition_id()), "source-sizes")
+    return _with_sum_before(ranged, "place", F.lit(1), [], order).drop("range", "is_null")
+
+
 def _with_targets(totals: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Water-filling without iteration, on one row per source.
+    """Water-filling: the ``level`` of words per unit of weight rises until no further source reaches its cap.
 
-    Sources reach their caps in order of cap / weight. Supposing that all before one are capped and no others gives
-    a number of words per unit of weight, and the true number is the greatest of these.
+    Each step is one sum over the sources. It is Newton's method on the words taken, so few steps are needed.
     """
-    cap = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
-    filling = Window.orderBy(F.try_divide(cap, F.col("weight")), "stream")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everything) * share - F.coalesce(F.sum(cap).over(before), F.lit(0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    levelled = totals.withColumn("level", F.try_divide(words_left, weight_left))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levelled.withColumn("target", F.least(cap.cast("double"), level * F.col("weight"))).drop("level")
+    weight = F.col("weight")
+    cap = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
+
+    def reshared(level: float) -> float:
+        is_open = cap > level * weight
+        words_left = F.sum("source_size") * share - F.sum(F.when(is_open, 0).otherwise(cap))
+        # A sum of doubles would depend on the order in which tasks finish.
+        weight_left = F.sum(F.when(is_open & (weight > 0), weight).cast("decimal(38, 18)")).cast("double")
+        return totals.agg(F.try_divide(words_left, weight_left)).first()[0] or 0.0
+
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    return totals.withColumn("target", F.least(cap.cast("double"), level * weight))
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
