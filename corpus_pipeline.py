@@ -1,18 +1,31 @@
 """From raw documents to token shards in training order.
 
 Each stage takes the documents that the one before it kept. All but the last return rows of their input, unchanged.
+As a program, it publishes every stage's result in a folder and resumes there after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekfeat.llm.decontamination import drop_contaminated
-from weekfeat.llm.execution import stored
+from weekfeat.llm.execution import frugal_writes, stored
 from weekfeat.llm.near_duplicates import drop_near_duplicates
 from weekfeat.llm.queries import QUALITY_THRESHOLD, quality_model, sequences_of, weighted_mix
+from weekfeat.llm.token_shards import write_shards
+from weekfeat.llm.tokenizer import Vocabulary
+from weekfeat.session import session_builder, unique_name
+from weekfeat.sources.folders import Folder
 from weekfeat.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+_INPUT_MARKER = "input.txt"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the table ``labels``. Rejected documents go, and so do those without words."""
@@ -54,3 +67,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, location: str, vocabulary: Vocabulary, key: str = "") -> str:
+    """Keep each stage's documents in a folder of its name below ``location``, and return the folder of the shards.
+
+    A stage gets its name only once it is complete, and is then never repeated, so a stopped run resumes. What it
+    left unfinished stays in ``_attempts``. A location that was begun from other tables is refused.
+    """
+    folder = Folder(spark, location)
+    if not folder.has(_INPUT_MARKER):
+        folder.create_text(_INPUT_MARKER, sf_dir.rstrip("/"))
+    if folder.read_text(_INPUT_MARKER) != sf_dir.rstrip("/"):
+        raise ValueError(f"{location} holds the corpus of {folder.read_text(_INPUT_MARKER)}")
+    docs = read_table(spark, sf_dir, "documents")
+    *filters, (shards, _) = STAGES
+    for name, stage in filters:
+        if not folder.has(name):
+            attempt, kept = f"_attempts/{unique_name(name)}", stage(spark, docs, sf_dir)
+            with frugal_writes(spark):
+                kept.write.parquet(f"{folder.path}/{attempt}")
+            folder.move(attempt, name)
+        docs = spark.read.schema(docs.schema).parquet(f"{folder.path}/{name}")
+        log.info("%s: %d documents", name, docs.count())
+    if not folder.has(shards):
+        attempt = f"_attempts/{unique_name(shards)}"
+        write_shards(docs, f"{folder.path}/{attempt}", vocabulary, key)
+        folder.move(attempt, shards)
+    return f"{folder.path}/{shards}"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where each stage gets a folder")
+    parser.add_argument("--vocabulary", help="a file of BPE ranks; by default the multilingual one in TOKENIZER_DIR")
+    parser.add_argument("--key", default="", help="any text; it decides the order of the sequences")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(level=logging.INFO)
+    vocabulary = Vocabulary.load(options.vocabulary)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    log.info("the shards are in %s", publish(spark, options.tables, options.output, vocabulary, options.key))
+
+
+if __name__ == "__main__":
+    main()

@@ -4,10 +4,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import TEXTS_WITHOUT_WORDS, prose, with_clashing_columns, words
 from weekfeat.llm.execution import stored
+from weekfeat.llm.token_shards import iterate_sequences
+from weekfeat.llm.tokenizer import END_OF_TEXT, Vocabulary
 from weekfeat.sources.tables import read_table
 
 SCHEMAS = {
@@ -50,5 +53,23 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert {key for row in sequences for key in row.doc_ids} == kept[3].keys()
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, documents=[(key, f"text {key}", None, "a") for key in range(3)])
+    output, conditions = str(tmp_path / "corpus"), ["doc_id > 0", "raise_error('stopped') IS NULL", "doc_id > 1"]
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(["--tables", tables, "--output", output])
+    for _ in range(2):
+        corpus_pipeline.main(["--tables", tables, "--output", output])
+    (ids,) = iterate_sequences(f"{output}/sequences")
+    assert Vocabulary.load().encoding().decode(ids.tolist()).replace(END_OF_TEXT, "") == "text 2"
+    with pytest.raises(ValueError, match="holds the corpus of"):
+        corpus_pipeline.main(["--tables", f"{tables}/other", "--output", output])
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
