@@ -12,7 +12,7 @@ from tests.llm.corpus import TEXTS_WITHOUT_WORDS, documents, prose, with_clashin
 from weekfeat.llm.documents import salted_texts
 from weekfeat.llm.feistel import permute
 from weekfeat.llm.token_shards import iterate_sequences, read_index, read_shards, write_shards
-from weekfeat.llm.tokenizer import Encoder, Vocabulary
+from weekfeat.llm.tokenizer import END_OF_TEXT, Encoder, Vocabulary
 
 SMALL = {"key": "first run", "sequence_length": 32, "sequences_per_shard": 300}
 ROWS = [
@@ -53,8 +53,8 @@ def test_the_permutation_mixes_and_depends_only_on_its_key():
 
 
 def test_the_encoder_gives_the_ids_of_the_full_split_pattern(vocabulary):
-    rng, parts = random.Random(0), [*"   \n\t\x1f\x85\xa0\u2003\u3000a1.é«語😀", "'s", "the"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5_000)]
+    rng, parts = random.Random(0), [*"   \n\t\x1f\x85\xa0\u2003\u3000a1.é«語😀", "'s", "the", END_OF_TEXT]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5_000)]
     encoding = vocabulary.encoding()
     found = [ids.tolist() for ids in map(Encoder(vocabulary).encode, texts)]
     assert found == [[*encoding.encode_ordinary(text), vocabulary.end_of_text] for text in texts]

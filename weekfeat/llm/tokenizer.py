@@ -6,13 +6,13 @@ import base64
 import os
 import re
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
 
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,10 +41,11 @@ class Vocabulary:
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
     def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-        """An encoder without special tokens, so no text can forge the end of a text."""
+        """An encoder whose only special token is the end of a text."""
         fields = self.ranks.split()
         ranks = dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2]), strict=True))
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        special = {END_OF_TEXT: self.end_of_text}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
@@ -56,10 +57,11 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._encoding = vocabulary.encoding(SPLIT_PATTERN.replace(_LOOK_AHEAD, ""))
-        self._end, self._dtype = [vocabulary.end_of_text], vocabulary.dtype
+        self._end = np.array([vocabulary.end_of_text], vocabulary.dtype)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, and the end-of-text id."""
+        """The ids of a text, and the end-of-text id. A text can't forge that id: its spelling is ordinary text."""
         cuts = [run.end() - 1 for run in _SEVERAL_SPACES.finditer(text) if run.end() < len(text)]
         pieces = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True))
-        return np.fromiter(chain(*map(self._encoding.encode_ordinary, pieces), self._end), self._dtype)
+        ids = (self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces)
+        return np.concatenate([*ids, self._end], dtype=self._end.dtype)
