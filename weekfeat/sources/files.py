@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from weekfeat.functions.dates import in_utc
 from weekfeat.operators.joins import lookup, stack
-from weekfeat.session import materialize
+from weekfeat.session import default_settings, materialize
 from weekfeat.sources.folders import Folder
+from weekfeat.sources.mounted import MountedFiles
 from weekfeat.sources.records import read_records
 from weekfeat.specs import SPECS, DatasetSpec
 
@@ -66,7 +67,7 @@ class Deliveries:
 
 def read_files(spark: SparkSession, location: str, spec: DatasetSpec) -> DataFrame:
     """The typed records of a CSV or NDJSON file, folder or glob, each with the path of its ``file``."""
-    lines, _ = _copy_lines(spark.read, location)
+    lines, _ = _copy_lines(_scan_text(spark.read, location))
     records = read_records(lines.selectExpr("file AS delivery_id", "line_no", "line"), spec)
     return records.drop("dataset").withColumnRenamed("delivery_id", "file")
 
@@ -83,13 +84,7 @@ def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetS
     """
     dataset_of = F.create_map(*[F.lit(text) for spec in specs for text in (spec.file_name, spec.name)])
     dataset, delivery_id = dataset_of[F.substring_index("file", "/", -1)], _parent("file").alias("delivery_id")
-    selection = {
-        "recursiveFileLookup": "true",
-        "pathGlobFilter": "{" + ",".join(spec.file_name for spec in specs) + "}",
-    }
-    listing = _list_files(spark.read.format("binaryFile").options(**selection).load(location))
-    tolerant = spark.read.options(**selection, ignoreCorruptFiles="true", ignoreMissingFiles="true")
-    copied, sizes = _copy_lines(tolerant, location)
+    listing, copied, sizes = _copy_files(spark, location, [spec.file_name for spec in specs])
     read_error = F.expr(
         f"CASE WHEN zeroifnull(size) + {_BYTE_ORDER_MARK_SIZE} < length "
         "THEN format_string('only %d of %d bytes could be read', zeroifnull(size), length) END AS read_error"
@@ -105,8 +100,29 @@ def read_deliveries(spark: SparkSession, location: str, specs: Sequence[DatasetS
     return Deliveries(ids, lines, files)
 
 
-def _list_files(scan: DataFrame) -> DataFrame:
+def _copy_files(spark: SparkSession, location: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The listing of the files with these names at or below ``location``, their stored lines, and the sizes read."""
+    root = Folder(spark, location).mounted_uri()
+    if root is not None:
+        mounted = MountedFiles(spark, root, frozenset(names))
+        listing = _list_files(mounted)
+        return listing, *_copy_lines(mounted.text(listing))
+    selection = {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(names) + "}"}
+    # Left alone, Spark starts a task to list each folder, and another for every 32 small files.
+    small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    with default_settings(spark, small_files):
+        listing = _list_files(spark.read.format("binaryFile").options(**selection).load(location))
+        tolerant = spark.read.options(**selection, ignoreCorruptFiles="true", ignoreMissingFiles="true")
+        return listing, *_copy_lines(_scan_text(tolerant, location))
+
+
+def _list_files(scan: DataFrame | MountedFiles) -> DataFrame:
     """``file``, ``length`` and the time ``modified`` of every file. Spark lists empty files, but scans none."""
+    if isinstance(scan, MountedFiles):
+        return scan.listing()
     spark = scan.sparkSession
     described = scan.selectExpr("_metadata.file_path AS file", "length", "unix_millis(modificationTime) AS modified")
     filled = materialize(described, "delivered-files")
@@ -116,16 +132,25 @@ def _list_files(scan: DataFrame) -> DataFrame:
     return filled.union(spark.createDataFrame(empty, filled.schema)) if empty else filled
 
 
-def _copy_lines(reader: DataFrameReader, location: str) -> tuple[DataFrame, DataFrame]:
+def _scan_text(reader: DataFrameReader, location: str) -> DataFrame:
+    return reader.text(location, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS piece",
+        "value",
+    )
+
+
+def _copy_lines(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored lines with ``file``, ``file_name`` and ``line_no``, and the ``size`` in bytes read of each file.
 
-    Spark reads a large file in pieces, whose rows get consecutive ids. So one offset per piece numbers all lines,
+    A large file is read in pieces, whose rows get consecutive ids. So one offset per piece numbers all lines,
     and no file has to be brought together.
     """
-    text = reader.text(location, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS piece",
+    text = scanned.selectExpr(
+        "file",
+        "file_name",
+        "piece",
         "monotonically_increasing_id() AS row_id",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         "octet_length(value) + 1 AS size",
@@ -142,4 +167,4 @@ def _copy_lines(reader: DataFrameReader, location: str) -> tuple[DataFrame, Data
 
 
 def _parent(path: Column | str) -> Column:
-    return F.regexp_replace(path, "/[^/]*$", "")
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)

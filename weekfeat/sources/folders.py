@@ -24,6 +24,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path_of(self.path))
 
+    def mounted_uri(self) -> str | None:
+        """The ``file:`` URI of this folder, if it is one that the operating system can open and no glob."""
+        if self._files.getUri().getScheme() != "file" or set(self.path) & set("{}[]*?\\") or not self.exists():
+            return None
+        return "file:" + self._files.makeQualified(self._path_of(self.path)).toUri().getRawPath()
+
     def modified_millis(self) -> int:
         """When whatever lies at this path was last changed."""
         return self._files.getFileStatus(self._path_of(self.path)).getModificationTime()
