@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from weekfeat.features.table import published_measures
 from weekfeat.functions import money
 from weekfeat.functions.dates import week_start
-from weekfeat.operators.activity import MEASURES, PAIR
+from weekfeat.operators.activity import MEASURE_PARTS, MEASURES, PAIR
 from weekfeat.operators.joins import complete, lookup
-from weekfeat.operators.trailing import totals_by
+from weekfeat.operators.spread import gather
+from weekfeat.operators.trailing import sums, totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_own_weeks, in_week, up_to, weeks_by_dataset
 from weekfeat.session import materialize
 from weekfeat.sources.exports import write_weeks
@@ -59,30 +60,31 @@ def restatements(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
     ``known_*`` are the measures as they stood on Monday at midnight, the others as they stand now.
     """
     weeks_late = F.datediff(week_start("landed_at"), "week_start") / 7
-    rows = complete(activity, "week_start", *PAIR).withColumn(
-        "weeks_late", F.least(F.greatest(weeks_late.cast("int"), F.lit(0)), F.lit(length))
+    rows = complete(activity, "week_start", *PAIR).withColumns(
+        {"weeks_late": F.least(F.greatest(weeks_late.cast("int"), F.lit(0)), F.lit(length)), **money.as_parts("spend")}
     )
-    # Each week is seen from itself, to tell whether the pair was printed, and from the weeks that follow it.
-    seen = (
-        totals_by(rows, [*PAIR, "week_start", "weeks_late"], MEASURES)
-        .repartition(*PAIR)
-        .withColumn("ahead", F.explode(F.lit(list(range(length + 1)))))
+    # A row counts in its own week. Only a late one is repeated, as missed by each week that began without it.
+    weekly = (
+        gather(rows, PAIR, [*PAIR, "week_start", "weeks_late"], sums(MEASURE_PARTS))
+        .withColumn("ahead", F.expr("explode(sequence(0, weeks_late))"))
         .withColumn("week_start", F.expr("date_add(week_start, 7 * ahead)"))
+        .groupBy(*PAIR, "week_start")
+        .agg(
+            *[F.expr(f"sum(IF(ahead = 0, {name}, 0)) AS {name}") for name in MEASURE_PARTS],
+            *[F.expr(f"zeroifnull(sum(IF(ahead > 0, {name}, 0))) AS missed_{name}") for name in MEASURE_PARTS],
+        )
     )
-    figures = {
-        prefix + name: F.expr(f"zeroifnull(sum({name}) FILTER (WHERE {condition}))")
-        for prefix, condition in (("known_", "ahead > weeks_late"), ("", "ahead > 0"))
-        for name in MEASURES
-    }
     return (
-        seen.groupBy("week_start", *PAIR)
-        .agg(
-            *[figure.alias(name) for name, figure in figures.items()],
-            F.expr("any(ahead = 0 AND views > 0) AND any(ahead BETWEEN 1 AND weeks_late) AS outdated"),
+        with_earlier_totals(weekly, PAIR, "week_start", MEASURE_PARTS, 7 * length)
+        .where("views > 0 AND missed_views + missed_taps + missed_payments > 0")
+        .withColumns({f"known_{name}": F.expr(f"earlier_{name} - missed_{name}") for name in MEASURE_PARTS})
+        .withColumns({name: money.from_parts(name) for name in ("known_spend", "earlier_spend")})
+        .selectExpr(
+            "week_start",
+            *PAIR,
+            *[f"known_{name}" for name in MEASURES],
+            *[f"earlier_{name} AS {name}" for name in MEASURES],
         )
-        .where("outdated")
-        .drop("outdated")
-        .withColumns({name: money.as_sum(name) for name in ("known_spend", "spend")})
     )
 
 

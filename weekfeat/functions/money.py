@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(28,2)"
 
+_HIGH_UNIT = 10_000_000
+
 
 def amount(column: str) -> Column:
     """A number as an exact amount with cents; null if it is NaN, infinite or too large."""
@@ -22,3 +24,21 @@ def as_sum(total: Column | str) -> Column:
 def whole_units(total: Column | str) -> Column:
     """A sum of amounts truncated toward zero. Cents are dropped after adding, never before."""
     return F.zeroifnull(total).cast("bigint")
+
+
+def as_parts(name: str) -> dict[str, Column]:
+    """An amount as two whole numbers: ``<name>_high`` in tens of millions, and the rest as ``<name>_low`` in cents.
+
+    These add up several times faster than wide decimals, and as exactly: each has room for billions of amounts.
+    """
+    is_small = f"abs({name}) < {_HIGH_UNIT}"
+    return {
+        f"{name}_high": F.expr(f"IF({is_small}, 0L, {name} DIV {_HIGH_UNIT})"),
+        f"{name}_low": F.expr(f"CAST(IF({is_small}, {name}, {name} % {_HIGH_UNIT}) * 100 AS BIGINT)"),
+    }
+
+
+def from_parts(name: str) -> Column:
+    """The sum of amounts that the sums of their parts stand for."""
+    exact = f"CAST(CAST({name}_high AS DECIMAL(19,0)) * {_HIGH_UNIT} + {name}_low * 0.01BD AS {SUM_TYPE})"
+    return F.expr(f"IF({name}_high = 0 AND {name}_low = 0, CAST(0 AS {SUM_TYPE}), {exact})")

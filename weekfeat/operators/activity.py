@@ -23,6 +23,8 @@ PAIR = ("user_id", "value_prop")
 EVENT_COLUMNS = ("day", "position", "value_prop", "user_id")
 COUNTS = ("views", "taps", "payments")
 MEASURES = (*COUNTS, "spend")
+# The measures as whole numbers, once ``money.as_parts`` has split the spend.
+MEASURE_PARTS = (*COUNTS, "spend_high", "spend_low")
 
 _EVENT_VALUES = (*EVENT_COLUMNS, "CAST(NULL AS DOUBLE) AS total")
 _PAY_VALUES = ("pay_date AS day", "CAST(NULL AS BIGINT) AS position", "value_prop", "user_id", "total")

@@ -1,12 +1,23 @@
-"""How many tasks a shuffle needs for its rows."""
+"""Bring the rows of each key together in one shuffle, in tasks whose number follows the number of rows.
+
+A plain ``groupBy`` first builds a hash table of all the groups in each input split. With nearly as many groups as rows,
+that saves little and takes memory in proportion to the split. And Spark sizes the tasks after a shuffle by compressed
+bytes, which for narrow rows are a small fraction of what sorting or grouping them takes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 USUAL_TASK_ROWS = 400_000
 MOST_TASK_ROWS = 5_000_000
 
+_BUCKETS = 8192
 # Up to this many partitions, Spark by default writes a shuffle without holding its rows in memory.
 _UNBUFFERED_TASKS = 200
 
@@ -14,3 +25,44 @@ _UNBUFFERED_TASKS = 200
 def task_count(rows: int, cores: int) -> int:
     """Enough tasks to use all cores, and to keep the rows of a task few however many there are in all."""
     return max(2, cores, min(ceil(rows / USUAL_TASK_ROWS), _UNBUFFERED_TASKS), ceil(rows / MOST_TASK_ROWS))
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How to deal rows to ``tasks`` by their ``keys``. A key that ``is_hot`` has too many rows for one task."""
+
+    keys: Sequence[str]
+    tasks: int
+    is_hot: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Spread:
+        """Count the rows by a fixed number of hash buckets. A hot one exceeds the mean by a quarter of a task."""
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+        counts = dict(rows.groupBy(bucket).count().collect())
+        total = sum(counts.values())
+        tasks = task_count(total, rows.sparkSession.sparkContext.defaultParallelism)
+        hot = sorted(number for number, count in counts.items() if count > total / _BUCKETS + total / tasks / 4)
+        return cls(keys, tasks, bucket.isin(hot) if hot else F.lit(False))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows. Groups and windows that include the keys need no further shuffle."""
+        return rows.repartition(self.tasks, *self.keys)
+
+
+def gather(rows: DataFrame, keys: Sequence[str], groups: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Deal the rows by ``keys``, ready to be aggregated by the ``groups``, which include those.
+
+    The rows of hot keys are aggregated first, so the ``aggregates`` must apply to their own results: each is the
+    sum, minimum or the like of a column, under that column's name.
+    """
+    spread = Spread.of(rows, keys)
+    combined = rows.where(spread.is_hot).groupBy(*groups).agg(*aggregates)
+    return spread.deal(rows.where(~spread.is_hot).select(*combined.columns).union(combined))
+
+
+def aggregate_within(
+    rows: DataFrame, keys: Sequence[str], groups: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """One row per group with its ``aggregates``, and all groups of a key in one task; see ``gather``."""
+    return gather(rows, keys, groups, aggregates).groupBy(*groups).agg(*aggregates)
