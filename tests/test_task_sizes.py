@@ -56,3 +56,8 @@ def test_a_hot_key_is_combined_before_the_shuffle(spark):
 def test_restatements_are_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: queries.late_row_restatement(spark, busy_dir))
     assert_matches_sql(queries.late_row_restatement(spark, busy_dir), busy_dir, sql.RESTATED_FEATURES)
+
+
+def test_print_history_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: queries.print_trailing_features(spark, busy_dir))
+    assert_matches_sql(queries.print_trailing_features(spark, busy_dir), busy_dir, sql.PRINT_HISTORY_BY_WEEK)

@@ -3,20 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekfeat.features.table import published_measures
-from weekfeat.operators.activity import EVENT_COLUMNS, MEASURES, PAIR, only, trailing_activity
-from weekfeat.operators.joins import lookup
+from weekfeat.functions import money
+from weekfeat.operators.activity import (
+    EVENT_COLUMNS,
+    MEASURE_PARTS,
+    MEASURES,
+    PAIR,
+    activity_totals,
+    only,
+    trailing_activity,
+)
+from weekfeat.operators.joins import complete, lookup
+from weekfeat.operators.spread import Spread
+from weekfeat.operators.trailing import with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS
+from weekfeat.session import materialize
 
 
 def print_history(activity: DataFrame, period: str = "week_start", days: int = 7 * HISTORY_WEEKS) -> DataFrame:
-    """Every print, with its pair's totals over the ``days`` before its ``week_start`` or its ``day``."""
+    """Every print, with its pair's totals over the ``days`` before its ``week_start`` or its ``day``.
+
+    The rows of most pairs are shuffled once, and a window over them gives each print its history. The prints of
+    hot pairs would overload a task, so they look theirs up in a small table of totals instead.
+    """
     keys = [*PAIR, period]
+    spread = Spread.of(activity, PAIR)
+    rows = complete(activity.where(~spread.is_hot), *keys).withColumns(money.as_parts("spend"))
+    dealt = spread.deal(rows.select(*EVENT_COLUMNS, "week_start", *MEASURE_PARTS))
+    windowed = (
+        with_earlier_totals(dealt, PAIR, period, MEASURE_PARTS, days)
+        .where("views > 0")
+        .withColumn("earlier_spend", money.from_parts("earlier_spend"))
+    )
+    hot_totals = materialize(activity_totals(activity.where(spread.is_hot), keys), "hot-pair-totals")
     history = (
-        trailing_activity(activity, PAIR, period, days)
+        trailing_activity(hot_totals, PAIR, period, days)
         .where("views > 0 AND earlier_views + earlier_taps + earlier_payments > 0")
         .select(*keys, *[f"earlier_{name}" for name in MEASURES])
     )
-    prints = only(activity, "prints").select(*EVENT_COLUMNS, "week_start")
-    return lookup(prints, history, keys).select(*EVENT_COLUMNS, *published_measures("earlier_"))
+    is_incomplete = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    prints = only(activity, "prints").where(spread.is_hot | is_incomplete).select(*EVENT_COLUMNS, "week_start")
+    looked_up = lookup(prints, history, keys)
+    columns = [*EVENT_COLUMNS, *published_measures("earlier_")]
+    return windowed.select(*columns).union(looked_up.select(*columns))

@@ -28,7 +28,7 @@ def with_earlier_totals(
 ) -> DataFrame:
     """Add ``earlier_<measure>``: its sum over the ``days`` before each row's ``period``, else 0.
 
-    ``totals`` must be aggregated to one row per key and period. A key's window then holds no more rows
+    Hot keys must be aggregated to one row per period in ``totals``. A key's window then holds no more rows
     than the calendar has periods, however many events the key has.
     """
     before = day_span(keys, period, -days, -1)
