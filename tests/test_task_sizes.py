@@ -10,8 +10,10 @@ from tests.helpers import assert_matches_sql, executed_plan
 from tests.odd_tables import write_tables
 from tests.rows import event, monday, pay
 from weekfeat.features import queries, sql
+from weekfeat.features.backfill import weekly_features
 from weekfeat.operators import spread
 from weekfeat.operators.trailing import sums
+from weekfeat.sources.tables import read_activity
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +63,8 @@ def test_restatements_are_sized_by_rows(spark, busy_dir, monkeypatch):
 def test_print_history_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: queries.print_trailing_features(spark, busy_dir))
     assert_matches_sql(queries.print_trailing_features(spark, busy_dir), busy_dir, sql.PRINT_HISTORY_BY_WEEK)
+
+
+def test_a_backfill_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: weekly_features(read_activity(spark, busy_dir)))
+    assert_matches_sql(queries.feature_backfill_by_week(spark, busy_dir), busy_dir, sql.BACKFILLED_FEATURES)

@@ -12,35 +12,38 @@ from weekfeat.functions import money
 from weekfeat.functions.dates import week_start
 from weekfeat.operators.activity import MEASURE_PARTS, MEASURES, PAIR
 from weekfeat.operators.joins import complete, lookup
-from weekfeat.operators.spread import gather
+from weekfeat.operators.spread import aggregate_within, gather
 from weekfeat.operators.trailing import sums, totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_own_weeks, in_week, up_to, weeks_by_dataset
 from weekfeat.session import materialize
 from weekfeat.sources.exports import write_weeks
 
+_STEPPED = tuple(name for name in MEASURE_PARTS if name != "views")
+
 
 def weekly_features(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
     """Per week and printed pair, the features that a run on that week's Sunday would have given it.
 
     All weeks are done in one pass. A week of a source is part of that source's history for one unbroken
     span of runs, so its totals are added where the span starts and taken off where it ends, and a running
-    sum per pair gives the history of every week.
+    sum per pair gives the history of every week. Runs are numbered by the weeks with prints, so the prints,
+    which are most of the rows, need no such entries: their history is a fixed range of run numbers.
     """
     dated = complete(activity, "week_start")
-    spans = materialize(_history_spans(dated, length), "history-spans")
-    totals = totals_by(complete(dated, *PAIR), ["dataset", "week_start", *PAIR], MEASURES)
-    # The rows are shuffled for the window before they are tripled.
-    by_pair = lookup(totals, spans, ["dataset", "week_start"], "inner").repartition(*PAIR)
-    entries = by_pair.selectExpr(
-        *PAIR,
-        *MEASURES,
-        "stack(3, week_start, views, 0, enters, 0L, 1, leaves, 0L, -1) AS (week_start, print_count, sign)",
+    steps = materialize(_history_steps(_history_spans(dated, length)), "history-steps")
+    rows = complete(dated, *PAIR).withColumns(money.as_parts("spend"))
+    totals = aggregate_within(rows, PAIR, ["dataset", "week_start", *PAIR], sums(MEASURE_PARTS))
+    entries = lookup(totals, steps, ["dataset", "week_start"], "inner").selectExpr(
+        *PAIR, "week_start", "views AS print_count", *_STEPPED, "inline(steps)"
     )
-    until_week = Window.partitionBy(*PAIR).orderBy("week_start")
+    by_run = Window.partitionBy(*PAIR).orderBy("run")
+    history = {name: F.expr(f"sum({name} * sign)").over(by_run) for name in _STEPPED}
+    history["views"] = F.sum("print_count").over(by_run.rangeBetween(-length, 0))
     return (
-        entries.where("week_start IS NOT NULL AND (sign != 0 OR print_count > 0)")
-        .withColumns({name: F.expr(f"sum({name} * sign)").over(until_week) for name in MEASURES})
+        entries.withColumns(history)
         .where("print_count > 0")
+        .withColumn("views", F.expr(f"views - IF(run > {length:d}, print_count, 0)"))
+        .withColumn("spend", money.from_parts("spend"))
         .select("week_start", *PAIR, "print_count", *published_measures(with_flag=True))
     )
 
@@ -95,3 +98,22 @@ def _history_spans(dated: DataFrame, length: int) -> DataFrame:
     enters = F.when(among_first, F.col("week_start")).otherwise(F.lead("week_start").over(in_order))
     leaves = F.lead("week_start", length + 1).over(in_order)
     return dated.select("dataset", "week_start").distinct().withColumns({"enters": enters, "leaves": leaves})
+
+
+def _history_steps(spans: DataFrame) -> DataFrame:
+    """Per week and source, its ``steps``: the number of a ``run``, and the ``sign`` with which its totals go in there.
+
+    A week of prints has just one, at its own run. Steps after the last run are left out.
+    """
+    is_run = F.col("sign") == 0
+    # These windows hold a few rows per calendar week, whatever the size of the sources.
+    before = Window.orderBy(F.unix_date("week")).rangeBetween(Window.unboundedPreceding, -1)
+    from_then_on = Window.orderBy(F.desc("week"))
+    return (
+        spans.selectExpr("dataset", "week_start", "stack(3, week_start, 0, enters, 1, leaves, -1) AS (week, sign)")
+        .where("week IS NOT NULL AND (dataset = 'prints') = (sign = 0)")
+        .withColumns({"run": F.count_if(is_run).over(before) + 1, "runs_left": F.count_if(is_run).over(from_then_on)})
+        .where("runs_left > 0")
+        .groupBy("dataset", "week_start")
+        .agg(F.expr("collect_list(struct(run, sign)) AS steps"))
+    )
