@@ -11,6 +11,7 @@ from tests.odd_tables import write_tables
 from tests.rows import event, monday, pay
 from weekfeat.features import queries, sql
 from weekfeat.features.backfill import weekly_features
+from weekfeat.features.feature_sets import FeatureSet
 from weekfeat.operators import spread
 from weekfeat.operators.trailing import sums
 from weekfeat.sources.tables import read_activity
@@ -68,3 +69,14 @@ def test_print_history_is_sized_by_rows(spark, busy_dir, monkeypatch):
 def test_a_backfill_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: weekly_features(read_activity(spark, busy_dir)))
     assert_matches_sql(queries.feature_backfill_by_week(spark, busy_dir), busy_dir, sql.BACKFILLED_FEATURES)
+
+
+def test_a_feature_set_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: FeatureSet().compute(read_activity(spark, busy_dir), monday(11)))
+    assert_matches_sql(queries.multi_window_feature_set(spark, busy_dir), busy_dir, sql.WINDOWED_FEATURE_SET)
+
+
+def test_active_days_are_counted_in_windows_of_any_length(spark, busy_dir):
+    long_windows = FeatureSet(grains={"user": ["user_id"]}, window_weeks=[9, 10, 30])
+    shared = long_windows.compute(read_activity(spark, busy_dir), monday(12)).where("user_id = 0")
+    assert {row.window_weeks: row.active_days for row in shared.collect()} == {9: 63, 10: 70, 30: 84}

@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekfeat.functions import money
 from weekfeat.functions.dates import date_literal, week_start
 from weekfeat.operators.activity import COUNTS, MEASURES, PAIR, last_print_week, only
 from weekfeat.operators.joins import complete, lookup
+from weekfeat.operators.spread import gather
 from weekfeat.operators.trailing import totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_week, in_weeks_before
 from weekfeat.sources.exports import write_table
@@ -53,7 +54,7 @@ class FeatureSet:
     def compute(self, activity: DataFrame, anchor: date | None) -> DataFrame:
         """One row per grain, window and key with activity in that many weeks before the Monday ``anchor``.
 
-        The activity is read once and reduced to days; all windows are made from those.
+        A key is one group that holds all its windows, with a bit for each day on which it was active.
         """
         keys = list(dict.fromkeys(key for own in self.grains.values() for key in own))
         grains = [
@@ -66,31 +67,40 @@ class FeatureSet:
         ]
         values = [F.expr(measure.expression).alias(measure.name) for measure in self.measures]
         combined = [F.expr(f"{item.aggregate}({item.name}) AS {item.name}") for item in self.measures]
-        daily = (
+        age = F.datediff(date_literal(anchor or date.min), "day").alias("_age")
+        rows = (
             activity.where(in_weeks_before(anchor, max(self.window_weeks)))
-            .select("day", *values, F.inline(F.array(*grains)))
+            .select(age, *values, F.inline(F.array(*grains)))
             .where("has_keys")
-            .groupBy("grain", *keys, "day")
-            .agg(*combined)
         )
-        age = F.datediff(date_literal(anchor or date.min), "day")
-        published = {
-            item.name: (F.zeroifnull if item.aggregate == "sum" else F.col)(item.name).cast(item.result_type)
-            for item in self.measures
-        }
         return (
-            daily.repartition("grain", *keys)
-            .withColumn("window_weeks", F.explode(F.lit(sorted(set(self.window_weeks)))))
-            .where(age <= F.col("window_weeks") * 7)
-            .groupBy("grain", "window_weeks", *keys)
-            .agg(*combined, F.expr("count(*) AS active_days"))
-            .withColumns(published)
+            gather(rows, ["grain", *keys], ["grain", *keys, "_age"], combined)
+            .groupBy("grain", *keys)
+            .agg(F.array(*map(self._window, sorted(set(self.window_weeks)))).alias("_windows"))
+            .select("grain", *keys, F.inline("_windows"))
+            .where("active_days > 0")
+            .select("grain", "window_weeks", *keys, *[item.name for item in self.measures], "active_days")
         )
 
     def store(self, activity: DataFrame, anchor: date | None, location: str) -> DataFrame:
         """Compute the set, store it as the new table ``<name>-<anchor>`` in ``location``, and return that table."""
         return write_table(self.compute(activity, anchor), location, f"{self.name}-{anchor}")
 
+    def _window(self, weeks: int) -> Column:
+        """The aggregates of one window as a struct, over rows that have their ``_age`` in days."""
+        days = 7 * weeks
+        measures = []
+        for item in self.measures:
+            value = F.expr(f"{item.aggregate}({item.name}) FILTER (WHERE _age <= {days} AND {item.name} IS NOT NULL)")
+            value = F.zeroifnull(value) if item.aggregate == "sum" else value
+            measures.append(value.cast(item.result_type).alias(item.name))
+        bits = [
+            f"IF(_age BETWEEN {first} AND {min(first + 62, days)}, shiftleft(1L, _age - {first}), 0L)"
+            for first in range(1, days + 1, 63)
+        ]
+        active_days = sum((F.expr(f"bit_count(bit_or({bit}))") for bit in bits), F.lit(0)).cast("bigint")
+        return F.struct(F.lit(weeks).alias("window_weeks"), *measures, active_days.alias("active_days"))
+
 
 def user_vectors(activity: DataFrame, length: int = HISTORY_WEEKS) -> DataFrame:
     """Per user of the latest print week, parallel lists of the earlier weeks' categories and measures."""
