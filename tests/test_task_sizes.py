@@ -12,6 +12,7 @@ from tests.rows import event, monday, pay
 from weekfeat.features import queries, sql
 from weekfeat.features.backfill import weekly_features
 from weekfeat.features.feature_sets import FeatureSet
+from weekfeat.features.stores import snapshot_of, weekly_snapshots
 from weekfeat.operators import spread
 from weekfeat.operators.trailing import sums
 from weekfeat.sources.tables import read_activity
@@ -80,3 +81,10 @@ def test_active_days_are_counted_in_windows_of_any_length(spark, busy_dir):
     long_windows = FeatureSet(grains={"user": ["user_id"]}, window_weeks=[9, 10, 30])
     shared = long_windows.compute(read_activity(spark, busy_dir), monday(12)).where("user_id = 0")
     assert {row.window_weeks: row.active_days for row in shared.collect()} == {9: 63, 10: 70, 30: 84}
+
+
+def test_snapshots_are_sized_by_rows_and_one_week_needs_no_window(spark, busy_dir, monkeypatch):
+    activity = read_activity(spark, busy_dir)
+    assert_sized_by_rows(monkeypatch, lambda: weekly_snapshots(activity))
+    assert "Window" not in executed_plan(snapshot_of(activity, monday(11)))
+    assert_matches_sql(queries.feature_store_upsert(spark, busy_dir), busy_dir, sql.UPSERTED_FEATURES)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekfeat.features.table import published_measures
 from weekfeat.functions import money
-from weekfeat.operators.activity import COUNTS, PAIR, trailing_activity
+from weekfeat.operators.activity import COUNTS, MEASURE_PARTS, PAIR, trailing_activity
 from weekfeat.operators.joins import complete
 from weekfeat.operators.upsert import newest
 from weekfeat.operators.weeks import in_week, in_weeks_before
@@ -24,9 +24,20 @@ def weekly_snapshots(activity: DataFrame) -> DataFrame:
 
 
 def snapshot_of(activity: DataFrame, monday: date | None) -> DataFrame:
-    """The snapshot of one week, reading only the four weeks that it depends on."""
+    """The snapshot of one week, by one aggregation over only the four weeks that it depends on."""
     needed = activity.where(in_week(monday) | in_weeks_before(monday))
-    return weekly_snapshots(needed).where(in_week(monday, "as_of_week"))
+    is_current = in_week(monday)
+    totals = (
+        complete(needed, *PAIR)
+        .withColumns(money.as_parts("spend"))
+        .groupBy(*PAIR)
+        .agg(
+            F.max(F.when(is_current & F.expr("views > 0"), F.col("week_start"))).alias("as_of_week"),
+            *[F.sum(F.when(~is_current, F.col(name))).alias(name) for name in MEASURE_PARTS],
+        )
+    )
+    printed = totals.where("as_of_week IS NOT NULL").withColumn("spend", money.from_parts("spend"))
+    return printed.select(*PAIR, "as_of_week", *published_measures())
 
 
 class FeatureStore:
@@ -49,8 +60,7 @@ class FeatureStore:
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        known_since = F.min("first_upsert").over(Window.partitionBy(*PAIR))
-        return newest(rows.withColumn("first_upsert", known_since), PAIR, ["as_of_week", "upsert"])
+        return newest(rows, PAIR, ["as_of_week", "upsert"], least=["first_upsert"])
 
 
 class WeeklyTotals:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from weekfeat.functions import money
 from weekfeat.functions.dates import week_start
 from weekfeat.operators.joins import complete, stack
-from weekfeat.operators.trailing import totals_by, with_earlier_totals
+from weekfeat.operators.spread import aggregate_within
+from weekfeat.operators.trailing import sums, totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, last_monday
 
 PAIR = ("user_id", "value_prop")
@@ -71,8 +72,13 @@ def trailing_activity(
 
     Rows without a date or with a null key belong to nobody's history and are left out.
     """
-    totals = totals_by(complete(activity, *keys, period), [*keys, period], MEASURES)
-    return with_earlier_totals(totals, keys, period, MEASURES, days)
+    rows = complete(activity, *keys, period).withColumns(money.as_parts("spend"))
+    totals = aggregate_within(rows, keys, [*keys, period], sums(MEASURE_PARTS))
+    return (
+        with_earlier_totals(totals, keys, period, MEASURE_PARTS, days)
+        .withColumns({name: money.from_parts(name) for name in ("spend", "earlier_spend")})
+        .select(*keys, period, *MEASURES, *[f"earlier_{name}" for name in MEASURES])
+    )
 
 
 def showings(activity: DataFrame) -> DataFrame:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekfeat.functions.columns import quoted
 
-def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in the ``version`` columns.
 
-    Spark applies a rank limit before the shuffle too, so a hot key sends one row per task.
+def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], least: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row that is greatest in the ``version`` columns, but with the key's minimum in those of ``least``.
+
+    Spark aggregates before the shuffle too, so a hot key sends one row per task. Rows that lie together and in order
+    by key already are neither shuffled nor sorted again.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    others = [name for name in rows.columns if name not in (*keys, *least)]
+    row = F.max_by(F.struct(*map(quoted, others)), F.struct(*version)).alias("_newest")
+    per_key = rows.groupBy(*keys).agg(row, *[F.min(name).alias(name) for name in least])
+    return per_key.select(*keys, *least, "_newest.*").select(*map(quoted, rows.columns))
