@@ -9,6 +9,8 @@ import pytest
 from tests.helpers import assert_matches_sql, executed_plan
 from tests.odd_tables import write_tables
 from tests.rows import event, monday, pay
+from weekfeat.analytics.queries import weekly_funnel
+from weekfeat.analytics.sql import WEEKLY_FUNNEL
 from weekfeat.features import queries, sql
 from weekfeat.features.backfill import weekly_features
 from weekfeat.features.feature_sets import FeatureSet
@@ -88,3 +90,8 @@ def test_snapshots_are_sized_by_rows_and_one_week_needs_no_window(spark, busy_di
     assert_sized_by_rows(monkeypatch, lambda: weekly_snapshots(activity))
     assert "Window" not in executed_plan(snapshot_of(activity, monday(11)))
     assert_matches_sql(queries.feature_store_upsert(spark, busy_dir), busy_dir, sql.UPSERTED_FEATURES)
+
+
+def test_the_funnel_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: weekly_funnel(spark, busy_dir))
+    assert_matches_sql(weekly_funnel(spark, busy_dir), busy_dir, WEEKLY_FUNNEL)

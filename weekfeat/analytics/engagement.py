@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from weekfeat.functions import money
 from weekfeat.operators.activity import COUNTS, MEASURES, PAIR, activity_totals, last_print_week, showings
 from weekfeat.operators.joins import complete
-from weekfeat.operators.trailing import day_span, totals_by, with_earlier_totals
+from weekfeat.operators.spread import aggregate_within
+from weekfeat.operators.trailing import day_span, sums, totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_weeks_before
 
 CAROUSEL_SLOTS = 4
@@ -18,7 +19,7 @@ def funnel(activity: DataFrame) -> DataFrame:
     """Per week, the users who saw, also tapped, and also paid for a category; a null category means any."""
     week_and_pair = ("week_start", *PAIR)
     return (
-        totals_by(complete(activity, *week_and_pair), week_and_pair, COUNTS)
+        aggregate_within(complete(activity, *week_and_pair), ["week_start", "user_id"], week_and_pair, sums(COUNTS))
         .where("views > 0")
         .selectExpr(
             "week_start",
