@@ -17,6 +17,8 @@ from weekfeat.features.feature_sets import FeatureSet
 from weekfeat.features.stores import snapshot_of, weekly_snapshots
 from weekfeat.operators import spread
 from weekfeat.operators.trailing import sums
+from weekfeat.quality.queries import taps_without_print
+from weekfeat.quality.sql import UNEXPLAINED_TAPS
 from weekfeat.sources.tables import read_activity
 
 
@@ -95,3 +97,8 @@ def test_snapshots_are_sized_by_rows_and_one_week_needs_no_window(spark, busy_di
 def test_the_funnel_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: weekly_funnel(spark, busy_dir))
     assert_matches_sql(weekly_funnel(spark, busy_dir), busy_dir, WEEKLY_FUNNEL)
+
+
+def test_the_search_for_unexplained_taps_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: taps_without_print(spark, busy_dir))
+    assert_matches_sql(taps_without_print(spark, busy_dir), busy_dir, UNEXPLAINED_TAPS)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from weekfeat.operators.activity import COUNTS, EVENT_COLUMNS, PAIR, only
 from weekfeat.operators.joins import complete, lookup
-from weekfeat.operators.trailing import day_span, totals_by
+from weekfeat.operators.spread import aggregate_within
+from weekfeat.operators.trailing import day_span, sums, totals_by
 from weekfeat.session import materialize
 
 
@@ -33,7 +34,8 @@ def repeated_prints(activity: DataFrame) -> DataFrame:
 
 def unexplained_taps(activity: DataFrame) -> DataFrame:
     """Each tap without a print of the same four values, with the nearest explanation as ``finding``."""
-    events = totals_by(complete(only(activity, "prints", "taps"), "day", *PAIR), EVENT_COLUMNS, ["views", "taps"])
+    rows = complete(only(activity, "prints", "taps"), "day", *PAIR)
+    events = aggregate_within(rows, PAIR, EVENT_COLUMNS, sums(["views", "taps"]))
     days_since_print = F.datediff("day", F.expr("max(IF(views > 0, day, NULL))").over(day_span(PAIR, "day", -1, 0)))
     unmatched = events.withColumn("days_since_print", days_since_print).where("views = 0")
     incomplete = " OR ".join(f"{name} IS NULL" for name in EVENT_COLUMNS)
