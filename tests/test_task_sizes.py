@@ -15,6 +15,8 @@ from weekfeat.features import queries, sql
 from weekfeat.features.backfill import weekly_features
 from weekfeat.features.feature_sets import FeatureSet
 from weekfeat.features.stores import snapshot_of, weekly_snapshots
+from weekfeat.models.click_propensity import click_examples
+from weekfeat.models.weekly_spend import spend_examples
 from weekfeat.operators import spread
 from weekfeat.operators.trailing import sums
 from weekfeat.quality.queries import taps_without_print
@@ -102,3 +104,12 @@ def test_the_funnel_is_sized_by_rows(spark, busy_dir, monkeypatch):
 def test_the_search_for_unexplained_taps_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: taps_without_print(spark, busy_dir))
     assert_matches_sql(taps_without_print(spark, busy_dir), busy_dir, UNEXPLAINED_TAPS)
+
+
+@pytest.mark.parametrize("examples", [click_examples, spend_examples])
+def test_model_examples_are_sized_by_rows(spark, busy_dir, monkeypatch, examples):
+    activity = read_activity(spark, busy_dir)
+    assert_sized_by_rows(monkeypatch, lambda: examples(activity))
+    earlier = activity.where(f"user_id = 0 AND views > 0 AND day >= '{monday(2)}' AND day < '{monday(5)}'").count()
+    shared = examples(activity).where(f"user_id = 0 AND week_start = '{monday(5)}'")
+    assert {row.user_views for row in shared.collect()} == {earlier}

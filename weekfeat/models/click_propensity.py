@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from weekfeat.models.regression import HISTORY_INPUTS, LinearModel, with_weekly_history
 from weekfeat.operators.activity import MEASURES, PAIR, last_print_week
 from weekfeat.operators.joins import complete
+from weekfeat.operators.spread import aggregate_within
 from weekfeat.operators.trailing import sums
 from weekfeat.operators.weeks import before_week, in_week, in_weeks_before
 from weekfeat.session import materialize
@@ -21,11 +22,9 @@ _SHOWING = ("day", *PAIR)
 
 def click_examples(activity: DataFrame) -> DataFrame:
     """Every showing with whether it was ``clicked``, and the inputs that were known when its week began."""
-    daily = (
-        complete(activity, *_SHOWING)
-        .groupBy(*_SHOWING, "week_start")
-        .agg(*sums(MEASURES), F.expr("min(IF(views > 0, position, NULL)) AS lowest_position"))
-    )
+    rows = complete(activity, *_SHOWING).withColumn("lowest_position", F.expr("IF(views > 0, position, NULL)"))
+    aggregates = [*sums(MEASURES), F.expr("min(lowest_position) AS lowest_position")]
+    daily = aggregate_within(rows, ["user_id"], [*_SHOWING, "week_start"], aggregates)
     return with_weekly_history(daily).where("views > 0").withColumn("clicked", F.expr("taps > 0"))
 
 

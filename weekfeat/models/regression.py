@@ -37,7 +37,7 @@ def with_weekly_history(totals: DataFrame, length: int = HISTORY_WEEKS) -> DataF
     """Add ``pair_*`` and ``user_*``: the measures of the ``length`` weeks before each row's ``week_start``.
 
     ``totals`` must be aggregated by user, category and week or day. The busiest user then has one row per
-    category and period, and one shuffle by user serves both windows.
+    category and period. If they were aggregated within users (``aggregate_within``), neither window needs a shuffle.
     """
     history = {
         f"{scope}_{name}": F.zeroifnull(
@@ -46,7 +46,7 @@ def with_weekly_history(totals: DataFrame, length: int = HISTORY_WEEKS) -> DataF
         for scope, keys in _SCOPES.items()
         for name in MEASURES
     }
-    return totals.repartition("user_id").withColumns(history)
+    return totals.withColumns(history)
 
 
 @dataclass(frozen=True)

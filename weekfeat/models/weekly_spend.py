@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weekfeat.models.regression import HISTORY_INPUTS, LinearModel, with_weekly_history
 from weekfeat.operators.activity import MEASURES, PAIR, last_print_week
 from weekfeat.operators.joins import complete
+from weekfeat.operators.spread import aggregate_within
 from weekfeat.operators.trailing import sums
 from weekfeat.operators.weeks import before_week, in_week, in_weeks_before
 from weekfeat.session import materialize
@@ -20,9 +21,9 @@ _CASE = ("week_start", *PAIR)
 
 def spend_examples(activity: DataFrame) -> DataFrame:
     """Every printed pair and week with its ``log_spend``, refunds aside, and the inputs known beforehand."""
-    log_spend = F.expr("log1p(sum(IF(total > 0 AND total < double('inf'), total, 0))) AS log_spend")
-    weekly = complete(activity, *_CASE).groupBy(*_CASE).agg(*sums(MEASURES), log_spend)
-    return with_weekly_history(weekly).where("views > 0")
+    rows = complete(activity, *_CASE).withColumn("paid", F.expr("IF(total > 0 AND total < double('inf'), total, 0)"))
+    weekly = aggregate_within(rows, ["user_id"], _CASE, sums([*MEASURES, "paid"]))
+    return with_weekly_history(weekly.withColumn("log_spend", F.log1p("paid")).drop("paid")).where("views > 0")
 
 
 def predict_spend(model: LinearModel, activity: DataFrame, monday: date | None) -> DataFrame:
