@@ -60,6 +60,32 @@ def test_a_payment_goes_to_the_last_tap_of_21_days_before_any_print(run):
     )
 
 
+@pytest.mark.parametrize("other_users", [0, 20_000], ids=["as hot pairs", "as ordinary pairs"])
+def test_repeated_undated_and_keyless_payments_are_each_credited_once(run, other_users):
+    paid = monday(4)
+    crowd = [event(paid, 10 + user) for user in range(other_users)]
+    prints = [event(monday(1)), event(None), event(paid, None), event(paid, category=None), event(paid, category="")]
+    taps = [event(monday(1, -1)), event(monday(4, 1)), event(None), event(paid, None)]
+    pays = [
+        pay(paid, 1.25),
+        pay(paid, float("nan")),
+        pay(paid, 1e30),
+        pay(None, 2.0),
+        pay(paid, 4.0, user=None),
+        pay(paid, 8.0, category=None),
+        pay(paid, None, category=""),
+    ]
+    assert_same_rows(
+        run(analytics.payment_attribution, prints=prints * 2 + crowd, taps=taps * 2, pays=pays * 2),
+        [
+            ("loans", "view", 21, 6, 2.5),
+            ("loans", "none", None, 4, 12),
+            (None, "none", None, 2, 16),
+            ("", "view", 0, 2, 0),
+        ],
+    )
+
+
 def test_the_funnel_needs_each_stage_in_one_week_and_category(run):
     sunday, start = monday(0, 6), monday(0)
     prints = [event(sunday, 1), event(start, 2), event(start, 2, "cards"), event(sunday, 3), event(start, None)]

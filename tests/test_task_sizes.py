@@ -9,8 +9,8 @@ import pytest
 from tests.helpers import assert_matches_sql, executed_plan
 from tests.odd_tables import write_tables
 from tests.rows import event, monday, pay
-from weekfeat.analytics.queries import weekly_funnel
-from weekfeat.analytics.sql import WEEKLY_FUNNEL
+from weekfeat.analytics.queries import payment_attribution, weekly_funnel
+from weekfeat.analytics.sql import ATTRIBUTED_PAYMENTS, WEEKLY_FUNNEL
 from weekfeat.features import queries, sql
 from weekfeat.features.backfill import weekly_features
 from weekfeat.features.feature_sets import FeatureSet
@@ -101,6 +101,19 @@ def test_the_funnel_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_matches_sql(weekly_funnel(spark, busy_dir), busy_dir, WEEKLY_FUNNEL)
 
 
+def test_attribution_is_sized_by_rows(spark, busy_dir, monkeypatch):
+    assert_sized_by_rows(monkeypatch, lambda: payment_attribution(spark, busy_dir))
+    assert_matches_sql(payment_attribution(spark, busy_dir), busy_dir, ATTRIBUTED_PAYMENTS)
+
+
+def test_attribution_holds_no_hash_table_of_ordinary_users(spark, tmp_path):
+    prints = [event(monday(0, user % 7), user) for user in range(20_000)]
+    pays = [pay(monday(1), user=user) for user in range(0, 20_000, 5)]
+    plan = executed_plan(payment_attribution(spark, write_tables(tmp_path, {"prints": prints, "pays": pays})))
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*user_id", plan)
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Window ") == 1
+
+
 def test_the_search_for_unexplained_taps_is_sized_by_rows(spark, busy_dir, monkeypatch):
     assert_sized_by_rows(monkeypatch, lambda: taps_without_print(spark, busy_dir))
     assert_matches_sql(taps_without_print(spark, busy_dir), busy_dir, UNEXPLAINED_TAPS)

payment_attribution: sort once, in tasks sized by row count

Symptom: A task's memory grew with the input until the job spilled to disk.
Evidence: Totals per user, category and day only shrank 10.4 million rows to 7.3 million, yet took two hash tables and a shuffle of their own before the window's shuffle and sort, all in a fixed number of tasks.
Fix: Total only hot pairs, deal the rows once by pair into tasks sized by row count, and find the latest tap and view with a running maximum.
Effect: at 1 GB of input CPU 863 -> 472 s, shuffle 3.39 -> 1.28 GB, spill 0.96 -> 0.00 GB, read 0.38 -> 1.10 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 705 -> 118 MB; at 6 GB of input CPU 3382 -> 2007 s, shuffle 19.93 -> 7.62 GB, spill 5.85 -> 0.00 GB, read 2.27 -> 6.62 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 705 -> 571 MB; with hot keys, at 1 GB of input CPU 682 -> 546 s, shuffle 2.88 -> 1.09 GB, spill 0.81 -> 0.00 GB, read 0.38 -> 1.10 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 705 -> 118 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weekfeat.functions import money
 from weekfeat.operators.activity import COUNTS, MEASURES, PAIR, activity_totals, last_print_week, showings
 from weekfeat.operators.joins import complete
-from weekfeat.operators.spread import aggregate_within
+from weekfeat.operators.spread import aggregate_within, gather
 from weekfeat.operators.trailing import day_span, sums, totals_by, with_earlier_totals
 from weekfeat.operators.weeks import HISTORY_WEEKS, in_weeks_before
 
@@ -77,20 +77,22 @@ def attribute_payments(activity: DataFrame, days: int = 7 * HISTORY_WEEKS) -> Da
     """Payments and spend by what preceded them: the pair's latest tap, else its latest view, else nothing."""
     # Events with a null in their key are dropped, so payments with one find no touch.
     usable = activity.where("payments > 0 OR (day IS NOT NULL AND user_id IS NOT NULL AND value_prop IS NOT NULL)")
-    recent = day_span(PAIR, "day", -days, 0)
-    latest = {
-        "last_tap": F.expr("max(IF(taps > 0, day, NULL))").over(recent),
-        "last_view": F.expr("max(IF(views > 0, day, NULL))").over(recent),
+    # Most pairs have about one row a day, so only hot ones are worth totalling before the window.
+    rows = gather(usable, PAIR, [*PAIR, "day"], sums(MEASURES))
+    # If the latest event so far is too old, all are. So a running maximum does, and no sliding frame is held.
+    so_far = day_span(PAIR, "day", Window.unboundedPreceding, 0)
+    ages = {
+        "tap_age": F.datediff("day", F.expr("max(IF(taps > 0, day, NULL))").over(so_far)),
+        "view_age": F.datediff("day", F.expr("max(IF(views > 0, day, NULL))").over(so_far)),
     }
-    touch = F.when(F.isnotnull("last_tap"), "tap").when(F.isnotnull("last_view"), "view").otherwise("none")
-    days_since = F.datediff("day", F.coalesce("last_tap", "last_view"))
-    return (
-        totals_by(usable, [*PAIR, "day"], MEASURES)
-        .withColumns(latest)
-        .where("payments > 0")
-        .groupBy("value_prop", touch.alias("touch"), days_since.alias("days_since"))
-        .agg(F.expr("sum(payments) AS payments"), money.as_sum(F.sum("spend")).alias("spend"))
-    )
+    tapped, viewed = F.col("tap_age") <= days, F.col("view_age") <= days
+    credit = {
+        "touch": F.when(tapped, "tap").when(viewed, "view").otherwise("none"),
+        "days_since": F.when(tapped, F.col("tap_age")).when(viewed, F.col("view_age")),
+    }
+    credited = rows.withColumns(ages).where("payments > 0").withColumns(credit)
+    totals = totals_by(credited, ["value_prop", *credit], ["payments", "spend"])
+    return totals.withColumn("spend", money.as_sum("spend"))
 
 
 def top_categories(activity: DataFrame, places: int = CAROUSEL_SLOTS) -> DataFrame:
