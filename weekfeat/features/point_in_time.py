payment_point_in_time_features: shuffle ordinary pairs only once

Symptom: The job shuffled 733 MB to process 0.04 GB of input.
Evidence: Every pair took the route meant for busy accounts. Events were shuffled to summarise their days (115 MB), the summaries to meet payments (149 MB), and all events again to find the unsettled days (187 MB).
Fix: Pairs with few payments are dealt once, into tasks sized by row count, then joined and counted there. Only hot or often paying pairs go by daily summaries, so the join stays linear. No broadcast is forced.
Effect: at 1 GB of input CPU 1014 -> 671 s, shuffle 6.30 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.22 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 839 -> 191 MB; at 6 GB of input CPU 4775 -> 2446 s, shuffle 48.65 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 7.15 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 839 -> 587 MB; with hot keys, at 1 GB of input CPU 962 -> 740 s, shuffle 5.45 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.28 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 155 MB.

@@ -1,9 +1,11 @@
 """Features of a payment from only the events that had landed before it.
 
-Joining payments to events would pair every payment of a busy account with each of its events. Instead a
-payment meets one summary per day of its window. Nearly always a day's events all landed before the payment
-or all after it, and the summary is the answer. Only for the remaining days are the events counted along
-the time of landing, with the payments sorted in between.
+Most pairs of user and category have few payments. Their rows are shuffled once, and each payment is joined to
+its pair's events and counts them in the same task.
+
+For a busy account that join would be quadratic, or overload a task. There a payment instead meets one summary
+per day of its window. If a day's events all landed before the payment or all after it, the summary is the answer.
+Only for the remaining days are the events counted along the time of landing, with the payments sorted in between.
 """
 
 from __future__ import annotations
@@ -17,10 +19,14 @@ from weekfeat.functions.dates import time_slot
 from weekfeat.operators.activity import PAIR, only
 from weekfeat.operators.joins import complete, lookup, stack
 from weekfeat.operators.series import Series
+from weekfeat.operators.spread import Spread
 from weekfeat.operators.trailing import totals_by
 from weekfeat.operators.weeks import HISTORY_WEEKS
 from weekfeat.session import materialize
 
+# A pair with more payments is busy. So the plain join compares no event more often than this.
+MOST_JOINED_PAYMENTS = 256
+
 _PAYMENT = (*PAIR, "pay_date", "landed_at")
 _EVENT_DAY = (*PAIR, "day")
 _COUNTS = ("views", "taps")
@@ -33,6 +39,65 @@ def known_before_payment(activity: DataFrame, days: int = 7 * HISTORY_WEEKS) ->
     """
     pays = only(activity, "pays").selectExpr("day AS pay_date", "total", *PAIR, "landed_at")
     events = complete(only(activity, "prints", "taps"), *_EVENT_DAY)
+    spread = Spread.of(activity, PAIR)
+    # Stored first, so that the planner knows when these pairs are few enough to pick their rows without a shuffle.
+    often_paying = materialize(_often_paying_pairs(pays), "often-paying-pairs")
+
+    marked = _mark_busy(events.select(*_EVENT_DAY, "landed_at", "taps"), often_paying, spread)
+    picked = marked.where("is_busy OR landed_at IS NULL").drop("is_busy")
+    busy_events = materialize(picked, "busy-events").withColumn("views", 1 - F.col("taps"))
+    # Storage sets every landing time. Should an event lack it, only its day's summary can place it.
+    if not busy_events.where("landed_at IS NULL").isEmpty():
+        return _known_by_day(pays, events, days)
+    busy_pays = materialize(_mark_busy(pays, often_paying, spread).where("is_busy").drop("is_busy"), "busy-payments")
+
+    ordinary_pays = lookup(pays.where(~spread.is_hot), often_paying, PAIR, "left_anti").select(pays.columns)
+    # The events of often paying pairs need not be taken out: they find no payment to join.
+    ordinary = _known_by_join(ordinary_pays, events.where(~spread.is_hot), days, spread)
+    return ordinary.unionByName(_known_by_day(busy_pays, busy_events, days))
+
+
+def _often_paying_pairs(pays: DataFrame) -> DataFrame:
+    counts = complete(pays, *PAIR).groupBy(*PAIR).count()
+    return counts.where(F.col("count") > MOST_JOINED_PAYMENTS).select(*PAIR)
+
+
+def _mark_busy(rows: DataFrame, often_paying: DataFrame, spread: Spread) -> DataFrame:
+    """Add ``is_busy``: whether a row's pair is hot or pays often."""
+    # Hot rows need no match, so a salt scatters them in case the lookup has to shuffle.
+    salted = rows.withColumn("salt", F.when(spread.is_hot, F.hash(*rows.columns)).otherwise(0))
+    flags = often_paying.withColumns({"salt": F.lit(0), "pays_often": F.lit(True)})
+    is_busy = spread.is_hot | F.isnotnull("pays_often")
+    return lookup(salted, flags, [*PAIR, "salt"]).select(*rows.columns, is_busy.alias("is_busy"))
+
+
+def _known_by_join(pays: DataFrame, events: DataFrame, days: int, spread: Spread) -> DataFrame:
+    """The features of ordinary pairs. One shuffle by pair serves both the join and the counting."""
+    # The number keeps repeated payments apart. It is given after the shuffle and never leaves its task.
+    numbered = spread.deal(pays).withColumn("number", F.monotonically_increasing_id())
+    dealt = spread.deal(events.selectExpr(*_EVENT_DAY, "landed_at", "taps > 0 AS is_tap"))
+    is_known = F.expr(
+        "p.user_id = e.user_id AND p.value_prop = e.value_prop AND e.landed_at < p.landed_at"
+        f" AND datediff(pay_date, day) BETWEEN 0 AND {days:d}"
+    )
+    features = {
+        "known_views": "count_if(NOT is_tap)",
+        "known_taps": "count_if(is_tap)",
+        "last_view_day": "max(day) FILTER (WHERE NOT is_tap)",
+        "last_tap_day": "max(day) FILTER (WHERE is_tap)",
+    }
+    return (
+        numbered.alias("p")
+        .join(dealt.alias("e"), is_known, "left")
+        .groupBy("number", *[f"p.{name}" for name in _PAYMENT])
+        # As a grouping key, a total of -0.0 would come out as 0.0.
+        .agg(F.first("total").alias("total"), *[F.expr(value).alias(name) for name, value in features.items()])
+        .select(*pays.columns, *features)
+    )
+
+
+def _known_by_day(pays: DataFrame, events: DataFrame, days: int) -> DataFrame:
+    """The features of pairs of any size, from summaries of their days."""
     meetings = materialize(_meet_event_days(pays, events, days), "payment-days")
     settled = meetings.where("last_landed < landed_at")
     counted = _count_landed(meetings.where("last_landed >= landed_at"), events)
